@@ -85,7 +85,7 @@ def valid_date_text(text: Column | str) -> Column:
 def parse_date_text(text: Column | str) -> Column:
     """Month/day/four-digit-year text to a date; impossible dates and other forms give null."""
     t = _col(text)
-    return F.when(valid_date_text(t), F.try_to_date(t, F.lit(DATE_FORMAT)))
+    return F.when(valid_date_text(t), F.try_to_date(t, DATE_FORMAT))
 
 
 def valid_time_text(text: Column | str) -> Column:

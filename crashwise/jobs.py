@@ -16,8 +16,11 @@ from crashwise.operators.factors import accident_factor_pairs as _pairs
 from crashwise.operators.factors import factor_mentions as _mentions
 from crashwise.plans import profiles as P
 from crashwise.plans import quality as Q
+from crashwise.io import new_shared_dir
+from crashwise.plans import exports as X
 from crashwise.plans import reports as R
-from crashwise.sources.tables import read_collisions
+from crashwise.sources.export_lines import scan_inferred, scan_typed
+from crashwise.sources.tables import read_collisions, read_export_lines
 
 
 def _collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,3 +189,88 @@ def invalid_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def casualty_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.casualty_total_mismatch(_collisions(spark, tables_dir))
+
+
+# Raw CSV export lines.
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_export_lines(spark, tables_dir)
+
+
+def load_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.load_export_files(_lines(spark, tables_dir))
+
+
+def weekly_lethal_accidents_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.weekly_lethal_accidents(X.load_export_files(_lines(spark, tables_dir)))
+
+
+def factor_severity_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.factor_severity(X.load_export_files(_lines(spark, tables_dir)))
+
+
+def borough_weekly_stats_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.borough_weekly_stats(X.load_export_files(_lines(spark, tables_dir)))
+
+
+def csv_scan_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan_typed(_lines(spark, tables_dir))
+
+
+def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan_inferred(_lines(spark, tables_dir))
+
+
+def csv_scan_location(spark: SparkSession, tables_dir: str, folder: str = "exports/2015/") -> DataFrame:
+    return X.csv_scan_location(_lines(spark, tables_dir), folder)
+
+
+def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.parse_dates(_lines(spark, tables_dir))
+
+
+def parse_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.parse_times(_lines(spark, tables_dir))
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.quarantine_bad_lines(_lines(spark, tables_dir))
+
+
+def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.export_file_audit(_lines(spark, tables_dir))
+
+
+def resent_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.resent_export_files(_lines(spark, tables_dir))
+
+
+def late_records_by_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.late_records_by_export(_lines(spark, tables_dir))
+
+
+def collision_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the exports once and write the three reports under the shared folder."""
+    return X.collision_report_run(_lines(spark, tables_dir), new_shared_dir(spark, "report_run"))
+
+
+def write_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the three reports as sorted single CSV files under the shared folder."""
+    return X.write_report_files(_cleaned(spark, tables_dir), new_shared_dir(spark, "report_files"))
+
+
+def incremental_export_load(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
+    """Load the export files in `runs` runs following their export order, then once more.
+
+    The run boundaries are export-time quantiles of the files, computed in
+    Spark; the final repeated run finds nothing new.  The result is the
+    loaded table, which must equal a one-shot load of every file.
+    """
+    lines = _lines(spark, tables_dir)
+    target = new_shared_dir(spark, "export_load")
+    files = lines.groupBy("file_name").agg(F.max("exported_at").alias("exported_at"))
+    cutoffs = files.agg(F.percentile_approx(
+        "exported_at", [i / runs for i in range(1, runs)], 1000).alias("q")).first()["q"] or []
+    for until in [*cutoffs, None, None]:
+        X.load_new_export_files(lines, target, until)
+    return X.read_loaded_rows(spark, target)
