@@ -18,9 +18,11 @@ from crashwise.plans import profiles as P
 from crashwise.plans import quality as Q
 from crashwise.io import new_shared_dir
 from crashwise.plans import exports as X
+from crashwise.operators.revisions import apply_collision_revisions as apply_revisions
 from crashwise.plans import reports as R
+from crashwise.plans import revisions as V
 from crashwise.sources.export_lines import scan_inferred, scan_typed
-from crashwise.sources.tables import read_collisions, read_export_lines
+from crashwise.sources.tables import read_collisions, read_export_lines, read_revisions
 
 
 def _collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,3 +276,29 @@ def incremental_export_load(spark: SparkSession, tables_dir: str, runs: int = 3)
     for until in [*cutoffs, None, None]:
         X.load_new_export_files(lines, target, until)
     return X.read_loaded_rows(spark, target)
+
+
+# Corrections.
+
+def _revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_revisions(spark, tables_dir)
+
+
+def apply_collision_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return apply_revisions(_collisions(spark, tables_dir), _revisions(spark, tables_dir))
+
+
+def revised_weekly_lethal_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.revised_weekly_lethal_accidents(_collisions(spark, tables_dir), _revisions(spark, tables_dir))
+
+
+def revised_factor_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.revised_factor_severity(_collisions(spark, tables_dir), _revisions(spark, tables_dir))
+
+
+def lethal_after_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.lethal_after_revision(_collisions(spark, tables_dir), _revisions(spark, tables_dir))
+
+
+def revision_key_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.revision_key_history(_revisions(spark, tables_dir))
