@@ -57,12 +57,14 @@ def split_fields(lines: DataFrame, text_schema: T.StructType = S.COLLISION_TEXT_
                  keep: list[str] | None = None) -> DataFrame:
     """Split each line into a struct `f` of text fields bound by position.
 
-    Only the fields a later step reads are parsed: Catalyst prunes the
-    `from_csv` schema to the struct fields that are used.
+    The parse sits in a one-element `inline` (a Generate node).  Filters on
+    parsed fields cannot be pushed below a Generate, so each line is parsed
+    once; a plain projection would let predicate pushdown copy the parser
+    into every field a filter reads.
     """
     keep = keep if keep is not None else [c for c in LINE_META if c in lines.columns]
-    return lines.select(*keep, F.from_csv(F.col("line"), text_schema.simpleString(), CSV_OPTIONS)
-                        .alias(FIELDS))
+    parsed = F.from_csv(F.col("line"), text_schema.simpleString(), CSV_OPTIONS)
+    return lines.select(*keep, F.inline(F.array(F.struct(parsed.alias(FIELDS)))))
 
 
 def field(name: str) -> Column:
