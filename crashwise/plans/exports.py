@@ -381,3 +381,13 @@ SELECT 'borough_weekly', count(*),
        'Borough,Year,Week,NumberAccidents,NumberLethalAccidents,sum(NumberInjured),sum(NumberKilled),AvgNumberLethalAccidents'
 FROM ({R.BOROUGH_WEEKLY_STATS_SQL})
 """
+
+# Lines per calendar day of export, as the arrival-count stream reports them.
+EXPORT_ARRIVAL_COUNTS_SQL = f"""
+WITH d AS (SELECT CAST(exported_at AS DATE) AS export_day, {_sql_date('f[1]')} AS Date FROM ({EXPORT_FIELDS_SQL})),
+days AS (SELECT DISTINCT CAST(exported_at AS DATE) AS export_day FROM collision_export_lines)
+SELECT days.export_day, count(d.export_day) AS data_lines, count(d.Date) AS dated_lines,
+       count(*) FILTER (WHERE d.Date < days.export_day - INTERVAL 30 DAY) AS late_lines
+FROM days LEFT JOIN d ON days.export_day = d.export_day
+GROUP BY 1
+"""

@@ -104,3 +104,9 @@ SELECT k.unique_key, (SELECT count(*) FROM revs r WHERE r.unique_key = k.unique_
        latest.del AS Withdrawn, latest.new_persons_killed AS LastKilled
 FROM k JOIN latest ON k.unique_key = latest.unique_key
 """
+
+# The stored collision table after streaming corrections, in the columns the upsert reports.
+REVISIONS_UPSERT_SQL = f"""
+SELECT crash_date, borough, persons_injured, persons_killed, factor_vehicle_1, unique_key
+FROM ({APPLY_COLLISION_REVISIONS_SQL})
+"""

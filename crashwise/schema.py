@@ -129,3 +129,24 @@ PUBLISHED_TITLES = {
     SUM_INJURED: "sum(NumberInjured)",
     SUM_KILLED: "sum(NumberKilled)",
 }
+
+# Rows of the export-lines table, as a stream of arriving lines carries them.
+EXPORT_LINE_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("exported_at", T.TimestampNTZType()),
+    T.StructField("line", T.StringType()),
+])
+
+# Rows of the corrections table.
+REVISION_SCHEMA = T.StructType([
+    T.StructField("revision_id", T.LongType()),
+    T.StructField("unique_key", T.StringType()),
+    T.StructField("revised_at", T.TimestampNTZType()),
+    T.StructField("persons_injured", T.IntegerType()),
+    T.StructField("persons_killed", T.IntegerType()),
+    T.StructField("borough", T.StringType()),
+    T.StructField("factor_vehicle_1", T.StringType()),
+    T.StructField("deleted", T.BooleanType()),
+])
