@@ -16,7 +16,8 @@ from crashwise.operators.factors import accident_factor_pairs as _pairs
 from crashwise.operators.factors import factor_mentions as _mentions
 from crashwise.plans import profiles as P
 from crashwise.plans import quality as Q
-from crashwise.io import new_shared_dir
+from crashwise.io import ensure_checkpoint_dir, new_shared_dir
+from crashwise.plans import exploration as E
 from crashwise.plans import exports as X
 from crashwise.operators.revisions import apply_collision_revisions as apply_revisions
 from crashwise.plans import reports as R
@@ -302,3 +303,30 @@ def lethal_after_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revision_key_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.revision_key_history(_revisions(spark, tables_dir))
+
+
+# Quick-look estimates, samples and networks.
+
+def approx_distinct_keys_by_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.approx_distinct_keys_by_factor(_collisions(spark, tables_dir))
+
+
+def approx_distinct_streets_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.approx_distinct_streets_by_borough(_collisions(spark, tables_dir))
+
+
+def approx_weekly_accident_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.approx_weekly_accident_percentiles(_cleaned(spark, tables_dir))
+
+
+def approx_top_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.approx_top_streets(_collisions(spark, tables_dir))
+
+
+def sample_collisions_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.sample_collisions_by_borough(_collisions(spark, tables_dir))
+
+
+def street_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return E.street_network_components(_collisions(spark, tables_dir))
