@@ -20,6 +20,7 @@ from crashwise.io import ensure_checkpoint_dir, new_shared_dir
 from crashwise.plans import exploration as E
 from crashwise.plans import exports as X
 from crashwise.operators.revisions import apply_collision_revisions as apply_revisions
+from crashwise.plans import models as M
 from crashwise.plans import reports as R
 from crashwise.plans import revisions as V
 from crashwise.sources.export_lines import scan_inferred, scan_typed
@@ -330,3 +331,22 @@ def sample_collisions_by_borough(spark: SparkSession, tables_dir: str) -> DataFr
 def street_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return E.street_network_components(_collisions(spark, tables_dir))
+
+
+# Models.
+
+def lethal_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on records not held out, save the model under the shared folder, score held-out records."""
+    return M.lethal_risk_model(_collisions(spark, tables_dir), new_shared_dir(spark, "risk_model"))
+
+
+def location_kmeans_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.location_kmeans_hotspots(_collisions(spark, tables_dir))
+
+
+def weekly_accident_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.weekly_accident_forecast(_collisions(spark, tables_dir))
+
+
+def factor_severity_bootstrap_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.factor_severity_bootstrap_intervals(_cleaned(spark, tables_dir))
