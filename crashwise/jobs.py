@@ -350,3 +350,26 @@ def weekly_accident_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def factor_severity_bootstrap_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.factor_severity_bootstrap_intervals(_cleaned(spark, tables_dir))
+
+
+# Ordered reports, as the published result files are sorted.
+
+def sort_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.weekly_lethal_accidents(_cleaned(spark, tables_dir)).orderBy(*X.SORT_WEEKLY)
+
+
+def sort_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.factor_severity(_cleaned(spark, tables_dir)).orderBy(*X.SORT_FACTORS)
+
+
+def sort_borough_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.borough_weekly_stats(_cleaned(spark, tables_dir)).orderBy(*X.SORT_BOROUGH_WEEKLY)
+
+
+def reaggregate_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly-lethal report summed up from the borough-weekly report."""
+    return R.weekly_lethal_from_borough_weekly(R.borough_weekly_stats(_cleaned(spark, tables_dir)))
+
+
+def report_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.report_set_summary(_cleaned(spark, tables_dir))

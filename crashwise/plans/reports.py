@@ -169,3 +169,54 @@ FACTOR_SEVERITY_DETERMINISTIC_SQL = f"WITH {_FIXED_PAIRS_SQL}, {_SEVERITY_SELECT
 REPORT_PREVIEW_SQL = f"""
 SELECT * FROM ({BOROUGH_WEEKLY_STATS_SQL}) ORDER BY Year, Week, Borough LIMIT 20
 """
+
+
+class ReportSet:
+    """The three reports from one cleaned table, optionally cached.
+
+    With `cache=True` the cleaned table and the borough-weekly report are
+    persisted while the set is open, the weekly report is re-aggregated from
+    the borough-weekly one, and both caches are released on exit.
+    """
+
+    def __init__(self, clean: DataFrame, cache: bool = True):
+        self.clean, self.cache = clean, cache
+        self._cached: list[DataFrame] = []
+
+    def __enter__(self) -> "ReportSet":
+        clean = self._keep(self.clean)
+        self.borough_weekly = self._keep(borough_weekly_stats(clean))
+        self.weekly_lethal = weekly_lethal_from_borough_weekly(self.borough_weekly)
+        self.factor_severity = factor_severity(clean)
+        return self
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.cache:
+            return df
+        kept = df.persist()
+        self._cached.append(kept)
+        return kept
+
+    def __exit__(self, *exc) -> None:
+        for df in reversed(self._cached):
+            df.unpersist()
+        self._cached.clear()
+
+
+def report_set_summary(clean: DataFrame) -> DataFrame:
+    """Row counts and lethal totals of the three reports, cached and uncached.
+
+    Both modes must agree; the summary rows are computed while each set is open.
+    """
+    spark = clean.sparkSession
+    rows = []
+    for cache in (True, False):
+        with ReportSet(clean, cache) as reports:
+            parts = [("borough_weekly", reports.borough_weekly, S.NUMBER_LETHAL),
+                     ("weekly_lethal", reports.weekly_lethal, S.SUM_LETHAL),
+                     ("factor_severity", reports.factor_severity, S.NUMBER_LETHAL)]
+            for name, df, lethal in parts:
+                r = df.agg(F.count(F.lit(1)), F.sum(lethal)).first()
+                rows.append(("cached" if cache else "uncached", name, r[0], r[1]))
+    return spark.createDataFrame(rows, "mode string, report string, row_count bigint, lethal_total bigint")
+

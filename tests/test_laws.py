@@ -153,3 +153,14 @@ def test_clean_step_prunes_and_pushes_down(spark, odd):
     assert "IsNotNull(crash_date)" in plan
     read = plan[plan.index("ReadSchema"):].split("\n")[0]
     assert "on_street_name" not in read and "factor_vehicle_1" not in read
+
+
+def test_cached_and_uncached_report_sets_agree(spark, odd):
+    rows = jobs.report_set(spark, odd).collect()
+    by_mode = {}
+    for r in rows:
+        by_mode.setdefault(r["mode"], {})[r["report"]] = (r["row_count"], r["lethal_total"])
+    assert by_mode["cached"]["borough_weekly"] == by_mode["uncached"]["borough_weekly"]
+    assert by_mode["cached"]["weekly_lethal"] == by_mode["uncached"]["weekly_lethal"]
+    assert by_mode["cached"]["factor_severity"][0] == by_mode["uncached"]["factor_severity"][0]
+    assert by_mode["cached"]["weekly_lethal"][1] == by_mode["cached"]["borough_weekly"][1]
