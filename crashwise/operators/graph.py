@@ -25,15 +25,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
             .where(F.col("a") != F.col("b")).distinct())
     both = both.checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
+    kept = None
     for round_no in range(1, max_rounds + 1):
+        # Each node keeps its own label (as `old`) and is offered its neighbours' labels;
+        # one aggregate yields the new label and whether it changed.
         offered = (both.join(labels, both["b"] == labels["node"])
-                   .select(F.col("a").alias("node"), F.col("label")))
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
-        changed = (updated.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels.unpersist()
-        labels = updated
+                   .select(F.col("a").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType)
+                           .alias("old")))
+        merged = (labels.select("node", "label", F.col("label").alias("old")).unionByName(offered)
+                  .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old")))
+        merged = merged.checkpoint() if round_no % checkpoint_every == 0 else merged.cache()
+        changed = merged.where(F.col("label") != F.col("old")).limit(1).count()
+        if kept is not None:
+            kept.unpersist()
+        kept = merged
+        labels = merged.select("node", "label")
         if changed == 0:
             break
     return labels.select("node", F.col("label").alias("component"))

@@ -69,7 +69,25 @@ def start_borough_weekly(lines: DataFrame, result_dir: str, checkpoint_dir: str)
     return _start_complete(borough_weekly_stream(lines), result_dir, checkpoint_dir, "borough_weekly")
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk rather than in executor memory.
+
+    The factor stream remembers every (collision, factor) pair ever seen, so
+    its state grows with the data.  The provider is chosen only when the
+    session still uses the default; a checkpoint must keep the provider it
+    was created with.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def start_factor_severity(lines: DataFrame, result_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    prefer_disk_state_store(lines.sparkSession)
     return _start_complete(factor_severity_stream(lines), result_dir, checkpoint_dir, "factor_severity")
 
 
