@@ -48,3 +48,13 @@ def write_single_csv(df: DataFrame, path: str) -> None:
      .option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a table as parquet and return it read back.
+
+    Reading back cuts the lineage: later jobs start from the stored files,
+    so a lost executor never forces the load to run again.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

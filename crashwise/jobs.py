@@ -7,6 +7,8 @@ Jobs only wire sources to plans; the work lives in `crashwise.plans`.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +18,17 @@ from crashwise.operators.factors import accident_factor_pairs as _pairs
 from crashwise.operators.factors import factor_mentions as _mentions
 from crashwise.plans import profiles as P
 from crashwise.plans import quality as Q
-from crashwise.io import ensure_checkpoint_dir, new_shared_dir
+from crashwise.io import ensure_checkpoint_dir, new_shared_dir, write_table
 from crashwise.plans import exploration as E
 from crashwise.plans import exports as X
-from crashwise.operators.revisions import apply_collision_revisions as apply_revisions
 from crashwise.plans import models as M
 from crashwise.plans import reports as R
 from crashwise.plans import revisions as V
 from crashwise.sources.export_lines import scan_inferred, scan_typed
 from crashwise.sources.tables import read_collisions, read_export_lines, read_revisions
+from crashwise.streaming.revisions import init_collision_store, read_collision_store, upsert_batch
+
+log = logging.getLogger("crashwise")
 
 
 def _collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,8 +41,15 @@ def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # The three published reports and the load step.
 
+def _stored_load(spark: SparkSession, clean: DataFrame, purpose: str) -> DataFrame:
+    """The load step as run: write the cleaned table, count it, continue from the stored copy."""
+    stored = write_table(clean, new_shared_dir(spark, purpose))
+    log.info("%s: %d cleaned rows", purpose, stored.count())
+    return stored
+
+
 def clean_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cleaned(spark, tables_dir)
+    return _stored_load(spark, _cleaned(spark, tables_dir), "clean_collisions")
 
 
 def borough_weekly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,7 +213,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.load_export_files(_lines(spark, tables_dir))
+    return _stored_load(spark, X.load_export_files(_lines(spark, tables_dir)), "load_export_files")
 
 
 def weekly_lethal_accidents_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,7 +249,10 @@ def parse_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.quarantine_bad_lines(_lines(spark, tables_dir))
+    """Write bad lines to a quarantine table, load the rest; return the quarantine table."""
+    quarantine, cleaned = X.load_with_quarantine(_lines(spark, tables_dir), new_shared_dir(spark, "quarantine"))
+    log.info("quarantine: %d cleaned rows loaded", cleaned.count())
+    return quarantine
 
 
 def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,7 +301,11 @@ def _revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_collision_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return apply_revisions(_collisions(spark, tables_dir), _revisions(spark, tables_dir))
+    """Upsert all corrections into a stored copy of the collision table and return it."""
+    store = new_shared_dir(spark, "collision_store")
+    init_collision_store(_collisions(spark, tables_dir), store)
+    upsert_batch(_revisions(spark, tables_dir), 0, store)
+    return read_collision_store(spark, store)
 
 
 def revised_weekly_lethal_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashwise import schema as S
-from crashwise.io import write_single_csv
+from crashwise.io import write_single_csv, write_table
 from crashwise.operators.cleaning import clean_records
 from crashwise.plans import reports as R
 from crashwise.sources.export_lines import (
@@ -59,11 +59,15 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
             .select("line_id", "file_name", "line_no", "reason"))
 
 
-def load_with_quarantine(lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write bad lines to a quarantine table, then load the remaining lines as usual."""
-    quarantine_bad_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
-    bad = lines.sparkSession.read.parquet(quarantine_path).select("line_id")
-    return load_export_files(lines.join(bad, "line_id", "left_anti"))
+def load_with_quarantine(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write bad lines to a quarantine table, then load and store the remaining lines.
+
+    Returns the stored quarantine table and the stored cleaned table.
+    """
+    quarantine = write_table(quarantine_bad_lines(lines), f"{out_dir}/quarantine")
+    good = lines.join(quarantine.select("line_id"), "line_id", "left_anti")
+    cleaned = write_table(load_export_files(good), f"{out_dir}/cleaned")
+    return quarantine, cleaned
 
 
 def export_file_audit(lines: DataFrame) -> DataFrame:

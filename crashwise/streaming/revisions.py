@@ -1,18 +1,25 @@
-"""Streaming upsert of corrections into a stored collision table.
+"""Upserting corrections into a stored collision table, in batches or as a stream.
 
-The store keeps the starting records (`base`) and the current records
-(`rows`), both partitioned into hash buckets of unique_key, plus the reduced
+The store keeps the starting records (`base`) partitioned into hash buckets
+of unique_key, the buckets rewritten since (`rows`), and the reduced
 corrections seen so far (`state`, one row per corrected key, versioned per
-batch).  Each batch is reduced, merged into the state with the same
-associative aggregate as the batch job (so a correction arriving after a
-later one of its key cannot undo it, and a repeated delivery changes nothing),
-and only the buckets holding corrected keys are rebuilt from the base and the
-new state, with dynamic partition overwrite.  Rebuilding from the base makes
-every batch idempotent, so a restart that replays a batch is harmless.
+batch).  The current table is `rows` for rewritten buckets and `base` for the
+others.
+
+Each batch is reduced, merged into the state with the same associative
+aggregate as the batch job (so a correction arriving after a later one of its
+key cannot undo it, and a repeated delivery changes nothing), and only the
+buckets holding corrected keys are rebuilt from the base and the new state,
+with dynamic partition overwrite.  Rebuilding from the base makes every batch
+idempotent, so a restart that replays a batch is harmless.  Writes use a
+`rebalance` hint on the bucket, so each bucket is written by few tasks and
+adaptive execution splits a bucket that holds a hot key.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,16 +29,38 @@ from crashwise.operators.revisions import (
     apply_reduced_corrections, distinct_revisions, merge_corrections, reduce_corrections)
 from crashwise.streaming.reports import latest_snapshot
 
+# Target stored size of one bucket; the bucket count follows the table size.
+BUCKET_BYTES = 256 << 20
+MIN_BUCKETS = 8
+
 
 def key_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("unique_key"), F.lit(buckets)).cast("int")
 
 
-def init_collision_store(collisions: DataFrame, store_dir: str, buckets: int = 64) -> None:
-    """Write the starting records twice, as base and as current rows, bucketed by key."""
-    bucketed = collisions.withColumn("bucket", key_bucket(buckets))
-    bucketed.write.mode("errorifexists").partitionBy("bucket").parquet(f"{store_dir}/base")
-    bucketed.write.mode("errorifexists").partitionBy("bucket").parquet(f"{store_dir}/rows")
+def bucket_count(collisions: DataFrame) -> int:
+    """Buckets for a table: its estimated size over `BUCKET_BYTES`, at least `MIN_BUCKETS`."""
+    size = collisions._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return max(MIN_BUCKETS, math.ceil(int(str(size)) / BUCKET_BYTES))
+
+
+def _write_buckets(df: DataFrame, path: str, mode: str) -> None:
+    (df.hint("rebalance", "bucket").write.mode(mode)
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+
+
+def init_collision_store(collisions: DataFrame, store_dir: str, buckets: int | None = None) -> int:
+    """Write the starting records as the base of a new store; returns the bucket count."""
+    spark = collisions.sparkSession
+    buckets = buckets or bucket_count(collisions)
+    spark.createDataFrame([(buckets,)], "buckets int").write.mode("errorifexists").parquet(f"{store_dir}/meta")
+    _write_buckets(collisions.withColumn("bucket", key_bucket(buckets)), f"{store_dir}/base", "errorifexists")
+    return buckets
+
+
+def store_buckets(spark: SparkSession, store_dir: str) -> int:
+    return spark.read.parquet(f"{store_dir}/meta").first()["buckets"]
 
 
 def read_revision_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -41,26 +70,25 @@ def read_revision_stream(spark: SparkSession, folder: str, files_per_batch: int
             .parquet(folder))
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, store_dir: str, buckets: int) -> None:
+def upsert_batch(batch: DataFrame, batch_id: int, store_dir: str) -> None:
+    """Merge one batch of corrections into the store (idempotent for a replayed batch)."""
     spark = batch.sparkSession
+    buckets = store_buckets(spark, store_dir)
     reduced = reduce_corrections(distinct_revisions(batch))
     previous = latest_snapshot(spark, f"{store_dir}/state", before=batch_id)
     state = reduced if previous is None else merge_corrections(previous, reduced)
     state_path = f"{store_dir}/state/version={batch_id}"
     state.write.mode("overwrite").parquet(state_path)
     state = spark.read.parquet(state_path)
-    touched = reduced.select(key_bucket(buckets).alias("bucket")).distinct()
+    touched = batch.select(key_bucket(buckets).alias("bucket")).distinct()
     base = spark.read.parquet(f"{store_dir}/base").join(touched, "bucket", "left_semi")
-    rebuilt = apply_reduced_corrections(base, state.join(
-        touched, key_bucket(buckets) == touched["bucket"], "left_semi"))
-    (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(f"{store_dir}/rows"))
+    corrections = state.join(touched, key_bucket(buckets) == touched["bucket"], "left_semi")
+    _write_buckets(apply_reduced_corrections(base, corrections), f"{store_dir}/rows", "overwrite")
 
 
-def start_revisions_upsert(revisions: DataFrame, store_dir: str, checkpoint_dir: str,
-                           buckets: int = 64) -> StreamingQuery:
+def start_revisions_upsert(revisions: DataFrame, store_dir: str, checkpoint_dir: str) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, store_dir, buckets)
+        upsert_batch(batch, batch_id, store_dir)
     return (revisions.writeStream.queryName("revisions_upsert")
             .option("checkpointLocation", checkpoint_dir)
             .foreachBatch(write)
@@ -69,4 +97,13 @@ def start_revisions_upsert(revisions: DataFrame, store_dir: str, checkpoint_dir:
 
 def read_collision_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current records, in the collisions table's columns."""
-    return spark.read.parquet(f"{store_dir}/rows").select(*S.TABLE_COLUMNS)
+    base = spark.read.parquet(f"{store_dir}/base")
+    try:
+        rows = spark.read.parquet(f"{store_dir}/rows")
+    except Exception as exc:  # no bucket rewritten yet
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return base.select(*S.TABLE_COLUMNS)
+    rewritten = rows.select("bucket").distinct()
+    current = base.join(rewritten, "bucket", "left_anti").unionByName(rows.select(*base.columns))
+    return current.select(*S.TABLE_COLUMNS)
