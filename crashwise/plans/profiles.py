@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from crashwise import schema as S
 from crashwise.functions import (
-    calendar_year, fold_text, hour_of_time_text, is_lethal, iso_week, lethal_percentage,
+    calendar_year, fold_text, hour_of_time_text, iso_week, lethal_percentage,
     lethal_share, strip_trailing_spaces)
-from crashwise.operators.cleaning import dated_collisions, fill_borough
+from crashwise.operators.cleaning import dated_collisions
 from crashwise.operators.factors import factor_mentions
 from crashwise.operators.measures import accident_measures, count_accidents, count_lethal
 from crashwise.plans.reports import (
