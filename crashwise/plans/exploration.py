@@ -117,3 +117,10 @@ def street_network_components(collisions: DataFrame) -> DataFrame:
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("ComponentSize"))
     return (components.join(sizes, "component")
             .select(F.col("node").alias("Street"), F.col("component").alias("Component"), "ComponentSize"))
+
+EXACT_TOP_STREETS_SQL = f"""
+SELECT Street, CAST(n AS DOUBLE) AS EstimatedAccidents FROM (
+  SELECT rtrim(on_street_name, ' ') AS Street, count(*) AS n FROM ({_DATED})
+  WHERE rtrim(on_street_name, ' ') <> '' GROUP BY 1)
+ORDER BY n DESC, Street LIMIT 20
+"""
