@@ -2,7 +2,8 @@
 
 Labels start as the node itself and repeatedly take the smallest label among
 a node and its neighbours (a join and a min aggregate per round), until no
-label changes.  Each node then carries the smallest node of its component.
+label changes.  Labels only decrease, so the loop ends after at most the
+longest shortest path of any component plus one rounds.  Each node then carries the smallest node of its component.
 The loop runs on the driver but all data stays distributed; lineage is cut
 with `checkpoint()` every few rounds (under the shared checkpoint folder), so
 a lost executor never forces a recomputation from the first round.
@@ -14,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 4,
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """nodes: column `node`; edges: columns `src`, `dst` (either direction).
 
     Returns `node` and `component`, the smallest node of its component.
@@ -26,7 +26,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
     both = both.checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     kept = None
-    for round_no in range(1, max_rounds + 1):
+    round_no = 0
+    while True:
+        round_no += 1
         # Each node keeps its own label (as `old`) and is offered its neighbours' labels;
         # one aggregate yields the new label and whether it changed.
         offered = (both.join(labels, both["b"] == labels["node"])
@@ -35,7 +37,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
         merged = (labels.select("node", "label", F.col("label").alias("old")).unionByName(offered)
                   .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old")))
         merged = merged.checkpoint() if round_no % checkpoint_every == 0 else merged.cache()
-        changed = merged.where(F.col("label") != F.col("old")).limit(1).count()
+        changed = merged.where(F.col("label") != F.col("old")).count()
         if kept is not None:
             kept.unpersist()
         kept = merged

@@ -136,13 +136,14 @@ def resent_export_files(lines: DataFrame) -> DataFrame:
 def collision_report_run(lines: DataFrame, out_dir: str) -> DataFrame:
     """Load the export files once, derive the three reports from that input, save each.
 
-    The cleaned rows and the borough-weekly report are cached while the
-    reports are computed and written, and released at the end.  The weekly
-    report is re-aggregated from the borough-weekly one.  Returns one row per
-    report with the number of rows written.
+    The cleaned rows are written once as a table under `out_dir` and every
+    report reads that stored copy (a durable cut of the lineage, not an
+    executor cache).  The borough-weekly report is cached while the weekly
+    report is re-aggregated from it and both are written, and released at the
+    end.  Returns one row per report with the number of rows written.
     """
     spark = lines.sparkSession
-    cleaned = load_export_files(lines).persist()
+    cleaned = write_table(load_export_files(lines), f"{out_dir}/cleaned")
     borough_weekly = R.borough_weekly_stats(cleaned).persist()
     try:
         outputs = [
@@ -152,12 +153,10 @@ def collision_report_run(lines: DataFrame, out_dir: str) -> DataFrame:
         ]
         counts = []
         for name, report in outputs:
-            path = f"{out_dir}/{name}"
-            report.write.mode("errorifexists").parquet(path)
-            counts.append((name, spark.read.parquet(path).count()))
+            stored = write_table(report, f"{out_dir}/{name}")
+            counts.append((name, stored.count()))
     finally:
         borough_weekly.unpersist()
-        cleaned.unpersist()
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
