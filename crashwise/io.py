@@ -58,3 +58,62 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Versioned, append-only tables.
+#
+# A versioned table is a folder of `version=<n>/attempt=<id>` folders.  Every
+# write goes to a fresh attempt folder, so nothing written before is ever
+# replaced or removed; a replayed batch simply writes another attempt of the
+# same version.  Readers take, for the newest version, its first committed
+# attempt (one holding Spark's `_SUCCESS` marker).
+
+def _fs_path(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def list_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under `path` (empty when it does not exist)."""
+    fs, jpath = _fs_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_path(spark, f"{path}/_SUCCESS")
+    return bool(fs.exists(jpath))
+
+
+def write_version(df: DataFrame, root: str, version: int, partition_by: str | None = None) -> str:
+    """Write `df` as a new attempt of `version` under `root`; returns its folder."""
+    path = f"{root}/version={version}/attempt=a{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return path
+
+
+def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed attempt folder of every version under `root`."""
+    found = {}
+    for name in list_subfolders(spark, root):
+        if not name.startswith("version="):
+            continue
+        version = int(name.split("=", 1)[1])
+        for attempt in list_subfolders(spark, f"{root}/{name}"):
+            path = f"{root}/{name}/{attempt}"
+            if attempt.startswith("attempt=") and is_committed(spark, path):
+                found[version] = path
+                break
+    return found
+
+
+def read_latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed version (below `before`, if given), or None."""
+    versions = {v: p for v, p in committed_versions(spark, root).items() if before is None or v < before}
+    if not versions:
+        return None
+    return spark.read.parquet(versions[max(versions)])

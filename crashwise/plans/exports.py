@@ -8,11 +8,13 @@ the lines, never a collection of a file's lines into one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashwise import schema as S
-from crashwise.io import write_single_csv, write_table
+from crashwise.io import is_committed, list_subfolders, write_single_csv, write_table
 from crashwise.operators.cleaning import clean_records
 from crashwise.plans import reports as R
 from crashwise.sources.export_lines import (
@@ -191,45 +193,59 @@ def write_report_files(clean: DataFrame, out_dir: str) -> DataFrame:
 def load_new_export_files(lines: DataFrame, target_dir: str, until=None) -> int:
     """Append the cleaned rows of export files not loaded before; returns files loaded.
 
-    Rows are stored partitioned by export file.  A file's partition is
-    written with dynamic partition overwrite, so loading a file again after a
-    stop replaces its rows instead of repeating them, and the list of loaded
-    files is updated only after its rows are committed.  A run stopped at any
-    point can therefore simply be started again.  `until` limits the run to
-    files exported up to that time.
+    Each run writes the rows of its new files into a fresh folder
+    `rows/run=r<id>`, and only after that write has committed appends one
+    manifest entry per file, naming the run, under `loaded/run=r<id>`.
+    Readers take, for each file, the rows of the run its manifest entry names,
+    so a run stopped before its manifest is written leaves an orphan folder
+    that nobody reads, and the next run loads those files again.  Nothing is
+    overwritten or removed.  `until` limits the run to files exported up to
+    that time.
     """
     spark = lines.sparkSession
-    manifest_dir = f"{target_dir}/_loaded_files"
+    run = f"r{uuid.uuid4().hex}"
     files = lines.groupBy("file_name").agg(F.max("exported_at").alias("exported_at"))
     if until is not None:
         files = files.where(F.col("exported_at") <= F.lit(until))
-    try:
-        loaded = spark.read.parquet(manifest_dir).select("file_name")
-        files = files.join(loaded, "file_name", "left_anti")
-    except Exception as exc:  # no manifest yet: nothing loaded before
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    new_files = files.select("file_name").distinct().cache()
-    try:
-        n = new_files.count()
-        if n == 0:
-            return 0
-        chosen = lines.join(new_files, "file_name", "left_semi")
-        rows = (clean_records(scan_typed(chosen, keep=["line_id", "file_name"]), extra=["line_id", "file_name"])
-                .withColumnRenamed("file_name", "export_file"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("export_file").parquet(f"{target_dir}/rows"))
-        new_files.write.mode("append").parquet(manifest_dir)
-        return n
-    finally:
-        new_files.unpersist()
+    loaded = _loaded_files(spark, target_dir)
+    if loaded is not None:
+        files = files.join(loaded.select("file_name"), "file_name", "left_anti")
+    new_files = write_table(files.select("file_name"), f"{target_dir}/runs/{run}/files")
+    n = new_files.count()
+    if n == 0:
+        return 0
+    chosen = lines.join(new_files, "file_name", "left_semi")
+    rows = (clean_records(scan_typed(chosen, keep=["line_id", "file_name"]), extra=["line_id", "file_name"])
+            .withColumnRenamed("file_name", "export_file"))
+    rows.write.mode("errorifexists").partitionBy("export_file").parquet(f"{target_dir}/rows/run={run}")
+    (new_files.withColumn("run", F.lit(run))
+     .write.mode("errorifexists").parquet(f"{target_dir}/loaded/run={run}"))
+    return n
+
+
+LOADED_ROWS_SCHEMA = (
+    "line_id bigint, Date date, Borough string, ContributingFactorVehicle1 string, "
+    "ContributingFactorVehicle2 string, ContributingFactorVehicle3 string, ContributingFactorVehicle4 string, "
+    "ContributingFactorVehicle5 string, UniqueKey string, NumberInjured int, NumberKilled int")
+
+
+def _loaded_files(spark: SparkSession, target_dir: str) -> DataFrame | None:
+    """Manifest entries (file_name, run) of committed runs, or None before the first run."""
+    runs = [name.split("=", 1)[1] for name in list_subfolders(spark, f"{target_dir}/loaded")
+            if is_committed(spark, f"{target_dir}/loaded/{name}")]
+    if not runs:
+        return None
+    return spark.read.parquet(*[f"{target_dir}/loaded/run={r}" for r in runs]).select("file_name", "run")
 
 
 def read_loaded_rows(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The cleaned rows of all loaded export files."""
+    """The cleaned rows of all loaded export files, each from the run that recorded it."""
+    loaded = _loaded_files(spark, target_dir)
+    if loaded is None:
+        return spark.createDataFrame([], LOADED_ROWS_SCHEMA)
     rows = spark.read.parquet(f"{target_dir}/rows")
-    return rows.select("line_id", *S.CLEAN_COLUMNS)
-
+    entries = loaded.select(F.col("file_name").alias("export_file"), "run")
+    return rows.join(entries, ["export_file", "run"], "left_semi").select("line_id", *S.CLEAN_COLUMNS)
 
 # DuckDB statements of the same results, over the `collision_export_lines` table.
 # Fields are split with a regular expression for quoted and unquoted CSV fields;

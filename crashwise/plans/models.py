@@ -74,7 +74,7 @@ def train_risk_model(collisions: DataFrame, model_path: str | None = None) -> Pi
             .withColumn("label", is_lethal("persons_killed").cast("double")))
     model = risk_pipeline().fit(rows)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     return model
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashwise import schema as S
 from crashwise.functions import parse_date_text
+from crashwise.io import read_latest_version, write_version
 from crashwise.operators.factors import factor_mentions
 from crashwise.plans import exports as X
 from crashwise.plans import reports as R
@@ -33,10 +34,10 @@ def read_export_line_stream(spark: SparkSession, folder: str, files_per_batch: i
             .parquet(folder))
 
 
-def _overwrite_sink(result_dir: str):
+def _version_sink(result_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A complete-mode batch holds the whole report; rewriting it is idempotent.
-        batch.write.mode("overwrite").parquet(result_dir)
+        # A complete-mode batch holds the whole report; it becomes the next version.
+        write_version(batch, result_dir, batch_id)
     return write
 
 
@@ -44,7 +45,7 @@ def _start_complete(report: DataFrame, result_dir: str, checkpoint_dir: str, nam
     return (report.writeStream.queryName(name)
             .outputMode("complete")
             .option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(_overwrite_sink(result_dir))
+            .foreachBatch(_version_sink(result_dir))
             .start())
 
 
@@ -136,32 +137,20 @@ def start_arrival_counts(lines: DataFrame, result_dir: str, checkpoint_dir: str)
             .start())
 
 
-def latest_snapshot(spark: SparkSession, result_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed version of a versioned result table, or None."""
-    try:
-        versions = spark.read.parquet(result_dir)
-    except Exception as exc:  # no version written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    if before is not None:
-        versions = versions.where(F.col("version") < before)
-    newest = versions.agg(F.max("version")).first()[0]
-    if newest is None:
-        return None
-    return versions.where(F.col("version") == newest).drop("version")
-
-
 def upsert_snapshot(batch: DataFrame, batch_id: int, result_dir: str, keys: list[str]) -> None:
     """Write version `batch_id` = previous version with the batch's rows replacing equal keys.
 
     The new version is built only from versions before `batch_id`, so a
-    replayed batch rewrites the same version.
+    replayed batch writes an identical version.
     """
-    previous = latest_snapshot(batch.sparkSession, result_dir, before=batch_id)
+    previous = read_latest_version(batch.sparkSession, result_dir, before=batch_id)
     merged = batch if previous is None else previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    merged.write.mode("overwrite").parquet(f"{result_dir}/version={batch_id}")
+    write_version(merged, result_dir, batch_id)
 
 
 def read_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    return spark.read.parquet(result_dir)
+    """The newest version of a streaming result table."""
+    latest = read_latest_version(spark, result_dir)
+    if latest is None:
+        raise FileNotFoundError(f"no committed result under {result_dir}")
+    return latest

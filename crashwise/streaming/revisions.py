@@ -1,19 +1,20 @@
 """Upserting corrections into a stored collision table, in batches or as a stream.
 
 The store keeps the starting records (`base`) partitioned into hash buckets
-of unique_key, the buckets rewritten since (`rows`), and the reduced
-corrections seen so far (`state`, one row per corrected key, versioned per
-batch).  The current table is `rows` for rewritten buckets and `base` for the
-others.
+of unique_key, rewritten buckets (`rows`, one version per batch holding only
+the buckets that batch touched) and the reduced corrections seen so far
+(`state`, one row per corrected key, one version per batch).  The current
+table is, for every bucket, its copy in the newest version of `rows` that has
+it, or else its copy in `base`.  Nothing is ever overwritten or removed.
 
 Each batch is reduced, merged into the state with the same associative
 aggregate as the batch job (so a correction arriving after a later one of its
 key cannot undo it, and a repeated delivery changes nothing), and only the
-buckets holding corrected keys are rebuilt from the base and the new state,
-with dynamic partition overwrite.  Rebuilding from the base makes every batch
-idempotent, so a restart that replays a batch is harmless.  Writes use a
-`rebalance` hint on the bucket, so each bucket is written by few tasks and
-adaptive execution splits a bucket that holds a hot key.
+buckets holding corrected keys are rebuilt from the base and the new state.
+Rebuilding from the base makes every batch idempotent, so a restart that
+replays a batch is harmless.  Writes use a `rebalance` hint on the bucket, so
+each bucket is written by few tasks and adaptive execution splits a bucket
+that holds a hot key.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crashwise import schema as S
+from crashwise.io import committed_versions, list_subfolders, read_latest_version, write_version
 from crashwise.operators.revisions import (
     apply_reduced_corrections, distinct_revisions, merge_corrections, reduce_corrections)
-from crashwise.streaming.reports import latest_snapshot
 
 # Target stored size of one bucket; the bucket count follows the table size.
 BUCKET_BYTES = 256 << 20
@@ -44,10 +45,8 @@ def bucket_count(collisions: DataFrame) -> int:
     return max(MIN_BUCKETS, math.ceil(int(str(size)) / BUCKET_BYTES))
 
 
-def _write_buckets(df: DataFrame, path: str, mode: str) -> None:
-    (df.hint("rebalance", "bucket").write.mode(mode)
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+def _rebalanced(df: DataFrame) -> DataFrame:
+    return df.hint("rebalance", "bucket")
 
 
 def init_collision_store(collisions: DataFrame, store_dir: str, buckets: int | None = None) -> int:
@@ -55,7 +54,8 @@ def init_collision_store(collisions: DataFrame, store_dir: str, buckets: int | N
     spark = collisions.sparkSession
     buckets = buckets or bucket_count(collisions)
     spark.createDataFrame([(buckets,)], "buckets int").write.mode("errorifexists").parquet(f"{store_dir}/meta")
-    _write_buckets(collisions.withColumn("bucket", key_bucket(buckets)), f"{store_dir}/base", "errorifexists")
+    (_rebalanced(collisions.withColumn("bucket", key_bucket(buckets)))
+     .write.mode("errorifexists").partitionBy("bucket").parquet(f"{store_dir}/base"))
     return buckets
 
 
@@ -75,15 +75,14 @@ def upsert_batch(batch: DataFrame, batch_id: int, store_dir: str) -> None:
     spark = batch.sparkSession
     buckets = store_buckets(spark, store_dir)
     reduced = reduce_corrections(distinct_revisions(batch))
-    previous = latest_snapshot(spark, f"{store_dir}/state", before=batch_id)
+    previous = read_latest_version(spark, f"{store_dir}/state", before=batch_id)
     state = reduced if previous is None else merge_corrections(previous, reduced)
-    state_path = f"{store_dir}/state/version={batch_id}"
-    state.write.mode("overwrite").parquet(state_path)
-    state = spark.read.parquet(state_path)
+    state = spark.read.parquet(write_version(state, f"{store_dir}/state", batch_id))
     touched = batch.select(key_bucket(buckets).alias("bucket")).distinct()
     base = spark.read.parquet(f"{store_dir}/base").join(touched, "bucket", "left_semi")
     corrections = state.join(touched, key_bucket(buckets) == touched["bucket"], "left_semi")
-    _write_buckets(apply_reduced_corrections(base, corrections), f"{store_dir}/rows", "overwrite")
+    write_version(_rebalanced(apply_reduced_corrections(base, corrections)), f"{store_dir}/rows", batch_id,
+                  partition_by="bucket")
 
 
 def start_revisions_upsert(revisions: DataFrame, store_dir: str, checkpoint_dir: str) -> StreamingQuery:
@@ -96,14 +95,18 @@ def start_revisions_upsert(revisions: DataFrame, store_dir: str, checkpoint_dir:
 
 
 def read_collision_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The current records, in the collisions table's columns."""
+    """The current records, in the collisions table's columns.
+
+    Only folder names are listed on the driver (one per rewritten bucket and
+    version); the records themselves are read by the executors.
+    """
+    newest = {}
+    for version, path in sorted(committed_versions(spark, f"{store_dir}/rows").items()):
+        for name in list_subfolders(spark, path):
+            if name.startswith("bucket="):
+                newest[int(name.split("=", 1)[1])] = f"{path}/{name}"
     base = spark.read.parquet(f"{store_dir}/base")
-    try:
-        rows = spark.read.parquet(f"{store_dir}/rows")
-    except Exception as exc:  # no bucket rewritten yet
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return base.select(*S.TABLE_COLUMNS)
-    rewritten = rows.select("bucket").distinct()
-    current = base.join(rewritten, "bucket", "left_anti").unionByName(rows.select(*base.columns))
-    return current.select(*S.TABLE_COLUMNS)
+    current = base.where(~F.col("bucket").isin(list(newest))).select(*S.TABLE_COLUMNS)
+    if newest:
+        current = current.unionByName(spark.read.parquet(*newest.values()).select(*S.TABLE_COLUMNS))
+    return current

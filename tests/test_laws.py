@@ -122,15 +122,25 @@ def test_incremental_load_survives_a_stop(spark, odd, tmp_path):
     files = [r[0] for r in lines.groupBy("file_name").agg(F.max("exported_at").alias("e"))
              .orderBy("e").collect()]
     first = lines.where(F.col("file_name") == files[0])
-    # A run that stopped after writing its rows but before recording the file.
+    # A run that stopped after writing its rows but before recording its files.
     rows = (clean_records(scan_typed(first, keep=["line_id", "file_name"]), extra=["line_id", "file_name"])
             .withColumnRenamed("file_name", "export_file"))
-    rows.write.partitionBy("export_file").parquet(f"{target}/rows")
-    assert X.load_new_export_files(lines, target) == len(files)
+    rows.write.partitionBy("export_file").parquet(f"{target}/rows/run=rstopped")
+    assert X.read_loaded_rows(spark, target).count() == 0
+    assert X.load_new_export_files(lines, target, until=None) == len(files)
     assert X.load_new_export_files(lines, target) == 0
     assert_same_rows(X.read_loaded_rows(spark, target).collect(), X.load_export_files(lines).collect())
 
 
+def test_incremental_load_in_export_order(spark, odd, tmp_path):
+    lines = spark.read.parquet(os.path.join(odd, "collision_export_lines.parquet"))
+    target = str(tmp_path / "load")
+    first_export = lines.agg(F.min("exported_at")).first()[0]
+    assert X.load_new_export_files(lines, target, until=first_export) == 1
+    assert X.load_new_export_files(lines, target) >= 1
+    assert_same_rows(X.read_loaded_rows(spark, target).collect(), X.load_export_files(lines).collect())
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
