@@ -7,17 +7,26 @@ so every executor and a restarted driver see the same files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir` (or set on the SparkContext)."""
+    """The shared folder named by `spark.checkpoint.dir` (or set on the SparkContext).
+
+    When neither is set and Spark runs in local mode, where every executor is
+    a thread of this process, a fresh local folder is created and recorded in
+    `spark.checkpoint.dir`; on a cluster an unset folder is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="crashwise-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
