@@ -9,7 +9,7 @@ repeated records; all null keys form one key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashwise import schema as S
@@ -39,12 +39,43 @@ def accident_factor_pairs(mentions: DataFrame, keys: list[str] | None = None) ->
     return mentions.dropDuplicates(keys)
 
 
+# Packing of two nullable ints into one order-preserving decimal key: each int
+# maps to its rank in [1, 2^32] (null to 0), and the pair to rank1 * SPAN + rank2.
+_INT_OFFSET = (1 << 31) + 1
+_SPAN = (1 << 32) + 1
+
+
+def _int_rank(c: Column) -> Column:
+    return F.coalesce(c.cast("long") + F.lit(_INT_OFFSET), F.lit(0))
+
+
+def pack_int_pair(first: Column, second: Column) -> Column:
+    """One decimal(20,0) key ordered like (first, second), nulls lowest.
+
+    `max` over it finds the greatest pair exactly, and a decimal buffer is
+    fixed width, so the aggregate stays a (code-generated) hash aggregate;
+    a `max` over a struct would need a sort aggregate.
+    """
+    return _int_rank(first).cast("decimal(20,0)") * F.lit(_SPAN) + _int_rank(second)
+
+
+def _unrank(rank: Column) -> Column:
+    return F.when(rank != 0, (rank - F.lit(_INT_OFFSET)).cast("int"))
+
+
+def unpack_int_pair(key: Column) -> tuple[Column, Column]:
+    """The (first, second) ints of a key made by `pack_int_pair`."""
+    second = key % F.lit(_SPAN)
+    first = ((key - second) / F.lit(_SPAN)).cast("long")
+    return _unrank(first), _unrank(second.cast("long"))
+
+
 def pairs_with_fixed_survivor(mentions: DataFrame, keys: list[str] | None = None,
                               injured: str = S.NUMBER_INJURED,
                               killed: str = S.NUMBER_KILLED) -> DataFrame:
     """Distinct pairs whose casualties come from the mention with the most killed,
     then the most injured, nulls lowest, so every column is reproducible."""
     keys = keys or [S.UNIQUE_KEY, S.FACTOR]
-    worst = F.max(F.struct(F.col(killed).alias("k"), F.col(injured).alias("i"))).alias("worst")
-    return (mentions.groupBy(*keys).agg(worst)
-            .select(*keys, F.col("worst.i").alias(injured), F.col("worst.k").alias(killed)))
+    worst = F.max(pack_int_pair(F.col(killed), F.col(injured))).alias("_worst")
+    k, i = unpack_int_pair(F.col("_worst"))
+    return mentions.groupBy(*keys).agg(worst).select(*keys, i.alias(injured), k.alias(killed))

@@ -17,7 +17,7 @@ from crashwise.functions import (
     calendar_year, fold_text, hour_of_time_text, iso_week, lethal_percentage,
     lethal_share, strip_trailing_spaces)
 from crashwise.operators.cleaning import dated_collisions
-from crashwise.operators.factors import factor_mentions
+from crashwise.operators.factors import factor_mentions, pairs_with_fixed_survivor
 from crashwise.operators.measures import accident_measures, count_accidents, count_lethal
 from crashwise.plans.reports import (
     WEEK_KEYS, borough_weekly_stats, factor_totals, severity_columns, weekly_lethal_accidents)
@@ -252,9 +252,7 @@ def factor_severity_normalized(clean: DataFrame) -> DataFrame:
                 .where(F.col(S.FACTOR) != ""))
     spellings = (mentions.groupBy(S.FACTOR, "_raw").agg(F.lit(1).alias("_one"))
                  .groupBy(S.FACTOR).agg(F.count(F.lit(1)).alias("spellings")))
-    worst = F.max(F.struct(F.col(S.NUMBER_KILLED).alias("k"), F.col(S.NUMBER_INJURED).alias("i")))
-    pairs = (mentions.groupBy(S.UNIQUE_KEY, S.FACTOR).agg(worst.alias("w"))
-             .select(S.FACTOR, F.col("w.i").alias(S.NUMBER_INJURED), F.col("w.k").alias(S.NUMBER_KILLED)))
+    pairs = pairs_with_fixed_survivor(mentions.select(S.UNIQUE_KEY, S.FACTOR, S.NUMBER_INJURED, S.NUMBER_KILLED))
     severity = severity_columns(factor_totals(pairs))
     return (severity.join(spellings, S.FACTOR)
             .select(S.FACTOR, "spellings", S.NUMBER_ACCIDENTS, S.NUMBER_LETHAL, S.PCT_DEATHS, S.PCT_LETHAL))
