@@ -3,7 +3,8 @@
 Labels start as the node itself and repeatedly take the smallest label among
 a node and its neighbours (a join and a min aggregate per round), until no
 label changes.  Labels only decrease, so the loop ends after at most the
-longest shortest path of any component plus one rounds.  Each node then carries the smallest node of its component.
+longest shortest path of any component plus one rounds.  Each node then
+carries the smallest node of its component.
 The loop runs on the driver but all data stays distributed; lineage is cut
 with `checkpoint()` every few rounds (under the shared checkpoint folder), so
 a lost executor never forces a recomputation from the first round.
