@@ -1,8 +1,12 @@
 """Entry points: each job takes a SparkSession and the folder holding the
 parquet tables (`collisions`, `collision_export_lines`, `collision_revisions`)
-and returns the report as a lazy DataFrame.
+and returns its report as a DataFrame.
 
-Jobs only wire sources to plans; the work lives in `crashwise.plans`.
+Most jobs are lazy.  Jobs whose steps include storing data (load steps,
+quarantine, report runs and files, the correction store, the incremental
+loader, model training, street networks) do that work under the shared
+folder (`spark.checkpoint.dir`) before returning.  Jobs only wire sources to
+plans; the work lives in `crashwise.plans` and `crashwise.streaming`.
 """
 
 from __future__ import annotations
@@ -13,15 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashwise import schema as S
+from crashwise.io import ensure_checkpoint_dir, new_shared_dir, write_table
 from crashwise.operators.cleaning import clean_collisions as _clean
 from crashwise.operators.factors import accident_factor_pairs as _pairs
 from crashwise.operators.factors import factor_mentions as _mentions
-from crashwise.plans import profiles as P
-from crashwise.plans import quality as Q
-from crashwise.io import ensure_checkpoint_dir, new_shared_dir, write_table
 from crashwise.plans import exploration as E
 from crashwise.plans import exports as X
 from crashwise.plans import models as M
+from crashwise.plans import profiles as P
+from crashwise.plans import quality as Q
 from crashwise.plans import reports as R
 from crashwise.plans import revisions as V
 from crashwise.sources.export_lines import scan_inferred, scan_typed
