@@ -174,3 +174,16 @@ def test_cached_and_uncached_report_sets_agree(spark, odd):
     assert by_mode["cached"]["weekly_lethal"] == by_mode["uncached"]["weekly_lethal"]
     assert by_mode["cached"]["factor_severity"][0] == by_mode["uncached"]["factor_severity"][0]
     assert by_mode["cached"]["weekly_lethal"][1] == by_mode["cached"]["borough_weekly"][1]
+
+
+@pytest.mark.parametrize("name,shuffles", [
+    ("borough_weekly_stats", 1),
+    ("weekly_lethal_accidents", 1),
+    ("weekly_lethal_accidents_from_exports", 1),
+    ("factor_severity", 2),
+    ("factor_severity_deterministic", 2),
+])
+def test_shuffle_counts(spark, odd, name, shuffles):
+    plan = _plan(getattr(jobs, name)(spark, odd))
+    assert plan.count("Exchange hashpartitioning") == shuffles
+    assert "SortAggregate" not in plan
