@@ -1,10 +1,15 @@
 """Parsing rules for export lines: dates, times, numbers, quoting and field counts."""
 
 import datetime as dt
+import os
+
+from pyspark.sql import functions as F
 
 from crashwise import schema as S
 from crashwise.plans import exports as X
+from crashwise.sources.csv_files import read_collision_csv
 from crashwise.sources.export_lines import scan_typed
+from tests.helpers import assert_same_rows
 
 
 def _lines(spark, lines):
@@ -62,3 +67,16 @@ def test_quarantine_reasons(spark):
 def test_blank_lines_and_header_are_not_data(spark):
     lines = _lines(spark, ["", "01/02/2016,9:40"])
     assert [r["line_id"] for r in scan_typed(lines).collect()] == [3]
+
+
+def test_csv_files_load_like_their_lines(spark, data_dir, tmp_path):
+    tables = os.path.join(data_dir, "odd")
+    lines = spark.read.parquet(os.path.join(tables, "collision_export_lines.parquet"))
+    first = lines.agg(F.min("file_name")).first()[0]
+    one_file = lines.where(F.col("file_name") == first)
+    text = [r["line"] for r in one_file.orderBy("line_no").collect()]
+    path = tmp_path / "export.csv"
+    path.write_text("\n".join(text) + "\n", encoding="utf-8")
+    from_file = read_collision_csv(spark, str(path))
+    from_lines = scan_typed(one_file).drop("line_id")
+    assert_same_rows(from_file.collect(), from_lines.collect())
