@@ -1,8 +1,7 @@
 """Recommended Spark settings for running the jobs at scale.
 
-The library sets no session options itself (the session belongs to the
-caller); deployments pass these to `SparkSession.builder.config(...)` or
-`spark-submit --conf`.
+The session belongs to the caller; deployments pass these to
+`SparkSession.builder.config(...)` or `spark-submit --conf`.
 """
 
 from __future__ import annotations
