@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crashwise import schema as S
 from crashwise.plans import exports as X
 from crashwise.sources.csv_files import read_collision_csv
-from crashwise.sources.export_lines import scan_typed
+from crashwise.sources.export_lines import scan_inferred, scan_typed
 from tests.helpers import assert_same_rows
 
 
@@ -80,3 +80,16 @@ def test_csv_files_load_like_their_lines(spark, data_dir, tmp_path):
     from_file = read_collision_csv(spark, str(path))
     from_lines = scan_typed(one_file).drop("line_id")
     assert_same_rows(from_file.collect(), from_lines.collect())
+
+
+def test_inferred_types(spark):
+    # Made-up records: zip codes with one N/A, clean coordinates, dates in one form.
+    rows = ["03/04/2016,9:40,EAST,30001,41.5,-72.25," + ",".join(["1"] * 23),
+            "03/05/2016,10:40,WEST,N/A,41.25,-72.5," + ",".join(["2"] * 23)]
+    types = dict((f.name, f.dataType.simpleString()) for f in scan_inferred(_lines(spark, rows)).schema.fields)
+    assert types[S.DATE] == "date"
+    assert types[S.TIME] == "string"
+    assert types[S.ZIP_CODE] == "string"
+    assert types[S.LATITUDE] == "double" and types[S.LONGITUDE] == "double"
+    assert types[S.PERSONS_INJURED] == "int"
+    assert types[S.OFF_STREET] == "int"
