@@ -28,6 +28,7 @@ from crashwise.plans import profiles as P
 from crashwise.plans import quality as Q
 from crashwise.plans import reports as R
 from crashwise.plans import revisions as V
+from crashwise.plans import steps as T
 from crashwise.sources.export_lines import scan_inferred, scan_typed
 from crashwise.sources.tables import read_collisions, read_export_lines, read_revisions
 from crashwise.streaming.revisions import init_collision_store, read_collision_store, upsert_batch
@@ -395,3 +396,78 @@ def reaggregate_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.report_set_summary(_cleaned(spark, tables_dir))
+
+
+# Single steps of the load and report pipeline.
+
+def filter_dated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.dated_records(_collisions(spark, tables_dir))
+
+
+def fill_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.borough_filled(_collisions(spark, tables_dir))
+
+
+def casualty_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.casualties(_collisions(spark, tables_dir))
+
+
+def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten report columns of the dated records (the cleaned table, not stored)."""
+    return _cleaned(spark, tables_dir)
+
+
+def factor_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.first_slot_mentions(_cleaned(spark, tables_dir))
+
+
+def unpivot_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return factor_mentions(spark, tables_dir)
+
+
+def dedup_accident_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accident_factor_pairs(spark, tables_dir)
+
+
+def lethal_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.lethal_flags(_cleaned(spark, tables_dir))
+
+
+def week_of_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.week_numbers(_cleaned(spark, tables_dir))
+
+
+def calendar_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.calendar_years(_cleaned(spark, tables_dir))
+
+
+def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.cleaned_row_count(_cleaned(spark, tables_dir))
+
+
+def count_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.accidents_per_borough_week(_cleaned(spark, tables_dir))
+
+
+def count_lethal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.lethal_per_borough_week(_cleaned(spark, tables_dir))
+
+
+def sum_casualties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.casualties_per_borough_week(_cleaned(spark, tables_dir))
+
+
+def lethal_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.lethal_ratio_per_borough_week(_cleaned(spark, tables_dir))
+
+
+def death_percentage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.death_percentage_per_borough_week(_cleaned(spark, tables_dir))
+
+
+def lethal_percentage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.lethal_percentage_per_borough_week(_cleaned(spark, tables_dir))
+
+
+def csv_sink_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.single_csv_file(_cleaned(spark, tables_dir), new_shared_dir(spark, "single_csv"))
