@@ -1,14 +1,17 @@
 """Parsing rules for export lines: dates, times, numbers, quoting and field counts."""
 
+import csv
 import datetime as dt
+import io
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from crashwise import schema as S
 from crashwise.plans import exports as X
 from crashwise.sources.csv_files import read_collision_csv
-from crashwise.sources.export_lines import scan_inferred, scan_typed
+from crashwise.sources.export_lines import field, scan_inferred, scan_typed, split_fields
 from tests.helpers import assert_same_rows
 
 
@@ -93,3 +96,19 @@ def test_inferred_types(spark):
     assert types[S.LATITUDE] == "double" and types[S.LONGITUDE] == "double"
     assert types[S.PERSONS_INJURED] == "int"
     assert types[S.OFF_STREET] == "int"
+
+
+def test_split_round_trips_random_fields(spark):
+    rng = random.Random(11)
+    alphabet = ['a', 'B', ' ', ',', '"', '7', '-', ' ', '–', '(', ')']
+    rows, lines = [], []
+    for _ in range(400):
+        fields = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(29)]
+        buffer = io.StringIO()
+        csv.writer(buffer, quoting=csv.QUOTE_MINIMAL, lineterminator="").writerow(fields)
+        rows.append(fields)
+        lines.append(buffer.getvalue())
+    df = split_fields(_lines(spark, lines), keep=["line_id"])
+    got = {r[0]: list(r[1:]) for r in df.select("line_id", *[field(n) for n in S.REPORT_COLUMNS]).collect()}
+    for i, fields in enumerate(rows):
+        assert got[i + 2] == [f if f != "" else None for f in fields]
