@@ -38,7 +38,7 @@ def test_times(spark):
 
 
 def test_fields_quotes_and_counts(spark):
-    base = ["01/02/2016", "9:40", "NORTH ", "N/A", "41.5", "x", '"(1, 2)"', "", '"say ""hi"""', " "]
+    base = ["01/02/2016", "9:40", "NORTH ", "N/A", "41.5", "x", '"(1, 2)"', '""', '"say ""hi"""', " "]
     line = ",".join(base + [""] * 19)
     short = "01/02/2016,9:40,EAST"
     long = line + ",extra,fields"
