@@ -154,3 +154,22 @@ def read_result(spark: SparkSession, result_dir: str) -> DataFrame:
     if latest is None:
         raise FileNotFoundError(f"no committed result under {result_dir}")
     return latest
+
+
+def load_arrived_export_files(lines: DataFrame, target_dir: str, checkpoint_dir: str) -> None:
+    """Clean every export line that arrived since the last run and append it to `target_dir`.
+
+    Runs the stream with an available-now trigger: each call processes all
+    files present when it starts, then stops.  The checkpoint records which
+    files were read and the parquet sink's metadata log records which output
+    files were committed, so a stopped run started again neither loses nor
+    repeats rows.  Read the result with `spark.read.parquet(target_dir)`.
+    """
+    query = (X.load_export_files(lines).writeStream.queryName("export_load")
+             .format("parquet")
+             .option("path", target_dir)
+             .option("checkpointLocation", checkpoint_dir)
+             .outputMode("append")
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()

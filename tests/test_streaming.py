@@ -66,3 +66,16 @@ def test_revision_upsert_batches_in_any_split(spark, odd, tmp_path):
     SV.upsert_batch(early_second, 1, store)  # a replayed batch
     assert_same_rows(SV.read_collision_store(spark, store).collect(),
                      apply_collision_revisions(collisions, revisions).collect())
+
+
+def test_arrived_files_load_once_across_runs(spark, odd, tmp_path):
+    lines = spark.read.parquet(os.path.join(odd, "collision_export_lines.parquet"))
+    landing, target, checkpoint = (str(tmp_path / n) for n in ("landing", "target", "checkpoint"))
+    writers = list(_land_in_two_parts(lines, landing))
+    writers[0]()
+    SR.load_arrived_export_files(SR.read_export_line_stream(spark, landing), target, checkpoint)
+    SR.load_arrived_export_files(SR.read_export_line_stream(spark, landing), target, checkpoint)
+    for write in writers[1:]:
+        write()
+    SR.load_arrived_export_files(SR.read_export_line_stream(spark, landing), target, checkpoint)
+    assert_same_rows(spark.read.parquet(target).collect(), X.load_export_files(lines).collect())
