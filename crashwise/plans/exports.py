@@ -111,19 +111,20 @@ def resent_export_files(lines: DataFrame) -> DataFrame:
     against its original with a join, so a hash collision cannot report a
     false match.
     """
-    body = lines.where(F.col("line_no") > 1)
+    in_body = F.col("line_no") > 1
     h1 = F.xxhash64("line_no", "line").cast("decimal(38,0)")
     h2 = F.xxhash64("line", "line_no", F.lit("body")).cast("decimal(38,0)")
-    files = lines.groupBy("file_name").agg(F.max("exported_at").alias("exported_at"))
-    prints = (body.groupBy("file_name")
-              .agg(F.count(F.lit(1)).alias("body_lines"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2")))
-    files = (files.join(prints, "file_name", "left")
-             .select("file_name", "exported_at", F.coalesce("body_lines", F.lit(0)).alias("body_lines"),
-                     F.coalesce("h1", F.lit(0)).alias("h1"), F.coalesce("h2", F.lit(0)).alias("h2")))
+    zero = F.lit(0).cast("decimal(38,0)")
+    files = lines.groupBy("file_name").agg(
+        F.max("exported_at").alias("exported_at"),
+        F.count_if(in_body).alias("body_lines"),
+        F.sum(F.when(in_body, h1).otherwise(zero)).alias("h1"),
+        F.sum(F.when(in_body, h2).otherwise(zero)).alias("h2"))
     first = Window.partitionBy("body_lines", "h1", "h2").orderBy("exported_at", "file_name")
     candidates = (files.withColumn("same_as", F.first("file_name").over(first))
                   .where(F.col("file_name") != F.col("same_as"))
                   .select("file_name", "same_as", "body_lines"))
+    body = lines.where(in_body)
     copy = body.select(F.col("file_name"), "line_no", "line")
     original = body.select(F.col("file_name").alias("same_as"), "line_no", F.col("line").alias("orig_line"))
     matched = (copy.join(candidates.select("file_name", "same_as"), "file_name")
