@@ -18,6 +18,7 @@ from crashwise.plans.reports import borough_weekly_stats
 
 
 def approx_distinct_keys_by_factor(collisions: DataFrame) -> DataFrame:
+    """Estimated distinct non-null keys of records naming each factor."""
     named = (dated_collisions(collisions)
              .select("unique_key", F.explode(F.array_distinct(F.filter(
                  F.array(*[F.col(c) for c in FACTOR_COLUMNS]), lambda x: x.isNotNull()))).alias(S.FACTOR)))
@@ -25,6 +26,7 @@ def approx_distinct_keys_by_factor(collisions: DataFrame) -> DataFrame:
 
 
 def approx_distinct_streets_by_borough(collisions: DataFrame) -> DataFrame:
+    """Estimated distinct non-null streets per borough; boroughs without streets give 0."""
     dated = dated_collisions(collisions).select(F.col("borough").alias(S.BOROUGH), "on_street_name")
     boroughs = dated.select(S.BOROUGH).distinct()
     estimates = distinct_estimate(dated, [S.BOROUGH], "on_street_name", "EstimatedStreets")

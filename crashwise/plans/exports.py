@@ -39,12 +39,14 @@ def csv_scan_location(lines: DataFrame, folder: str = "exports/2015/") -> DataFr
 
 
 def parse_dates(lines: DataFrame) -> DataFrame:
+    """Date text (first field) of every data line and the date it parses to."""
     return (split_fields(data_lines(lines), keep=["line_id"])
             .select("line_id", field(S.DATE).alias("DateText"),
                     parse_date_text(field(S.DATE)).alias(S.DATE)))
 
 
 def parse_times(lines: DataFrame) -> DataFrame:
+    """Time text (second field) of every data line and the time it parses to."""
     return (split_fields(data_lines(lines), keep=["line_id"])
             .select("line_id", field(S.TIME).alias("TimeText"),
                     parse_time_text(field(S.TIME)).alias(S.TIME)))

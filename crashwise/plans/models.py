@@ -51,6 +51,7 @@ def is_held_out() -> F.Column:
 
 
 def risk_pipeline(reg: float = 0.001) -> Pipeline:
+    """Feature encoding and a logistic regression, as one Spark ML pipeline."""
     stages = [
         CountVectorizer(inputCol="factors", outputCol="factor_vec", minDF=5.0, binary=True),
         CountVectorizer(inputCol="vehicles", outputCol="vehicle_vec", minDF=5.0, binary=True),
@@ -86,6 +87,7 @@ def score_held_out(collisions: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def lethal_risk_model(collisions: DataFrame, model_path: str) -> DataFrame:
+    """Train, save the model to `model_path`, load it back and score the held-out records."""
     train_risk_model(collisions, model_path)
     return score_held_out(collisions, PipelineModel.load(model_path))
 

@@ -53,18 +53,21 @@ def clean_row_count(collisions: DataFrame) -> DataFrame:
 
 
 def yearly_lethal_accidents(collisions: DataFrame) -> DataFrame:
+    """Accidents, lethal accidents and deaths per calendar year of dated records."""
     return (dated_collisions(collisions)
             .groupBy(calendar_year("crash_date").alias(S.YEAR))
             .agg(count_accidents(), _lethal(), F.sum("persons_killed").alias(S.SUM_KILLED)))
 
 
 def borough_yearly_stats(clean: DataFrame) -> DataFrame:
+    """The borough report's measures per borough and calendar year."""
     return (clean.groupBy(S.BOROUGH, calendar_year(S.DATE).alias(S.YEAR))
             .agg(*accident_measures())
             .withColumn(S.LETHAL_SHARE, lethal_share(S.NUMBER_LETHAL, S.NUMBER_ACCIDENTS)))
 
 
 def factor_slot_counts(clean: DataFrame) -> DataFrame:
+    """Mentions and lethal mentions per vehicle slot and factor, repeats included."""
     return (factor_mentions(clean, ids=[S.NUMBER_KILLED])
             .groupBy(S.SLOT, S.FACTOR)
             .agg(count_accidents("mentions"), count_lethal(name="lethal_mentions")))
@@ -108,6 +111,7 @@ def factor_weekly_counts(collisions: DataFrame) -> DataFrame:
 
 
 def vehicle_type_severity(collisions: DataFrame) -> DataFrame:
+    """Records naming each vehicle type (each record once), lethal ones and deaths."""
     return (dated_collisions(collisions)
             .select("persons_killed",
                     F.explode(_distinct_values(VEHICLE_COLUMNS)).alias("VehicleType"))
@@ -117,6 +121,7 @@ def vehicle_type_severity(collisions: DataFrame) -> DataFrame:
 
 
 def road_user_casualties_weekly(collisions: DataFrame) -> DataFrame:
+    """Pedestrian, cyclist and motorist casualty sums per borough and week."""
     return (_weeks(dated_collisions(collisions))
             .groupBy(F.col("borough").alias(S.BOROUGH), *WEEK_KEYS)
             .agg(*[F.sum(src).alias(name) for name, src in ROAD_USER_COUNTS.items()]))
@@ -177,6 +182,7 @@ def top_lethal_streets(collisions: DataFrame, top: int = 20) -> DataFrame:
 
 
 def zip_code_stats(collisions: DataFrame) -> DataFrame:
+    """Accidents, lethal accidents and injured per postal code; null codes form one row."""
     return (dated_collisions(collisions)
             .groupBy(F.col("zip_code").alias("ZipCode"))
             .agg(count_accidents(), _lethal(), F.sum("persons_injured").alias(S.SUM_INJURED)))
@@ -216,6 +222,7 @@ def weekly_lethal_trailing_sum(clean: DataFrame, rows: int = 4) -> DataFrame:
 
 
 def weekly_lethal_year_over_year(clean: DataFrame) -> DataFrame:
+    """Each week's lethal count beside the same week number one year earlier."""
     weekly = weekly_lethal_accidents(clean)
     prev = weekly.select((F.col(S.YEAR).cast("int") + 1).alias("_next_year"),
                          F.col(S.WEEK).alias("_week"), F.col(S.SUM_LETHAL).alias("PrevYearLethal"))
@@ -238,6 +245,7 @@ def weekly_anomalies(clean: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 
 def vehicle_count_profile(collisions: DataFrame) -> DataFrame:
+    """Measures per borough and number of non-null vehicle types (0 to 5)."""
     vehicles = F.size(F.filter(F.array(*[F.col(c) for c in VEHICLE_COLUMNS]), lambda x: x.isNotNull()))
     return (dated_collisions(collisions)
             .groupBy(F.col("borough").alias(S.BOROUGH), vehicles.alias("Vehicles"))

@@ -21,6 +21,7 @@ def record_versions(collisions: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_records(collisions: DataFrame) -> DataFrame:
+    """Total rows, distinct rows (nulls equal) and their difference."""
     return (record_versions(collisions)
             .agg(F.sum("_copies").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .select(F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows"),
@@ -54,6 +55,7 @@ def column_null_profile(collisions: DataFrame) -> DataFrame:
 
 
 def invalid_coordinates(collisions: DataFrame) -> DataFrame:
+    """Per borough, dated records whose coordinates are missing, zero, out of range or valid."""
     lat, lon = F.col("latitude"), F.col("longitude")
     missing = lat.isNull() | lon.isNull()
     zero = ~missing & (lat == 0) & (lon == 0)
@@ -66,6 +68,7 @@ def invalid_coordinates(collisions: DataFrame) -> DataFrame:
 
 
 def casualty_total_mismatch(collisions: DataFrame) -> DataFrame:
+    """Per year, fully counted records whose persons totals differ from the per-type sums."""
     parts = ["persons_injured", "persons_killed", "pedestrians_injured", "pedestrians_killed",
              "cyclist_injured", "cyclist_killed", "motorist_injured", "motorist_killed"]
     checked = F.lit(True)

@@ -31,6 +31,7 @@ WEEK_KEYS = [S.YEAR, S.WEEK]
 
 
 def with_week_keys(clean: DataFrame, date_col: str = S.DATE) -> DataFrame:
+    """Add the calendar-year text and ISO week columns."""
     return (clean.withColumn(S.YEAR, calendar_year(date_col))
             .withColumn(S.WEEK, iso_week(date_col)))
 
@@ -65,11 +66,13 @@ def weekly_lethal_accidents_iso_year(clean: DataFrame) -> DataFrame:
 
 
 def factor_totals(pairs: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Accident measures per factor (or other keys) over distinct pairs."""
     keys = keys or [S.FACTOR]
     return pairs.groupBy(*keys).agg(*accident_measures())
 
 
 def severity_columns(totals: DataFrame, plain: bool = False) -> DataFrame:
+    """The factor report's five columns from per-factor totals."""
     pct = plain_lethal_percentage if plain else lethal_percentage
     return totals.select(
         S.FACTOR, S.NUMBER_ACCIDENTS, S.NUMBER_LETHAL,

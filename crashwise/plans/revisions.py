@@ -13,10 +13,12 @@ from crashwise.plans import reports as R
 
 
 def revised_weekly_lethal_accidents(collisions: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The weekly lethal report over the corrected records."""
     return R.weekly_lethal_accidents(clean_collisions(apply_collision_revisions(collisions, revisions)))
 
 
 def revised_factor_severity(collisions: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The fixed-survivor factor report over the corrected records."""
     return R.factor_severity_deterministic(clean_collisions(apply_collision_revisions(collisions, revisions)))
 
 
@@ -35,6 +37,7 @@ def lethal_after_revision(collisions: DataFrame, revisions: DataFrame) -> DataFr
 
 
 def revision_key_history(revisions: DataFrame) -> DataFrame:
+    """Per corrected key: distinct corrections, first and last time, withdrawal, last killed count."""
     distinct = distinct_revisions(revisions)
     counts = (distinct.groupBy("unique_key")
               .agg(F.count(F.lit(1)).alias("Revisions"),
