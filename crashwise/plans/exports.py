@@ -196,9 +196,11 @@ def write_report_files(clean: DataFrame, out_dir: str) -> DataFrame:
 def load_new_export_files(lines: DataFrame, target_dir: str, until=None) -> int:
     """Append the cleaned rows of export files not loaded before; returns files loaded.
 
-    Each run writes the rows of its new files into a fresh folder
-    `rows/run=r<id>`, and only after that write has committed appends one
-    manifest entry per file, naming the run, under `loaded/run=r<id>`.
+    Each run writes the rows of its new files, with their file name, into one
+    fresh folder `rows/run=r<id>` (one folder per run, not per file, so many
+    export files never mean many folders), and only after that write has
+    committed appends one manifest entry per file, naming the run, under
+    `loaded/run=r<id>`.
     Readers take, for each file, the rows of the run its manifest entry names,
     so a run stopped before its manifest is written leaves an orphan folder
     that nobody reads, and the next run loads those files again.  Nothing is
@@ -220,7 +222,7 @@ def load_new_export_files(lines: DataFrame, target_dir: str, until=None) -> int:
     chosen = lines.join(new_files, "file_name", "left_semi")
     rows = (clean_records(scan_typed(chosen, keep=["line_id", "file_name"]), extra=["line_id", "file_name"])
             .withColumnRenamed("file_name", "export_file"))
-    rows.write.mode("errorifexists").partitionBy("export_file").parquet(f"{target_dir}/rows/run={run}")
+    rows.write.mode("errorifexists").parquet(f"{target_dir}/rows/run={run}")
     (new_files.withColumn("run", F.lit(run))
      .write.mode("errorifexists").parquet(f"{target_dir}/loaded/run={run}"))
     return n

@@ -125,7 +125,7 @@ def test_incremental_load_survives_a_stop(spark, odd, tmp_path):
     # A run that stopped after writing its rows but before recording its files.
     rows = (clean_records(scan_typed(first, keep=["line_id", "file_name"]), extra=["line_id", "file_name"])
             .withColumnRenamed("file_name", "export_file"))
-    rows.write.partitionBy("export_file").parquet(f"{target}/rows/run=rstopped")
+    rows.write.parquet(f"{target}/rows/run=rstopped")
     assert X.read_loaded_rows(spark, target).count() == 0
     assert X.load_new_export_files(lines, target, until=None) == len(files)
     assert X.load_new_export_files(lines, target) == 0
