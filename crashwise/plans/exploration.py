@@ -13,7 +13,7 @@ from crashwise.functions import strip_white_space
 from crashwise.operators.approx import distinct_estimate
 from crashwise.operators.graph import connected_components
 from crashwise.operators.cleaning import dated_collisions
-from crashwise.plans.profiles import FACTOR_COLUMNS, _street_counts
+from crashwise.plans.profiles import FACTOR_COLUMNS, street_counts
 from crashwise.plans.reports import borough_weekly_stats
 
 
@@ -56,7 +56,7 @@ def approx_top_streets(collisions: DataFrame, top: int = 20) -> DataFrame:
     exact at the price of an estimate; `orderBy().limit()` keeps a top-k
     per partition.
     """
-    return (_street_counts(collisions)
+    return (street_counts(collisions)
             .orderBy(F.desc(S.NUMBER_ACCIDENTS), F.asc("Street")).limit(top)
             .select("Street", F.col(S.NUMBER_ACCIDENTS).cast("double").alias("EstimatedAccidents")))
 

@@ -160,7 +160,8 @@ def factor_cooccurrence(collisions: DataFrame) -> DataFrame:
             .agg(count_accidents("Records"), _lethal("LethalRecords")))
 
 
-def _street_counts(collisions: DataFrame) -> DataFrame:
+def street_counts(collisions: DataFrame) -> DataFrame:
+    """Records and lethal records per street (trailing spaces removed; empty streets left out)."""
     street = strip_trailing_spaces("on_street_name")
     return (dated_collisions(collisions)
             .select(street.alias("Street"), "persons_killed")
@@ -176,7 +177,7 @@ def top_lethal_streets(collisions: DataFrame, top: int = 20) -> DataFrame:
     task reach the final merge; the rank is then numbered on those rows.
     """
     order = [F.desc(S.NUMBER_LETHAL), F.desc(S.NUMBER_ACCIDENTS), F.asc("Street")]
-    best = _street_counts(collisions).orderBy(*order).limit(top)
+    best = street_counts(collisions).orderBy(*order).limit(top)
     return (best.withColumn("Rank", F.row_number().over(Window.orderBy(*order)))
             .select("Rank", "Street", S.NUMBER_LETHAL, S.NUMBER_ACCIDENTS))
 
