@@ -6,9 +6,11 @@ The input is any streaming DataFrame with the export-line columns
 batch load.  Aggregations run in complete mode without a watermark: late
 records (crashes dated long before their export) still count in their own
 week, and the state is one row per report group, which is bounded by the
-calendar and the few boroughs and factors.  The factor report additionally
-remembers every (collision, factor) pair in the state store, so a pair seen
-in an earlier batch is never counted again.
+calendar and the few boroughs and factors.  The factor report keeps one state
+row per (collision, factor) pair in a streaming aggregation, whose partial
+step combines repeated copies of a pair inside each task before the shuffle,
+and adds only the pairs new in a batch to versioned per-factor totals, so a
+pair seen in an earlier batch is never counted again.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crashwise import schema as S
 from crashwise.functions import parse_date_text
 from crashwise.io import read_latest_version, write_version
-from crashwise.operators.factors import factor_mentions
+from crashwise.operators.factors import factor_mentions, pack_int_pair, unpack_int_pair
 from crashwise.plans import exports as X
 from crashwise.plans import reports as R
 from crashwise.sources.export_lines import field, is_data_line, split_fields
@@ -57,9 +59,39 @@ def borough_weekly_stream(lines: DataFrame) -> DataFrame:
     return R.borough_weekly_stats(X.load_export_files(lines))
 
 
-def factor_severity_stream(lines: DataFrame) -> DataFrame:
-    pairs = factor_mentions(X.load_export_files(lines)).dropDuplicates([S.UNIQUE_KEY, S.FACTOR])
-    return R.severity_columns(R.factor_totals(pairs))
+def factor_pair_stream(lines: DataFrame) -> DataFrame:
+    """Distinct (collision key, factor) pairs, with the batch that first saw each.
+
+    A streaming aggregation per pair: its partial step combines repeated
+    copies of a pair inside each task before the shuffle, and its state
+    remembers every pair ever seen.  `first_seen` is the earliest batch time
+    of the pair and `batch_time` the current batch's time (Spark fixes one
+    timestamp per micro-batch and reuses it when a batch is replayed; a batch
+    starts after the previous one has finished, so the times differ), so a
+    pair is new in a batch exactly when the two are equal.  `worst` packs the
+    pair's greatest (killed, injured) seen so far.
+    """
+    mentions = factor_mentions(X.load_export_files(lines)).withColumn("_seen", F.current_timestamp())
+    return (mentions.groupBy(S.UNIQUE_KEY, S.FACTOR)
+            .agg(F.min("_seen").alias("first_seen"),
+                 F.max(pack_int_pair(F.col(S.NUMBER_KILLED), F.col(S.NUMBER_INJURED))).alias("worst"))
+            .withColumn("batch_time", F.current_timestamp()))
+
+
+def new_pair_totals(pairs: DataFrame) -> DataFrame:
+    """Per-factor sums over the pairs first seen in this batch."""
+    killed, injured = unpack_int_pair(F.col("worst"))
+    fresh = (pairs.where(F.col("first_seen") == F.col("batch_time"))
+             .select(S.FACTOR, injured.alias(S.NUMBER_INJURED), killed.alias(S.NUMBER_KILLED)))
+    return R.factor_totals(fresh)
+
+
+def add_totals(previous: DataFrame, new: DataFrame) -> DataFrame:
+    """Add per-factor totals; sums stay null while every input is null."""
+    both = previous.unionByName(new)
+    return both.groupBy(S.FACTOR).agg(
+        F.sum(S.NUMBER_ACCIDENTS).alias(S.NUMBER_ACCIDENTS), F.sum(S.NUMBER_LETHAL).alias(S.NUMBER_LETHAL),
+        F.sum(S.SUM_INJURED).alias(S.SUM_INJURED), F.sum(S.SUM_KILLED).alias(S.SUM_KILLED))
 
 
 def start_weekly_lethal(lines: DataFrame, result_dir: str, checkpoint_dir: str) -> StreamingQuery:
@@ -88,8 +120,30 @@ def prefer_disk_state_store(spark: SparkSession) -> None:
 
 
 def start_factor_severity(lines: DataFrame, result_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Keep per-factor totals of distinct pairs; each batch adds only its new pairs.
+
+    Totals are a versioned table under `result_dir/totals`; version k is
+    version k-1 plus batch k's new pairs, so a replayed batch writes the same
+    version again.  Read the report with `read_factor_severity`.
+    """
     prefer_disk_state_store(lines.sparkSession)
-    return _start_complete(factor_severity_stream(lines), result_dir, checkpoint_dir, "factor_severity")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = read_latest_version(spark, f"{result_dir}/totals", before=batch_id)
+        new = new_pair_totals(batch)
+        write_version(new if previous is None else add_totals(previous, new), f"{result_dir}/totals", batch_id)
+
+    return (factor_pair_stream(lines).writeStream.queryName("factor_severity")
+            .outputMode("update")
+            .option("checkpointLocation", checkpoint_dir)
+            .foreachBatch(write)
+            .start())
+
+
+def read_factor_severity(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The factor report from the newest committed totals."""
+    return R.severity_columns(read_result(spark, f"{result_dir}/totals"))
 
 
 def wall_clock_instant(ts: str) -> F.Column:

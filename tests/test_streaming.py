@@ -28,7 +28,7 @@ def _land_in_two_parts(lines, landing):
         yield lambda i=i, name=name: lines.where(F.col("file_name") == name).write.parquet(f"{landing}/f{i:04d}")
 
 
-def _run_twice(spark, lines, start, root):
+def _run_twice(spark, lines, start, root, read=SR.read_result):
     landing, result, checkpoint = f"{root}/landing", f"{root}/result", f"{root}/checkpoint"
     writers = list(_land_in_two_parts(lines, landing))
     half = len(writers) // 2 or 1
@@ -38,7 +38,7 @@ def _run_twice(spark, lines, start, root):
         query = start(SR.read_export_line_stream(spark, landing), result, checkpoint)
         query.processAllAvailable()
         query.stop()
-    return SR.read_result(spark, result)
+    return read(spark, result)
 
 
 def test_weekly_stream_equals_batch(spark, odd, tmp_path):
@@ -49,9 +49,11 @@ def test_weekly_stream_equals_batch(spark, odd, tmp_path):
 
 def test_factor_stream_counts_pairs_once(spark, odd, tmp_path):
     lines = spark.read.parquet(os.path.join(odd, "collision_export_lines.parquet"))
-    got = {r[0]: r[1] for r in _run_twice(spark, lines, SR.start_factor_severity, str(tmp_path)).collect()}
+    report = _run_twice(spark, lines, SR.start_factor_severity, str(tmp_path), SR.read_factor_severity)
+    got = {r[0]: r[1] for r in report.collect()}
     batch = {r[0]: r[1] for r in R.factor_severity(X.load_export_files(lines)).collect()}
     assert got == batch
+    assert all(r[4] <= 50 for r in report.collect())
 
 
 def test_revision_upsert_batches_in_any_split(spark, odd, tmp_path):
