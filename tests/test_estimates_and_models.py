@@ -58,7 +58,8 @@ def test_top_streets_bounds(spark, data_dir):
 
 def test_sample_size_and_membership(spark, data_dir):
     tables = _tables(data_dir, "sf0.01")
-    sample = jobs.sample_collisions_by_borough(spark, tables)
+    collisions = spark.read.parquet(os.path.join(tables, "collisions.parquet"))
+    sample = E.sample_collisions_by_borough(collisions, seed=7)
     counts = {r[0]: r[1] for r in sample.groupBy("Borough").count().collect()}
     totals = dict(duck(tables).sql(
         "SELECT coalesce(borough, 'BOROUGH_NOT_SPECIFIED'), count(*) FROM collisions "
