@@ -10,7 +10,6 @@ these steps; the `*_SQL` constants state the same tables in DuckDB SQL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from crashwise import schema as S
 from crashwise.functions import (
