@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashwise import schema as S
-from crashwise.io import ensure_checkpoint_dir, new_shared_dir, write_table
+from crashwise.io import ensure_checkpoint_dir, new_shared_dir, write_table, write_version
 from crashwise.operators.cleaning import clean_collisions as _clean
 from crashwise.operators.factors import accident_factor_pairs as _pairs
 from crashwise.operators.factors import factor_mentions as _mentions
+from crashwise.operators.revisions import apply_collision_revisions as apply_revisions
 from crashwise.plans import exploration as E
 from crashwise.plans import exports as X
 from crashwise.plans import models as M
@@ -31,7 +32,6 @@ from crashwise.plans import revisions as V
 from crashwise.plans import steps as T
 from crashwise.sources.export_lines import scan_inferred, scan_typed
 from crashwise.sources.tables import read_collisions, read_export_lines, read_revisions
-from crashwise.streaming.revisions import init_collision_store, read_collision_store, upsert_batch
 
 log = logging.getLogger("crashwise")
 
@@ -354,11 +354,14 @@ def _revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_collision_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert all corrections into a stored copy of the collision table and return it."""
-    store = new_shared_dir(spark, "collision_store")
-    init_collision_store(_collisions(spark, tables_dir), store)
-    upsert_batch(_revisions(spark, tables_dir), 0, store)
-    return read_collision_store(spark, store)
+    """Merge all corrections into a new stored version of the collision table and return it.
+
+    A one-shot merge touches nearly every key bucket, so it is one
+    copy-on-write pass (one join, one write); the bucketed store in
+    `crashwise.streaming.revisions` is for many small batches.
+    """
+    merged = apply_revisions(_collisions(spark, tables_dir), _revisions(spark, tables_dir))
+    return spark.read.parquet(write_version(merged, new_shared_dir(spark, "collision_table"), 0))
 
 
 def revised_weekly_lethal_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
