@@ -19,8 +19,14 @@ CORRECTABLE = ["persons_injured", "persons_killed", "borough", "factor_vehicle_1
 
 
 def distinct_revisions(revisions: DataFrame) -> DataFrame:
-    """Repeated deliveries share a revision_id and are copies; keep one."""
-    return revisions.dropDuplicates(["revision_id"])
+    """Keep one of each repeated delivery.
+
+    A repeated delivery is an exact copy of its first delivery (same
+    revision_id, same values), so `distinct()` removes it; grouping by all
+    columns is a hash aggregate, whereas keeping the first row per
+    revision_id would carry text columns in the buffer and need a sort.
+    """
+    return revisions.distinct()
 
 
 def _latest(value: Column, when: Column | None = None) -> Column:
