@@ -39,35 +39,40 @@ def accident_factor_pairs(mentions: DataFrame, keys: list[str] | None = None) ->
     return mentions.dropDuplicates(keys)
 
 
-# Packing of two nullable ints into one order-preserving decimal key: each int
-# maps to its rank in [1, 2^32] (null to 0), and the pair to rank1 * SPAN + rank2.
-_INT_OFFSET = (1 << 31) + 1
-_SPAN = (1 << 32) + 1
-
-
-def _int_rank(c: Column) -> Column:
-    return F.coalesce(c.cast("long") + F.lit(_INT_OFFSET), F.lit(0))
-
-
-def pack_int_pair(first: Column, second: Column) -> Column:
-    """One decimal(20,0) key ordered like (first, second), nulls lowest.
-
-    `max` over it finds the greatest pair exactly, and a decimal buffer is
-    fixed width, so the aggregate stays a (code-generated) hash aggregate;
-    a `max` over a struct would need a sort aggregate.
-    """
-    return _int_rank(first).cast("decimal(20,0)") * F.lit(_SPAN) + _int_rank(second)
-
-
-def _unrank(rank: Column) -> Column:
-    return F.when(rank != 0, (rank - F.lit(_INT_OFFSET)).cast("int"))
-
-
-def unpack_int_pair(key: Column) -> tuple[Column, Column]:
-    """The (first, second) ints of a key made by `pack_int_pair`."""
-    second = key % F.lit(_SPAN)
-    first = ((key - second) / F.lit(_SPAN)).cast("long")
-    return _unrank(first), _unrank(second.cast("long"))
+# The greatest (killed, injured) pair, nulls lowest, from three fixed-width maxima:
+# pairs with both counts known are packed into one long (killed in the high 32
+# bits, injured offset by 2^31 in the low 32 bits, which orders exactly like the
+# pair); pairs with only killed known and pairs with killed unknown are kept
+# apart.  All three buffers are long or int, so the aggregate stays a
+# code-generated hash aggregate (a struct max needs a sort aggregate, and a
+# wider decimal key falls back to BigDecimal arithmetic).
+_LOW_BITS = 1 << 32
+_HALF = 1 << 31
+
+
+def worst_pair_aggregates(killed: Column, injured: Column) -> list[Column]:
+    """Aggregates from which `worst_pair_columns` rebuilds the greatest (killed, injured) pair."""
+    both = killed.isNotNull() & injured.isNotNull()
+    # Shift and OR rather than multiply and add: the optimizer may reorder additions,
+    # and an intermediate sum could then overflow.
+    packed = F.shiftleft(killed.cast("long"), 32).bitwiseOR(injured.cast("long") + F.lit(_HALF))
+    return [F.max(F.when(both, packed)).alias("_worst_both"),
+            F.max(F.when(killed.isNotNull() & injured.isNull(), killed)).alias("_worst_killed"),
+            F.max(F.when(killed.isNull(), injured)).alias("_worst_injured")]
+
+
+def worst_pair_columns() -> tuple[Column, Column]:
+    """(killed, injured) of the greatest pair, from the columns of `worst_pair_aggregates`."""
+    both, killed_only, injured_only = F.col("_worst_both"), F.col("_worst_killed"), F.col("_worst_injured")
+    both_killed = F.shiftright(both, 32).cast("int")
+    both_injured = (both.bitwiseAND(F.lit(_LOW_BITS - 1)) - F.lit(_HALF)).cast("int")
+    # At equal killed counts a known injured count beats an unknown one.
+    use_both = both.isNotNull() & (killed_only.isNull() | (both_killed >= killed_only))
+    killed = F.when(use_both, both_killed).otherwise(killed_only)
+    injured = (F.when(use_both, both_injured)
+               .when(killed_only.isNotNull(), F.lit(None).cast("int"))
+               .otherwise(injured_only))
+    return killed, injured
 
 
 def pairs_with_fixed_survivor(mentions: DataFrame, keys: list[str] | None = None,
@@ -76,6 +81,6 @@ def pairs_with_fixed_survivor(mentions: DataFrame, keys: list[str] | None = None
     """Distinct pairs whose casualties come from the mention with the most killed,
     then the most injured, nulls lowest, so every column is reproducible."""
     keys = keys or [S.UNIQUE_KEY, S.FACTOR]
-    worst = F.max(pack_int_pair(F.col(killed), F.col(injured))).alias("_worst")
-    k, i = unpack_int_pair(F.col("_worst"))
-    return mentions.groupBy(*keys).agg(worst).select(*keys, i.alias(injured), k.alias(killed))
+    k, i = worst_pair_columns()
+    return (mentions.groupBy(*keys).agg(*worst_pair_aggregates(F.col(killed), F.col(injured)))
+            .select(*keys, i.alias(injured), k.alias(killed)))

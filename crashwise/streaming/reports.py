@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crashwise import schema as S
 from crashwise.functions import parse_date_text
 from crashwise.io import read_latest_version, write_version
-from crashwise.operators.factors import factor_mentions, pack_int_pair, unpack_int_pair
+from crashwise.operators.factors import factor_mentions, worst_pair_aggregates, worst_pair_columns
 from crashwise.plans import exports as X
 from crashwise.plans import reports as R
 from crashwise.sources.export_lines import field, is_data_line, split_fields
@@ -68,19 +68,19 @@ def factor_pair_stream(lines: DataFrame) -> DataFrame:
     of the pair and `batch_time` the current batch's time (Spark fixes one
     timestamp per micro-batch and reuses it when a batch is replayed; a batch
     starts after the previous one has finished, so the times differ), so a
-    pair is new in a batch exactly when the two are equal.  `worst` packs the
-    pair's greatest (killed, injured) seen so far.
+    pair is new in a batch exactly when the two are equal.  The `_worst_*` columns hold
+    the pair's greatest (killed, injured) seen so far.
     """
     mentions = factor_mentions(X.load_export_files(lines)).withColumn("_seen", F.current_timestamp())
     return (mentions.groupBy(S.UNIQUE_KEY, S.FACTOR)
             .agg(F.min("_seen").alias("first_seen"),
-                 F.max(pack_int_pair(F.col(S.NUMBER_KILLED), F.col(S.NUMBER_INJURED))).alias("worst"))
+                 *worst_pair_aggregates(F.col(S.NUMBER_KILLED), F.col(S.NUMBER_INJURED)))
             .withColumn("batch_time", F.current_timestamp()))
 
 
 def new_pair_totals(pairs: DataFrame) -> DataFrame:
     """Per-factor sums over the pairs first seen in this batch."""
-    killed, injured = unpack_int_pair(F.col("worst"))
+    killed, injured = worst_pair_columns()
     fresh = (pairs.where(F.col("first_seen") == F.col("batch_time"))
              .select(S.FACTOR, injured.alias(S.NUMBER_INJURED), killed.alias(S.NUMBER_KILLED)))
     return R.factor_totals(fresh)

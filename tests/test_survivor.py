@@ -1,10 +1,9 @@
-"""The packed (killed, injured) key: exact round trip, order with nulls lowest, hash aggregation."""
+"""The fixed survivor: greatest (killed, injured) mention, nulls lowest, by hash aggregation."""
 
+import itertools
 import random
 
-from pyspark.sql import functions as F
-
-from crashwise.operators.factors import pack_int_pair, pairs_with_fixed_survivor, unpack_int_pair
+from crashwise.operators.factors import pairs_with_fixed_survivor
 
 EDGES = [None, -2147483648, -5, -1, 0, 1, 2, 7, 2147483647]
 
@@ -13,28 +12,37 @@ def _order(pair):
     return tuple((0, 0) if v is None else (1, v) for v in pair)
 
 
-def test_round_trip_and_order(spark):
-    rows = [(a, b) for a in EDGES for b in EDGES]
-    df = spark.createDataFrame(rows, "k int, i int")
-    key = pack_int_pair(F.col("k"), F.col("i"))
-    k, i = unpack_int_pair(key)
-    out = df.select("k", "i", k.alias("k2"), i.alias("i2"), key.alias("c")).collect()
-    assert all(r.k == r.k2 and r.i == r.i2 for r in out)
-    assert [(r.k, r.i) for r in sorted(out, key=lambda r: r.c)] == sorted(rows, key=_order)
+def _brute_force(mentions):
+    best = {}
+    for key, factor, injured, killed in mentions:
+        current = best.get((key, factor))
+        if current is None or _order((killed, injured)) > _order((current[1], current[0])):
+            best[(key, factor)] = (injured, killed)
+    return best
 
 
-def test_survivor_matches_brute_force_and_hashes(spark):
-    rng = random.Random(3)
-    mentions = [(str(rng.randint(0, 30)), rng.choice("ab"), rng.choice(EDGES), rng.choice(EDGES))
-                for _ in range(2000)]
+def _survivors(spark, mentions):
     df = spark.createDataFrame(mentions, "UniqueKey string, ContributingFactor string, "
                                          "NumberInjured int, NumberKilled int")
-    expected = {}
-    for key, factor, injured, killed in mentions:
-        best = expected.get((key, factor))
-        if best is None or _order((killed, injured)) > _order((best[1], best[0])):
-            expected[(key, factor)] = (injured, killed)
     pairs = pairs_with_fixed_survivor(df)
-    assert {(r[0], r[1]): (r[2], r[3]) for r in pairs.collect()} == expected
+    return {(r[0], r[1]): (r[2], r[3]) for r in pairs.collect()}, pairs
+
+
+def test_every_pair_of_edge_values(spark):
+    combos = list(itertools.product(EDGES, EDGES))
+    singles = [(f"s{n}", "f", i, k) for n, (k, i) in enumerate(combos)]
+    doubles = [(f"d{n}", "f", i, k) for n, (a, b) in enumerate(itertools.combinations(combos, 2))
+               for (k, i) in (a, b)]
+    mentions = singles + doubles
+    got, _ = _survivors(spark, mentions)
+    assert got == _brute_force(mentions)
+
+
+def test_random_groups_and_hash_plan(spark):
+    rng = random.Random(3)
+    mentions = [(str(rng.randint(0, 30)), rng.choice("ab"), rng.choice(EDGES), rng.choice(EDGES))
+                for _ in range(2000)]
+    got, pairs = _survivors(spark, mentions)
+    assert got == _brute_force(mentions)
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
