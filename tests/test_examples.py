@@ -31,27 +31,27 @@ def _clean_from_csv(spark, tmp_path, rows):
 
 # Rows invented for the test: (date, borough, injured, killed, factors, key).
 WEEKLY_SAMPLE = [
-    ("01/02/2020", "PADERNO", 12, 0, [], "3405175"),
-    ("01/02/2020", "PADERNO", 0, 0, [], "3405176"),
-    ("01/02/2020", "PADERNO", 1, 0, [], "3405177"),
-    ("01/08/2020", "PADERNO", 0, 0, [], "3405178"),
-    ("01/01/2019", "CUSANO", 0, 1, [], "3405179"),
-    ("01/08/2020", "CUSANO", 3, 0, [], "3405180"),
-    ("01/08/2020", "CUSANO", 0, 1, [], "3405180"),
-    ("01/02/2020", "PADERNO", 12, 0, [], "3405175"),
-    ("01/02/2020", None, 1200, 0, [], "3405175"),
-    ("01/02/2020", None, 1200000, 0, [], "3405175"),
+    ("01/02/2020", "WESTEND", 12, 0, [], "7001"),
+    ("01/02/2020", "WESTEND", 0, 0, [], "7002"),
+    ("01/02/2020", "WESTEND", 1, 0, [], "7003"),
+    ("01/08/2020", "WESTEND", 0, 0, [], "7004"),
+    ("01/01/2019", "EASTEND", 0, 1, [], "7005"),
+    ("01/08/2020", "EASTEND", 3, 0, [], "7006"),
+    ("01/08/2020", "EASTEND", 0, 1, [], "7006"),
+    ("01/02/2020", "WESTEND", 12, 0, [], "7001"),
+    ("01/02/2020", None, 1200, 0, [], "7001"),
+    ("01/02/2020", None, 1200000, 0, [], "7001"),
 ]
 
 FACTOR_SAMPLE = [
-    ("01/02/2020", "PADERNO", 12, 0, ["A", "B"], "1"),
-    ("01/02/2020", "PADERNO", 0, 0, ["A", "A", "A"], "2"),
-    ("01/02/2020", "PADERNO", 1, 0, [], "3"),
-    ("01/08/2020", "PADERNO", 0, 0, ["C"], "4"),
-    ("01/01/2019", "CUSANO", 0, 1, ["D"], "5"),
-    ("01/08/2020", "CUSANO", 3, 0, ["E", "E"], "6"),
-    ("01/08/2020", "CUSANO", 0, 1, [None, "F"], "7"),
-    ("01/02/2020", "PADERNO", 12, 0, ["F", "F", "B"], "8"),
+    ("01/02/2020", "WESTEND", 12, 0, ["A", "B"], "1"),
+    ("01/02/2020", "WESTEND", 0, 0, ["A", "A", "A"], "2"),
+    ("01/02/2020", "WESTEND", 1, 0, [], "3"),
+    ("01/08/2020", "WESTEND", 0, 0, ["C"], "4"),
+    ("01/01/2019", "EASTEND", 0, 1, ["D"], "5"),
+    ("01/08/2020", "EASTEND", 3, 0, ["E", "E"], "6"),
+    ("01/08/2020", "EASTEND", 0, 1, [None, "F"], "7"),
+    ("01/02/2020", "WESTEND", 12, 0, ["F", "F", "B"], "8"),
 ]
 
 EDGE_CASES = [
@@ -72,11 +72,11 @@ NS = S.BOROUGH_NOT_SPECIFIED
 def test_weekly_sample(spark, tmp_path):
     clean = _clean_from_csv(spark, tmp_path, WEEKLY_SAMPLE)
     assert sorted(map(tuple, R.borough_weekly_stats(clean).collect())) == sorted([
-        ("CUSANO", "2019", 1, 1, 1, 0, 1, 1.0),
+        ("EASTEND", "2019", 1, 1, 1, 0, 1, 1.0),
         (NS, "2020", 1, 2, 0, 1201200, 0, 0.0),
-        ("PADERNO", "2020", 1, 4, 0, 25, 0, 0.0),
-        ("CUSANO", "2020", 2, 2, 1, 3, 1, 0.5),
-        ("PADERNO", "2020", 2, 1, 0, 0, 0, 0.0),
+        ("WESTEND", "2020", 1, 4, 0, 25, 0, 0.0),
+        ("EASTEND", "2020", 2, 2, 1, 3, 1, 0.5),
+        ("WESTEND", "2020", 2, 1, 0, 0, 0, 0.0),
     ])
     assert sorted(map(tuple, R.weekly_lethal_accidents(clean).collect())) == [
         ("2019", 1, 1), ("2020", 1, 0), ("2020", 2, 1)]

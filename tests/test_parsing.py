@@ -16,6 +16,7 @@ from tests.helpers import assert_same_rows
 
 
 def _lines(spark, lines):
+    # One export file made up for the test: its header, then the given lines.
     header = [(1, "f.csv", 1, dt.datetime(2017, 2, 1), S.EXPORT_HEADER)]
     body = [(i + 2, "f.csv", i + 2, dt.datetime(2017, 2, 1), line) for i, line in enumerate(lines)]
     return spark.createDataFrame(header + body, "line_id long, file_name string, line_no int, "
