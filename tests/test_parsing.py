@@ -9,6 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from crashwise import schema as S
+from crashwise.functions import fold_text
 from crashwise.plans import exports as X
 from crashwise.sources.csv_files import read_collision_csv
 from crashwise.sources.export_lines import field, scan_inferred, scan_typed, split_fields
@@ -113,3 +114,14 @@ def test_split_round_trips_random_fields(spark):
     got = {r[0]: list(r[1:]) for r in df.select("line_id", *[field(n) for n in S.REPORT_COLUMNS]).collect()}
     for i, fields in enumerate(rows):
         assert got[i + 2] == [f if f != "" else None for f in fields]
+
+
+def test_fold_text_matches_python_white_space_rules(spark):
+    rng = random.Random(5)
+    # Letters, dashes and a range of Unicode white space (and a zero-width space, which is not white space).
+    alphabet = ["a", "B", "x", "-", "\u2013", " ", "\t", "\n", "\u00a0", "\u2003", "\u3000", "\u202f",
+                "\x1c", "\u2009", "\u200b", "\u0085"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 10))) for _ in range(500)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r[0]: r[1] for r in df.select("i", fold_text("t")).collect()}
+    assert all(got[i] == " ".join(t.split()).lower() for i, t in enumerate(texts))
