@@ -125,3 +125,22 @@ def test_fold_text_matches_python_white_space_rules(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r[0]: r[1] for r in df.select("i", fold_text("t")).collect()}
     assert all(got[i] == " ".join(t.split()).lower() for i, t in enumerate(texts))
+
+
+def test_resent_files_edge_rules(spark):
+    # Export files made up for the test: a.csv, b.csv and c.csv share a body (b and c
+    # exported at the same time, so the name decides), d.csv differs in one line,
+    # e.csv and f.csv have only a header (equal, empty bodies).
+    t1, t2 = dt.datetime(2017, 1, 1), dt.datetime(2017, 1, 2)
+    body = ["x,1", "", "y,2"]
+    files = {"a.csv": (t1, body), "b.csv": (t2, body), "c.csv": (t2, body),
+             "d.csv": (t1, ["x,1", "", "y,3"]), "e.csv": (t1, []), "f.csv": (t2, [])}
+    rows, line_id = [], 0
+    for name, (at, lines) in files.items():
+        for no, text in enumerate(["HEADER", *lines], start=1):
+            line_id += 1
+            rows.append((line_id, name, no, at, text))
+    df = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, "
+                                     "exported_at timestamp_ntz, line string")
+    got = sorted(tuple(r) for r in X.resent_export_files(df).collect())
+    assert got == [("b.csv", "a.csv", 3), ("c.csv", "a.csv", 3), ("f.csv", "e.csv", 0)]
