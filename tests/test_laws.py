@@ -1,5 +1,6 @@
 """Laws of the reports, open columns of the factor report, and plan shape."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from crashwise import jobs
 from crashwise import schema as S
+from crashwise.schema import TABLE_COLUMNS
 from crashwise.operators.cleaning import clean_collisions
 from crashwise.operators.revisions import apply_collision_revisions
 from crashwise.operators.cleaning import clean_records
@@ -187,3 +189,39 @@ def test_shuffle_counts(spark, odd, name, shuffles):
     plan = _plan(getattr(jobs, name)(spark, odd))
     assert plan.count("Exchange hashpartitioning") == shuffles
     assert "SortAggregate" not in plan
+
+
+def test_correction_rules(spark):
+    # Records and corrections made up for the test.
+    def record(key, injured, killed, borough, factor):
+        values = dict.fromkeys(TABLE_COLUMNS)
+        values.update(crash_date=dt.date(2016, 5, 1), unique_key=key, persons_injured=injured,
+                      persons_killed=killed, borough=borough, factor_vehicle_1=factor)
+        return tuple(values[c] for c in TABLE_COLUMNS)
+
+    ddl = ", ".join(f"{c} {t}" for c, t in zip(TABLE_COLUMNS, [
+        "date", "string", "string", "int", "float", "float", *["string"] * 4, *["int"] * 8,
+        *["string"] * 11]))
+    collisions = spark.createDataFrame([
+        record("k1", 1, 0, "NORTH", "Glare"), record("k1", 1, 0, "NORTH", "Glare"),
+        record("k2", 2, 0, "SOUTH", "Speed"), record("k3", 0, 1, "EAST", "Fog"),
+        record(None, 5, 5, "WEST", "Rain")], ddl)
+    at = dt.datetime(2017, 1, 1)
+    revisions = spark.createDataFrame([
+        # k1: two corrections at the same time; the higher revision_id wins.
+        (1, "k1", at, None, 3, None, None, False), (2, "k1", at, None, 4, "CENTER", None, False),
+        (2, "k1", at, None, 4, "CENTER", None, False),  # a repeated delivery
+        # k2: withdrawn, then restored with a new factor.
+        (3, "k2", at, None, None, None, None, True),
+        (4, "k2", at + dt.timedelta(days=1), None, None, None, "Ice", False),
+        # k3: withdrawn for good.
+        (5, "k3", at, None, None, None, None, True),
+        # a key that no record has.
+        (6, "k9", at, 1, 1, "NORTH", "Snow", False)],
+        "revision_id long, unique_key string, revised_at timestamp_ntz, persons_injured int, "
+        "persons_killed int, borough string, factor_vehicle_1 string, deleted boolean")
+    got = sorted((r["unique_key"] or "", r["persons_injured"], r["persons_killed"], r["borough"],
+                  r["factor_vehicle_1"]) for r in apply_collision_revisions(collisions, revisions).collect())
+    assert got == [("", 5, 5, "WEST", "Rain"),
+                   ("k1", 1, 4, "CENTER", "Glare"), ("k1", 1, 4, "CENTER", "Glare"),
+                   ("k2", 2, 0, "SOUTH", "Ice")]
