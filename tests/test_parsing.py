@@ -144,3 +144,22 @@ def test_resent_files_edge_rules(spark):
                                      "exported_at timestamp_ntz, line string")
     got = sorted(tuple(r) for r in X.resent_export_files(df).collect())
     assert got == [("b.csv", "a.csv", 3), ("c.csv", "a.csv", 3), ("f.csv", "e.csv", 0)]
+
+
+def test_export_file_audit_rules(spark):
+    # Export files made up for the test: one with a byte-order mark before a correct
+    # header, one with a wrong header; each has a blank line and one bad line.
+    good = ",".join(["01/02/2016", "9:40", "NORTH"] + ["1"] * 26)
+    bad = ",".join(["02/30/2016", "9:40", "NORTH"] + ["1"] * 26)
+    at = dt.datetime(2017, 2, 1)
+    files = {"bom.csv": ["\ufeff" + S.EXPORT_HEADER, good, "", bad],
+             "odd.csv": [S.EXPORT_HEADER.lower(), good, good, "", bad]}
+    rows, line_id = [], 0
+    for name, lines in files.items():
+        for no, text in enumerate(lines, start=1):
+            line_id += 1
+            rows.append((line_id, name, no, at, text))
+    df = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, "
+                                     "exported_at timestamp_ntz, line string")
+    got = {r["file_name"]: tuple(r)[2:] for r in X.export_file_audit(df).collect()}
+    assert got == {"bom.csv": (4, 2, 1, True, True, 1), "odd.csv": (5, 3, 1, False, False, 1)}
