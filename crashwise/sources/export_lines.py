@@ -36,7 +36,8 @@ CSV_OPTIONS = {
 }
 FIELDS = "f"
 LINE_META = ["line_id", "file_name", "line_no", "exported_at"]
-BOM = "﻿"
+# Byte-order mark some export files start with.
+BOM = "\ufeff"
 
 
 def is_header(line_no: Column | str = "line_no") -> Column:

@@ -102,7 +102,7 @@ def test_inferred_types(spark):
 
 def test_split_round_trips_random_fields(spark):
     rng = random.Random(11)
-    alphabet = ['a', 'B', ' ', ',', '"', '7', '-', ' ', '–', '(', ')']
+    alphabet = ["a", "B", " ", ",", '"', "7", "-", "\u00a0", "\u2013", "(", ")"]
     rows, lines = [], []
     for _ in range(400):
         fields = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(29)]
