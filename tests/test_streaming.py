@@ -81,3 +81,21 @@ def test_arrived_files_load_once_across_runs(spark, odd, tmp_path):
         write()
     SR.load_arrived_export_files(SR.read_export_line_stream(spark, landing), target, checkpoint)
     assert_same_rows(spark.read.parquet(target).collect(), X.load_export_files(lines).collect())
+
+
+def test_factor_stream_combines_copies_before_the_shuffle(spark, odd, tmp_path):
+    lines = spark.read.parquet(os.path.join(odd, "collision_export_lines.parquet"))
+    landing = str(tmp_path / "landing")
+    next(iter(_land_in_two_parts(lines, landing)))()
+    query = (SR.factor_pair_stream(SR.read_export_line_stream(spark, landing))
+             .writeStream.outputMode("update").format("noop")
+             .option("checkpointLocation", str(tmp_path / "checkpoint")).start())
+    try:
+        query.processAllAvailable()
+        plan = query._jsq.explainInternal(False)
+    finally:
+        query.stop()
+    assert "StateStoreSave" in plan and "SortAggregate" not in plan
+    # The partial aggregate runs below the exchange, before any state is touched.
+    below_exchange = plan[plan.index("Exchange hashpartitioning"):]
+    assert "HashAggregate" in below_exchange and "StateStore" not in below_exchange
