@@ -1,13 +1,13 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Labels start as the node itself and repeatedly take the smallest label among
-a node and its neighbours (a join and a min aggregate per round), until no
-label changes.  Labels only decrease, so the loop ends after at most the
-longest shortest path of any component plus one rounds.  Each node then
-carries the smallest node of its component.
-The loop runs on the driver but all data stays distributed; lineage is cut
-with `checkpoint()` every few rounds (under the shared checkpoint folder), so
-a lost executor never forces a recomputation from the first round.
+Alternates two steps until the edges stop changing: every node hands its
+larger neighbours, then its smaller ones, to the smallest node it knows.
+Edges thus turn into stars around each component's smallest node, in a number
+of rounds that grows with the logarithm of the component's size, however long
+its paths are.  Smallest neighbours are found by a partial aggregate and a join
+that adaptive execution can split, so a node with many neighbours is no
+bottleneck.  Each step's edges go to the shared checkpoint folder: a lost
+executor never forces a recomputation from the first round.
 """
 
 from __future__ import annotations
@@ -15,34 +15,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashwise.io import ensure_checkpoint_dir
 
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+
+def _smallest_known(pairs: DataFrame) -> DataFrame:
+    """(u, v) pairs with the smallest of u and all its listed neighbours."""
+    smallest = pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+    return pairs.join(smallest, "u")
+
+
+def _hand_over_larger(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return _smallest_known(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _hand_over_smaller(edges: DataFrame) -> DataFrame:
+    """`edges` run from the larger node u to the smaller v."""
+    known = _smallest_known(edges)
+    return (known.select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .unionByName(known.select("u", F.col("m").alias("v"))).where("u != v").distinct())
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """nodes: column `node`; edges: columns `src`, `dst` (either direction).
 
-    Returns `node` and `component`, the smallest node of its component.
+    Returns `node` and `component`, the smallest node of its component.  Edges
+    with a null end are ignored.
     """
-    both = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-            .where(F.col("a") != F.col("b")).distinct())
-    both = both.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    kept = None
-    round_no = 0
-    while True:
-        round_no += 1
-        # Each node keeps its own label (as `old`) and is offered its neighbours' labels;
-        # one aggregate yields the new label and whether it changed.
-        offered = (both.join(labels, both["b"] == labels["node"])
-                   .select(F.col("a").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType)
-                           .alias("old")))
-        merged = (labels.select("node", "label", F.col("label").alias("old")).unionByName(offered)
-                  .groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old")))
-        merged = merged.checkpoint() if round_no % checkpoint_every == 0 else merged.cache()
-        changed = merged.where(F.col("label") != F.col("old")).count()
-        if kept is not None:
-            kept.unpersist()
-        kept = merged
-        labels = merged.select("node", "label")
-        if changed == 0:
+    ensure_checkpoint_dir(edges.sparkSession)
+    current = (edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+               .where("src is not null and dst is not null and src != dst").distinct().checkpoint())
+    state = _state(current)
+    while state[0]:
+        current = _hand_over_smaller(_hand_over_larger(current)).checkpoint()
+        before, state = state, _state(current)
+        if state == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    return (nodes.select("node").distinct().join(current, F.col("node") == F.col("u"), "left")
+            .select("node", F.coalesce("v", "node").alias("component")))
