@@ -5,15 +5,18 @@ anchor, a fingerprint which depends on the window's content alone.  Equal
 windows thus have equal anchors, and only pieces whose anchor occurs in
 several texts go on:
 
-1. Tasks holding a chunk of texts send each chunk's distinct anchors, packed
+1. Of texts that are equal as a whole only the one with the smallest key goes
+   on; the others repeat it from end to end.
+2. Tasks holding a chunk of texts send each chunk's distinct anchors, packed
    into binary rows by bucket, and learn which occur elsewhere.
-2. Each distinct piece goes once, with its smallest key, to its anchor's
-   bucket.  However many copies a passage has, a bucket sees it once.
-3. The method finds equal windows within a bucket, and every window gets the
+3. Each chunk sends its distinct pieces with such anchors, again packed, to
+   their anchors' buckets.  However many copies of a passage a chunk holds, it
+   sends one.
+4. The method finds equal windows within a bucket, and every window gets the
    smallest key that holds it.
-4. What is found returns to the texts as spans.
+5. The bucket tells each chunk which windows of its pieces a smaller key has.
 
-All four steps read one and the same shuffle of the texts.
+All steps that read the texts share one shuffle of them.
 """
 
 from __future__ import annotations
@@ -23,14 +26,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashwise.llm.words import byte_column, mix
+from crashwise.llm.words import byte_run_hashes, mix
 
 #: Text that one task holds at a time.
 CHUNK_BYTES = 4 << 20
-SPANS = "chunk int, row int, first long, end long"
+#: Buckets of pieces for each chunk of texts.
+PIECE_BUCKETS = 2
+FOUND = ("ids", "offset", "run", "held")
 LOW = np.uint64(0xFFFFFFFF)
 HALF = np.uint64(32)
 
@@ -50,29 +56,47 @@ class Pieces:
 
 @dataclass
 class Method:
-    """`width`: units in a window.  `cut`: texts to pieces.  `equal`: the order of all windows of a bucket's pieces and
-    where, in that order, a new group of equal windows begins."""
+    """How to compare windows of `width` units.
+
+    `units` counts a text's units, `cut` makes pieces of texts and `windows`
+    counts each piece's windows.  `equal` orders all windows of a bucket's
+    pieces and marks where, in that order, a new group of equal ones begins.
+    """
 
     width: int
+    units: Callable[[str], int]
     cut: Callable[[pa.Array], Iterator[Pieces]]
+    windows: Callable[[np.ndarray, np.ndarray], np.ndarray]
     equal: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def chunked(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int]:
-    """Deal the texts out to chunks of about `CHUNK_BYTES`: columns chunk, id, text."""
+def _with_chunks(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int]:
+    """Deal the texts out to chunks of about `CHUNK_BYTES`: columns row (a fingerprint of key and text), id, text."""
     named = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = total // CHUNK_BYTES + 1
-    return named.select(F.pmod(F.xxhash64("id", "text"), F.lit(chunks)).cast("int").alias("chunk"), "id", "text"), chunks
+    return named.select(F.xxhash64("id", "text").alias("row"), "id", "text"), total // CHUNK_BYTES + 1
+
+
+def _chunk(chunks: int, row: str = "row") -> Column:
+    return F.pmod(row, F.lit(chunks)).cast("int").alias("chunk")
 
 
-def _ordered(table: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Texts and keys of a chunk in an order that every run gives, and which keys are null."""
-    table = table.sort_by([("id", "ascending"), ("text", "ascending")])
-    ids = table.column("id").combine_chunks()
-    null = np.asarray(ids.is_null())
-    texts = table.column("text").combine_chunks()
-    return texts, ids.fill_null(0).to_numpy(zero_copy_only=False), null
+def _whole_copies(texts: DataFrame) -> DataFrame:
+    """Rows whose whole text a smaller key has too."""
+    prints = texts.where("id is not null and text is not null").select(
+        "row", "id", F.xxhash64("text").alias("one"), F.hash("text").alias("two"), F.octet_length("text").alias("size"))
+    owners = prints.groupBy("one", "two", "size").agg(F.min("id").alias("owner"), F.max("id").alias("last"))
+    return (prints.join(owners.where("owner < last"), ["one", "two", "size"]).where("owner < id")
+            .select(F.col("row").alias("copy")))
+
+
+def _sources(texts: pa.Table, copies: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Texts, keys and fingerprints of the rows of a chunk that take part."""
+    some = pa.compute.and_(pa.compute.is_valid(texts.column("id")), pa.compute.invert(
+        pa.compute.is_in(texts.column("row"), value_set=copies.column("copy").combine_chunks())))
+    texts = texts.filter(some)
+    return (texts.column("text").combine_chunks(), texts.column("id").to_numpy().astype(np.int64),
+            texts.column("row").to_numpy().astype(np.int64))
 
 
 def _packed(anchors: np.ndarray, buckets: int) -> np.ndarray:
@@ -82,11 +106,9 @@ def _packed(anchors: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _send_anchors(method: Method, buckets: int):
-    def send(table: pa.Table) -> pa.Table:
-        texts, ids, null = _ordered(table)
-        found = [(ids[p.row], _packed(p.anchor, buckets)) for p in
-                 (Pieces(*(x[~null[p.row]] for x in (p.row, p.anchor, p.first, p.count, p.begin, p.end)), p.data)
-                  for p in method.cut(texts))]
+    def send(table: pa.Table, copies: pa.Table) -> pa.Table:
+        texts, ids, _ = _sources(table, copies)
+        found = [(ids[p.row], _packed(p.anchor, buckets)) for p in method.cut(texts)]
         owner = np.concatenate([np.empty(0, np.int64), *(x for x, _ in found)])
         packed = np.concatenate([np.empty(0, np.uint64), *(x for _, x in found)])
         order = np.lexsort((owner, packed))
@@ -99,7 +121,7 @@ def _send_anchors(method: Method, buckets: int):
         packed = np.sort(np.concatenate([packed[new], twice]))
         used, at = np.unique(packed >> HALF, return_index=True)
         keys = (packed & LOW).astype(np.uint32)
-        chunk = table.column("chunk")[0].as_py()
+        chunk = table.column("chunk")[0].as_py() if len(table) else None
         return pa.table({"bucket": pa.array(used.astype(np.int32)), "chunk": pa.array([chunk] * len(used), pa.int32()),
                          "keys": pa.array([x.tobytes() for x in np.split(keys, at[1:])][: len(used)], pa.binary())})
 
@@ -115,112 +137,174 @@ def _return_shared(table: pa.Table) -> pa.Table:
     return pa.table({"chunk": table.column("chunk"), "bucket": table.column("bucket"), "keys": pa.array(kept, pa.binary())})
 
 
-def _shared_pieces(method: Method, buckets: int):
-    def find(texts: pa.Table, shared: pa.Table) -> pa.Table:
-        columns = {k: [] for k in ("row", "id", "anchor", "first", "count", "piece")}
-        chunk = texts.column("chunk")[0].as_py() if len(texts) else None
+def _piece_ids(p: Pieces) -> np.ndarray:
+    """Fingerprints of the pieces' bytes and anchors."""
+    return byte_run_hashes(p.data, p.begin, p.end, seed=1) ^ p.anchor
+
+
+def _send_pieces(method: Method, buckets: int):
+    """Send a chunk's distinct pieces that other texts may share, one packed row for each bucket."""
+
+    def send(texts: pa.Table, shared: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64))]
+        pieces: list[bytes] = []
         if len(texts) and len(shared):
-            column, ids, null = _ordered(texts)
-            known = np.sort(np.concatenate(
-                [(np.uint64(b) << HALF) | np.frombuffer(k, np.uint32).astype(np.uint64)
-                 for b, k in zip(shared.column("bucket").to_pylist(), shared.column("keys").to_pylist(), strict=True)]))
+            column, keys, _ = _sources(texts, shared.filter(pa.compute.is_valid(shared.column("copy"))))
+            shared = shared.filter(pa.compute.is_null(shared.column("copy")))
+            known = np.sort(np.concatenate([np.empty(0, np.uint64), *(
+                (np.uint64(b) << HALF) | np.frombuffer(k, np.uint32).astype(np.uint64)
+                for b, k in zip(shared.column("bucket").to_pylist(), shared.column("keys").to_pylist(), strict=True))]))
             for p in method.cut(column) if len(known) else ():
                 packed = _packed(p.anchor, buckets)
-                at = np.minimum(np.searchsorted(known, packed), len(known) - 1)
-                some = np.flatnonzero((known[at] == packed) & ~null[p.row])
+                some = known[np.minimum(np.searchsorted(known, packed), len(known) - 1)] == packed
+                p = Pieces(*(x[some] for x in (p.row, p.anchor, p.first, p.count, p.begin, p.end)), p.data)
+                found.append((mix(p.anchor) % np.uint64(PIECE_BUCKETS * buckets), _piece_ids(p), keys[p.row]))
                 raw = p.data.tobytes()
-                columns["row"].append(p.row[some])
-                columns["id"].append(ids[p.row[some]])
-                columns["anchor"].append(p.anchor[some].view(np.int64))
-                columns["first"].append(p.first[some])
-                columns["count"].append(p.count[some])
-                columns["piece"].extend(raw[a:b] for a, b in zip(p.begin[some].tolist(), p.end[some].tolist(), strict=True))
-        pieces = columns.pop("piece")
-        arrays = {k: np.concatenate([np.empty(0, np.int64), *v]) for k, v in columns.items()}
-        return pa.table({"chunk": pa.array([chunk] * len(pieces), pa.int32()),
-                         "row": pa.array(arrays["row"].astype(np.int32)), "id": pa.array(arrays["id"]),
-                         "anchor": pa.array(arrays["anchor"]), "first": pa.array(arrays["first"]),
-                         "count": pa.array(arrays["count"].astype(np.int32)), "piece": pa.array(pieces, pa.binary())})
+                pieces.extend(raw[a:b] for a, b in zip(p.begin.tolist(), p.end.tolist(), strict=True))
+        bucket, ids, owner = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.lexsort((owner, ids, bucket))
+        bucket, ids, owner = bucket[order], ids[order], owner[order]
+        new = np.ones(len(ids), dtype=bool)
+        new[1:] = ids[1:] != ids[:-1]
+        head = np.flatnonzero(new)
+        last = owner[np.append(head[1:], len(ids)) - 1] if len(ids) else owner
+        used, at = np.unique(bucket[head], return_index=True)
+        rows = []
+        for a, b in zip(at.tolist(), [*at[1:].tolist(), len(head)], strict=True):
+            own = [pieces[i] for i in order[head[a:b]].tolist()]
+            rows.append((ids[head[a:b]].tobytes(), owner[head[a:b]].tobytes(), last[a:b].tobytes(),
+                         np.fromiter(map(len, own), np.int32, b - a).tobytes(), b"".join(own)))
+        columns = list(zip(*rows, strict=True)) or [[]] * 5
+        chunk = texts.column("chunk")[0].as_py() if len(texts) else None
+        return pa.table({"bucket": pa.array(used.astype(np.int32)), "chunk": pa.array([chunk] * len(used), pa.int32())}
+                        | {k: pa.array(c, pa.binary()) for k, c in zip(("ids", "owner", "last", "size", "data"), columns,
+                                                                       strict=True)})
 
-    return find
+    return send
 
 
 def _first_owners(method: Method):
+    """For each chunk's pieces, the windows that a smaller key has, and the smallest such key."""
+
     def find(table: pa.Table) -> pa.Table:
-        data, offsets = byte_column(table.column("piece"))
-        counts = table.column("count").to_numpy().astype(np.int64)
-        owner, last = table.column("owner").to_numpy(), table.column("last").to_numpy()
+        read = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
+        parts, lasts, sizes = read("ids", np.uint64), read("last", np.int64), read("size", np.int32)
+        ids, at, piece_of = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
+        owner = np.full(len(ids), np.iinfo(np.int64).max)
+        np.minimum.at(owner, piece_of, np.concatenate(read("owner", np.int64)))
+        size = np.concatenate(sizes).astype(np.int64)
+        begin = np.cumsum(size) - size
+        raw = b"".join(table.column("data").to_pylist())
+        data = np.frombuffer(b"".join(raw[a:a + n] for a, n in zip(begin[at].tolist(), size[at].tolist(), strict=True)),
+                             np.uint8)
+        offsets = np.concatenate([[0], np.cumsum(size[at])])
+
+        counts = method.windows(data, offsets)
         piece = np.repeat(np.arange(len(counts)), counts)
         offset = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
         order, new = method.equal(data, offsets, piece, offset)
         groups = np.flatnonzero(new)
-        least = np.minimum.reduceat(owner[piece[order]], groups)
         held = np.empty(len(piece), dtype=np.int64)
-        held[order] = np.repeat(least, np.diff(np.append(groups, len(piece))))
+        held[order] = np.repeat(np.minimum.reduceat(owner[piece[order]], groups), np.diff(np.append(groups, len(piece))))
         cut = np.ones(len(piece), dtype=bool)
         cut[1:] = (piece[1:] != piece[:-1]) | (held[1:] != held[:-1])
         start = np.flatnonzero(cut)
-        size = np.diff(np.append(start, len(piece)))
-        useful = held[start] < last[piece[start]]
-        start, size = start[useful], size[useful]
-        of = pa.array(piece[start])
-        return pa.table({"anchor": table.column("anchor").take(of), "piece_id": table.column("piece_id").take(of),
-                         "from": pa.array(offset[start]), "size": pa.array(size), "owner": pa.array(held[start])})
+        run = np.diff(np.append(start, len(piece)))
+        first_run = np.searchsorted(piece[start], np.arange(len(ids) + 1))
+
+        rows, place = [], 0
+        for own, last in zip(parts, lasts, strict=True):
+            mine = piece_of[place: place + len(own)]
+            place += len(own)
+            which, runs = _expanded(first_run[mine], first_run[mine + 1])
+            useful = held[start[runs]] < last[which]
+            which, runs = which[useful], runs[useful]
+            rows.append(tuple(x.tobytes() for x in (
+                own[which], offset[start[runs]], run[runs], held[start[runs]])))
+        return pa.table({"chunk": table.column("chunk")} | {
+            k: pa.array(c, pa.binary()) for k, c in zip(FOUND, zip(*rows, strict=True), strict=True)})
 
     return find
 
 
-def repeated_spans(texts: DataFrame, chunks: int, method: Method) -> DataFrame:
-    """Spans of units, by chunk and row, covered by windows that also start in a text with a smaller key.
+def _expanded(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges begin[i]:end[i], with each one's i."""
+    size = end - begin
+    which = np.repeat(np.arange(len(size)), size)
+    return which, np.arange(len(which)) - np.repeat(np.cumsum(size) - size, size) + begin[which]
 
-    `texts` and `chunks` come from `chunked`.  Rows with a null key take no
-    part; rows with the same key don't count against each other.  Spans may
-    overlap.
-    """
-    sent = texts.groupBy("chunk").applyInArrow(
-        _send_anchors(method, chunks), "bucket int, chunk int, keys binary")
-    shared = sent.groupBy("bucket").applyInArrow(_return_shared, "chunk int, bucket int, keys binary")
-    pieces = (texts.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
-        _shared_pieces(method, chunks),
-        "chunk int, row int, id long, anchor long, first long, count int, piece binary")
-        .withColumn("piece_id", F.xxhash64("piece", "count")))
-    distinct = (pieces.groupBy("anchor", "piece_id", "count", "piece")
-                .agg(F.min("id").alias("owner"), F.max("id").alias("last"))
-                .withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(4 * chunks))))
-    found = distinct.groupBy("bucket").applyInArrow(
-        _first_owners(method), "anchor long, piece_id long, from long, size long, owner long")
-    return (pieces.select("chunk", "row", "id", "first", "anchor", "piece_id").join(found, ["anchor", "piece_id"])
-            .where("owner < id")
-            .select("chunk", "row", (F.col("first") + F.col("from")).alias("first"),
-                    (F.col("first") + F.col("from") + F.col("size") + (method.width - 1)).alias("end")))
-
-
-def covered(spans: pa.Table, rows: int) -> list[list[tuple[int, int]]]:
-    """For each row of a chunk, its spans merged into separate ones, in order."""
-    out: list[list[tuple[int, int]]] = [[] for _ in range(rows)]
-    if len(spans):
-        row, first, end = (spans.column(c).to_numpy() for c in ("row", "first", "end"))
-        order = np.lexsort((first, row))
-        for r, a, b in zip(row[order].tolist(), first[order].tolist(), end[order].tolist(), strict=True):
-            if out[r] and a <= out[r][-1][1]:
-                if b > out[r][-1][1]:
-                    out[r][-1] = (out[r][-1][0], b)
-            else:
-                out[r].append((a, b))
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same units in separate spans, in order."""
+    out: list[tuple[int, int]] = []
+    for first, end in sorted(spans):
+        if out and first <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((first, end))
     return out
 
 
-def apply_spans(texts: DataFrame, spans: DataFrame, cut: Callable, schema: str) -> DataFrame:
-    """One result row per text: `cut(id, text, merged spans)` gives its values."""
-    names = [x.split()[0] for x in schema.split(", ")]
+def _apply(method: Method, result: Callable, fields: list[tuple[str, pa.DataType]]):
+    def apply(texts: pa.Table, found: pa.Table) -> pa.Table:
+        copies = found.filter(pa.compute.is_valid(found.column("copy")))
+        found = found.filter(pa.compute.is_null(found.column("copy")))
+        spans: dict[int, list[tuple[int, int]]] = {}
+        if len(found):
+            ids, offset, run, held = (
+                np.frombuffer(b"".join(found.column(k).to_pylist()), np.uint64 if k == "ids" else np.int64) for k in FOUND)
+            order = np.argsort(ids, kind="stable")
+            ids = ids[order]
+            column, keys, rows = _sources(texts, copies)
+            for p in method.cut(column) if len(ids) else ():
+                own = _piece_ids(p)
+                which, at = _expanded(np.searchsorted(ids, own), np.searchsorted(ids, own, side="right"))
+                at = order[at]
+                earlier = held[at] < keys[p.row[which]]
+                which, at = which[earlier], at[earlier]
+                first = p.first[which] + offset[at]
+                for row, a, b in zip(rows[p.row[which]].tolist(), first.tolist(),
+                                     (first + run[at] + method.width - 1).tolist(), strict=True):
+                    spans.setdefault(row, []).append((a, b))
+        whole = set(copies.column("copy").to_pylist())
+        out = []
+        for row, key, text in zip(texts.column("row").to_pylist(), texts.column("id").to_pylist(), texts.column("text"),
+                                  strict=True):
+            text = text.as_py()
+            if row in whole:
+                units = method.units(text)
+                out.append(result(key, text, [(0, units)] if units >= method.width else []))
+            else:
+                out.append(result(key, text, _merged(spans[row]) if row in spans else []))
+        columns = list(zip(*out, strict=True)) or [[]] * len(fields)
+        return pa.table({name: pa.array(c, kind) for (name, kind), c in zip(fields, columns, strict=True)})
+
+    return apply
+
 
-    def both(left: pa.Table, right: pa.Table) -> pa.Table:
-        column, _, _ = _ordered(left)
-        ids = left.sort_by([("id", "ascending"), ("text", "ascending")]).column("id").to_pylist()
-        rows = [cut(i, t.as_py(), s) for i, t, s in zip(ids, column, covered(right, len(left)), strict=True)]
-        kinds = {"long": pa.int64(), "string": pa.string()}
-        columns = list(zip(*rows, strict=True)) or [[]] * len(names)
-        return pa.table({n: pa.array(c, kinds[x.split()[1]])
-                         for n, c, x in zip(names, columns, schema.split(", "), strict=True)})
+def mark_repeats(docs: DataFrame, key: str, text: str, method: Method, result: Callable, schema: str) -> DataFrame:
+    """One row per text: `result(key, text, spans)` gives its values.
 
-    return texts.groupBy("chunk").cogroup(spans.groupBy("chunk")).applyInArrow(both, schema)
+    `spans` are the units covered by windows that also start in a text with a
+    smaller key, as separate (first, end) pairs in order.  Rows with a null key
+    or text take no part and have none; rows with the same key don't count
+    against each other.
+    """
+    texts, chunks = _with_chunks(docs, key, text)
+    dealt = texts.select(_chunk(chunks), "row", "id", "text")
+    copies = _whole_copies(texts)
+    copies = copies.select(_chunk(chunks, "copy"), "copy")
+    sent = dealt.groupBy("chunk").cogroup(copies.groupBy("chunk")).applyInArrow(
+        _send_anchors(method, chunks), "bucket int, chunk int, keys binary")
+    shared = sent.groupBy("bucket").applyInArrow(_return_shared, "chunk int, bucket int, keys binary")
+    pieces = dealt.groupBy("chunk").cogroup(
+        shared.unionByName(copies, allowMissingColumns=True).groupBy("chunk")).applyInArrow(
+        _send_pieces(method, chunks),
+        "bucket int, chunk int, ids binary, owner binary, last binary, size binary, data binary")
+    found = pieces.groupBy("bucket").applyInArrow(
+        _first_owners(method), "chunk int, " + ", ".join(f"{k} binary" for k in FOUND))
+    kinds = {"long": pa.int64(), "string": pa.string()}
+    fields = [(x.split()[0], kinds[x.split()[1]]) for x in schema.split(", ")]
+    return dealt.groupBy("chunk").cogroup(
+        found.unionByName(copies, allowMissingColumns=True).groupBy("chunk")).applyInArrow(
+        _apply(method, result, fields), schema)

@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crashwise.llm.passages import Method, Pieces, apply_spans, chunked, repeated_spans
+from crashwise.llm.passages import Method, Pieces, mark_repeats
 from crashwise.llm.words import (WHITE_SPACE, find_words, mix, run_hashes, sliding_least, text_slices, windows,
                                  word_hashes, word_table)
 from crashwise.sources.tables import read_table
@@ -133,7 +133,8 @@ def _equal(data: np.ndarray, offsets: np.ndarray, piece: np.ndarray, offset: np.
     return order, new
 
 
-METHOD = Method(WINDOW_WORDS, _cut, _equal)
+METHOD = Method(WINDOW_WORDS, lambda text: len(text.encode().split()), _cut,
+                lambda data, offsets: np.diff(find_words(data, offsets, SEPARATED)[2]) - WINDOW_WORDS + 1, _equal)
 
 
 def _kept_words(text: str, spans: list[tuple[int, int]]) -> tuple[int, list[bytes]]:
@@ -163,13 +164,11 @@ def remove_repeated_word_runs(docs: DataFrame, key: str = "doc_id", text: str =
     row with a null key is unchanged and removes nothing; rows with the same key
     don't remove each other's words.  Other columns are ignored.
     """
-    texts, chunks = chunked(docs, key, text)
-    return (apply_spans(texts, repeated_spans(texts, chunks, METHOD), _clean, "id long, text string")
+    return (mark_repeats(docs, key, text, METHOD, _clean, "id long, text string")
             .withColumnRenamed("id", key).withColumnRenamed("text", text))
 
 
 def repeated_word_removal(spark, tables_dir: str) -> DataFrame:
     """For every document, how many words repeat an earlier document, and a digest of the rest."""
-    texts, chunks = chunked(read_table(spark, tables_dir, "documents"), "doc_id", "text")
-    return apply_spans(texts, repeated_spans(texts, chunks, METHOD), _digest,
-                       "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    return mark_repeats(read_table(spark, tables_dir, "documents"), "doc_id", "text", METHOD, _digest,
+                        "doc_id long, n_words long, n_removed long, kept_sha256 string")

@@ -1,6 +1,6 @@
 """Removal of byte strings that an earlier text already has, with suffix arrays.
 
-A window is 50 bytes.  Its anchor is the smallest fingerprint of its 16-byte
+A window is 50 bytes.  Its anchor is the smallest fingerprint of its 24-byte
 strings, so texts meet only where they may share a window (see `passages`).
 Each bucket sorts the suffixes of its distinct pieces with the difference-cover
 algorithm: it sorts and names the triples at positions 1 and 2 modulo 3,
@@ -18,12 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crashwise.llm.passages import Method, Pieces, apply_spans, chunked, repeated_spans
+from crashwise.llm.passages import Method, Pieces, mark_repeats
 from crashwise.llm.words import byte_column, gram_hashes, sliding_least
 from crashwise.sources.tables import read_table
 
 WINDOW_BYTES = 50
-GRAM_BYTES = 16
+GRAM_BYTES = 24
 SLICE = 1 << 20
 
 
@@ -126,7 +126,8 @@ def _equal(data: np.ndarray, offsets: np.ndarray, piece: np.ndarray, offset: np.
     return order, new
 
 
-METHOD = Method(WINDOW_BYTES, _cut, _equal)
+METHOD = Method(WINDOW_BYTES, lambda text: len(text.encode()), _cut,
+                lambda data, offsets: np.diff(offsets) - WINDOW_BYTES + 1, _equal)
 
 
 def _remaining(raw: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -155,13 +156,11 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     key is unchanged and removes nothing; rows with the same key don't remove
     each other's text.  Other columns are ignored.
     """
-    texts, chunks = chunked(docs, key, text)
-    return (apply_spans(texts, repeated_spans(texts, chunks, METHOD), _clean, "id long, text string")
+    return (mark_repeats(docs, key, text, METHOD, _clean, "id long, text string")
             .withColumnRenamed("id", key).withColumnRenamed("text", text))
 
 
 def repeated_string_removal(spark, tables_dir: str) -> DataFrame:
     """For every document, how many bytes repeat an earlier document, and a digest of the rest."""
-    texts, chunks = chunked(read_table(spark, tables_dir, "documents"), "doc_id", "text")
-    return apply_spans(texts, repeated_spans(texts, chunks, METHOD), _digest,
-                       "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return mark_repeats(read_table(spark, tables_dir, "documents"), "doc_id", "text", METHOD, _digest,
+                        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

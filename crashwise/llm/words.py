@@ -140,6 +140,11 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return table[data]
 
 
+def byte_run_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Fingerprints of the byte strings data[first:end]; they may overlap."""
+    return run_hashes(_hash_base(seed)[0][data], first, end, seed)
+
+
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """Fingerprints of all runs of `size` bytes."""
     values = _hash_base(0)[0]
