@@ -29,6 +29,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashwise.llm.words import byte_run_hashes, mix
 
@@ -70,11 +71,12 @@ class Method:
     equal: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def _with_chunks(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int]:
-    """Deal the texts out to chunks of about `CHUNK_BYTES`: columns row (a fingerprint of key and text), id, text."""
-    named = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+def _with_rows(docs: DataFrame, key: str, text: str, carry: list[str]) -> tuple[DataFrame, int]:
+    """Columns id, text, others and row (a fingerprint of key and text), and the number of chunks for `CHUNK_BYTES` each."""
+    named = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"),
+                        F.struct(F.lit(0).alias("_"), *(F.col(c).alias(f"c{i}") for i, c in enumerate(carry))).alias("others"))
     total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return named.select(F.xxhash64("id", "text").alias("row"), "id", "text"), total // CHUNK_BYTES + 1
+    return named.withColumn("row", F.xxhash64("id", "text")), total // CHUNK_BYTES + 1
 
 
 def _chunk(chunks: int, row: str = "row") -> Column:
@@ -277,21 +279,24 @@ def _apply(method: Method, result: Callable, fields: list[tuple[str, pa.DataType
             else:
                 out.append(result(key, text, _merged(spans[row]) if row in spans else []))
         columns = list(zip(*out, strict=True)) or [[]] * len(fields)
-        return pa.table({name: pa.array(c, kind) for (name, kind), c in zip(fields, columns, strict=True)})
+        return pa.table({name: pa.array(c, kind) for (name, kind), c in zip(fields, columns, strict=True)}
+                        | {"others": texts.column("others")})
 
     return apply
 
 
-def mark_repeats(docs: DataFrame, key: str, text: str, method: Method, result: Callable, schema: str) -> DataFrame:
-    """One row per text: `result(key, text, spans)` gives its values.
+def mark_repeats(docs: DataFrame, key: str, text: str, method: Method, result: Callable, schema: str,
+                 carry: list[str] | None = None) -> DataFrame:
+    """One row per text: `result(key, text, spans)` gives its values; the columns in `carry` follow unchanged.
 
     `spans` are the units covered by windows that also start in a text with a
     smaller key, as separate (first, end) pairs in order.  Rows with a null key
     or text take no part and have none; rows with the same key don't count
     against each other.
     """
-    texts, chunks = _with_chunks(docs, key, text)
-    dealt = texts.select(_chunk(chunks), "row", "id", "text")
+    carry = carry or []
+    texts, chunks = _with_rows(docs, key, text, carry)
+    dealt = texts.select(_chunk(chunks), "row", "id", "text", "others")
     copies = _whole_copies(texts)
     copies = copies.select(_chunk(chunks, "copy"), "copy")
     sent = dealt.groupBy("chunk").cogroup(copies.groupBy("chunk")).applyInArrow(
@@ -305,6 +310,18 @@ def mark_repeats(docs: DataFrame, key: str, text: str, method: Method, result: C
         _first_owners(method), "chunk int, " + ", ".join(f"{k} binary" for k in FOUND))
     kinds = {"long": pa.int64(), "string": pa.string()}
     fields = [(x.split()[0], kinds[x.split()[1]]) for x in schema.split(", ")]
-    return dealt.groupBy("chunk").cogroup(
+    out = T.StructType([*T.StructType.fromDDL(schema).fields, texts.schema["others"]])
+    marked = dealt.groupBy("chunk").cogroup(
         found.unionByName(copies, allowMissingColumns=True).groupBy("chunk")).applyInArrow(
-        _apply(method, result, fields), schema)
+        _apply(method, result, fields), out)
+    return marked.select(*(name for name, _ in fields), *(F.col("others")[f"c{i}"].alias(c) for i, c in enumerate(carry)))
+
+
+def with_new_text(docs: DataFrame, key: str, text: str, method: Method, cut: Callable) -> DataFrame:
+    """All rows and columns of `docs` with the text that `cut(text, spans)` leaves where there are spans."""
+    others = [c for c in docs.columns if c != text]
+    marked = mark_repeats(docs, key, text, method, lambda _, value, spans: (cut(value, spans) if spans else value,),
+                          "new_text string", others)
+    places = {c: i + 1 for i, c in enumerate(others)} | {text: 0}
+    return marked.toDF(*(f"_{i}" for i in range(len(docs.columns)))).select(
+        *(F.col(f"_{places[c]}").alias(c) for c in docs.columns))

@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crashwise.llm.passages import Method, Pieces, mark_repeats
+from crashwise.llm.passages import Method, Pieces, mark_repeats, with_new_text
 from crashwise.llm.words import (WHITE_SPACE, find_words, mix, run_hashes, sliding_least, text_slices, windows,
                                  word_hashes, word_table)
 from crashwise.sources.tables import read_table
@@ -151,21 +151,21 @@ def _digest(key: int, text: str | None, spans: list[tuple[int, int]]) -> tuple:
     return key, words, words - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()
 
 
-def _clean(key: int, text: str | None, spans: list[tuple[int, int]]) -> tuple:
-    return key, b" ".join(_kept_words(text, spans)[1]).decode() if spans else text
+def _clean(text: str, spans: list[tuple[int, int]]) -> str:
+    return b" ".join(_kept_words(text, spans)[1]).decode()
 
 
 def remove_repeated_word_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`key` and `text` of every row, without words that a 13-word run of a smaller key covers.
+    """All rows of `docs`, their texts without words that a 13-word run of a smaller key covers.
 
     `key` is an integer column.  Words are separated by ASCII white space and
     compared unchanged; runs are judged on the input.  A changed text has its
     kept words joined by single spaces.  Null and short texts are unchanged; a
     row with a null key is unchanged and removes nothing; rows with the same key
-    don't remove each other's words.  Other columns are ignored.
+    don't remove each other's words.  Other columns stay as they
+    are, whatever their names.
     """
-    return (mark_repeats(docs, key, text, METHOD, _clean, "id long, text string")
-            .withColumnRenamed("id", key).withColumnRenamed("text", text))
+    return with_new_text(docs, key, text, METHOD, _clean)
 
 
 def repeated_word_removal(spark, tables_dir: str) -> DataFrame:

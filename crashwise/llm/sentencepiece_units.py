@@ -297,8 +297,12 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", t
             .mapInArrow(encode, schema).withColumnRenamed("id", key))
 
 
-def encoded_documents(spark, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token ids of every document, with the pieces in `tokenizer_dir` (by default that of TOKENIZER_DIR)."""
+def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """`encode_texts` with the pieces in `tokenizer_dir`, by default the folder that TOKENIZER_DIR names."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return encode_texts(read_table(spark, tables_dir, "documents"),
-                        read_vocabulary(os.path.join(folder, "piece_bpe_32k.model")))
+    return encode_texts(docs, read_vocabulary(os.path.join(folder, "piece_bpe_32k.model")))
+
+
+def encoded_documents(spark, tables_dir: str) -> DataFrame:
+    """Token ids of every document."""
+    return encode_documents(read_table(spark, tables_dir, "documents"))

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crashwise.llm.passages import Method, Pieces, mark_repeats
+from crashwise.llm.passages import Method, Pieces, mark_repeats, with_new_text
 from crashwise.llm.words import byte_column, gram_hashes, sliding_least
 from crashwise.sources.tables import read_table
 
@@ -143,21 +143,21 @@ def _digest(key: int, text: str | None, spans: list[tuple[int, int]]) -> tuple:
     return (key, len(raw), sum(b - a for a, b in spans), len(spans), hashlib.sha256(_remaining(raw, spans)).hexdigest())
 
 
-def _clean(key: int, text: str | None, spans: list[tuple[int, int]]) -> tuple:
-    return key, _remaining(text.encode(), spans).decode(errors="ignore") if spans else text
+def _clean(text: str, spans: list[tuple[int, int]]) -> str:
+    return _remaining(text.encode(), spans).decode(errors="ignore")
 
 
 def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`key` and `text` of every row, without bytes that a 50-byte string of a smaller key covers.
+    """All rows of `docs`, their texts without bytes that a 50-byte string of a smaller key covers.
 
     `key` is an integer column.  Strings never cross texts, and are judged on
     the input.  Where a removed span splits a character, what is left of the
     character goes too.  Null and short texts are unchanged; a row with a null
     key is unchanged and removes nothing; rows with the same key don't remove
-    each other's text.  Other columns are ignored.
+    each other's text.  Other columns stay as they
+    are, whatever their names.
     """
-    return (mark_repeats(docs, key, text, METHOD, _clean, "id long, text string")
-            .withColumnRenamed("id", key).withColumnRenamed("text", text))
+    return with_new_text(docs, key, text, METHOD, _clean)
 
 
 def repeated_string_removal(spark, tables_dir: str) -> DataFrame:
