@@ -9,9 +9,10 @@ bucket with a probability of five in a million.
 
 Within a bucket, candidates form a star: every member is compared with one
 centre, so a bucket of n texts costs n - 1 comparisons.  Comparisons use the
-full shingle sets.  Members that a star leaves in different groups meet again
-around the rarest group's members, until no bucket holds two members of
-different groups that were not compared; so stars lose no link.
+full shingle sets.  Where a star leaves a bucket in several groups, a task
+compares the MinHash values of members of different groups and then the full
+sets of those that may be similar enough.  Only links leave the task, so stars
+lose none and no pairs are written out.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ ROWS = 4
 BINS = BANDS * ROWS
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
-#: Stars around a single centre; what they leave is compared around all members of the smaller groups.
-STAR_ROUNDS = 3
+#: Texts that one task compares where a star left a bucket in several groups.
+BLOCK_TEXTS = 4096
 
 
 @lru_cache(maxsize=1)
@@ -47,8 +48,8 @@ def _donors(attempts: int = 4096) -> np.ndarray:
     return (mix(grid + np.uint64(0x5BD1E995)) % np.uint64(BINS)).astype(np.int64)
 
 
-def bands_of(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of band fingerprints for each non-empty set of shingle fingerprints."""
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of MinHash values for each non-empty set of shingle fingerprints."""
     edges = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
     values = np.zeros((len(sets), BINS), dtype=np.uint64)
     filled = np.zeros((len(sets), BINS), dtype=bool)
@@ -65,7 +66,12 @@ def bands_of(sets: list[np.ndarray]) -> np.ndarray:
         found = filled[rows, asked]
         final[rows[found], empty[found]] = values[rows[found], asked[found]]
         rows, empty = rows[~found], empty[~found]
-    parts = final.reshape(len(sets), BANDS, ROWS)
+    return final
+
+
+def bands_of(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of band fingerprints for each non-empty set of shingle fingerprints."""
+    parts = signatures(sets).reshape(len(sets), BANDS, ROWS)
     keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(sets), BANDS)).copy()
     for row in range(ROWS):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + parts[:, :, row])
@@ -104,6 +110,38 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["id", "centre"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _links_between_groups(table: pa.Table) -> pa.Table:
+    """Links between members of a bucket that are in different groups so far; one is enough to join two groups.
+
+    A pair of similarity 0.75 agrees on three quarters of its MinHash values.
+    Pairs five standard deviations below are not looked at further.
+    """
+    table = table.sort_by("id")
+    ids, group = table.column("id").to_numpy(), table.column("component").to_numpy().copy()
+    sets = list(shingle_sets(table.column("text").combine_chunks(), SHINGLE_WORDS))
+    size = np.array([len(s) for s in sets])
+    prints, bands, bucket = mix(signatures(sets)).astype(np.uint8), bands_of(sets), table.column("bucket")[0].as_py()
+    needed = BINS * (0.75 - 5 * np.sqrt(0.1875 / np.minimum(size, BINS)))
+    found = []
+    for row in range(len(ids) - 1):
+        later = slice(row + 1, None)
+        near = ((group[later] != group[row]) & (100 * np.minimum(size[later], size[row]) >=
+                                                MIN_SIMILARITY_PERCENT * np.maximum(size[later], size[row])))
+        other = np.flatnonzero(near) + row + 1
+        if len(other):
+            other = other[(prints[other] == prints[row]).sum(axis=1) >= np.minimum(needed[other], needed[row])]
+        if len(other):  # a pair that shares several buckets is compared in its first one
+            shared = (bands[other] == bands[row]).argmax(axis=1)
+            other = other[bands[row, shared] == bucket]
+        for i in other.tolist():
+            if group[i] != group[row]:
+                both = len(np.intersect1d(sets[i], sets[row], assume_unique=True))
+                if 100 * both >= MIN_SIMILARITY_PERCENT * (size[i] + size[row] - both):
+                    found.append((ids[i], ids[row]))
+                    group[group == group[i]] = group[row]
+    return pa.table({"id": pa.array([a for a, _ in found], pa.int64()), "centre": pa.array([b for _, b in found], pa.int64())})
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Link texts with a shingle-set similarity of 0.75 or more and group what is connected.
 
@@ -134,36 +172,25 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     members = write_table(placed.join(shared, "bucket").select("bucket", "id", "centre"), f"{root}/members")
     texts = write_table(named.join(members.select("id").distinct(), "id", "left_semi"), f"{root}/texts")
 
-    def confirmed(pairs: DataFrame, step: int) -> DataFrame:
-        centres = texts.select(F.col("id").alias("centre"), F.col("text").alias("centre_text"))
-        sides = pairs.distinct().join(texts, "id").join(centres, "centre").select("id", "text", "centre", "centre_text")
-        return write_table(sides.mapInArrow(_linked, "id long, centre long"), f"{root}/links-{step}")
-
-    links = confirmed(members.where("id != centre").select("id", "centre"), 0)
+    centres = texts.select(F.col("id").alias("centre"), F.col("text").alias("centre_text"))
+    pairs = members.where("id != centre").select("id", "centre").distinct()
+    sides = pairs.join(texts, "id").join(centres, "centre").select("id", "text", "centre", "centre_text")
+    links = write_table(sides.mapInArrow(_linked, "id long, centre long"), f"{root}/links-0")
+    # A bucket's first centre has met all of its members.
     waiting = members.where("id != centre").select("bucket", "id")
-    nodes = members.select(F.col("id").alias("node")).distinct()
-    for step in range(1, STAR_ROUNDS + 1):
-        groups = connected_components(nodes, links.select(F.col("id").alias("src"), F.col("centre").alias("dst")))
-        labelled = waiting.join(groups.withColumnRenamed("node", "id"), "id")
-        per_group = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.min("id").alias("first"))
-        split = (per_group.groupBy("bucket")
-                 .agg(F.count("*").alias("groups"), F.min(F.struct("n", "first")).alias("rarest"),
-                      F.max(F.struct("n", "component")).alias("largest")).where("groups > 1"))
-        open_buckets = write_table(
-            labelled.join(split, "bucket").select(
-                "bucket", "id", "component", F.col("rarest.first").alias("centre"),
-                F.col("largest.component").alias("largest")), f"{root}/open-{step}")
-        if open_buckets.isEmpty():
-            break
-        if step < STAR_ROUNDS:
-            centres = open_buckets.where("id = centre")
-            waiting = open_buckets.where("id != centre").select("bucket", "id")
-        else:
-            centres = open_buckets.where("component != largest")
-        centres = centres.select("bucket", F.col("id").alias("centre"), F.col("component").alias("of"))
-        pairs = (open_buckets.select("bucket", "id", "component").join(centres, "bucket")
-                 .where("component != of").select("id", "centre"))
-        links = links.unionByName(confirmed(pairs, step))
+    groups = connected_components(waiting.select(F.col("id").alias("node")),
+                                  links.select(F.col("id").alias("src"), F.col("centre").alias("dst")))
+    labelled = waiting.join(groups.withColumnRenamed("node", "id"), "id")
+    split = (labelled.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b"))
+             .where("a < b").select("bucket", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks")))
+    # Large buckets are cut into blocks; every two blocks meet in a task of their own.
+    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    cells = labelled.join(split, "bucket").select(
+        "bucket", "id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    rest = (cells.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+            .join(texts, "id").select("bucket", "low", "high", "id", "component", "text")
+            .groupBy("bucket", "low", "high").applyInArrow(_links_between_groups, "id long, centre long"))
+    links = links.unionByName(write_table(rest.distinct(), f"{root}/links-1"))
 
     edges = links.unionByName(copies).select(F.col("id").alias("src"), F.col("centre").alias("dst"))
     linked = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
