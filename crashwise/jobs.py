@@ -424,9 +424,9 @@ def lethal_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.lethal_risk_model(_collisions(spark, tables_dir), new_shared_dir(spark, "risk_model"))
 
 
-def location_kmeans_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """K-means hotspots of collision positions with their lethal share."""
-    return M.location_kmeans_hotspots(_collisions(spark, tables_dir))
+def location_kmeans_hotspots(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """`k` k-means hotspots of collision positions with their lethal share."""
+    return M.location_kmeans_hotspots(_collisions(spark, tables_dir), k)
 
 
 def weekly_accident_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def parse_times(lines: DataFrame) -> DataFrame:
 
 
 def _with_reason(lines: DataFrame) -> DataFrame:
-    return (split_fields(data_lines(lines), keep=["line_id", "file_name", "line_no", "line"])
+    return (split_fields(data_lines(lines), keep=["line_id", "file_name", "line_no", "exported_at", "line"])
             .withColumn("reason", bad_line_reason("line")))
 
 
@@ -69,7 +69,7 @@ def load_with_quarantine(lines: DataFrame, out_dir: str) -> tuple[DataFrame, Dat
     Returns the stored quarantine table and the stored cleaned table.
     """
     quarantine = write_table(quarantine_bad_lines(lines), f"{out_dir}/quarantine")
-    good = lines.join(quarantine.select("line_id"), "line_id", "left_anti")
+    good = _with_reason(lines).where(F.col("reason").isNull()).select(lines.columns)
     cleaned = write_table(load_export_files(good), f"{out_dir}/cleaned")
     return quarantine, cleaned
 

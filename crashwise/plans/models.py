@@ -53,8 +53,8 @@ def is_held_out() -> F.Column:
 def risk_pipeline(reg: float = 0.001) -> Pipeline:
     """Feature encoding and a logistic regression, as one Spark ML pipeline."""
     stages = [
-        CountVectorizer(inputCol="factors", outputCol="factor_vec", minDF=5.0, binary=True),
-        CountVectorizer(inputCol="vehicles", outputCol="vehicle_vec", minDF=5.0, binary=True),
+        CountVectorizer(inputCol="factors", outputCol="factor_vec", vocabSize=1 << 20, binary=True),
+        CountVectorizer(inputCol="vehicles", outputCol="vehicle_vec", vocabSize=1 << 20, binary=True),
     ]
     for c in ("borough", "hour", "weekday"):
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
@@ -117,15 +117,16 @@ def location_kmeans_hotspots(collisions: DataFrame, k: int = 8, seed: int = 7) -
 
 # ---------------------------------------------------------------- forecast
 
-def weekly_accident_forecast(collisions: DataFrame, history_weeks: int = 52, horizon: int = 4) -> DataFrame:
+def weekly_accident_forecast(collisions: DataFrame, history_weeks: int | None = None, horizon: int = 4) -> DataFrame:
     """Next `horizon` weeks of accidents and lethal accidents per borough.
 
     Weeks are ISO weeks starting on Monday.  Each borough's series is filled
     with zeros for weeks without records (a per-borough generated calendar,
     not a cross join), the last week is dropped when the data ends before its
     Sunday (the last date is the one value read back to the driver), and a
-    least-squares line over the last `history_weeks` weeks is extended,
-    floored at zero.  The fit is a handful of sums per borough.
+    least-squares line over the last `history_weeks` weeks (by default all) is
+    extended, floored at zero.  A borough first seen in the dropped week has no
+    history and no forecast.  The fit is a handful of sums per borough.
     """
     dated = dated_collisions(collisions).withColumn("week", F.date_trunc("week", "crash_date").cast("date"))
     counts = (dated.groupBy(F.col("borough").alias(S.BOROUGH), "week")
@@ -137,9 +138,11 @@ def weekly_accident_forecast(collisions: DataFrame, history_weeks: int = 52, hor
     monday = last_day - timedelta(days=last_day.weekday())
     last_week = monday if last_day.weekday() == 6 else monday - timedelta(days=7)
     spans = (counts.groupBy(S.BOROUGH).agg(F.min("week").alias("first_week"))
-             .withColumn("last_week", F.lit(last_week)))
+             .withColumn("last_week", F.lit(last_week)).where("first_week <= last_week"))
+    first = (F.col("first_week") if history_weeks is None
+             else F.greatest("first_week", F.date_sub("last_week", 7 * (history_weeks - 1))))
     calendar = spans.select(S.BOROUGH, "last_week", F.explode(F.sequence(
-        F.greatest("first_week", F.date_sub("last_week", 7 * (history_weeks - 1))), "last_week",
+        first, "last_week",
         F.expr("INTERVAL 7 DAYS"))).alias("week"))
     series = (calendar.join(counts, [S.BOROUGH, "week"], "left")
               .select(S.BOROUGH, "week", "last_week",

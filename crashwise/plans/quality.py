@@ -74,8 +74,8 @@ def casualty_total_mismatch(collisions: DataFrame) -> DataFrame:
     checked = F.lit(True)
     for c in parts:
         checked = checked & F.col(c).isNotNull()
-    injured = F.col("pedestrians_injured") + F.col("cyclist_injured") + F.col("motorist_injured")
-    killed = F.col("pedestrians_killed") + F.col("cyclist_killed") + F.col("motorist_killed")
+    injured, killed = (sum((F.col(f"{who}_{what}").cast("bigint") for who in ("pedestrians", "cyclist", "motorist")), F.lit(0))
+                       for what in ("injured", "killed"))
     return (dated_collisions(collisions)
             .groupBy(calendar_year("crash_date").alias(S.YEAR))
             .agg(F.count_if(checked).alias("CheckedRows"),

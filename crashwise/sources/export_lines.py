@@ -135,11 +135,19 @@ def header_text(line: Column | str = "line") -> Column:
     return F.when(c.startswith(BOM), F.substring(c, 2, 1 << 30)).otherwise(c)
 
 
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+
+
+def _whole(text: Column, kind: str) -> Column:
+    return text.rlike(WHOLE_NUMBER) & text.try_cast(kind).isNotNull()
+
+
 def infer_field_types(fields: DataFrame, names: list[str]) -> dict[str, str]:
     """Infer a type for each text field from all its values, in one aggregate pass.
 
     A field is int when every non-null value is a base-10 integer that fits,
-    double when every value is a decimal number, date when every value is a
+    bigint or decimal(38,0) when longer whole numbers occur (string beyond 38
+    digits), so that long keys keep every digit; double when every value is a decimal number, date when every value is a
     month/day/year date, and string otherwise (also when it has no values).
     Only the small per-field verdict reaches the driver.
     """
@@ -149,6 +157,9 @@ def infer_field_types(fields: DataFrame, names: list[str]) -> dict[str, str]:
         aggs += [
             F.count(t).alias(f"{n}__n"),
             F.count_if(parse_int_text(t).isNotNull()).alias(f"{n}__int"),
+            F.count_if(_whole(t, "bigint")).alias(f"{n}__long"),
+            F.count_if(_whole(t, "decimal(38,0)")).alias(f"{n}__decimal"),
+            F.count_if(t.rlike(WHOLE_NUMBER)).alias(f"{n}__whole"),
             F.count_if(valid_float_text(t)).alias(f"{n}__num"),
             F.count_if(parse_date_text(t).isNotNull()).alias(f"{n}__date"),
         ]
@@ -160,6 +171,9 @@ def infer_field_types(fields: DataFrame, names: list[str]) -> dict[str, str]:
             types[n] = "string"
         elif row[f"{n}__int"] == total:
             types[n] = "int"
+        elif row[f"{n}__whole"] == total:
+            types[n] = next((t for t, c in (("bigint", "long"), ("decimal(38,0)", "decimal")) if row[f"{n}__{c}"] == total),
+                            "string")
         elif row[f"{n}__num"] == total:
             types[n] = "double"
         elif row[f"{n}__date"] == total:
@@ -174,6 +188,8 @@ def scan_inferred(lines: DataFrame) -> DataFrame:
     fields = split_fields(data_lines(lines), keep=["line_id"])
     types = infer_field_types(fields, S.REPORT_COLUMNS)
     converters = {"int": parse_int_text,
+                  "bigint": lambda c: c.try_cast("bigint"),
+                  "decimal(38,0)": lambda c: c.try_cast("decimal(38,0)"),
                   "double": lambda c: F.when(valid_float_text(c), c.try_cast("double")),
                   "date": parse_date_text, "string": lambda c: c}
     return fields.select("line_id", *[converters[types[n]](field(n)).alias(n) for n in S.REPORT_COLUMNS])

@@ -66,14 +66,14 @@ def factor_pair_stream(lines: DataFrame) -> DataFrame:
     copies of a pair inside each task before the shuffle, and its state
     remembers every pair ever seen.  `first_seen` is the earliest batch time
     of the pair and `batch_time` the current batch's time (Spark fixes one
-    timestamp per micro-batch and reuses it when a batch is replayed; a batch
-    starts after the previous one has finished, so the times differ), so a
-    pair is new in a batch exactly when the two are equal.  The `_worst_*` columns hold
+    timestamp per micro-batch and reuses it when a batch is replayed).  A pair
+    is new in a batch exactly when its earliest and latest batch times are both
+    the current one, also where the clock steps back between batches.  The `_worst_*` columns hold
     the pair's greatest (killed, injured) seen so far.
     """
     mentions = factor_mentions(X.load_export_files(lines)).withColumn("_seen", F.current_timestamp())
     return (mentions.groupBy(S.UNIQUE_KEY, S.FACTOR)
-            .agg(F.min("_seen").alias("first_seen"),
+            .agg(F.min("_seen").alias("first_seen"), F.max("_seen").alias("last_seen"),
                  *worst_pair_aggregates(F.col(S.NUMBER_KILLED), F.col(S.NUMBER_INJURED)))
             .withColumn("batch_time", F.current_timestamp()))
 
@@ -81,7 +81,7 @@ def factor_pair_stream(lines: DataFrame) -> DataFrame:
 def new_pair_totals(pairs: DataFrame) -> DataFrame:
     """Per-factor sums over the pairs first seen in this batch."""
     killed, injured = worst_pair_columns()
-    fresh = (pairs.where(F.col("first_seen") == F.col("batch_time"))
+    fresh = (pairs.where((F.col("first_seen") == F.col("batch_time")) & (F.col("last_seen") == F.col("batch_time")))
              .select(S.FACTOR, injured.alias(S.NUMBER_INJURED), killed.alias(S.NUMBER_KILLED)))
     return R.factor_totals(fresh)
 
@@ -158,15 +158,14 @@ def wall_clock_instant(ts: str) -> F.Column:
     return F.timestamp_seconds(seconds)
 
 
-def arrival_counts_stream(lines: DataFrame, late_after_days: int = 30,
-                          watermark: str = "1 day") -> DataFrame:
+def arrival_counts_stream(lines: DataFrame, late_after_days: int = 30) -> DataFrame:
     """Per calendar day of export: data lines, dated lines and late lines.
 
-    Windows are days of `exported_at`; the watermark lets the state of days
-    long past be dropped, while update mode emits each day's counts as
-    lines arrive.
+    Windows are days of `exported_at`, and update mode emits each day's counts
+    as lines arrive.  The state is one row per day, so no watermark drops days
+    that arrive late.
     """
-    timed = lines.withColumn("_event", wall_clock_instant("exported_at")).withWatermark("_event", watermark)
+    timed = lines.withColumn("_event", wall_clock_instant("exported_at"))
     split = split_fields(timed, keep=["line_no", "exported_at", "_event", "line"])
     data = is_data_line()
     date = F.when(data, parse_date_text(field(S.DATE)))

@@ -6,6 +6,7 @@ from crashwise import schema as S
 from crashwise.operators.cleaning import clean_records
 from crashwise.plans import reports as R
 from crashwise.sources.csv_files import read_collision_csv
+from tests.helpers import assert_same_rows
 
 
 def _csv_line(date, borough, injured, killed, factors, key):
@@ -29,29 +30,16 @@ def _clean_from_csv(spark, tmp_path, rows):
     return clean_records(read_collision_csv(spark, str(path)))
 
 
-# Rows invented for the test: (date, borough, injured, killed, factors, key).
-WEEKLY_SAMPLE = [
-    ("01/02/2020", "WESTEND", 12, 0, [], "7001"),
-    ("01/02/2020", "WESTEND", 0, 0, [], "7002"),
-    ("01/02/2020", "WESTEND", 1, 0, [], "7003"),
-    ("01/08/2020", "WESTEND", 0, 0, [], "7004"),
-    ("01/01/2019", "EASTEND", 0, 1, [], "7005"),
-    ("01/08/2020", "EASTEND", 3, 0, [], "7006"),
-    ("01/08/2020", "EASTEND", 0, 1, [], "7006"),
-    ("01/02/2020", "WESTEND", 12, 0, [], "7001"),
-    ("01/02/2020", None, 1200, 0, [], "7001"),
-    ("01/02/2020", None, 1200000, 0, [], "7001"),
-]
-
-FACTOR_SAMPLE = [
-    ("01/02/2020", "WESTEND", 12, 0, ["A", "B"], "1"),
-    ("01/02/2020", "WESTEND", 0, 0, ["A", "A", "A"], "2"),
-    ("01/02/2020", "WESTEND", 1, 0, [], "3"),
-    ("01/08/2020", "WESTEND", 0, 0, ["C"], "4"),
-    ("01/01/2019", "EASTEND", 0, 1, ["D"], "5"),
-    ("01/08/2020", "EASTEND", 3, 0, ["E", "E"], "6"),
-    ("01/08/2020", "EASTEND", 0, 1, [None, "F"], "7"),
-    ("01/02/2020", "WESTEND", 12, 0, ["F", "F", "B"], "8"),
+# Made-up records: (date, borough, injured, killed, factors, key).  One is repeated, one has no
+# borough, factors repeat within a record or leave its first slot empty, and there are two years.
+TWO_TOWNS = [
+    ("03/04/2014", "HARBOR", 2, 0, ["ICE"], "h-1"),
+    ("03/05/2014", "HARBOR", 0, 1, [None, "ICE", "ICE"], "h-2"),
+    ("03/05/2014", "HARBOR", 0, 1, [None, "ICE", "ICE"], "h-2"),
+    ("03/09/2014", None, 1, 0, ["FOG", "ICE"], "h-3"),
+    ("03/10/2014", "HARBOR", 5, 2, ["FOG"], "h-4"),
+    ("07/20/2015", "MILLS", 0, 0, ["DUSK"], "m-1"),
+    ("07/26/2015", "MILLS", 4, 0, [None, None, "DUSK", "FOG"], "m-2"),
 ]
 
 EDGE_CASES = [
@@ -69,30 +57,24 @@ EDGE_CASES = [
 NS = S.BOROUGH_NOT_SPECIFIED
 
 
-def test_weekly_sample(spark, tmp_path):
-    clean = _clean_from_csv(spark, tmp_path, WEEKLY_SAMPLE)
-    assert sorted(map(tuple, R.borough_weekly_stats(clean).collect())) == sorted([
-        ("EASTEND", "2019", 1, 1, 1, 0, 1, 1.0),
-        (NS, "2020", 1, 2, 0, 1201200, 0, 0.0),
-        ("WESTEND", "2020", 1, 4, 0, 25, 0, 0.0),
-        ("EASTEND", "2020", 2, 2, 1, 3, 1, 0.5),
-        ("WESTEND", "2020", 2, 1, 0, 0, 0, 0.0),
+def test_weekly_reports_of_two_towns(spark, tmp_path):
+    clean = _clean_from_csv(spark, tmp_path, TWO_TOWNS)
+    assert_same_rows(R.borough_weekly_stats(clean).collect(), [
+        ("HARBOR", "2014", 10, 3, 2, 2, 2, 2 / 3),
+        (NS, "2014", 10, 1, 0, 1, 0, 0.0),
+        ("HARBOR", "2014", 11, 1, 1, 5, 2, 1.0),
+        ("MILLS", "2015", 30, 2, 0, 4, 0, 0.0),
     ])
-    assert sorted(map(tuple, R.weekly_lethal_accidents(clean).collect())) == [
-        ("2019", 1, 1), ("2020", 1, 0), ("2020", 2, 1)]
-    assert R.factor_severity(clean).count() == 0
+    assert_same_rows(R.weekly_lethal_accidents(clean).collect(), [("2014", 10, 2), ("2014", 11, 1), ("2015", 30, 0)])
 
 
-def test_factor_sample(spark, tmp_path):
-    clean = _clean_from_csv(spark, tmp_path, FACTOR_SAMPLE)
-    assert sorted(map(tuple, R.factor_severity(clean).collect())) == [
-        ("A", 2, 0, 0.0, 0.0),
-        ("B", 2, 0, 0.0, 0.0),
-        ("C", 1, 0, 0.0, 0.0),
-        ("D", 1, 1, 100.0, 50.0),
-        ("E", 1, 0, 0.0, 0.0),
-        ("F", 2, 1, 7.6923076923076925, 33.33333333333333),
-    ]
+def test_factor_report_of_two_towns(spark, tmp_path):
+    clean = _clean_from_csv(spark, tmp_path, TWO_TOWNS)
+    assert_same_rows(R.factor_severity(clean).collect(), [
+        ("ICE", 3, 1, 25.0, 25.0),
+        ("FOG", 3, 1, 100 * 2 / 12, 25.0),
+        ("DUSK", 2, 0, 0.0, 0.0),
+    ])
 
 
 def test_edge_cases(spark, tmp_path):
@@ -123,7 +105,7 @@ def test_week_keys_pair_calendar_year_with_iso_week(spark):
     assert [tuple(r) for r in keys] == [("2012", 1), ("2016", 53), ("2017", 52)]
 
 
-@pytest.mark.parametrize("rows", [WEEKLY_SAMPLE, EDGE_CASES])
+@pytest.mark.parametrize("rows", [TWO_TOWNS, EDGE_CASES])
 def test_weekly_report_equals_reaggregated_borough_report(spark, tmp_path, rows):
     clean = _clean_from_csv(spark, tmp_path, rows)
     direct = sorted(map(tuple, R.weekly_lethal_accidents(clean).collect()))
