@@ -59,20 +59,22 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
         values[row] = members[np.minimum(first, len(members) - 1)]
     final = np.where(filled, values, np.uint64(0))
     rows, empty = np.nonzero(~filled)
-    for donor in _donors():
+    donors = _donors()
+    for at in range(0, len(donors), 32):  # several attempts at once
         if not len(rows):
             break
-        asked = donor[empty]
-        found = filled[rows, asked]
-        final[rows[found], empty[found]] = values[rows[found], asked[found]]
+        asked = donors[at: at + 32, empty]
+        good = filled[rows, asked]
+        found, donor = good.any(axis=0), asked[good.argmax(axis=0), np.arange(len(rows))]
+        final[rows[found], empty[found]] = values[rows[found], donor[found]]
         rows, empty = rows[~found], empty[~found]
     return final
 
 
-def bands_of(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of band fingerprints for each non-empty set of shingle fingerprints."""
-    parts = signatures(sets).reshape(len(sets), BANDS, ROWS)
-    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(sets), BANDS)).copy()
+def bands_of(minima: np.ndarray) -> np.ndarray:
+    """The band fingerprints of rows of MinHash values."""
+    parts = minima.reshape(len(minima), BANDS, ROWS)
+    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(minima), BANDS)).copy()
     for row in range(ROWS):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + parts[:, :, row])
     return keys.view(np.int64)
@@ -88,7 +90,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 digests.append(hashlib.md5(members.tobytes()).digest() if len(members) else None)
                 if len(members):
                     full.append(members)
-            bands = iter(bands_of(full) if full else ())
+            bands = iter(bands_of(signatures(full)) if full else ())
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array([next(bands) if n else None for n in sizes], pa.list_(pa.int64()))],
@@ -120,7 +122,8 @@ def _links_between_groups(table: pa.Table) -> pa.Table:
     ids, group = table.column("id").to_numpy(), table.column("component").to_numpy().copy()
     sets = list(shingle_sets(table.column("text").combine_chunks(), SHINGLE_WORDS))
     size = np.array([len(s) for s in sets])
-    prints, bands, bucket = mix(signatures(sets)).astype(np.uint8), bands_of(sets), table.column("bucket")[0].as_py()
+    minima, bucket = signatures(sets), table.column("bucket")[0].as_py()
+    prints, bands = mix(minima).astype(np.uint8), bands_of(minima)
     needed = BINS * (0.75 - 5 * np.sqrt(0.1875 / np.minimum(size, BINS)))
     found = []
     for row in range(len(ids) - 1):
@@ -189,6 +192,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         "bucket", "id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     rest = (cells.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
             .join(texts, "id").select("bucket", "low", "high", "id", "component", "text")
+            # Comparing takes long for its few bytes: a stated number of partitions is not merged into fewer.
+            .repartition(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), "bucket", "low", "high")
             .groupBy("bucket", "low", "high").applyInArrow(_links_between_groups, "id long, centre long"))
     links = links.unionByName(write_table(rest.distinct(), f"{root}/links-1"))
 
