@@ -46,13 +46,12 @@ def new_shared_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def write_single_csv(df: DataFrame, path: str) -> None:
-    """Write a (small, already ordered) report as one CSV part file with a header.
+def write_single_csv(df: DataFrame, path: str, order: list[str]) -> None:
+    """Write a (small) report as one CSV part file with a header, its rows sorted by `order`.
 
-    `coalesce(1)` keeps the order of a preceding sort; values are written
-    untrimmed.
+    Values are written untrimmed.
     """
-    (df.coalesce(1).write.mode("errorifexists")
+    (df.repartition(1).sortWithinPartitions(*order).write.mode("errorifexists")
      .option("header", "true")
      .option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false")
@@ -95,34 +94,30 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_version(df: DataFrame, root: str, version: int, partition_by: str | None = None) -> str:
+def write_version(df: DataFrame, root: str, version: int) -> str:
     """Write `df` as a new attempt of `version` under `root`; returns its folder."""
     path = f"{root}/version={version}/attempt=a{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
-def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
-    """Committed attempt folder of every version under `root`."""
-    found = {}
-    for name in list_subfolders(spark, root):
-        if not name.startswith("version="):
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, str] | None:
+    """Number and folder of the newest committed version (below `before`, if given), or None.
+
+    Looks from the newest version down and stops at the first committed one.
+    """
+    numbers = (int(name.split("=", 1)[1]) for name in list_subfolders(spark, root) if name.startswith("version="))
+    for version in sorted(numbers, reverse=True):
+        if before is not None and version >= before:
             continue
-        version = int(name.split("=", 1)[1])
-        for attempt in list_subfolders(spark, f"{root}/{name}"):
-            path = f"{root}/{name}/{attempt}"
+        for attempt in list_subfolders(spark, f"{root}/version={version}"):
+            path = f"{root}/version={version}/{attempt}"
             if attempt.startswith("attempt=") and is_committed(spark, path):
-                found[version] = path
-                break
-    return found
+                return version, path
+    return None
 
 
 def read_latest_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The newest committed version (below `before`, if given), or None."""
-    versions = {v: p for v, p in committed_versions(spark, root).items() if before is None or v < before}
-    if not versions:
-        return None
-    return spark.read.parquet(versions[max(versions)])
+    found = latest_version(spark, root, before)
+    return None if found is None else spark.read.parquet(found[1])

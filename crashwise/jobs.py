@@ -4,8 +4,9 @@ and returns its report as a DataFrame.
 
 Most jobs are lazy.  Jobs whose steps include storing data (load steps,
 quarantine, report runs and files, the correction store, the incremental
-loader, model training, street networks) do that work under the shared
-folder (`spark.checkpoint.dir`) before returning.  Jobs only wire sources to
+loader, model training) do that work before returning, in the folder given as
+`store_dir`, or else in a new one under the shared folder
+(`spark.checkpoint.dir`), whose name is logged.  Jobs only wire sources to
 plans; the work lives in `crashwise.plans` and `crashwise.streaming`.
 """
 
@@ -17,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashwise import schema as S
-from crashwise.io import ensure_checkpoint_dir, new_shared_dir, write_table, write_version
+from crashwise.io import ensure_checkpoint_dir, new_shared_dir, write_table
 from crashwise.operators.cleaning import clean_collisions as _clean
+from crashwise.operators.cleaning import clean_records
 from crashwise.operators.factors import accident_factor_pairs as _pairs
 from crashwise.operators.factors import factor_mentions as _mentions
-from crashwise.operators.revisions import apply_collision_revisions as apply_revisions
 from crashwise.plans import exploration as E
 from crashwise.plans import exports as X
 from crashwise.plans import models as M
@@ -30,8 +31,10 @@ from crashwise.plans import quality as Q
 from crashwise.plans import reports as R
 from crashwise.plans import revisions as V
 from crashwise.plans import steps as T
+from crashwise.sources.csv_files import read_collision_csv
 from crashwise.sources.export_lines import scan_inferred, scan_typed
 from crashwise.sources.tables import read_collisions, read_export_lines, read_revisions
+from crashwise.streaming import revisions as C
 
 log = logging.getLogger("crashwise")
 
@@ -44,18 +47,25 @@ def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clean(read_collisions(spark, tables_dir))
 
 
+def _store(spark: SparkSession, store_dir: str | None, purpose: str) -> str:
+    """The caller's folder, or a new one under the shared folder."""
+    store_dir = store_dir or new_shared_dir(spark, purpose)
+    log.info("%s: stored in %s", purpose, store_dir)
+    return store_dir
+
+
 # The three published reports and the load step.
 
-def _stored_load(spark: SparkSession, clean: DataFrame, purpose: str) -> DataFrame:
+def _stored_load(spark: SparkSession, clean: DataFrame, purpose: str, store_dir: str | None) -> DataFrame:
     """The load step as run: write the cleaned table, count it, continue from the stored copy."""
-    stored = write_table(clean, new_shared_dir(spark, purpose))
+    stored = write_table(clean, _store(spark, store_dir, purpose))
     log.info("%s: %d cleaned rows", purpose, stored.count())
     return stored
 
 
-def clean_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_collisions(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load step: dated records, borough defaulted, ten report columns; stored and counted."""
-    return _stored_load(spark, _cleaned(spark, tables_dir), "clean_collisions")
+    return _stored_load(spark, _cleaned(spark, tables_dir), "clean_collisions", store_dir)
 
 
 def borough_weekly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,9 +263,9 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_export_lines(spark, tables_dir)
 
 
-def load_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_export_files(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load step over raw export lines: parsed, typed, dated and cleaned; stored and counted."""
-    return _stored_load(spark, X.load_export_files(_lines(spark, tables_dir)), "load_export_files")
+    return _stored_load(spark, X.load_export_files(_lines(spark, tables_dir)), "load_export_files", store_dir)
 
 
 def weekly_lethal_accidents_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,9 +308,9 @@ def parse_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.parse_times(_lines(spark, tables_dir))
 
 
-def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write bad lines to a quarantine table, load the rest; return the quarantine table."""
-    quarantine, cleaned = X.load_with_quarantine(_lines(spark, tables_dir), new_shared_dir(spark, "quarantine"))
+    quarantine, cleaned = X.load_with_quarantine(_lines(spark, tables_dir), _store(spark, store_dir, "quarantine"))
     log.info("quarantine: %d cleaned rows loaded", cleaned.count())
     return quarantine
 
@@ -320,30 +330,31 @@ def late_records_by_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.late_records_by_export(_lines(spark, tables_dir))
 
 
-def collision_report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the exports once and write the three reports under the shared folder."""
-    return X.collision_report_run(_lines(spark, tables_dir), new_shared_dir(spark, "report_run"))
+def collision_report_run(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the exports once and store the cleaned table and the three reports."""
+    return X.collision_report_run(_lines(spark, tables_dir), _store(spark, store_dir, "report_run"))
+
+
+def write_report_files(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Write the three reports as sorted single CSV files."""
+    return X.write_report_files(_cleaned(spark, tables_dir), _store(spark, store_dir, "report_files"))
 
 
-def write_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the three reports as sorted single CSV files under the shared folder."""
-    return X.write_report_files(_cleaned(spark, tables_dir), new_shared_dir(spark, "report_files"))
+def reports_from_csv(spark: SparkSession, csv_path: str, store_dir: str | None = None) -> DataFrame:
+    """Read CSV export files (a file, folder or URI) once; store the cleaned table and write the three reports."""
+    out = _store(spark, store_dir, "csv_reports")
+    cleaned = write_table(clean_records(read_collision_csv(spark, csv_path)), f"{out}/cleaned")
+    return X.write_report_files(cleaned, out)
 
 
-def incremental_export_load(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFrame:
-    """Load the export files in `runs` runs following their export order, then once more.
+def incremental_export_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Append the export files that `store_dir` doesn't have yet; return all rows loaded so far.
 
-    The run boundaries are export-time quantiles of the files, computed in
-    Spark; the final repeated run finds nothing new.  The result is the
-    loaded table, which must equal a one-shot load of every file.
+    Call it again with the same folder to load what has arrived since, or to
+    go on after a stop.
     """
-    lines = _lines(spark, tables_dir)
-    target = new_shared_dir(spark, "export_load")
-    files = lines.groupBy("file_name").agg(F.max("exported_at").alias("exported_at"))
-    cutoffs = files.agg(F.percentile_approx(
-        "exported_at", [i / runs for i in range(1, runs)], 1000).alias("q")).first()["q"] or []
-    for until in [*cutoffs, None, None]:
-        X.load_new_export_files(lines, target, until)
+    target = _store(spark, store_dir, "export_load")
+    log.info("export_load: %d new files", X.load_new_export_files(_lines(spark, tables_dir), target))
     return X.read_loaded_rows(spark, target)
 
 
@@ -353,15 +364,16 @@ def _revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_revisions(spark, tables_dir)
 
 
-def apply_collision_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all corrections into a new stored version of the collision table and return it.
+def apply_collision_revisions(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Upsert all corrections into the stored collision table and return its current records.
 
-    A one-shot merge touches nearly every key bucket, so it is one
-    copy-on-write pass (one join, one write); the bucketed store in
-    `crashwise.streaming.revisions` is for many small batches.
+    A new store starts from the `collisions` table; an existing one goes on
+    from its own records and the corrections it has.
     """
-    merged = apply_revisions(_collisions(spark, tables_dir), _revisions(spark, tables_dir))
-    return spark.read.parquet(write_version(merged, new_shared_dir(spark, "collision_table"), 0))
+    store = _store(spark, store_dir, "collision_store")
+    C.open_collision_store(_collisions(spark, tables_dir), store)
+    C.upsert_corrections(_revisions(spark, tables_dir), store)
+    return C.read_collision_store(spark, store)
 
 
 def revised_weekly_lethal_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -419,9 +431,9 @@ def street_network_components(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # Models.
 
-def lethal_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on records not held out, save the model under the shared folder, score held-out records."""
-    return M.lethal_risk_model(_collisions(spark, tables_dir), new_shared_dir(spark, "risk_model"))
+def lethal_risk_model(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Train on records not held out, save the model, score held-out records."""
+    return M.lethal_risk_model(_collisions(spark, tables_dir), _store(spark, store_dir, "risk_model"))
 
 
 def location_kmeans_hotspots(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
@@ -553,6 +565,6 @@ def lethal_percentage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.lethal_percentage_per_borough_week(_cleaned(spark, tables_dir))
 
 
-def csv_sink_single_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+def csv_sink_single_file(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write the sorted borough report as one CSV file; describe what was written."""
-    return T.single_csv_file(_cleaned(spark, tables_dir), new_shared_dir(spark, "single_csv"))
+    return T.single_csv_file(_cleaned(spark, tables_dir), _store(spark, store_dir, "single_csv"))

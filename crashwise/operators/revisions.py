@@ -56,18 +56,21 @@ def merge_corrections(state: DataFrame, reduced: DataFrame) -> DataFrame:
 def apply_reduced_corrections(collisions: DataFrame, reduced: DataFrame) -> DataFrame:
     """Rewrite collision rows with reduced corrections; drop withdrawn keys.
 
-    Rows with a null key never match (an equi-join skips nulls).  The join is
-    left outer on unique_key; adaptive execution broadcasts the reduced side
-    when its measured size is small and splits skewed keys otherwise.
+    Rows with a null key never match, so they stay out of the join, where all of
+    them would meet in one partition.  The join is left outer on unique_key;
+    adaptive execution broadcasts the reduced side when its measured size is
+    small and splits skewed keys otherwise.
     """
     r = reduced.select(F.col("unique_key").alias("_rk"),
                        F.col("deleted.v").alias("_deleted"),
                        *[F.col(f"{c}.v").alias(f"_new_{c}") for c in CORRECTABLE])
-    joined = collisions.join(r, collisions["unique_key"] == r["_rk"], "left")
+    keyed = collisions.where(F.col("unique_key").isNotNull())
+    joined = keyed.join(r, F.col("unique_key") == F.col("_rk"), "left")
     kept = joined.where(~F.coalesce(F.col("_deleted"), F.lit(False)))
-    return kept.select(*[
+    corrected = kept.select(*[
         F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in CORRECTABLE else F.col(c)
         for c in collisions.columns])
+    return corrected.unionByName(collisions.where(F.col("unique_key").isNull()))
 
 
 def apply_collision_revisions(collisions: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -128,7 +128,9 @@ def resent_export_files(lines: DataFrame) -> DataFrame:
                   .select("file_name", "same_as", "body_lines"))
     body = lines.where(in_body)
     copy = body.select(F.col("file_name"), "line_no", "line")
-    original = body.select(F.col("file_name").alias("same_as"), "line_no", F.col("line").alias("orig_line"))
+    # Only lines of files that some other file may repeat are worth moving.
+    original = (body.select(F.col("file_name").alias("same_as"), "line_no", F.col("line").alias("orig_line"))
+                .join(candidates.select("same_as").distinct(), "same_as", "left_semi"))
     matched = (copy.join(candidates.select("file_name", "same_as"), "file_name")
                .join(original, ["same_as", "line_no"])
                .where(F.col("line") == F.col("orig_line"))
@@ -187,7 +189,7 @@ def write_report_files(clean: DataFrame, out_dir: str) -> DataFrame:
     written = []
     for name, report, order in reports:
         path = f"{out_dir}/{name}"
-        write_single_csv(with_published_titles(report.orderBy(*order)), path)
+        write_single_csv(with_published_titles(report), path, order)
         text = spark.read.text(path)
         written.append((name, text.count() - 1, text.first()[0]))
     return spark.createDataFrame(written, "report string, data_rows bigint, header string")

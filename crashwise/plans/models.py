@@ -5,9 +5,10 @@ nothing is collected to the driver but model coefficients and centres.
 
 from __future__ import annotations
 
-import math
 from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -171,48 +172,37 @@ def weekly_accident_forecast(collisions: DataFrame, history_weeks: int | None =
 
 # ---------------------------------------------------------------- bootstrap
 
-def _poisson_one(u: F.Column, terms: int = 12) -> F.Column:
-    """Inverse-CDF draw from Poisson(1) for a uniform `u` in [0, 1)."""
-    draw = F.lit(terms)
-    cdf, p = 0.0, math.exp(-1.0)
-    bounds = []
-    for k in range(terms):
-        cdf += p
-        bounds.append((k, cdf))
-        p /= (k + 1)
-    for k, c in reversed(bounds):
-        draw = F.when(u < c, F.lit(k)).otherwise(draw)
-    return draw
-
-
 def factor_severity_bootstrap_intervals(clean: DataFrame, replicates: int = 200,
                                         level: float = 0.95) -> DataFrame:
     """Percentile intervals for each factor's published lethal percentage.
 
-    Poisson bootstrap over collisions: in replicate b every collision key gets
-    a weight drawn from Poisson(1), from a hash of (key, b), the same for all
-    its factor pairs and stable under task retries.  Pairs use the fixed
-    survivor rule.  Each task expands its pairs over the replicates and
-    pre-aggregates them per (factor, replicate), so the shuffle carries only
-    factors x replicates rows.
+    Poisson bootstrap over collisions: a replicate weighs every collision key
+    with a draw from Poisson(1).  A factor's keys are distinct, so the weights
+    of its L lethal and N - L other accidents add up to draws from Poisson(L)
+    and Poisson(N - L), which need the factor's totals only.  Draws are seeded
+    by the factor's name, so a repeated task gives the same interval.  Pairs
+    use the fixed survivor rule.  A factor whose replicates are all empty has
+    null bounds.
     """
+    tails = [(1.0 - level) / 2, (1.0 + level) / 2]
+
+    @F.pandas_udf("lower double, upper double")
+    def interval(seed: pd.Series, accidents: pd.Series, lethal: pd.Series) -> pd.DataFrame:
+        bounds = []
+        for s, n, k in zip(seed, accidents, lethal):
+            rng = np.random.default_rng(int(s) & 0xFFFFFFFFFFFFFFFF)
+            deadly, other = rng.poisson(k, replicates), rng.poisson(n - k, replicates)
+            some = deadly + other > 0
+            share = 100.0 * deadly[some] / (2 * deadly[some] + other[some])
+            bounds.append(np.quantile(share, tails, method="inverted_cdf") if some.any() else (None, None))
+        return pd.DataFrame(bounds, columns=["lower", "upper"], dtype="float64")
+
     pairs = pairs_with_fixed_survivor(factor_mentions(clean)).select(
-        S.UNIQUE_KEY, S.FACTOR, is_lethal(S.NUMBER_KILLED).alias("_lethal"))
-    point = (pairs.groupBy(S.FACTOR)
-             .agg(F.count(F.lit(1)).alias(S.NUMBER_ACCIDENTS), F.count_if("_lethal").alias(S.NUMBER_LETHAL))
-             .withColumn(S.PCT_LETHAL, lethal_percentage(S.NUMBER_LETHAL, S.NUMBER_ACCIDENTS)))
-    u = (F.pmod(F.xxhash64(S.UNIQUE_KEY, F.col("b")), F.lit(1 << 53)).cast("double") / float(1 << 53))
-    weighted = (pairs.select(S.FACTOR, S.UNIQUE_KEY, "_lethal",
-                             F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("b"))
-                .withColumn("w", _poisson_one(u)))
-    per_rep = (weighted.groupBy(S.FACTOR, "b")
-               .agg(F.sum("w").alias("n"), F.sum(F.when(F.col("_lethal"), F.col("w")).otherwise(0)).alias("l"))
-               .withColumn("pct", lethal_percentage("l", "n")))
-    tail = (1.0 - level) / 2
-    bounds = (per_rep.groupBy(S.FACTOR)
-              .agg(F.percentile_approx("pct", [tail, 1 - tail], 10000).alias("q"),
-                   F.count(F.lit(1)).alias("Replicates")))
-    return (point.join(bounds, S.FACTOR)
+        S.FACTOR, is_lethal(S.NUMBER_KILLED).alias("_lethal"))
+    return (pairs.groupBy(S.FACTOR)
+            .agg(F.count(F.lit(1)).alias(S.NUMBER_ACCIDENTS), F.count_if("_lethal").alias(S.NUMBER_LETHAL))
+            .withColumn(S.PCT_LETHAL, lethal_percentage(S.NUMBER_LETHAL, S.NUMBER_ACCIDENTS))
+            .withColumn("_q", interval(F.xxhash64(S.FACTOR), S.NUMBER_ACCIDENTS, S.NUMBER_LETHAL))
             .select(S.FACTOR, S.NUMBER_ACCIDENTS, S.NUMBER_LETHAL, S.PCT_LETHAL,
-                    F.col("q")[0].alias("LowerPercentage"), F.col("q")[1].alias("UpperPercentage"),
-                    "Replicates"))
+                    F.col("_q.lower").alias("LowerPercentage"), F.col("_q.upper").alias("UpperPercentage"),
+                    F.lit(replicates).cast("bigint").alias("Replicates")))

@@ -1,8 +1,9 @@
 """Data-quality audits of the collision records.
 
-Duplicate checks group by all 29 columns first (so exact copies collapse in
-the map-side partial aggregate) and only then by key, so a key holding a large
-share of the rows is still spread over tasks in the first step.
+Duplicate checks group by a 128-bit fingerprint of the record first (so exact
+copies collapse in the map-side partial aggregate and no text is shuffled) and
+only then by key, so a key holding a large share of the rows is still spread
+over tasks in the first step.
 """
 
 from __future__ import annotations
@@ -15,9 +16,16 @@ from crashwise.functions import calendar_year
 from crashwise.operators.cleaning import dated_collisions
 
 
-def record_versions(collisions: DataFrame) -> DataFrame:
-    """Distinct records (nulls equal to nulls) with how often each occurs."""
-    return collisions.groupBy(*collisions.columns).agg(F.count(F.lit(1)).alias("_copies"))
+def record_versions(collisions: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per distinct record (nulls equal to nulls): how often it occurs, and its columns in `keep`.
+
+    Spark's hashes skip nulls, so a text saying which columns are null is hashed too.
+    """
+    names = collisions.columns
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in names])
+    return (collisions.select(*(keep or []), F.xxhash64(nulls, *names).alias("_one"),
+                              F.xxhash64(*reversed(names), nulls).alias("_two"))
+            .groupBy(*(keep or []), "_one", "_two").agg(F.count(F.lit(1)).alias("_copies")))
 
 
 def exact_duplicate_records(collisions: DataFrame) -> DataFrame:
@@ -32,7 +40,7 @@ def exact_duplicate_records(collisions: DataFrame) -> DataFrame:
 
 def duplicate_key_conflicts(collisions: DataFrame) -> DataFrame:
     """Keys whose records disagree in some column."""
-    versions = record_versions(collisions.where(F.col("unique_key").isNotNull()))
+    versions = record_versions(collisions.where(F.col("unique_key").isNotNull()), ["unique_key", "persons_killed"])
     return (versions.groupBy(F.col("unique_key").alias(S.UNIQUE_KEY))
             .agg(F.sum("_copies").cast("bigint").alias("Records"),
                  F.count(F.lit(1)).alias("Versions"),

@@ -96,7 +96,7 @@ def lethal_percentage_per_borough_week(clean: DataFrame) -> DataFrame:
 def single_csv_file(clean: DataFrame, out_dir: str) -> DataFrame:
     """Write the sorted borough-weekly report as one CSV file with a header; describe the output."""
     spark = clean.sparkSession
-    write_single_csv(with_published_titles(borough_weekly_stats(clean).orderBy(*SORT_BOROUGH_WEEKLY)), out_dir)
+    write_single_csv(with_published_titles(borough_weekly_stats(clean)), out_dir, SORT_BOROUGH_WEEKLY)
     text = spark.read.text(out_dir)
     parts = len([f for f in text.inputFiles() if "part-" in f.rsplit("/", 1)[-1]])
     return spark.createDataFrame([(parts, text.count() - 1, text.first()[0])],

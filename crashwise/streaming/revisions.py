@@ -1,66 +1,33 @@
 """Upserting corrections into a stored collision table, in batches or as a stream.
 
-The store keeps the starting records (`base`) partitioned into hash buckets
-of unique_key, rewritten buckets (`rows`, one version per batch holding only
-the buckets that batch touched) and the reduced corrections seen so far
-(`state`, one row per corrected key, one version per batch).  The current
-table is, for every bucket, its copy in the newest version of `rows` that has
-it, or else its copy in `base`.  Nothing is ever overwritten or removed.
-
-Each batch is reduced, merged into the state with the same associative
-aggregate as the batch job (so a correction arriving after a later one of its
-key cannot undo it, and a repeated delivery changes nothing), and only the
-buckets holding corrected keys are rebuilt from the base and the new state.
-Rebuilding from the base makes every batch idempotent, so a restart that
-replays a batch is harmless.  Writes use a `rebalance` hint on the bucket, so
-each bucket is written by few tasks and adaptive execution splits a bucket
-that holds a hot key.
+The store keeps the starting records (`base`, written once) and the reduced
+corrections seen so far (`corrections`, one row per corrected key, one version
+per batch).  Readers join the two, so a batch costs as much as the corrections
+do, however large the table is, and a withdrawn record cannot come back.
+
+Each batch is reduced and merged into the newest corrections with the same
+associative aggregate as the batch job: a correction arriving after a later
+one of its key cannot undo it, and a repeated delivery or a replayed batch
+changes nothing.  Versions are numbered by the store, not by the stream, so a
+stream with a new checkpoint continues where the store is.  A store takes one
+writer at a time.  Nothing is ever overwritten or removed.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crashwise import schema as S
-from crashwise.io import committed_versions, list_subfolders, read_latest_version, write_version
+from crashwise.io import latest_version, read_latest_version, write_version
 from crashwise.operators.revisions import (
     apply_reduced_corrections, distinct_revisions, merge_corrections, reduce_corrections)
 
-# Target stored size of one bucket; the bucket count follows the table size.
-BUCKET_BYTES = 256 << 20
-MIN_BUCKETS = 8
-
-
-def key_bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("unique_key"), F.lit(buckets)).cast("int")
-
-
-def bucket_count(collisions: DataFrame) -> int:
-    """Buckets for a table: its estimated size over `BUCKET_BYTES`, at least `MIN_BUCKETS`."""
-    size = collisions._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return max(MIN_BUCKETS, math.ceil(int(str(size)) / BUCKET_BYTES))
 
-
-def _rebalanced(df: DataFrame) -> DataFrame:
-    return df.hint("rebalance", "bucket")
-
-
-def init_collision_store(collisions: DataFrame, store_dir: str, buckets: int | None = None) -> int:
-    """Write the starting records as the base of a new store; returns the bucket count."""
-    spark = collisions.sparkSession
-    buckets = buckets or bucket_count(collisions)
-    spark.createDataFrame([(buckets,)], "buckets int").write.mode("errorifexists").parquet(f"{store_dir}/meta")
-    (_rebalanced(collisions.withColumn("bucket", key_bucket(buckets)))
-     .write.mode("errorifexists").partitionBy("bucket").parquet(f"{store_dir}/base"))
-    return buckets
-
-
-def store_buckets(spark: SparkSession, store_dir: str) -> int:
-    return spark.read.parquet(f"{store_dir}/meta").first()["buckets"]
+def open_collision_store(collisions: DataFrame, store_dir: str) -> None:
+    """Write `collisions` as the starting records, unless the store has some already."""
+    if latest_version(collisions.sparkSession, f"{store_dir}/base") is None:
+        write_version(collisions.select(*S.TABLE_COLUMNS), f"{store_dir}/base", 0)
 
 
 def read_revision_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -70,24 +37,19 @@ def read_revision_stream(spark: SparkSession, folder: str, files_per_batch: int
             .parquet(folder))
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, store_dir: str) -> None:
-    """Merge one batch of corrections into the store (idempotent for a replayed batch)."""
-    spark = batch.sparkSession
-    buckets = store_buckets(spark, store_dir)
-    reduced = reduce_corrections(distinct_revisions(batch))
-    previous = read_latest_version(spark, f"{store_dir}/state", before=batch_id)
-    state = reduced if previous is None else merge_corrections(previous, reduced)
-    state = spark.read.parquet(write_version(state, f"{store_dir}/state", batch_id))
-    touched = batch.select(key_bucket(buckets).alias("bucket")).distinct()
-    base = spark.read.parquet(f"{store_dir}/base").join(touched, "bucket", "left_semi")
-    corrections = state.join(touched, key_bucket(buckets) == touched["bucket"], "left_semi")
-    write_version(_rebalanced(apply_reduced_corrections(base, corrections)), f"{store_dir}/rows", batch_id,
-                  partition_by="bucket")
+def upsert_corrections(revisions: DataFrame, store_dir: str) -> None:
+    """Merge corrections into the store; merging the same ones again changes nothing."""
+    spark, root = revisions.sparkSession, f"{store_dir}/corrections"
+    merged = reduce_corrections(distinct_revisions(revisions))
+    newest = latest_version(spark, root)
+    if newest is not None:
+        merged = merge_corrections(spark.read.parquet(newest[1]), merged)
+    write_version(merged, root, 0 if newest is None else newest[0] + 1)
 
 
 def start_revisions_upsert(revisions: DataFrame, store_dir: str, checkpoint_dir: str) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, store_dir)
+        upsert_corrections(batch, store_dir)
     return (revisions.writeStream.queryName("revisions_upsert")
             .option("checkpointLocation", checkpoint_dir)
             .foreachBatch(write)
@@ -95,18 +57,9 @@ def start_revisions_upsert(revisions: DataFrame, store_dir: str, checkpoint_dir:
 
 
 def read_collision_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The current records, in the collisions table's columns.
-
-    Only folder names are listed on the driver (one per rewritten bucket and
-    version); the records themselves are read by the executors.
-    """
-    newest = {}
-    for version, path in sorted(committed_versions(spark, f"{store_dir}/rows").items()):
-        for name in list_subfolders(spark, path):
-            if name.startswith("bucket="):
-                newest[int(name.split("=", 1)[1])] = f"{path}/{name}"
-    base = spark.read.parquet(f"{store_dir}/base")
-    current = base.where(~F.col("bucket").isin(list(newest))).select(*S.TABLE_COLUMNS)
-    if newest:
-        current = current.unionByName(spark.read.parquet(*newest.values()).select(*S.TABLE_COLUMNS))
-    return current
+    """The current records, in the collisions table's columns."""
+    base = read_latest_version(spark, f"{store_dir}/base")
+    if base is None:
+        raise FileNotFoundError(f"no collision store in {store_dir}")
+    corrections = read_latest_version(spark, f"{store_dir}/corrections")
+    return base if corrections is None else apply_reduced_corrections(base, corrections)

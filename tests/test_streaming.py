@@ -60,12 +60,12 @@ def test_revision_upsert_batches_in_any_split(spark, odd, tmp_path):
     collisions = spark.read.parquet(os.path.join(odd, "collisions.parquet"))
     revisions = spark.read.parquet(os.path.join(odd, "collision_revisions.parquet"))
     store = str(tmp_path / "store")
-    SV.init_collision_store(collisions, store)
+    SV.open_collision_store(collisions, store)
     late_first = revisions.where(F.col("revision_id") % 2 == 0)
     early_second = revisions.where(F.col("revision_id") % 2 == 1)
-    SV.upsert_batch(late_first, 0, store)
-    SV.upsert_batch(early_second, 1, store)
-    SV.upsert_batch(early_second, 1, store)  # a replayed batch
+    SV.upsert_corrections(late_first, store)
+    SV.upsert_corrections(early_second, store)
+    SV.upsert_corrections(early_second, store)  # a replayed batch
     assert_same_rows(SV.read_collision_store(spark, store).collect(),
                      apply_collision_revisions(collisions, revisions).collect())
 
