@@ -29,10 +29,10 @@ def distinct_revisions(revisions: DataFrame) -> DataFrame:
     return revisions.distinct()
 
 
-def _latest(value: Column, when: Column | None = None) -> Column:
-    """Latest (revised_at, revision_id, value) as a struct; rows failing `when` are skipped."""
-    s = F.struct(F.col("revised_at").alias("at"), F.col("revision_id").alias("id"), value.alias("v"))
-    return F.max(s if when is None else F.when(when, s))
+def latest_value(name: str, known: bool = False) -> Column:
+    """Aggregate: the latest (revised_at, revision_id, value) as a struct (at, id, v); `known` skips null values."""
+    s = F.struct(F.col("revised_at").alias("at"), F.col("revision_id").alias("id"), F.col(name).alias("v"))
+    return F.max(F.when(F.col(name).isNotNull(), s) if known else s)
 
 
 def reduce_corrections(revisions: DataFrame) -> DataFrame:
@@ -42,8 +42,8 @@ def reduce_corrections(revisions: DataFrame) -> DataFrame:
     again with later corrections by the same aggregate.
     """
     return (revisions.groupBy("unique_key")
-            .agg(_latest(F.col("deleted")).alias("deleted"),
-                 *[_latest(F.col(c), F.col(c).isNotNull()).alias(c) for c in CORRECTABLE]))
+            .agg(latest_value("deleted").alias("deleted"),
+                 *[latest_value(c, known=True).alias(c) for c in CORRECTABLE]))
 
 
 def merge_corrections(state: DataFrame, reduced: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crashwise import schema as S
 from crashwise.operators.cleaning import clean_collisions
 from crashwise.operators.revisions import (
-    apply_collision_revisions, distinct_revisions, reduce_corrections)
+    apply_collision_revisions, distinct_revisions, latest_value)
 from crashwise.plans import reports as R
 
 
@@ -38,16 +38,13 @@ def lethal_after_revision(collisions: DataFrame, revisions: DataFrame) -> DataFr
 
 def revision_key_history(revisions: DataFrame) -> DataFrame:
     """Per corrected key: distinct corrections, first and last time, withdrawal, last killed count."""
-    distinct = distinct_revisions(revisions)
-    counts = (distinct.groupBy("unique_key")
-              .agg(F.count(F.lit(1)).alias("Revisions"),
-                   F.min("revised_at").alias("FirstRevisedAt"),
-                   F.max("revised_at").alias("LastRevisedAt")))
-    latest = reduce_corrections(distinct).select(
-        "unique_key", F.col("deleted.v").alias("Withdrawn"),
-        F.col("persons_killed.v").alias("LastKilled"))
-    return counts.join(latest, "unique_key").select(
-        "unique_key", "Revisions", "FirstRevisedAt", "LastRevisedAt", "Withdrawn", "LastKilled")
+    return (distinct_revisions(revisions).where(F.col("unique_key").isNotNull())
+            .groupBy("unique_key")
+            .agg(F.count(F.lit(1)).alias("Revisions"),
+                 F.min("revised_at").alias("FirstRevisedAt"),
+                 F.max("revised_at").alias("LastRevisedAt"),
+                 latest_value("deleted")["v"].alias("Withdrawn"),
+                 latest_value("persons_killed", known=True)["v"].alias("LastKilled")))
 
 
 _REVISIONS = "SELECT DISTINCT ON (revision_id) * FROM collision_revisions"
