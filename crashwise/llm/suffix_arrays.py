@@ -24,7 +24,7 @@ from crashwise.sources.tables import read_table
 
 WINDOW_BYTES = 50
 GRAM_BYTES = 24
-SLICE = 1 << 20
+SLICE = 1 << 18
 
 
 def _cut(column: pa.Array) -> Iterator[Pieces]:
