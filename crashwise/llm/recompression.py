@@ -92,7 +92,7 @@ def window_anchors(hashes: np.ndarray, first_word: np.ndarray) -> np.ndarray:
 
 
 def _cut(column: pa.Array) -> Iterator[Pieces]:
-    for row, data, offsets in text_slices(column, 1 << 20):
+    for row, data, offsets in text_slices(column):
         starts, ends, first_word = find_words(data, offsets, SEPARATED)
         if len(starts) < WINDOW_WORDS:
             continue

@@ -30,7 +30,7 @@ from crashwise.sources.tables import read_table
 MARKER = "▁"
 #: In the arrays a marker is one byte that UTF-8 never uses.
 MARK = 0xFF
-SLICE = 1 << 20
+SLICE = 1 << 18
 #: Score of a character that is written as bytes, per byte; below that of any piece.
 BYTE_SCORE = -50.0
 

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 
 #: Bytes that separate words when words are kept unchanged: space and the ASCII controls tab to carriage return.
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
