@@ -26,6 +26,7 @@ from crashwise.operators.factors import factor_mentions as _mentions
 from crashwise.plans import exploration as E
 from crashwise.plans import exports as X
 from crashwise.plans import models as M
+from crashwise.plans import places as L
 from crashwise.plans import profiles as P
 from crashwise.plans import quality as Q
 from crashwise.plans import reports as R
@@ -180,6 +181,26 @@ def factor_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.factor_cooccurrence(_collisions(spark, tables_dir))
 
 
+def factor_pair_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lethal share of each pair of factors beside that of either factor alone."""
+    return P.factor_pair_severity(_collisions(spark, tables_dir))
+
+
+def street_lethal_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lethal accidents per street and year, with the change from the year before."""
+    return L.street_lethal_trend(_collisions(spark, tables_dir))
+
+
+def fill_borough_from_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned table with missing boroughs inferred from other collisions at the same place."""
+    return L.fill_borough_from_location(_collisions(spark, tables_dir))
+
+
+def collision_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collisions that follow one another within an hour at the same place."""
+    return L.collision_chains(_collisions(spark, tables_dir))
+
+
 def top_lethal_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty streets with the most lethal accidents."""
     return P.top_lethal_streets(_collisions(spark, tables_dir))
@@ -320,6 +341,11 @@ def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.export_file_audit(_lines(spark, tables_dir))
 
 
+def export_field_error_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per export file and typed field: values filled in and unusable ones."""
+    return X.export_field_error_profile(_lines(spark, tables_dir))
+
+
 def resent_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export files whose body repeats an earlier file line for line."""
     return X.resent_export_files(_lines(spark, tables_dir))
@@ -358,6 +384,11 @@ def incremental_export_load(spark: SparkSession, tables_dir: str, store_dir: str
     return X.read_loaded_rows(spark, target)
 
 
+def current_collision_records(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge the export lines into the stored table of current records, the latest export of each collision."""
+    return X.merge_current_records(_lines(spark, tables_dir), _store(spark, store_dir, "current_records"))
+
+
 # Corrections.
 
 def _revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,6 +422,11 @@ def lethal_after_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.lethal_after_revision(_collisions(spark, tables_dir), _revisions(spark, tables_dir))
 
 
+def borough_weekly_errata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Borough-weeks that corrections change, with old and new figures."""
+    return V.borough_weekly_errata(_collisions(spark, tables_dir), _revisions(spark, tables_dir))
+
+
 def revision_key_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per corrected key: corrections, their period, withdrawal and last killed count."""
     return V.revision_key_history(_revisions(spark, tables_dir))

@@ -53,8 +53,8 @@ def merge_corrections(state: DataFrame, reduced: DataFrame) -> DataFrame:
             .agg(F.max("deleted").alias("deleted"), *[F.max(c).alias(c) for c in CORRECTABLE]))
 
 
-def apply_reduced_corrections(collisions: DataFrame, reduced: DataFrame) -> DataFrame:
-    """Rewrite collision rows with reduced corrections; drop withdrawn keys.
+def match_corrections(collisions: DataFrame, reduced: DataFrame) -> DataFrame:
+    """Collision rows beside their key's corrections, for `withdrawn` and `corrected_value`.
 
     Rows with a null key never match, so they stay out of the join, where all of
     them would meet in one partition.  The join is left outer on unique_key;
@@ -66,11 +66,23 @@ def apply_reduced_corrections(collisions: DataFrame, reduced: DataFrame) -> Data
                        *[F.col(f"{c}.v").alias(f"_new_{c}") for c in CORRECTABLE])
     keyed = collisions.where(F.col("unique_key").isNotNull())
     joined = keyed.join(r, F.col("unique_key") == F.col("_rk"), "left")
-    kept = joined.where(~F.coalesce(F.col("_deleted"), F.lit(False)))
-    corrected = kept.select(*[
-        F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in CORRECTABLE else F.col(c)
-        for c in collisions.columns])
-    return corrected.unionByName(collisions.where(F.col("unique_key").isNull()))
+    return joined.unionByName(collisions.where(F.col("unique_key").isNull()), allowMissingColumns=True)
+
+
+def withdrawn() -> Column:
+    """The latest correction of a matched row withdraws it."""
+    return F.coalesce(F.col("_deleted"), F.lit(False))
+
+
+def corrected_value(name: str) -> Column:
+    """A matched row's value after its corrections."""
+    return F.coalesce(F.col(f"_new_{name}"), F.col(name))
+
+
+def apply_reduced_corrections(collisions: DataFrame, reduced: DataFrame) -> DataFrame:
+    """Rewrite collision rows with reduced corrections; drop withdrawn keys."""
+    return match_corrections(collisions, reduced).where(~withdrawn()).select(*[
+        corrected_value(c).alias(c) if c in CORRECTABLE else F.col(c) for c in collisions.columns])
 
 
 def apply_collision_revisions(collisions: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashwise import schema as S
-from crashwise.io import is_committed, list_subfolders, write_single_csv, write_table
+from crashwise.io import (
+    is_committed, latest_version, list_subfolders, read_latest_version, write_single_csv, write_table, write_version)
 from crashwise.operators.cleaning import clean_records
 from crashwise.plans import reports as R
 from crashwise.sources.export_lines import (
     BOM, bad_line_reason, data_lines, field, header_text, is_data_line, scan_typed,
-    split_fields)
+    split_fields, typed_field)
 from crashwise.functions import parse_date_text, parse_time_text
 
 
@@ -103,6 +104,45 @@ def late_records_by_export(lines: DataFrame, late_after_days: int = 30) -> DataF
                  F.min(date).alias("oldest_date")))
 
 
+#: Greatest valid size of a coordinate.
+DEGREES = {"Latitude": 90, "Longitude": 180}
+
+
+def export_field_error_profile(lines: DataFrame) -> DataFrame:
+    """Per file and field typed from text: values filled in, and those of them that typing can't use."""
+    split = split_fields(data_lines(lines), keep=["file_name"])
+    typed = [f for f in S.COLLISION_SCHEMA.fields if f.dataType.typeName() != "string"]
+    counts = []
+    for f in typed:
+        filled, value = F.coalesce(field(f.name) != "", F.lit(False)), typed_field(f.name, f.dataType)
+        usable = F.abs(value) <= DEGREES[f.name] if f.name in DEGREES else value.isNotNull()
+        counts += [F.count_if(filled).alias(f"{f.name}_filled"),
+                   F.count_if(filled & ~F.coalesce(usable, F.lit(False))).alias(f"{f.name}_failed")]
+    rows = [F.struct(F.lit(f.name).alias("Field"), F.col(f"{f.name}_filled").alias("Filled"),
+                     F.col(f"{f.name}_failed").alias("Failed")) for f in typed]
+    return split.groupBy("file_name").agg(*counts).select("file_name", F.inline(F.array(*rows)))
+
+
+def merge_current_records(lines: DataFrame, store_dir: str) -> DataFrame:
+    """Merge export lines into the stored table of current records, one per collision key; return that table.
+
+    The record exported last wins, then the greatest line_id; a record without
+    a key is a collision of its own.  Merging the same lines again, or in
+    another order, gives the same table, so a stopped run is just repeated.
+    Each call writes a new version from the newest one in `store_dir`.
+    """
+    spark = lines.sparkSession
+    known = latest_version(spark, store_dir)
+    rows = clean_records(scan_typed(lines, keep=["line_id", "exported_at"]), extra=["line_id", "exported_at"])
+    if known:
+        rows = rows.unionByName(spark.read.parquet(known[1]))
+    unkeyed = F.when(F.col(S.UNIQUE_KEY).isNull(), F.col("line_id"))
+    current = (rows.groupBy(F.col(S.UNIQUE_KEY).alias("_key"), unkeyed.alias("_line"))
+               .agg(F.max_by(F.struct(*rows.columns), F.struct("exported_at", "line_id")).alias("r")).select("r.*"))
+    write_version(current, store_dir, known[0] + 1 if known else 0)
+    return read_latest_version(spark, store_dir)
+
+
 def resent_export_files(lines: DataFrame) -> DataFrame:
     """Files whose body (lines after the header, in order) repeats an earlier file's.
 
@@ -195,6 +235,19 @@ def write_report_files(clean: DataFrame, out_dir: str) -> DataFrame:
     return spark.createDataFrame(written, "report string, data_rows bigint, header string")
 
 
+def read_report_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows of the three written report files in one table: report, its keys, and its number of accidents."""
+    def rows(report: str, figure: str) -> DataFrame:
+        found = spark.read.option("header", "true").csv(f"{out_dir}/{report}")
+        keys = [F.col(c) if c in found.columns else F.lit(None).cast("string").alias(c)
+                for c in (S.BOROUGH, S.YEAR, S.WEEK, S.FACTOR)]
+        return (found.select(F.lit(report).alias("report"), *keys, F.col(f"`{figure}`").cast("long").alias("Figure"))
+                .withColumn(S.WEEK, F.col(S.WEEK).cast("int")))
+    return (rows("borough_weekly", S.NUMBER_ACCIDENTS)
+            .unionByName(rows("weekly_lethal", S.PUBLISHED_TITLES.get(S.SUM_LETHAL, S.SUM_LETHAL)))
+            .unionByName(rows("factor_severity", S.NUMBER_ACCIDENTS)))
+
+
 def load_new_export_files(lines: DataFrame, target_dir: str, until=None) -> int:
     """Append the cleaned rows of export files not loaded before; returns files loaded.
 
@@ -375,6 +428,24 @@ FROM files LEFT JOIN d ON files.file_name = d.file_name
 GROUP BY 1, 2
 """
 
+def _field_errors_sql(name: str, i: int) -> str:
+    bad = f"({_sql_typed(name, i)}) IS NULL"
+    if name in DEGREES:
+        bad += f" OR abs({_sql_typed(name, i)}) > {DEGREES[name]}"
+    return (f"SELECT file_name, '{name}' AS Field, count(f[{i}]) AS Filled, "
+            f"count(*) FILTER (WHERE f[{i}] IS NOT NULL AND ({bad})) AS Failed FROM d GROUP BY 1")
+
+
+EXPORT_FIELD_ERROR_PROFILE_SQL = f"WITH d AS ({EXPORT_FIELDS_SQL}) " + " UNION ALL ".join(
+    _field_errors_sql(f.name, i) for i, f in enumerate(S.COLLISION_SCHEMA.fields, start=1)
+    if f.dataType.typeName() != "string")
+
+CURRENT_COLLISION_RECORDS_SQL = f"""
+SELECT line_id, exported_at, * EXCLUDE (line_id, exported_at)
+FROM ({LOAD_EXPORT_FILES_SQL}) JOIN (SELECT line_id, exported_at FROM collision_export_lines) USING (line_id)
+QUALIFY UniqueKey IS NULL OR row_number() OVER (PARTITION BY UniqueKey ORDER BY exported_at DESC, line_id DESC) = 1
+"""
+
 RESENT_EXPORT_FILES_SQL = """
 WITH files AS (
   SELECT file_name, max(exported_at) AS exported_at,

@@ -160,6 +160,26 @@ def factor_cooccurrence(collisions: DataFrame) -> DataFrame:
             .agg(count_accidents("Records"), _lethal("LethalRecords")))
 
 
+def factor_pair_severity(collisions: DataFrame) -> DataFrame:
+    """Lethal share of records naming each pair of factors, beside that of records naming one of them alone.
+
+    Pairs and lone factors are counted in one aggregate.  The lone factors'
+    shares reach the pairs through windows over its few result rows.
+    """
+    factors = F.array_sort(_distinct_values(FACTOR_COLUMNS))
+    named = F.flatten(F.transform(factors, lambda a, i: F.transform(
+        F.slice(factors, i + 2, 5), lambda b: F.struct(a.alias("FactorA"), b.alias("FactorB")))))
+    alone = F.array(F.struct(factors[0].alias("FactorA"), F.lit(None).cast("string").alias("FactorB")))
+    counts = (dated_collisions(collisions)
+              .select("persons_killed", F.inline(F.when(F.size(factors) == 1, alone).otherwise(named)))
+              .groupBy("FactorA", "FactorB").agg(count_accidents("Records"), _lethal("_lethal"))
+              .withColumn("LethalShare", F.col("_lethal") / F.col("Records")))
+    lone = F.max(F.when(F.col("FactorB").isNull(), F.col("LethalShare")))
+    return (counts.withColumn("AloneShareA", lone.over(Window.partitionBy("FactorA")))
+            .withColumn("AloneShareB", lone.over(Window.partitionBy(F.coalesce("FactorB", "FactorA"))))
+            .where(F.col("FactorB").isNotNull()).drop("_lethal"))
+
+
 def street_counts(collisions: DataFrame) -> DataFrame:
     """Records and lethal records per street (trailing spaces removed; empty streets left out)."""
     street = strip_trailing_spaces("on_street_name")
@@ -224,13 +244,11 @@ def weekly_lethal_trailing_sum(clean: DataFrame, rows: int = 4) -> DataFrame:
 
 def weekly_lethal_year_over_year(clean: DataFrame) -> DataFrame:
     """Each week's lethal count beside the same week number one year earlier."""
-    weekly = weekly_lethal_accidents(clean)
-    prev = weekly.select((F.col(S.YEAR).cast("int") + 1).alias("_next_year"),
-                         F.col(S.WEEK).alias("_week"), F.col(S.SUM_LETHAL).alias("PrevYearLethal"))
-    joined = weekly.join(prev, (F.col(S.YEAR).cast("int") == F.col("_next_year"))
-                         & (F.col(S.WEEK) == F.col("_week")), "left")
-    return joined.select(S.YEAR, S.WEEK, S.SUM_LETHAL, "PrevYearLethal",
-                         (F.col(S.SUM_LETHAL) - F.col("PrevYearLethal")).alias("Change"))
+    year = F.col(S.YEAR).cast("int")
+    order = Window.partitionBy(S.WEEK).orderBy(year)
+    before = F.when(F.lag(year).over(order) == year - 1, F.lag(S.SUM_LETHAL).over(order))
+    return (weekly_lethal_accidents(clean).withColumn("PrevYearLethal", before)
+            .withColumn("Change", F.col(S.SUM_LETHAL) - F.col("PrevYearLethal")))
 
 
 def weekly_anomalies(clean: DataFrame, threshold: float = 3.0) -> DataFrame:
@@ -399,6 +417,20 @@ FROM f a JOIN f b ON a.rid = b.rid AND a.factor < b.factor
 GROUP BY 1, 2
 """
 
+FACTOR_PAIR_SEVERITY_SQL = f"""
+WITH r AS (
+  SELECT row_number() OVER () AS rid, CAST(coalesce(persons_killed > 0, false) AS INT) AS lethal,
+         list_distinct(list_filter([factor_vehicle_1, factor_vehicle_2, factor_vehicle_3,
+               factor_vehicle_4, factor_vehicle_5], lambda x: x IS NOT NULL)) AS fs
+  FROM ({_DATED})),
+alone AS (SELECT fs[1] AS factor, avg(lethal) AS share FROM r WHERE len(fs) = 1 GROUP BY 1),
+f AS (SELECT rid, lethal, unnest(fs) AS factor FROM r),
+pairs AS (SELECT a.factor AS x, b.factor AS y, count(*) AS n, avg(a.lethal) AS share
+          FROM f a JOIN f b ON a.rid = b.rid AND a.factor < b.factor GROUP BY 1, 2)
+SELECT x AS FactorA, y AS FactorB, n AS Records, pairs.share AS LethalShare, p.share AS AloneShareA, q.share AS AloneShareB
+FROM pairs LEFT JOIN alone p ON p.factor = x LEFT JOIN alone q ON q.factor = y
+"""
+
 TOP_LETHAL_STREETS_SQL = f"""
 SELECT CAST(Rank AS INT) AS Rank, Street, NumberLethalAccidents, NumberAccidents FROM (
   SELECT *, row_number() OVER (ORDER BY NumberLethalAccidents DESC, NumberAccidents DESC, Street) AS Rank

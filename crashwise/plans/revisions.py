@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashwise import schema as S
-from crashwise.operators.cleaning import clean_collisions
+from crashwise.functions import calendar_year, iso_week
+from crashwise.operators.cleaning import clean_collisions, fill_borough
 from crashwise.operators.revisions import (
-    apply_collision_revisions, distinct_revisions, latest_value)
+    apply_collision_revisions, corrected_value, distinct_revisions, latest_value, match_corrections, reduce_corrections,
+    withdrawn)
 from crashwise.plans import reports as R
 
 
@@ -24,18 +26,51 @@ def revised_factor_severity(collisions: DataFrame, revisions: DataFrame) -> Data
 
 def lethal_after_revision(collisions: DataFrame, revisions: DataFrame) -> DataFrame:
     """Keys whose lethality (greatest killed count above 0) changed through corrections."""
-    def worst(df: DataFrame, name: str) -> DataFrame:
-        return (df.where(F.col("unique_key").isNotNull())
-                .groupBy("unique_key").agg(F.max("persons_killed").alias(name)))
-    before = worst(collisions, "KilledBefore")
-    after = worst(apply_collision_revisions(collisions, revisions), "KilledAfter")
+    matched = match_corrections(collisions.where(F.col("unique_key").isNotNull()),
+                                reduce_corrections(distinct_revisions(revisions)))
+    killed = (matched.where(~withdrawn()).groupBy("unique_key")
+              .agg(F.max("persons_killed").alias("KilledBefore"), F.max(corrected_value("persons_killed")).alias("KilledAfter")))
     lethal_before = F.coalesce(F.col("KilledBefore") > 0, F.lit(False))
     lethal_after = F.coalesce(F.col("KilledAfter") > 0, F.lit(False))
-    return (before.join(after, "unique_key")
-            .where(lethal_before != lethal_after)
+    return (killed.where(lethal_before != lethal_after)
             .select(F.col("unique_key").alias(S.UNIQUE_KEY), "KilledBefore", "KilledAfter"))
 
 
+def borough_weekly_errata(collisions: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Borough-weeks whose figures differ once corrections are merged, with old and new figures.
+
+    Each record counts towards its old and its new borough-week in one
+    aggregate, so the records are read and joined once.
+    """
+    matched = match_corrections(collisions.where(F.col("crash_date").isNotNull()),
+                                reduce_corrections(distinct_revisions(revisions)))
+    old, new = fill_borough("borough"), fill_borough(corrected_value("borough"))
+
+    def counted(borough, before: bool, after: bool):
+        return F.struct(borough.alias(S.BOROUGH), F.lit(before).alias("before"), F.lit(after).alias("after"))
+
+    places = (F.when(withdrawn(), F.array(counted(old, True, False)))
+              .when(old == new, F.array(counted(old, True, True)))
+              .otherwise(F.array(counted(old, True, False), counted(new, False, True))))
+    rows = matched.select(
+        calendar_year("crash_date").alias(S.YEAR), iso_week("crash_date").alias(S.WEEK),
+        F.col("persons_injured").alias("injured_before"), F.col("persons_killed").alias("killed_before"),
+        corrected_value("persons_injured").alias("injured_after"), corrected_value("persons_killed").alias("killed_after"),
+        F.inline(places))
+    figures = {}
+    for side in ("before", "after"):
+        killed, injured = (F.when(F.col(side), F.col(f"{x}_{side}")) for x in ("killed", "injured"))
+        figures |= {f"Accidents{side.title()}": F.count_if(side), f"Lethal{side.title()}": F.count_if(killed > 0),
+                    f"Injured{side.title()}": F.sum(injured), f"Killed{side.title()}": F.sum(killed)}
+    totals = rows.groupBy(S.BOROUGH, S.YEAR, S.WEEK).agg(*(f.alias(name) for name, f in figures.items()))
+    kinds = ("Accidents", "Lethal", "Injured", "Killed")
+    known = {f"{k}{side}": F.when(F.col(f"Accidents{side}") > 0, F.col(f"{k}{side}")) for k in kinds for side in ("Before", "After")}
+    same = F.lit(True)
+    for k in kinds:
+        same = same & F.col(f"{k}Before").eqNullSafe(F.col(f"{k}After"))
+    return totals.select(S.BOROUGH, S.YEAR, S.WEEK, *(c.alias(name) for name, c in known.items())).where(~same)
+
+
 def revision_key_history(revisions: DataFrame) -> DataFrame:
     """Per corrected key: distinct corrections, first and last time, withdrawal, last killed count."""
     return (distinct_revisions(revisions).where(F.col("unique_key").isNotNull())
@@ -105,6 +140,18 @@ SELECT k.unique_key, (SELECT count(*) FROM revs r WHERE r.unique_key = k.unique_
 FROM k JOIN latest ON k.unique_key = latest.unique_key
 """
 
+_AFTER_SQL = R.BOROUGH_WEEKLY_STATS_SQL.replace(
+    "FROM collisions WHERE crash_date IS NOT NULL",
+    f"FROM ({APPLY_COLLISION_REVISIONS_SQL}) WHERE crash_date IS NOT NULL")
+
+BOROUGH_WEEKLY_ERRATA_SQL = f"""
+SELECT Borough, Year, Week, b.NumberAccidents, a.NumberAccidents, b.NumberLethalAccidents, a.NumberLethalAccidents,
+       b.SumNumberInjured, a.SumNumberInjured, b.SumNumberKilled, a.SumNumberKilled
+FROM ({R.BOROUGH_WEEKLY_STATS_SQL}) b FULL JOIN ({_AFTER_SQL}) a USING (Borough, Year, Week)
+WHERE (b.NumberAccidents, b.NumberLethalAccidents, b.SumNumberInjured, b.SumNumberKilled)
+      IS DISTINCT FROM (a.NumberAccidents, a.NumberLethalAccidents, a.SumNumberInjured, a.SumNumberKilled)
+"""
+
 # The stored collision table after streaming corrections, in the columns the upsert reports.
 REVISIONS_UPSERT_SQL = f"""
 SELECT crash_date, borough, persons_injured, persons_killed, factor_vehicle_1, unique_key

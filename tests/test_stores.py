@@ -2,6 +2,9 @@
 
 import csv
 import datetime as dt
+import os
+
+from pyspark.sql import functions as F
 
 from crashwise import jobs
 from crashwise import schema as S
@@ -106,3 +109,12 @@ def test_duplicate_checks_move_fingerprints_only(spark, data_dir):
     for job in (jobs.exact_duplicate_records, jobs.duplicate_key_conflicts):
         plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
         assert all("on_street_name" not in line for line in plan.splitlines() if "Exchange" in line or "keys=" in line)
+
+
+def test_current_records_survive_any_order_and_repeats(spark, data_dir, tmp_path):
+    lines = spark.read.parquet(os.path.join(data_dir, "odd", "collision_export_lines.parquet"))
+    late = F.pmod(F.xxhash64("file_name"), F.lit(2)) == 0
+    at_once = X.merge_current_records(lines, str(tmp_path / "once")).collect()
+    for part in (lines.where(late), lines.where(~late), lines.where(late)):
+        in_parts = X.merge_current_records(part, str(tmp_path / "parts"))
+    assert_same_rows(in_parts.collect(), at_once)
