@@ -151,6 +151,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "d
                         F.lit(0).cast("long").alias("n_words"), F.array().cast(HITS).alias("hits"))
     schema = T.StructType([*schema.fields, T.StructField("n_words", T.LongType()),
                            T.StructField("hits", found.schema["hits"].dataType)])
+    out = T.StructType([T.StructField("id", key_type), T.StructField("n_words", T.LongType()),
+                        T.StructField("n_hit", T.LongType()), T.StructField("items", T.ArrayType(T.StringType())),
+                        T.StructField("clean_text", T.StringType())])
     for block in range(blocks):
         known: dict[int, dict[int, dict[bytes, list]]] = {}
         for row in runs.where(F.pmod("run", F.lit(blocks)) == block).toLocalIterator():
@@ -159,11 +162,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "d
         lists = {size: {k: list(v.items()) for k, v in runs_.items()} for size, runs_ in known.items()}
         if block:  # the next block's tasks then hold that block's set alone
             found = write_table(found, new_shared_dir(spark, "benchmark-hits"))
-        found = found.mapInArrow(_scanner(spark.sparkContext.broadcast(lists)), schema)
-    out = T.StructType([T.StructField("id", key_type), T.StructField("n_words", T.LongType()),
-                        T.StructField("n_hit", T.LongType()), T.StructField("items", T.ArrayType(T.StringType())),
-                        T.StructField("clean_text", T.StringType())])
-    return found.mapInArrow(_findings, out).withColumnRenamed("id", key)
+        scan = _scanner(spark.sparkContext.broadcast(lists))
+        if block < blocks - 1:
+            found = found.mapInArrow(scan, schema)
+    # The last scan also sums up, so that a task needs one Python worker and not two.
+    return found.mapInArrow(lambda batches: _findings(scan(batches)), out).withColumnRenamed("id", key)
 
 
 def contaminated_documents(spark, tables_dir: str) -> DataFrame:
