@@ -11,7 +11,10 @@ NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>
 #: Elements without a closing tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is not text of the page.
-HIDDEN = frozenset("script style template noscript iframe svg head select textarea button object".split())
+HIDDEN = frozenset("script style template noscript iframe svg title select textarea button object".split())
+#: Of these, the ones that hold no elements.  An unclosed one of the first kind takes the rest of the page.
+BARE = frozenset("script style textarea iframe".split())
+CLOSED_BARE = frozenset("title noscript".split())
 #: Elements that stay within a line of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -31,6 +34,42 @@ def _names(tag: str, attributes: str) -> tuple[str, ...]:
     return (tag, *(f".{w}" for w in re.findall(r"[a-z]+", words)))
 
 
+def _bare_end(html: str, tag: str, at: int) -> int:
+    """Where the content from `at` on of an element without elements ends, its closing tag included."""
+    if tag in BARE:
+        end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
+        return end.end() if end else len(html)
+    end = re.compile(rf"<(/?){tag}(?=[\s/>])[^>]*>", re.I).search(html, at)
+    return end.end() if end and end[1] else at
+
+
+def _tags(html: str) -> list[tuple[re.Match, int]]:
+    """Tags and comments in order, each with the place where the page's text goes on.
+
+    That is behind the closing tag of a hidden element.  One that isn't closed
+    hides nothing, unless it takes the rest of the page.
+    """
+    tags: list[tuple[re.Match, int]] = []
+    opened: dict[str, list[int]] = {}
+    at = 0
+    while match := TOKEN.search(html, at):
+        at = match.end()
+        tag = (match[2] or "").lower()
+        if tag in HIDDEN:
+            if match[1]:
+                if opened.get(tag):
+                    first = opened[tag].pop()
+                    tags[first] = (tags[first][0], at)
+            elif match[3].endswith("/") and (tag == "svg" or opened.get("svg")):
+                pass  # only drawings have elements that close themselves
+            elif tag in BARE or tag in CLOSED_BARE:
+                at = _bare_end(html, tag, at)
+            else:
+                opened.setdefault(tag, []).append(len(tags))
+        tags.append((match, at))
+    return tags
+
+
 def text_blocks(html: str) -> list[Block]:
     """The page's blocks in order, references decoded and white space made single spaces."""
     blocks: list[Block] = []
@@ -54,16 +93,16 @@ def text_blocks(html: str) -> list[Block]:
             if any(tag == "a" for tag, _ in stack):
                 linked += len(text.strip())
 
-    while match := TOKEN.search(html, at):
+    for match, text_from in _tags(html):
+        if match.start() < at:
+            continue
         add(html[at: match.start()])
-        at = match.end()
+        at = text_from
         tag = (match[2] or "").lower()
         if not tag:
             continue
         if tag in HIDDEN:
             if not match[1]:
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-                at = end.end() if end else len(html)
                 parts.append(" ")
             continue
         if tag == "br":
@@ -80,7 +119,7 @@ def text_blocks(html: str) -> list[Block]:
                 pass
         if tag == "li" and stack and stack[-1][0] == "li":
             stack.pop()
-        if tag not in VOID:
+        if tag not in VOID and tag != "head":  # a head may stay unclosed, and its content is hidden by itself
             stack.append((tag, _names(tag, match[3] or "")))
     add(html[at:])
     close()

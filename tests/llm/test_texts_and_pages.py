@@ -71,6 +71,19 @@ def test_main_text(spark):
     assert found[2]["text"] == ""
 
 
+@pytest.mark.parametrize(("html", "expected"), [
+    ("<html><head><title>T <script></title><meta charset=utf-8><body><p>One</p><p>Two</p>", ["One", "Two"]),
+    ("<head><title>T</title><style>a{}</style></head><p>One", ["One"]),
+    ("<p>One <svg class='i'/> two</p><svg><title/><style/><path/></svg><p>Three</p>", ["One two", "Three"]),
+    ("<button><p>One</p><button><svg><svg/></svg>Menu</button><p>Two</p>", ["One", "Two"]),
+    ("<noscript><p>One</p><noscript><iframe></noscript><p>Two</p>", ["One", "Two"]),
+    ("<p>One</p><select><option><p>Two</p>", ["One", "Two"]),
+    ("<p>One</p><script>var a = '<p>Two</p>'", ["One"]),
+])
+def test_hidden_elements_end_where_browsers_end_them(html, expected):
+    assert [b.text for b in main_text.text_blocks(html)] == expected
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(5)
     rows = [(i, rng.normal(size=6).tolist()) for i in range(150)] + [(i, [1.0] * 6) for i in range(150, 170)]
