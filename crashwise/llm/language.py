@@ -1,7 +1,8 @@
 """Language of texts by Bayesian fusion of what they say, declare and where they come from.
 
 Text: words' first three letters, with probabilities from counts over all texts
-of known language.  Declaration: the language that the markup names, right in
+of known language.  The commonest starts' probabilities go to every task, and
+a text's other starts are joined to their counts.  Declaration: the language that the markup names, right in
 `DECLARED_RIGHT` of cases.  Address: the language shares of a host, smoothed
 towards those of its suffix, and these towards all texts'.  Shares count what
 text and declaration say, by grouped aggregation over all rows.
@@ -13,6 +14,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import numpy as np
@@ -25,8 +27,8 @@ from crashwise.sources.tables import read_table
 
 START = re.compile(r"(?<![^\W\d_])[^\W\d_]{1,3}")
 MARKUP = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
-#: Word starts that the text model keeps, which bounds its size; rarer ones share one probability.
-MAX_STARTS = 20_000
+#: Word starts whose probabilities every task holds; the counts of the others stay in a table.
+COMMON_STARTS = 20_000
 DECLARED_RIGHT = 0.9
 #: How many texts' worth of trust the wider group's shares have.
 SMOOTHING = 5.0
@@ -35,12 +37,22 @@ WORD_WEIGHT = 0.5
 KEYS = ("doc_id", "page_id")
 
 
+@dataclass
+class TextModel:
+    """Languages, log probabilities of the common word starts and of an unseen one, and all other starts' counts."""
+
+    langs: list[str]
+    common: dict[str, np.ndarray]
+    unseen: np.ndarray
+    others: DataFrame | None
+
+
 def word_starts(text: str | None) -> Counter:
     return Counter(START.findall(text.lower())) if text else Counter()
 
 
-def train(texts: DataFrame, text: str = "text", lang: str = "lang") -> tuple[list[str], dict[str, np.ndarray], np.ndarray]:
-    """Languages, log probabilities of word starts by language, and those of a rare start.
+def train(texts: DataFrame, text: str = "text", lang: str = "lang") -> TextModel:
+    """The text model of all languages that `lang` names.
 
     Counts cover every text with a known language; null texts and languages are left out.
     """
@@ -57,17 +69,53 @@ def train(texts: DataFrame, text: str = "text", lang: str = "lang") -> tuple[lis
 
     known = texts.select(F.col(text).cast("string").alias("text"), F.lower(F.col(lang)).alias("lang")).where(
         "text is not null and lang is not null")
-    counts = known.mapInArrow(count, "lang string, start string, n long").groupBy("lang", "start").agg(F.sum("n").alias("n"))
+    counts = write_table(
+        known.mapInArrow(count, "lang string, start string, n long").groupBy("lang", "start").agg(F.sum("n").alias("n")),
+        new_shared_dir(texts.sparkSession, "word-starts"))
+    totals = {row["lang"]: row["n"] for row in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    langs = sorted(totals)
     by_start = counts.groupBy("start").agg(F.sum("n").alias("total"), F.map_from_entries(
         F.collect_list(F.struct("lang", "n"))).alias("n"))  # as many entries as there are languages
-    rows = by_start.orderBy(F.desc("total"), "start").limit(MAX_STARTS).collect()
-    langs = sorted({own for row in rows for own in row["n"]})
+    rows = by_start.orderBy(F.desc("total"), "start").limit(COMMON_STARTS).collect()
+    distinct, others = len(rows), None
+    if distinct == COMMON_STARTS:
+        distinct = counts.select("start").distinct().count()
+        common = texts.sparkSession.createDataFrame([(row["start"],) for row in rows], "start string")
+        others = counts.join(F.broadcast(common), "start", "left_anti")
     table = np.array([[row["n"].get(own, 0) for own in langs] for row in rows], dtype=float).reshape(len(rows), len(langs))
-    sums = table.sum(axis=0) + 0.5 * (len(rows) + 1)
-    return langs, {row["start"]: line for row, line in zip(rows, np.log((table + 0.5) / sums), strict=True)}, np.log(0.5 / sums)
+    sums = np.array([totals[own] for own in langs], dtype=float) + 0.5 * (distinct + 1)
+    return TextModel(langs, {row["start"]: line for row, line in zip(rows, np.log((table + 0.5) / sums), strict=True)},
+                     np.log(0.5 / sums), others)
+
+
+def _with_other_starts(weighed: DataFrame, model: TextModel) -> DataFrame:
+    """Scores that also count the word starts which tasks don't hold.
+
+    So far these have an unseen start's probability, 0.5 / sum.  With n
+    mentions in a language it is (n + 0.5) / sum, which is 2n + 1 times that.
+    """
+    place = {own: i for i, own in enumerate(model.langs)}
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = np.array(batch.column("score").to_pylist()).reshape(batch.num_rows, len(place))
+            for i, gains in enumerate(batch.column("gains").to_pylist()):
+                for gain in gains or ():
+                    scores[i, place[gain["lang"]]] += WORD_WEIGHT * gain["gain"]
+            scores -= scores.max(axis=1, keepdims=True)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in (*KEYS, "suffix", "host")),
+                                              pa.array(list(scores), pa.list_(pa.float64()))],
+                                             names=[*KEYS, "suffix", "host", "score"])
+
+    gains = (weighed.select("row", F.explode("others").alias("start", "mentions")).join(model.others, "start")
+             .groupBy("row", "lang").agg(F.sum(F.col("mentions") * F.log(2 * F.col("n") + 1)).alias("gain"))
+             .groupBy("row").agg(F.collect_list(F.struct("lang", "gain")).alias("gains")))  # one for each language
+    return write_table(weighed.drop("others").join(gains, "row", "left").mapInArrow(
+        add, "doc_id long, page_id long, suffix string, host string, score array<double>"),
+        new_shared_dir(weighed.sparkSession, "language"))
 
 
-def identify(evidence: DataFrame, model: tuple[list[str], dict[str, np.ndarray], np.ndarray]) -> DataFrame:
+def identify(evidence: DataFrame, model: TextModel) -> DataFrame:
     """The most probable language of every row of `evidence`.
 
     `evidence` has the keys `doc_id` and `page_id`, and `text`, `declared`,
@@ -76,7 +124,7 @@ def identify(evidence: DataFrame, model: tuple[list[str], dict[str, np.ndarray],
     at all the shares over all rows decide; without any known language both
     are null.  Ties go to the language that comes first in the alphabet.
     """
-    langs, starts, rare = model
+    langs, common, unseen, more = model.langs, model.common, model.unseen, model.others is not None
     if not langs:
         return evidence.select(*KEYS, F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability"))
     right, wrong = math.log(DECLARED_RIGHT), math.log((1 - DECLARED_RIGHT) / max(1, len(langs) - 1))
@@ -84,22 +132,28 @@ def identify(evidence: DataFrame, model: tuple[list[str], dict[str, np.ndarray],
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = np.zeros((batch.num_rows, len(langs)))
+            others: list[list[tuple[str, int]]] = [[] for _ in range(batch.num_rows)]
             for i, (value, declared) in enumerate(zip(batch.column("text"), batch.column("declared").to_pylist(), strict=True)):
                 for start, n in word_starts(value.as_py()).items():
-                    scores[i] += n * starts.get(start, rare)
+                    scores[i] += n * common.get(start, unseen)
+                    if more and start not in common:
+                        others[i].append((start, n))
                 scores[i] *= WORD_WEIGHT
                 own = (declared or "").lower().partition("-")[0]
                 if own in langs:
                     scores[i] += np.where(np.array(langs) == own, right, wrong)
             scores -= scores.max(axis=1, keepdims=True)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in (*KEYS, "suffix", "host")), pa.array(list(scores), pa.list_(pa.float64()))],
-                names=[*KEYS, "suffix", "host", "score"])
+                [*(batch.column(c) for c in ("row", *KEYS, "suffix", "host")), pa.array(list(scores), pa.list_(pa.float64())),
+                 pa.array(others, pa.map_(pa.string(), pa.int64()))],
+                names=["row", *KEYS, "suffix", "host", "score", "others"])
 
     weighed = write_table(
-        evidence.select(*(F.col(k).cast("long") for k in KEYS), "text", "declared", "suffix", "host").mapInArrow(
-            weigh, "doc_id long, page_id long, suffix string, host string, score array<double>"),
+        evidence.select(F.monotonically_increasing_id().alias("row"), *(F.col(k).cast("long") for k in KEYS), "text", "declared", "suffix", "host").mapInArrow(
+            weigh, "row long, doc_id long, page_id long, suffix string, host string, score array<double>, others map<string,long>"),
         new_shared_dir(evidence.sparkSession, "language"))
+    if more:
+        weighed = _with_other_starts(weighed, model)
 
     def shares(name: str) -> list:
         """Each language's expected number of rows."""

@@ -45,6 +45,25 @@ def test_languages(spark):
     assert language.identify(evidence, language.train(docs.where("false"))).where("lang is not null").count() == 0
 
 
+def test_rare_language_beside_very_many_word_starts(spark, monkeypatch):
+    # Made-up words: more different starts than tasks hold, each more frequent than any Greek one.
+    letters = "abcdefghijklmnopqrstuvwxyzäöü"
+    many = " ".join(a + b + c for a in letters for b in letters for c in letters) + " und das" * 5000
+    docs = spark.createDataFrame([(1, many, "de"), (2, many, "de"), (3, "το σπίτι και ο κήπος", "el")],
+                                 "doc_id long, text string, lang string")
+    pages = spark.createDataFrame([(1, None, "<p>ο κήπος και το σπίτι"), (2, None, "<p>und üüü das"), (3, None, None)],
+                                  "page_id long, url string, html string")
+
+    def identified() -> dict:
+        rows = language.identify(language.page_evidence(pages), language.train(docs)).collect()
+        return {r["page_id"]: (r["lang"], round(r["probability"], 9)) for r in rows}
+
+    found = identified()
+    assert (found[1][0], found[2][0]) == ("el", "de") and len(found) == 3
+    monkeypatch.setattr(language, "COMMON_STARTS", 100_000)
+    assert identified() == found
+
+
 @pytest.mark.parametrize("roll", [1, 64 << 20])
 def test_archive_round_trip(spark, monkeypatch, roll):
     monkeypatch.setattr(warc, "ROLL_BYTES", roll)
