@@ -16,13 +16,19 @@ several texts go on:
    smallest key that holds it.
 5. The bucket tells each chunk which windows of its pieces a smaller key has.
 
+A phrase that very many texts have in different surroundings gives a new piece
+for each of them, all with one anchor.  The windows of such crowded anchors
+have a fingerprint of the whole window as their anchor instead, which spreads
+them over all buckets; those that only one text has then stay where they are.
+
 All steps that read the texts share one shuffle of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +43,11 @@ from crashwise.llm.words import byte_run_hashes, mix
 CHUNK_BYTES = 4 << 20
 #: Buckets of pieces for each chunk of texts.
 PIECE_BUCKETS = 2
+#: Pieces with one anchor, about 80 bytes each, that a bucket takes.
+CROWD_PIECES = 2_000
+#: One text in so many is read to find the crowded anchors.
+CROWD_SAMPLE = 64
+NO_ANCHORS = np.empty(0, np.uint64)
 FOUND = ("ids", "offset", "run", "held")
 LOW = np.uint64(0xFFFFFFFF)
 HALF = np.uint64(32)
@@ -59,24 +70,52 @@ class Pieces:
 class Method:
     """How to compare windows of `width` units.
 
-    `units` counts a text's units, `cut` makes pieces of texts and `windows`
-    counts each piece's windows.  `equal` orders all windows of a bucket's
+    `units` counts a text's units, `cut` makes pieces of texts, given the sorted
+    crowded anchors as `crowded`, and `windows` counts each piece's windows.  `equal` orders all windows of a bucket's
     pieces and marks where, in that order, a new group of equal ones begins.
     """
 
     width: int
     units: Callable[[str], int]
-    cut: Callable[[pa.Array], Iterator[Pieces]]
+    cut: Callable[..., Iterator[Pieces]]
     windows: Callable[[np.ndarray, np.ndarray], np.ndarray]
     equal: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
+def uncrowded(anchors: np.ndarray, crowded: np.ndarray, fingerprints: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The windows' anchors, the crowded ones replaced by `fingerprints` of the whole windows at these places."""
+    if len(crowded):
+        at = np.flatnonzero(crowded[np.minimum(np.searchsorted(crowded, anchors), len(crowded) - 1)] == anchors)
+        if len(at):
+            anchors = anchors.copy()
+            anchors[at] = fingerprints(at)
+    return anchors
+
+
+def _crowded_anchors(texts: DataFrame, method: Method) -> np.ndarray:
+    """Anchors of too many different pieces for one bucket, estimated from a share of the texts.
+
+    The estimate decides where windows are compared, not which ones are equal.
+    """
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for p in method.cut(batch.column("text")):
+                yield pa.RecordBatch.from_arrays([pa.array(p.anchor.view(np.int64)), pa.array(_piece_ids(p).view(np.int64))],
+                                                 names=["anchor", "piece"])
+
+    counts = (texts.where(F.pmod(F.hash("row"), F.lit(CROWD_SAMPLE)) == 0).select("text")
+              .mapInArrow(pieces, "anchor long, piece long").distinct().groupBy("anchor").count())
+    found = counts.where(F.col("count") * CROWD_SAMPLE >= CROWD_PIECES).select("anchor").collect()
+    return np.sort(np.array([row["anchor"] for row in found], dtype=np.int64).view(np.uint64))
+
+
 def _with_rows(docs: DataFrame, key: str, text: str, carry: list[str]) -> tuple[DataFrame, int]:
-    """Columns id, text, others and row (a fingerprint of key and text), and the number of chunks for `CHUNK_BYTES` each."""
+    """Columns id, text, others and row (a fingerprint of key and text), and the bytes of all texts."""
     named = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"),
                         F.struct(F.lit(0).alias("_"), *(F.col(c).alias(f"c{i}") for i, c in enumerate(carry))).alias("others"))
     total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return named.withColumn("row", F.xxhash64("id", "text")), total // CHUNK_BYTES + 1
+    return named.withColumn("row", F.xxhash64("id", "text")), total
 
 
 def _chunk(chunks: int, row: str = "row") -> Column:
@@ -295,7 +334,10 @@ def mark_repeats(docs: DataFrame, key: str, text: str, method: Method, result: C
     against each other.
     """
     carry = carry or []
-    texts, chunks = _with_rows(docs, key, text, carry)
+    texts, size = _with_rows(docs, key, text, carry)
+    chunks = size // CHUNK_BYTES + 1
+    if size >= CROWD_PIECES:  # a piece takes more than a byte
+        method = replace(method, cut=partial(method.cut, crowded=_crowded_anchors(texts, method)))
     dealt = texts.select(_chunk(chunks), "row", "id", "text", "others")
     copies = _whole_copies(texts)
     copies = copies.select(_chunk(chunks, "copy"), "copy")

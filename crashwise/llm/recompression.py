@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crashwise.llm.passages import Method, Pieces, mark_repeats, with_new_text
+from crashwise.llm.passages import NO_ANCHORS, Method, Pieces, mark_repeats, uncrowded, with_new_text
 from crashwise.llm.words import (WHITE_SPACE, find_words, mix, run_hashes, sliding_least, text_slices, windows,
                                  word_hashes, word_table)
 from crashwise.sources.tables import read_table
@@ -91,12 +91,14 @@ def window_anchors(hashes: np.ndarray, first_word: np.ndarray) -> np.ndarray:
     return out
 
 
-def _cut(column: pa.Array) -> Iterator[Pieces]:
+def _cut(column: pa.Array, crowded: np.ndarray = NO_ANCHORS) -> Iterator[Pieces]:
     for row, data, offsets in text_slices(column):
         starts, ends, first_word = find_words(data, offsets, SEPARATED)
         if len(starts) < WINDOW_WORDS:
             continue
-        anchors = window_anchors(word_hashes(data, starts, ends), first_word)
+        hashes = word_hashes(data, starts, ends)
+        anchors = uncrowded(window_anchors(hashes, first_word), crowded,
+                            lambda at, hashes=hashes: run_hashes(hashes, at, at + WINDOW_WORDS))
         begin, first = windows(first_word, WINDOW_WORDS)
         if not len(begin):
             continue

@@ -18,8 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crashwise.llm.passages import Method, Pieces, mark_repeats, with_new_text
-from crashwise.llm.words import byte_column, gram_hashes, sliding_least
+from crashwise.llm.passages import NO_ANCHORS, Method, Pieces, mark_repeats, uncrowded, with_new_text
+from crashwise.llm.words import byte_column, byte_run_hashes, gram_hashes, sliding_least
 from crashwise.sources.tables import read_table
 
 WINDOW_BYTES = 50
@@ -27,7 +27,7 @@ GRAM_BYTES = 24
 SLICE = 1 << 18
 
 
-def _cut(column: pa.Array) -> Iterator[Pieces]:
+def _cut(column: pa.Array, crowded: np.ndarray = NO_ANCHORS) -> Iterator[Pieces]:
     data, offsets = byte_column(column)
     if len(data) < WINDOW_BYTES:
         return
@@ -42,6 +42,7 @@ def _cut(column: pa.Array) -> Iterator[Pieces]:
     for at in range(0, len(data) - WINDOW_BYTES + 1, SLICE):
         part = data[at: at + SLICE + WINDOW_BYTES - 1]
         least = sliding_least(gram_hashes(part, GRAM_BYTES), WINDOW_BYTES - GRAM_BYTES + 1)
+        least = uncrowded(least, crowded, lambda at, part=part: byte_run_hashes(part, at, at + WINDOW_BYTES))
         fit = fits[at: at + len(least)]
         new = begins[at: at + len(least)].copy()
         new[0] = True

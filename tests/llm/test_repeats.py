@@ -1,10 +1,12 @@
 """Repeated strings, word runs, near-duplicates and benchmark passages against brute force."""
 
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from crashwise.llm import passages, recompression, suffix_arrays
 from crashwise.llm.decontamination import find_benchmark_passages
 from crashwise.llm.near_duplicates import near_duplicate_groups
 from crashwise.llm.recompression import remove_repeated_word_runs
@@ -34,7 +36,30 @@ def test_suffix_array():
         assert suffix_array(text).tolist() == sorted(range(n), key=lambda i: text[i:].tolist())
 
 
-def test_repeated_strings(docs, texts, no_docs):
+@pytest.fixture(params=["as usual", "all crowded"])
+def crowding(request, monkeypatch):
+    if request.param == "all crowded":
+        monkeypatch.setattr(passages, "CROWD_PIECES", 1)
+        monkeypatch.setattr(passages, "CROWD_SAMPLE", 1)
+
+
+@pytest.mark.parametrize(("method", "phrase"), [
+    (suffix_arrays.METHOD, "read more about this on our page"),
+    (recompression.METHOD, "read more about this and all other news on our page")])
+def test_common_phrase_in_different_surroundings_fills_no_bucket(spark, method, phrase):
+    def equal(data, offsets, piece, offset):
+        assert len(piece) < 60_000, "one task compares too many windows"
+        return method.equal(data, offsets, piece, offset)
+
+    words = lambda i: " ".join(str(i * 7919 + k * 104729) for k in range(6))
+    rows = [(i, f"{words(i)} {phrase} {words(-i)}") for i in range(1, 20_000)]
+    docs = spark.createDataFrame([*rows, (20_000, rows[4][1] + " end")], "doc_id long, text string")
+    found = passages.mark_repeats(docs, "doc_id", "text", replace(method, equal=equal),
+                                  lambda key, text, spans: (key, len(spans)), "doc_id long, n long")
+    assert [r["doc_id"] for r in found.where("n > 0").collect()] == [20_000]
+
+
+def test_repeated_strings(docs, texts, no_docs, crowding):
     found = remove_repeated_strings(docs)
     assert found.columns == docs.columns
     expected = _covered(bytes, [(k, (t or "").encode()) for k, t, _ in texts], 50)
@@ -46,7 +71,7 @@ def test_repeated_strings(docs, texts, no_docs):
     assert remove_repeated_strings(no_docs).count() == 0
 
 
-def test_repeated_word_runs(docs, texts, no_docs):
+def test_repeated_word_runs(docs, texts, no_docs, crowding):
     expected = _covered(" ".join, [(k, re.findall(r"[^\x20\x09-\x0D]+", t or "")) for k, t, _ in texts], 13)
     kept = {k: t for k, t, _ in texts}
     for row in remove_repeated_word_runs(docs).collect():
