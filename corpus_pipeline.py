@@ -40,10 +40,13 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str)
                         .otherwise(F.col("n_chars"))).select(COLUMNS))
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents that hold benchmark passages."""
-    found = decontamination.find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.where("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(COLUMNS)
+def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Cut words of benchmark passages; a document without any other word goes."""
+    rows = docs.select(F.struct(*(c for c in COLUMNS if c != "text")).alias("row"), "text")
+    found = decontamination.find_benchmark_passages(rows, read_table(spark, tables_dir, "benchmark"), key="row")
+    length = F.when(F.col("n_hit") > 0, F.length("clean_text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
+    return found.where("n_hit = 0 or n_hit < n_words").select(
+        "row.doc_id", F.col("clean_text").alias("text"), "row.lang", "row.source", length.alias("n_chars"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,7 +58,7 @@ STAGES = [
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
     ("repeated_strings", cut_repeated_strings),
-    ("decontamination", drop_contaminated),
+    ("decontamination", cut_benchmark_passages),
     ("encoding", encode),
 ]
 

@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from crashwise.llm import passages, recompression, suffix_arrays
 from crashwise.llm.decontamination import find_benchmark_passages
 from crashwise.llm.near_duplicates import near_duplicate_groups
@@ -97,6 +98,16 @@ def test_near_duplicates(docs, texts, no_docs):
     assert near_duplicate_groups(no_docs).count() == 0
 
 
+def test_corpus_keeps_documents_with_a_short_benchmark_item(spark, tmp_path):
+    spark.createDataFrame([("a", "river")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "The river bends", "en", "s", 15), (None, "No stone", "en", "s", 8), (3, "River!", "en", "s", 6),
+                                  (4, None, "en", None, None)], "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.cut_benchmark_passages(spark, docs, str(tmp_path))
+    assert found.columns == docs.columns
+    assert {tuple(r) for r in found.collect()} == {(1, "The  bends", "en", "s", 10), (None, "No stone", "en", "s", 8),
+                                                   (4, None, "en", None, None)}
+
+
 @pytest.mark.parametrize("limit", [200_000, 3])
 def test_benchmark_passages(spark, docs, texts, no_docs, monkeypatch, limit):
     monkeypatch.setattr("crashwise.llm.decontamination.MAX_BROADCAST_RUNS", limit)
