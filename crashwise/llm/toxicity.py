@@ -1,7 +1,7 @@
 """Toxicity by a classifier chain: each category's model sees the earlier categories' probabilities.
 
-Features are word stems (a word's first four letters) that tell toxic from
-other labelled texts best.  Categories go from narrow to wide, each with a
+Features are all word stems (a word's first four letters, or the whole of a
+shorter one) that toxic labelled texts have clearly more often than others.  Categories go from narrow to wide, each with a
 logistic regression.  A later model is trained with out-of-fold predictions of
 the earlier ones, so it learns how far they can be trusted on unseen texts.
 Models are fitted on at most `MAX_LABELLED` labelled texts, which also bounds
@@ -24,12 +24,14 @@ from pyspark.sql import types as T
 from crashwise.sources.tables import read_table
 
 MAX_LABELLED = 10_000
-MAX_STEMS = 128
+#: A stem counts if so many toxic texts have it, and so many standard deviations more than by chance.
+LEAST_TOXIC_TEXTS = 2
+LEAST_SURPRISE = 3.0
 FOLDS = 4
 #: From narrow to wide: many telling stems, at least one, and the label itself.
 CATEGORIES = ("severe", "insulting", "toxic")
 SEVERE_MENTIONS = 3
-STEM = re.compile(r"(?<![^\W\d_])[^\W\d_]{4}")
+STEM = re.compile(r"(?<![^\W\d_])[^\W\d_]{1,4}")
 
 
 @dataclass
@@ -132,8 +134,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     counts = known.mapInArrow(stems, "stem string, n long, toxic long").groupBy("stem").agg(
         F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     surprise = (F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * (share * (1 - share)))
-    best = counts.select("stem", surprise.alias("surprise")).orderBy(F.desc("surprise"), "stem").limit(MAX_STEMS).collect()
-    names = {row["stem"]: i for i, row in enumerate(best)}
+    kept = counts.where((F.col("toxic") >= LEAST_TOXIC_TEXTS) & (surprise >= LEAST_SURPRISE)).select("stem").collect()
+    names = {stem: i for i, stem in enumerate(sorted(row["stem"] for row in kept))}
 
     schema = "id string, label int, features binary"
 

@@ -31,6 +31,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score(docs, toxicity.train(docs, labels.where("false"))).where("rejected").count() == 0
 
 
+@pytest.mark.parametrize("insult", ["zog", "grumblefish"])
+def test_toxicity_of_short_and_rare_insults(spark, insult):
+    # Made-up texts; most toxic ones come from a source with 150 usual words, the others have one insult.
+    usual = " ".join(f"{a}{b}xq" for a in "abcdefghijklmno" for b in "abcdefghij")
+    toxic = {i for i in range(400) if i % 4 == 0 or i % 20 == 1}
+    rows = [(i, usual if i % 4 == 0 else f"plain words number {i % 13} here" + (f" {insult}" if i in toxic else "")) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(200)], "doc_id long, toxic int")
+    found = toxicity.score(docs, toxicity.train(docs, labels)).where("rejected").collect()
+    assert {r["doc_id"] for r in found} == toxic
+
+
 def test_languages(spark):
     docs = spark.createDataFrame([(i, t, lang, "s") for i, (t, lang) in enumerate(
         [("the house and the garden with that", "en"), ("das haus und der garten mit dem", "de")] * 5)],
