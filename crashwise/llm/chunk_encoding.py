@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Callable, Iterator
+import struct
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +32,15 @@ from crashwise.sources.tables import read_table
 HASHED_BYTES = 16
 #: One place in so many is a cut.
 CHUNK_BYTES = 512
-#: The shared chunks encoded beforehand: at most this many, each at most this long, so 64 MB in all.
-SHARED_CHUNKS = 16_384
+#: The shared chunks encoded beforehand: at most this many, each at most this long, so 32 MB in all.
+SHARED_CHUNKS = 8_192
 LONGEST_SHARED = 4_096
 #: What a task remembers at most: bytes of different words, and chunks.
-REMEMBERED_BYTES = 4 << 20
-REMEMBERED_CHUNKS = 20_000
+REMEMBERED_BYTES = 6 << 20
+REMEMBERED_CHUNKS = 8_192
 
 IN_WORD = word_table(WHITE_SPACE)
+SPARK_TYPES = {pa.int64(): "long", pa.string(): "string", pa.list_(pa.int32()): "array<int>"}
 
 
 def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,62 +98,65 @@ def _find_chunks(wanted: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return find
 
 
-class ChunkEncoder:
-    """Encodes texts by pieces and remembers what it has encoded.
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
-    An encoded piece is its token ids as little-endian 32-bit integers, and
-    their decoded text.
-    """
 
-    def __init__(self, tokenizer_file: str, shared: dict[bytes, tuple[bytes, str]]) -> None:
+class ChunkEncoder:
+    """Encodes texts by pieces and remembers what it has encoded, as token ids in little-endian 32-bit integers."""
+
+    def __init__(self, tokenizer_file: str, shared: dict[bytes, bytes]) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.merges = self.tokenizer.model.tokenize
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokens = [self.tokenizer.decode([i], skip_special_tokens=False) for i in range(self.tokenizer.get_vocab_size())]
         self.shared = shared
-        self.words: dict[bytes, tuple[bytes, str]] = {}
+        self.words: dict[bytes, bytes] = {}
         self.size = 0
-        self.chunks: dict[bytes, tuple[bytes, str]] = {}
+        self.chunks: dict[bytes, bytes] = {}
 
-    def encode(self, piece: bytes) -> tuple[bytes, str]:
-        """Encode a piece by its words, as white space ends every token."""
-        words = piece.split()
-        new = list({w for w in words if w not in self.words})
+    def encode(self, pieces: Iterable[bytes]) -> dict[bytes, bytes]:
+        """Encode pieces by their words, as white space ends every token."""
+        split = {piece: piece.split() for piece in pieces}
+        words = set().union(*split.values())
+        new = list(words - self.words.keys())
         if new:
             self.size += sum(map(len, new))
             if self.size > REMEMBERED_BYTES:
-                self.words, new = {}, list(set(words))
+                self.words, new = {}, list(words)
                 self.size = sum(map(len, new))
-            codes = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            for word, code in zip(new, codes, strict=True):
-                self.words[word] = np.array(code.ids, dtype="<u4").tobytes(), self.tokenizer.decode(code.ids, skip_special_tokens=False)
-        found = [self.words[w] for w in words]
-        return b"".join([f[0] for f in found]), " ".join([f[1] for f in found if f[1]])
-
-    def texts(self, column: pa.Array) -> Iterator[tuple[bytes, str]]:
-        """The token ids and the decoded text of each text; null counts as empty."""
+            # Words of ASCII letters are one token run each, in lower case, and need no other step before the merges.
+            self.words.update((w, _packed([t.id for t in self.merges(w.lower().decode())])) for w in new if w.isalpha())
+            others = [w for w in new if not w.isalpha()]
+            codes = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+            self.words.update((w, _packed(c.ids)) for w, c in zip(others, codes, strict=True))
+        return {piece: b"".join(map(self.words.__getitem__, words)) for piece, words in split.items()}
+
+    def decode(self, ids: bytes) -> str:
+        """The tokens, joined by spaces."""
+        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+
+    def texts(self, column: pa.Array) -> Iterator[bytes]:
+        """The token ids of each text; null counts as empty."""
         for _, data, offsets in text_slices(column):
             limits, chunk = _pieces(data, offsets)
             whole = data.tobytes()
-            parts = []
-            for a, b, again in zip(limits[:-1].tolist(), limits[1:].tolist(), chunk.tolist(), strict=True):
-                piece = whole[a:b]
-                if not again:
-                    parts.append(self.encode(piece))
-                    continue
-                found = self.shared.get(piece) or self.chunks.get(piece)
-                if found is None:
-                    found = self.encode(piece)
-                    if len(self.chunks) >= REMEMBERED_CHUNKS:
-                        self.chunks = {}
-                    if b - a <= LONGEST_SHARED:
-                        self.chunks[piece] = found
-                parts.append(found)
+            pieces = [whole[a:b] for a, b in zip(limits[:-1].tolist(), limits[1:].tolist(), strict=True)]
+            known = [self.shared.get(p, self.chunks.get(p)) for p in pieces]
+            new = self.encode(p for p, ids in zip(pieces, known, strict=True) if ids is None)
+            parts = [new[p] if ids is None else ids for p, ids in zip(pieces, known, strict=True)]
+            if len(self.chunks) + len(new) > REMEMBERED_CHUNKS:
+                self.chunks = {}
+            self.chunks.update((p, new[p]) for p, again in zip(pieces, chunk.tolist(), strict=True)
+                               if again and p in new and len(p) <= LONGEST_SHARED)
             cuts = np.searchsorted(limits, offsets).tolist()
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                yield b"".join([p[0] for p in parts[a:b]]), " ".join([p[1] for p in parts[a:b] if p[1]])
+                yield b"".join(parts[a:b])
 
 
-def shared_chunks(docs: DataFrame, tokenizer_file: str, text: str = "text") -> dict[bytes, tuple[bytes, str]]:
+def shared_chunks(docs: DataFrame, tokenizer_file: str, text: str = "text") -> dict[bytes, bytes]:
     """The chunks whose reuse saves most over all texts, encoded once."""
     texts = docs.select(F.col(text).alias("text"))
     counted = texts.mapInArrow(_count_chunks, "chunk long, size long, copies long").groupBy("chunk").agg(
@@ -164,35 +169,39 @@ def shared_chunks(docs: DataFrame, tokenizer_file: str, text: str = "text") -> d
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(tokenizer_file, {})
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            codes = [encoder.encode(t) for t in texts]
-            yield pa.RecordBatch.from_arrays([batch.column("text"), pa.array([c[0] for c in codes], pa.binary()),
-                                              pa.array([c[1] for c in codes], pa.string())], names=["text", "ids", "decoded"])
+            found = encoder.encode(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.binary())],
+                                             names=["text", "ids"])
 
     once = texts.mapInArrow(_find_chunks(wanted), "text binary").distinct()
-    return {bytes(r["text"]): (bytes(r["ids"]), r["decoded"])
-            for r in once.mapInArrow(encode, "text binary, ids binary, decoded string").collect()}
+    return {bytes(r["text"]): bytes(r["ids"]) for r in once.mapInArrow(encode, "text binary, ids binary").collect()}
 
 
-def _encoded(docs: DataFrame, key: str, text: str, tokenizer_file: str, columns: Callable, schema: str) -> DataFrame:
+def _encoded(docs: DataFrame, key: str, text: str, tokenizer_file: str, columns: Callable[[bytes, str], tuple],
+             schema: dict[str, pa.DataType]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(shared_chunks(docs, tokenizer_file, text))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(tokenizer_file, shared.value)
         for batch in batches:
             row, codes, size = 0, [], 0
-            for code in encoder.texts(batch.column("text")):
-                codes.append(code)
-                size += len(code[0])
+            for ids in encoder.texts(batch.column("text")):
+                codes.append(columns(ids, encoder.decode(ids)))
+                size += len(ids)
                 if size > 1 << 22:
-                    yield pa.RecordBatch.from_arrays([batch.column("key").slice(row, len(codes)), *columns(codes)], names=names)
+                    yield rows(batch.column("key").slice(row, len(codes)), codes)
                     row, codes, size = row + len(codes), [], 0
-            yield pa.RecordBatch.from_arrays([batch.column("key").slice(row), *columns(codes)], names=names)
+            yield rows(batch.column("key").slice(row), codes)
 
+    def rows(keys: pa.Array, codes: list[tuple]) -> pa.RecordBatch:
+        made = [pa.array([c[i] for c in codes], kind) for i, kind in enumerate(kinds)]
+        return pa.RecordBatch.from_arrays([keys, *made], names=["key", *names])
+
+    names, kinds = [*schema], [*schema.values()]
     kind = docs.schema[key].dataType.simpleString()
-    names = ["key", *(column.split()[0] for column in schema.split(", "))]
+    fields = ", ".join(f"{name} {SPARK_TYPES[kind]}" for name, kind in schema.items())
     return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInArrow(encode, f"key {kind}, {schema}").withColumnRenamed("key", key))
+            .mapInArrow(encode, f"key {kind}, {fields}").withColumnRenamed("key", key))
 
 
 def word_bpe_file(tokenizer_dir: str | None = None) -> str:
@@ -205,26 +214,23 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
 
     Both equal what the tokenizers library gives for the whole text, without
     added special tokens; special tokens standing in the text are recognised.
-    The tokenizer must split at white space and drop it.  A null text counts
+    The tokenizer must write lower case, split at white space and drop it, and
+    have no decoder of its own, so that decoding joins the tokens by spaces.  A null text counts
     as empty, and an empty one has no tokens.  Keys can be of any type, null
     and repeated; other columns are ignored.
     """
-
-    def columns(codes):
-        ids = [np.frombuffer(c[0], dtype="<u4").astype(np.int32) for c in codes]
-        return pa.array(ids, pa.list_(pa.int32())), pa.array([c[1] for c in codes], pa.string())
-
-    return _encoded(docs, key, text, tokenizer_file, columns, "token_ids array<int>, decoded string")
+    return _encoded(docs, key, text, tokenizer_file, lambda ids, decoded: (np.frombuffer(ids, dtype="<i4"), decoded),
+                    {"token_ids": pa.list_(pa.int32()), "decoded": pa.string()})
 
 
 def encoded_digests(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """As `encode_texts`, but `n_tokens` and SHA-256 digests of the ids (little-endian, 32 bits each) and the decoded text."""
 
-    def columns(codes):
-        return (pa.array([len(c[0]) // 4 for c in codes], pa.int64()), pa.array([hashlib.sha256(c[0]).hexdigest() for c in codes], pa.string()),
-                pa.array([hashlib.sha256(c[1].encode()).hexdigest() for c in codes], pa.string()))
+    def columns(ids: bytes, decoded: str) -> tuple:
+        return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
 
-    return _encoded(docs, key, text, tokenizer_file, columns, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return _encoded(docs, key, text, tokenizer_file, columns,
+                    {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()})
 
 
 def encoded_document_digests(spark, tables_dir: str) -> DataFrame:

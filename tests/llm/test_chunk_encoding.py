@@ -58,7 +58,7 @@ def test_few_words_are_remembered(rows, monkeypatch):
     encoder, library = chunk_encoding.ChunkEncoder(word_bpe_file(), {}), Tokenizer.from_file(word_bpe_file())
     texts = [r[1] or "" for r in rows]
     expected = [struct.pack(f"<{len(c.ids)}I", *c.ids) for c in library.encode_batch(texts, add_special_tokens=False)]
-    assert [ids for ids, _ in encoder.texts(chunk_encoding.pa.array(texts))] == expected
+    assert [*encoder.texts(chunk_encoding.pa.array(texts))] == expected
 
 
 def test_without_rows(spark, no_docs):
