@@ -23,8 +23,12 @@ from crashwise.operators.cleaning import clean_collisions as _clean
 from crashwise.operators.cleaning import clean_records
 from crashwise.operators.factors import accident_factor_pairs as _pairs
 from crashwise.operators.factors import factor_mentions as _mentions
+from crashwise.plans import associations as A
+from crashwise.plans import clusters as K
 from crashwise.plans import exploration as E
 from crashwise.plans import exports as X
+from crashwise.plans import history as H
+from crashwise.plans import matching as N
 from crashwise.plans import models as M
 from crashwise.plans import places as L
 from crashwise.plans import profiles as P
@@ -32,6 +36,7 @@ from crashwise.plans import quality as Q
 from crashwise.plans import reports as R
 from crashwise.plans import revisions as V
 from crashwise.plans import steps as T
+from crashwise.plans import trends as Y
 from crashwise.sources.csv_files import read_collision_csv
 from crashwise.sources.export_lines import scan_inferred, scan_typed
 from crashwise.sources.tables import read_collisions, read_export_lines, read_revisions
@@ -314,7 +319,7 @@ def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_inferred(_lines(spark, tables_dir))
 
 
-def csv_scan_location(spark: SparkSession, tables_dir: str, folder: str = "exports/2015/") -> DataFrame:
+def csv_scan_location(spark: SparkSession, tables_dir: str, folder: str = "exports/") -> DataFrame:
     """Typed records of the export files under one folder."""
     return X.csv_scan_location(_lines(spark, tables_dir), folder)
 
@@ -604,3 +609,64 @@ def lethal_percentage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_sink_single_file(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write the sorted borough report as one CSV file; describe what was written."""
     return T.single_csv_file(_cleaned(spark, tables_dir), _store(spark, store_dir, "single_csv"))
+
+
+# Matching, history, associations, trends and clusters.
+
+def same_collision_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of keys whose records likelier than not describe one collision, reported twice."""
+    return N.same_collision_candidates(_collisions(spark, tables_dir))
+
+
+def street_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Street names that are probably misspellings of a commoner one."""
+    return N.street_name_matches(_collisions(spark, tables_dir))
+
+
+def collision_validity_intervals(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store each record's values with the period in which they held; `plans.history.records_on` answers any day from it."""
+    history = H.collision_validity_intervals(_collisions(spark, tables_dir), read_revisions(spark, tables_dir))
+    return write_table(history, _store(spark, store_dir, "collision_history"))
+
+
+def lethality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Combinations of factors, vehicles and hour that often go with deaths."""
+    return A.lethality_rules(_collisions(spark, tables_dir))
+
+
+def adjusted_factor_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much likelier death is when a factor is named, crude and among collisions alike in borough, hour and vehicle."""
+    return A.adjusted_factor_risk(_collisions(spark, tables_dir))
+
+
+def weekly_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks in which a borough's number of accidents moved to a new lasting level."""
+    return Y.weekly_level_shifts(_collisions(spark, tables_dir))
+
+
+def street_risk_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streets by lethal risk, those with few accidents drawn towards the common level."""
+    return Y.street_risk_ranking(_collisions(spark, tables_dir))
+
+
+def factor_keys_any_period(spark: SparkSession, tables_dir: str, ranges: DataFrame | None = None, store_dir: str | None = None) -> DataFrame:
+    """Store a sketch per factor and week; answer `ranges` (by default the year up to each week) from the stored sketches."""
+    collisions = _collisions(spark, tables_dir)
+    sketches = write_table(Y.weekly_factor_sketches(collisions), _store(spark, store_dir, "factor_sketches"))
+    return Y.factor_keys_in_ranges(sketches, Y.weekly_ranges(collisions) if ranges is None else ranges)
+
+
+def expected_final_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accidents per month known so far, and expected once all late records are in."""
+    records = scan_typed(_lines(spark, tables_dir), keep=["exported_at"]).where(F.col(S.DATE).isNotNull())
+    return Y.expected_final_accidents(records)
+
+
+def crash_site_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense areas of collisions of any shape, with their lethal ones."""
+    return K.crash_site_clusters(_collisions(spark, tables_dir))
+
+
+def near_repeat_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a collision makes another one nearby likelier in the days after it."""
+    return K.near_repeat_test(_collisions(spark, tables_dir))

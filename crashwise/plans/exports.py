@@ -29,7 +29,7 @@ def load_export_files(lines: DataFrame) -> DataFrame:
     return clean_records(scan_typed(lines), extra=["line_id"])
 
 
-def csv_scan_location(lines: DataFrame, folder: str = "exports/2015/") -> DataFrame:
+def csv_scan_location(lines: DataFrame, folder: str = "exports/") -> DataFrame:
     """Typed records of the files whose name starts with `folder` (case matters).
 
     The prefix test is pushed to the parquet scan as a string filter.
@@ -364,7 +364,7 @@ FROM ({EXPORT_FIELDS_SQL})
 
 CSV_SCAN_LOCATION_SQL = f"""
 SELECT line_id, file_name, {_sql_date('f[1]')} AS Date, f[24] AS UniqueKey
-FROM ({EXPORT_FIELDS_SQL}) WHERE starts_with(file_name, 'exports/2015/')
+FROM ({EXPORT_FIELDS_SQL}) WHERE starts_with(file_name, 'exports/')
 """
 
 PARSE_DATES_SQL = f"SELECT line_id, f[1] AS DateText, {_sql_date('f[1]')} AS Date FROM ({EXPORT_FIELDS_SQL})"
