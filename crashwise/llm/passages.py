@@ -110,7 +110,7 @@ def _crowded_anchors(texts: DataFrame, method: Method) -> np.ndarray:
     return np.sort(np.array([row["anchor"] for row in found], dtype=np.int64).view(np.uint64))
 
 
-def _with_rows(docs: DataFrame, key: str, text: str, carry: list[str]) -> tuple[DataFrame, int]:
+def with_rows(docs: DataFrame, key: str, text: str, carry: list[str]) -> tuple[DataFrame, int]:
     """Columns id, text, others and row (a fingerprint of key and text), and the bytes of all texts."""
     named = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"),
                         F.struct(F.lit(0).alias("_"), *(F.col(c).alias(f"c{i}") for i, c in enumerate(carry))).alias("others"))
@@ -118,11 +118,11 @@ def _with_rows(docs: DataFrame, key: str, text: str, carry: list[str]) -> tuple[
     return named.withColumn("row", F.xxhash64("id", "text")), total
 
 
-def _chunk(chunks: int, row: str = "row") -> Column:
+def chunk_of(chunks: int, row: str = "row") -> Column:
     return F.pmod(row, F.lit(chunks)).cast("int").alias("chunk")
 
 
-def _whole_copies(texts: DataFrame) -> DataFrame:
+def whole_copies(texts: DataFrame) -> DataFrame:
     """Rows whose whole text a smaller key has too."""
     prints = texts.where("id is not null and text is not null").select(
         "row", "id", F.xxhash64("text").alias("one"), F.hash("text").alias("two"), F.octet_length("text").alias("size"))
@@ -131,7 +131,7 @@ def _whole_copies(texts: DataFrame) -> DataFrame:
             .select(F.col("row").alias("copy")))
 
 
-def _sources(texts: pa.Table, copies: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def sources_of(texts: pa.Table, copies: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Texts, keys and fingerprints of the rows of a chunk that take part."""
     some = pa.compute.and_(pa.compute.is_valid(texts.column("id")), pa.compute.invert(
         pa.compute.is_in(texts.column("row"), value_set=copies.column("copy").combine_chunks())))
@@ -140,16 +140,18 @@ def _sources(texts: pa.Table, copies: pa.Table) -> tuple[pa.Array, np.ndarray, n
             texts.column("row").to_numpy().astype(np.int64))
 
 
-def _packed(anchors: np.ndarray, buckets: int) -> np.ndarray:
+def packed_keys(anchors: np.ndarray, buckets: int) -> np.ndarray:
     """Bucket and 32 further bits of an anchor, in one number."""
     spread = mix(anchors)
     return ((spread >> HALF) % np.uint64(buckets) << HALF) | (spread & LOW)
 
 
-def _send_anchors(method: Method, buckets: int):
+def send_anchors(cut: Callable[[pa.Array], Iterator], buckets: int):
+    """Send a chunk's different anchors, packed by bucket; `cut` yields text rows (`row`) and their anchors (`anchor`)."""
+
     def send(table: pa.Table, copies: pa.Table) -> pa.Table:
-        texts, ids, _ = _sources(table, copies)
-        found = [(ids[p.row], _packed(p.anchor, buckets)) for p in method.cut(texts)]
+        texts, ids, _ = sources_of(table, copies)
+        found = [(ids[p.row], packed_keys(p.anchor, buckets)) for p in cut(texts)]
         owner = np.concatenate([np.empty(0, np.int64), *(x for x, _ in found)])
         packed = np.concatenate([np.empty(0, np.uint64), *(x for _, x in found)])
         order = np.lexsort((owner, packed))
@@ -169,7 +171,7 @@ def _send_anchors(method: Method, buckets: int):
     return send
 
 
-def _return_shared(table: pa.Table) -> pa.Table:
+def return_shared(table: pa.Table) -> pa.Table:
     """Of a bucket's anchors, return to each chunk those that were sent more than once."""
     parts = [np.frombuffer(x, np.uint32) for x in table.column("keys").to_pylist()]
     values, counts = np.unique(np.concatenate(parts), return_counts=True)
@@ -178,6 +180,13 @@ def _return_shared(table: pa.Table) -> pa.Table:
     return pa.table({"chunk": table.column("chunk"), "bucket": table.column("bucket"), "keys": pa.array(kept, pa.binary())})
 
 
+def shared_keys(shared: pa.Table) -> np.ndarray:
+    """The packed anchors that `return_shared` returned to a chunk, sorted."""
+    return np.sort(np.concatenate([np.empty(0, np.uint64), *(
+        (np.uint64(b) << HALF) | np.frombuffer(k, np.uint32).astype(np.uint64)
+        for b, k in zip(shared.column("bucket").to_pylist(), shared.column("keys").to_pylist(), strict=True))]))
+
+
 def _piece_ids(p: Pieces) -> np.ndarray:
     """Fingerprints of the pieces' bytes and anchors."""
     return byte_run_hashes(p.data, p.begin, p.end, seed=1) ^ p.anchor
@@ -190,13 +199,11 @@ def _send_pieces(method: Method, buckets: int):
         found = [(np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64))]
         pieces: list[bytes] = []
         if len(texts) and len(shared):
-            column, keys, _ = _sources(texts, shared.filter(pa.compute.is_valid(shared.column("copy"))))
+            column, keys, _ = sources_of(texts, shared.filter(pa.compute.is_valid(shared.column("copy"))))
             shared = shared.filter(pa.compute.is_null(shared.column("copy")))
-            known = np.sort(np.concatenate([np.empty(0, np.uint64), *(
-                (np.uint64(b) << HALF) | np.frombuffer(k, np.uint32).astype(np.uint64)
-                for b, k in zip(shared.column("bucket").to_pylist(), shared.column("keys").to_pylist(), strict=True))]))
+            known = shared_keys(shared)
             for p in method.cut(column) if len(known) else ():
-                packed = _packed(p.anchor, buckets)
+                packed = packed_keys(p.anchor, buckets)
                 some = known[np.minimum(np.searchsorted(known, packed), len(known) - 1)] == packed
                 p = Pieces(*(x[some] for x in (p.row, p.anchor, p.first, p.count, p.begin, p.end)), p.data)
                 found.append((mix(p.anchor) % np.uint64(PIECE_BUCKETS * buckets), _piece_ids(p), keys[p.row]))
@@ -257,7 +264,7 @@ def _first_owners(method: Method):
         for own, last in zip(parts, lasts, strict=True):
             mine = piece_of[place: place + len(own)]
             place += len(own)
-            which, runs = _expanded(first_run[mine], first_run[mine + 1])
+            which, runs = expanded(first_run[mine], first_run[mine + 1])
             useful = held[start[runs]] < last[which]
             which, runs = which[useful], runs[useful]
             rows.append(tuple(x.tobytes() for x in (
@@ -268,7 +275,7 @@ def _first_owners(method: Method):
     return find
 
 
-def _expanded(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def expanded(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All numbers of the ranges begin[i]:end[i], with each one's i."""
     size = end - begin
     which = np.repeat(np.arange(len(size)), size)
@@ -286,26 +293,37 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _apply(method: Method, result: Callable, fields: list[tuple[str, pa.DataType]]):
+def _piece_spans(method: Method):
+    """The spans of a chunk's texts that the buckets found in smaller keys: text rows, first units and ends."""
+
+    def spans(column: pa.Array, keys: np.ndarray, found: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        ids, offset, run, held = (
+            np.frombuffer(b"".join(found.column(k).to_pylist()), np.uint64 if k == "ids" else np.int64) for k in FOUND)
+        order = np.argsort(ids, kind="stable")
+        ids = ids[order]
+        for p in method.cut(column) if len(ids) else ():
+            own = _piece_ids(p)
+            which, at = expanded(np.searchsorted(ids, own), np.searchsorted(ids, own, side="right"))
+            at = order[at]
+            earlier = held[at] < keys[p.row[which]]
+            which, at = which[earlier], at[earlier]
+            first = p.first[which] + offset[at]
+            yield p.row[which], first, first + run[at] + method.width - 1
+
+    return spans
+
+
+def apply_spans(find: Callable, units_of: Callable[[str], int], width: int, result: Callable, fields: list[tuple[str, pa.DataType]]):
+    """Hand each text's repeated spans, as `find` gives them, to `result`."""
+
     def apply(texts: pa.Table, found: pa.Table) -> pa.Table:
         copies = found.filter(pa.compute.is_valid(found.column("copy")))
         found = found.filter(pa.compute.is_null(found.column("copy")))
         spans: dict[int, list[tuple[int, int]]] = {}
         if len(found):
-            ids, offset, run, held = (
-                np.frombuffer(b"".join(found.column(k).to_pylist()), np.uint64 if k == "ids" else np.int64) for k in FOUND)
-            order = np.argsort(ids, kind="stable")
-            ids = ids[order]
-            column, keys, rows = _sources(texts, copies)
-            for p in method.cut(column) if len(ids) else ():
-                own = _piece_ids(p)
-                which, at = _expanded(np.searchsorted(ids, own), np.searchsorted(ids, own, side="right"))
-                at = order[at]
-                earlier = held[at] < keys[p.row[which]]
-                which, at = which[earlier], at[earlier]
-                first = p.first[which] + offset[at]
-                for row, a, b in zip(rows[p.row[which]].tolist(), first.tolist(),
-                                     (first + run[at] + method.width - 1).tolist(), strict=True):
+            column, keys, rows = sources_of(texts, copies)
+            for at, first, end in find(column, keys, found):
+                for row, a, b in zip(rows[at].tolist(), first.tolist(), end.tolist(), strict=True):
                     spans.setdefault(row, []).append((a, b))
         whole = set(copies.column("copy").to_pylist())
         out = []
@@ -313,8 +331,8 @@ def _apply(method: Method, result: Callable, fields: list[tuple[str, pa.DataType
                                   strict=True):
             text = text.as_py()
             if row in whole:
-                units = method.units(text)
-                out.append(result(key, text, [(0, units)] if units >= method.width else []))
+                units = units_of(text)
+                out.append(result(key, text, [(0, units)] if units >= width else []))
             else:
                 out.append(result(key, text, _merged(spans[row]) if row in spans else []))
         columns = list(zip(*out, strict=True)) or [[]] * len(fields)
@@ -334,36 +352,43 @@ def mark_repeats(docs: DataFrame, key: str, text: str, method: Method, result: C
     against each other.
     """
     carry = carry or []
-    texts, size = _with_rows(docs, key, text, carry)
+    texts, size = with_rows(docs, key, text, carry)
     chunks = size // CHUNK_BYTES + 1
     if size >= CROWD_PIECES:  # a piece takes more than a byte
         method = replace(method, cut=partial(method.cut, crowded=_crowded_anchors(texts, method)))
-    dealt = texts.select(_chunk(chunks), "row", "id", "text", "others")
-    copies = _whole_copies(texts)
-    copies = copies.select(_chunk(chunks, "copy"), "copy")
+    dealt = texts.select(chunk_of(chunks), "row", "id", "text", "others")
+    copies = whole_copies(texts)
+    copies = copies.select(chunk_of(chunks, "copy"), "copy")
     sent = dealt.groupBy("chunk").cogroup(copies.groupBy("chunk")).applyInArrow(
-        _send_anchors(method, chunks), "bucket int, chunk int, keys binary")
-    shared = sent.groupBy("bucket").applyInArrow(_return_shared, "chunk int, bucket int, keys binary")
+        send_anchors(method.cut, chunks), "bucket int, chunk int, keys binary")
+    shared = sent.groupBy("bucket").applyInArrow(return_shared, "chunk int, bucket int, keys binary")
     pieces = dealt.groupBy("chunk").cogroup(
         shared.unionByName(copies, allowMissingColumns=True).groupBy("chunk")).applyInArrow(
         _send_pieces(method, chunks),
         "bucket int, chunk int, ids binary, owner binary, last binary, size binary, data binary")
     found = pieces.groupBy("bucket").applyInArrow(
         _first_owners(method), "chunk int, " + ", ".join(f"{k} binary" for k in FOUND))
+    find = apply_spans(_piece_spans(method), method.units, method.width, result, result_fields(schema))
+    return marked_texts(dealt, found, copies, find, schema, carry)
+
+
+def result_fields(schema: str) -> list[tuple[str, pa.DataType]]:
     kinds = {"long": pa.int64(), "string": pa.string()}
-    fields = [(x.split()[0], kinds[x.split()[1]]) for x in schema.split(", ")]
-    out = T.StructType([*T.StructType.fromDDL(schema).fields, texts.schema["others"]])
+    return [(x.split()[0], kinds[x.split()[1]]) for x in schema.split(", ")]
+
+
+def marked_texts(dealt: DataFrame, found: DataFrame, copies: DataFrame, apply: Callable, schema: str, carry: list[str]) -> DataFrame:
+    """Bring what was found back to the texts' chunks; the columns in `carry` follow the results."""
+    out = T.StructType([*T.StructType.fromDDL(schema).fields, dealt.schema["others"]])
     marked = dealt.groupBy("chunk").cogroup(
-        found.unionByName(copies, allowMissingColumns=True).groupBy("chunk")).applyInArrow(
-        _apply(method, result, fields), out)
-    return marked.select(*(name for name, _ in fields), *(F.col("others")[f"c{i}"].alias(c) for i, c in enumerate(carry)))
+        found.unionByName(copies, allowMissingColumns=True).groupBy("chunk")).applyInArrow(apply, out)
+    return marked.select(*(name for name, _ in result_fields(schema)), *(F.col("others")[f"c{i}"].alias(c) for i, c in enumerate(carry)))
 
 
-def with_new_text(docs: DataFrame, key: str, text: str, method: Method, cut: Callable) -> DataFrame:
-    """All rows and columns of `docs` with the text that `cut(text, spans)` leaves where there are spans."""
+def with_new_text(docs: DataFrame, text: str, cut: Callable, mark: Callable[..., DataFrame]) -> DataFrame:
+    """All rows and columns of `docs` with the text that `cut(text, spans)` leaves where `mark` finds spans."""
     others = [c for c in docs.columns if c != text]
-    marked = mark_repeats(docs, key, text, method, lambda _, value, spans: (cut(value, spans) if spans else value,),
-                          "new_text string", others)
+    marked = mark(lambda _, value, spans: (cut(value, spans) if spans else value,), "new_text string", others)
     places = {c: i + 1 for i, c in enumerate(others)} | {text: 0}
     return marked.toDF(*(f"_{i}" for i in range(len(docs.columns)))).select(
         *(F.col(f"_{places[c]}").alias(c) for c in docs.columns))

@@ -8,30 +8,38 @@ each other, and equal word runs get the same names inside.  Each name also
 knows the words that it depends on: its own and those of the neighbours that
 could have changed it.
 
-A window's anchor is the name of the highest round that depends on the
-window's words alone (the smallest one where there are several).  Texts that
-share an anchor may share the window (see `passages`); buckets verify this with
-128-bit fingerprints of the windows' words.
+A window is known by the highest symbols that depend on its words alone.  Texts
+go through three exchanges, all of them packed and free of text:
+
+1. Chunks of texts send 32 bits for each different group of such symbols and
+   learn which ones other texts have.
+2. Of the windows with shared symbols, chunks send 128-bit fingerprints of the
+   words, each once with the smallest key that has it.
+3. Chunks learn which of these windows a smaller key has.
+
+Both kinds of messages are spread by fingerprints, so neither a passage that
+very many texts share nor one in many different surroundings fills a bucket.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crashwise.llm.passages import NO_ANCHORS, Method, Pieces, mark_repeats, uncrowded, with_new_text
-from crashwise.llm.words import (WHITE_SPACE, find_words, mix, run_hashes, sliding_least, text_slices, windows,
-                                 word_hashes, word_table)
+from crashwise.llm.passages import (CHUNK_BYTES, apply_spans, chunk_of, marked_texts, packed_keys, result_fields, return_shared,
+                                    send_anchors, shared_keys, sources_of, whole_copies, with_new_text, with_rows)
+from crashwise.llm.words import WHITE_SPACE, find_words, mix, run_hashes, text_slices, windows, word_hashes, word_table
 from crashwise.sources.tables import read_table
 
 WINDOW_WORDS = 13
 ROUNDS = 2
 SEPARATED = word_table(WHITE_SPACE)
-TOP = np.uint64(61)
 
 
 def _reach_left(low, text, at, needed):
@@ -72,71 +80,132 @@ def _rewrite(name, low, high, text, step: int):
     return new, low, high, text[head]
 
 
-def window_anchors(hashes: np.ndarray, first_word: np.ndarray) -> np.ndarray:
-    """For every run of 13 neighbouring words, its anchor; runs across texts have one without meaning."""
-    n = len(hashes)
+def window_symbols(hashes: np.ndarray, first_word: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """For the windows that start at the words `begin`, a fingerprint of the highest symbols inside.
+
+    Inside are those that depend on the window's words alone, so equal windows
+    have the same ones wherever they stand.  A window without any, such as one
+    word repeated, has a fingerprint of its words.
+    """
     text = np.repeat(np.arange(len(first_word) - 1), np.diff(first_word))
-    name, low, high = mix(hashes), np.arange(n), np.arange(n) + 1
-    out = sliding_least((name >> np.uint64(3)) | (np.uint64(ROUNDS) << TOP), WINDOW_WORDS)
+    name, low, high = mix(hashes), np.arange(len(hashes)), np.arange(len(hashes)) + 1
     for step in range(1, ROUNDS + 1):
         name, low, high, text = _rewrite(name, low, high, text, step)
-        value = (name >> np.uint64(3)) | (np.uint64(ROUNDS - step) << TOP)
-        width = high - low
-        for size in range(1, WINDOW_WORDS + 1):
-            some = (width == size) & (low >= 0) & (high <= n)
-            if some.any():
-                least = np.full(n - size + 1, np.uint64(0xFFFFFFFFFFFFFFFF))
-                np.minimum.at(least, low[some], value[some])
-                np.minimum(out, sliding_least(least, WINDOW_WORDS - size + 1), out=out)
-    return out
-
-
-def _cut(column: pa.Array, crowded: np.ndarray = NO_ANCHORS) -> Iterator[Pieces]:
+    first, end = np.searchsorted(low, begin), np.searchsorted(high, begin + WINDOW_WORDS, side="right")
+    none = end <= first
+    symbols = run_hashes(name, first, np.maximum(first, end))
+    symbols[none] = run_hashes(hashes, begin[none], begin[none] + WINDOW_WORDS)
+    return symbols
+
+
+@dataclass
+class _Windows:
+    """All windows of some texts: each one's text row, first word in the text, and symbols (`anchor`)."""
+
+    row: np.ndarray
+    first: np.ndarray
+    anchor: np.ndarray
+    begin: np.ndarray
+    words: Callable[[int], np.ndarray]
+
+    def fingerprints(self, some: np.ndarray, seed: int = 0) -> np.ndarray:
+        return run_hashes(self.words(seed), self.begin[some], self.begin[some] + WINDOW_WORDS, seed)
+
+
+def _windows(column: pa.Array) -> Iterator[_Windows]:
     for row, data, offsets in text_slices(column):
         starts, ends, first_word = find_words(data, offsets, SEPARATED)
-        if len(starts) < WINDOW_WORDS:
-            continue
-        hashes = word_hashes(data, starts, ends)
-        anchors = uncrowded(window_anchors(hashes, first_word), crowded,
-                            lambda at, hashes=hashes: run_hashes(hashes, at, at + WINDOW_WORDS))
         begin, first = windows(first_word, WINDOW_WORDS)
-        if not len(begin):
-            continue
-        new = np.ones(len(begin), dtype=bool)
-        new[1:] = (anchors[begin[1:]] != anchors[begin[:-1]]) | (begin[1:] != begin[:-1] + 1)
-        head = np.flatnonzero(new)
-        count = np.diff(np.append(head, len(begin)))
-        at = begin[head]
-        text = np.searchsorted(first_word, at, side="right") - 1
-
-        # Pieces are words with one space after each, whatever separated them.
-        size = ends - starts
-        place = np.concatenate([[0], np.cumsum(size + 1)])
-        words = np.full(place[-1], 0x20, dtype=np.uint8)
-        inside = np.zeros(place[-1] + 1, dtype=np.int8)
-        inside[place[:-1]] = 1
-        inside[place[:-1] + size] -= 1
-        taken = np.zeros(len(data) + 1, dtype=np.int8)
-        np.add.at(taken, starts, 1)
-        np.add.at(taken, ends, -1)
-        words[np.cumsum(inside[:-1], dtype=np.int8) > 0] = data[np.cumsum(taken[:-1], dtype=np.int8) > 0]
-        yield Pieces(text + row, anchors[at], at - first_word[text], count, place[at],
-                     place[at + count + WINDOW_WORDS - 1], words)
-
-
-def _equal(data: np.ndarray, offsets: np.ndarray, piece: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order the pieces' windows by two independent fingerprints and mark where they change."""
-    starts, ends, first_word = find_words(data, offsets, SEPARATED)
-    begin = first_word[piece] + offset
-    one, two = (run_hashes(word_hashes(data, starts, ends, seed), begin, begin + WINDOW_WORDS, seed) for seed in (0, 1))
+        if len(begin):
+            text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+            words = partial(word_hashes, data, starts, ends)
+            yield _Windows(text + row, begin - first_word[text], window_symbols(words(), first_word, begin), begin, words)
+
+
+def _send_windows(buckets: int):
+    """Send 128-bit fingerprints of a chunk's windows whose symbols other texts have too, each once."""
+
+    def send(texts: pa.Table, shared: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64))]
+        if len(texts) and len(shared):
+            column, keys, _ = sources_of(texts, shared.filter(pa.compute.is_valid(shared.column("copy"))))
+            known = shared_keys(shared.filter(pa.compute.is_null(shared.column("copy"))))
+            for w in _windows(column) if len(known) else ():
+                packed = packed_keys(w.anchor, buckets)
+                some = np.flatnonzero(known[np.minimum(np.searchsorted(known, packed), len(known) - 1)] == packed)
+                found.append((w.fingerprints(some), w.fingerprints(some, 1), keys[w.row[some]]))
+        one, two, owner = (np.concatenate(x) for x in zip(*found, strict=True))
+        _, at, place = np.unique(one, return_index=True, return_inverse=True)
+        least, most = np.full(len(at), np.iinfo(np.int64).max), np.full(len(at), np.iinfo(np.int64).min)
+        np.minimum.at(least, place, owner)
+        np.maximum.at(most, place, owner)
+        bucket = mix(one[at]) % np.uint64(buckets)
+        order = np.lexsort((at, bucket))  # neighbours in the text stay together, which packs well
+        used, cut = np.unique(bucket[order], return_index=True)
+        columns = {"one": one[at], "two": two[at], "owner": least, "more": most - least}
+        chunk = texts.column("chunk")[0].as_py() if len(texts) else None
+        return pa.table({"bucket": pa.array(used.astype(np.int32)), "chunk": pa.array([chunk] * len(used), pa.int32())} | {
+            name: pa.array([x.tobytes() for x in np.split(values[order], cut[1:])][: len(used)], pa.binary())
+            for name, values in columns.items()})
+
+    return send
+
+
+def _first_owners(table: pa.Table) -> pa.Table:
+    """Return to each chunk those of its windows that a smaller key has, with the smallest such key."""
+    parts = {name: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
+             for name, kind in (("one", np.uint64), ("two", np.uint64), ("owner", np.int64), ("more", np.int64))}
+    one, two, owner, more = (np.concatenate(x) for x in parts.values())
     order = np.lexsort((two, one))
     new = np.ones(len(order), dtype=bool)
     new[1:] = (one[order[1:]] != one[order[:-1]]) | (two[order[1:]] != two[order[:-1]])
-    return order, new
-
-
-METHOD = Method(WINDOW_WORDS, lambda text: len(text.encode().split()), _cut,
-                lambda data, offsets: np.diff(find_words(data, offsets, SEPARATED)[2]) - WINDOW_WORDS + 1, _equal)
+    groups = np.flatnonzero(new)
+    held = np.empty(len(order), dtype=np.int64)
+    held[order] = np.repeat(np.minimum.reduceat(owner[order], groups), np.diff(np.append(groups, len(order))))
+    useful = held < owner + more
+    cuts = np.cumsum([len(x) for x in parts["one"]])[:-1]
+    some = np.split(useful, cuts)
+    return pa.table({"chunk": table.column("chunk")} | {
+        name: pa.array([x[s].tobytes() for x, s in zip(np.split(values, cuts), some, strict=True)], pa.binary())
+        for name, values in (("one", one), ("held", held))})
+
+
+def _repeated_spans(column: pa.Array, keys: np.ndarray, found: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    one, held = (np.frombuffer(b"".join(found.column(name).to_pylist()), kind) for name, kind in (("one", np.uint64), ("held", np.int64)))
+    order = np.argsort(one)
+    one, held = one[order], held[order]
+    for w in _windows(column) if len(one) else ():
+        own = w.fingerprints(np.arange(len(w.begin)))
+        at = np.minimum(np.searchsorted(one, own), len(one) - 1)
+        hit = np.flatnonzero((one[at] == own) & (held[at] < keys[w.row]))
+        new = np.ones(len(hit) + 1, dtype=bool)  # windows that follow one another are one span
+        new[1:-1] = (np.diff(hit) > 1) | (w.row[hit[1:]] != w.row[hit[:-1]])
+        edge = np.flatnonzero(new)
+        first, last = hit[edge[:-1]], hit[edge[1:] - 1]
+        yield w.row[first], w.first[first], w.first[last] + WINDOW_WORDS
+
+
+def mark_repeated_runs(docs: DataFrame, key: str, text: str, result: Callable, schema: str, carry: list[str] | None = None) -> DataFrame:
+    """One row per text: `result(key, text, spans)` gives its values; the columns in `carry` follow unchanged.
+
+    `spans` are the words covered by windows that also start in a text with a
+    smaller key, as separate (first, end) pairs in order.
+    """
+    carry = carry or []
+    texts, size = with_rows(docs, key, text, carry)
+    chunks = size // CHUNK_BYTES + 1
+    dealt = texts.select(chunk_of(chunks), "row", "id", "text", "others")
+    copies = whole_copies(texts)
+    copies = copies.select(chunk_of(chunks, "copy"), "copy")
+    sent = dealt.groupBy("chunk").cogroup(copies.groupBy("chunk")).applyInArrow(
+        send_anchors(_windows, chunks), "bucket int, chunk int, keys binary")
+    shared = sent.groupBy("bucket").applyInArrow(return_shared, "chunk int, bucket int, keys binary")
+    compared = dealt.groupBy("chunk").cogroup(
+        shared.unionByName(copies, allowMissingColumns=True).groupBy("chunk")).applyInArrow(
+        _send_windows(chunks), "bucket int, chunk int, one binary, two binary, owner binary, more binary")
+    found = compared.groupBy("bucket").applyInArrow(_first_owners, "chunk int, one binary, held binary")
+    apply = apply_spans(_repeated_spans, lambda value: len(value.encode().split()), WINDOW_WORDS, result, result_fields(schema))
+    return marked_texts(dealt, found, copies, apply, schema, carry)
 
 
 def _kept_words(text: str, spans: list[tuple[int, int]]) -> tuple[int, list[bytes]]:
@@ -167,10 +236,10 @@ def remove_repeated_word_runs(docs: DataFrame, key: str = "doc_id", text: str =
     don't remove each other's words.  Other columns stay as they
     are, whatever their names.
     """
-    return with_new_text(docs, key, text, METHOD, _clean)
+    return with_new_text(docs, text, _clean, partial(mark_repeated_runs, docs, key, text))
 
 
 def repeated_word_removal(spark, tables_dir: str) -> DataFrame:
     """For every document, how many words repeat an earlier document, and a digest of the rest."""
-    return mark_repeats(read_table(spark, tables_dir, "documents"), "doc_id", "text", METHOD, _digest,
-                        "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    return mark_repeated_runs(read_table(spark, tables_dir, "documents"), "doc_id", "text", _digest,
+                              "doc_id long, n_words long, n_removed long, kept_sha256 string")

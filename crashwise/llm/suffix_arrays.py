@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -158,7 +159,7 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     each other's text.  Other columns stay as they
     are, whatever their names.
     """
-    return with_new_text(docs, key, text, METHOD, _clean)
+    return with_new_text(docs, text, _clean, partial(mark_repeats, docs, key, text, METHOD))
 
 
 def repeated_string_removal(spark, tables_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Repeated strings, word runs, near-duplicates and benchmark passages against brute force."""
 
+import hashlib
 import re
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -44,10 +46,9 @@ def crowding(request, monkeypatch):
         monkeypatch.setattr(passages, "CROWD_SAMPLE", 1)
 
 
-@pytest.mark.parametrize(("method", "phrase"), [
-    (suffix_arrays.METHOD, "read more about this on our page"),
-    (recompression.METHOD, "read more about this and all other news on our page")])
-def test_common_phrase_in_different_surroundings_fills_no_bucket(spark, method, phrase):
+def test_common_phrase_in_different_surroundings_fills_no_bucket(spark):
+    method, phrase = suffix_arrays.METHOD, "read more about this on our page"
+
     def equal(data, offsets, piece, offset):
         assert len(piece) < 60_000, "one task compares too many windows"
         return method.equal(data, offsets, piece, offset)
@@ -60,6 +61,36 @@ def test_common_phrase_in_different_surroundings_fills_no_bucket(spark, method,
     assert [r["doc_id"] for r in found.where("n > 0").collect()] == [20_000]
 
 
+def test_common_phrase_spreads_over_all_word_buckets(spark):
+    """All texts share an 11-word phrase between words of their own, and every second one a 13-word run."""
+    rows = [(i, f"{i * 7919} {i % 2 * i} read more about this and all other news on our page {i % 2 * -i}") for i in range(20_000)]
+    texts = pa.table({"row": [r[0] for r in rows], "id": [r[0] for r in rows], "text": [r[1] for r in rows], "chunk": [0] * len(rows)})
+    none = pa.table({"copy": pa.array([], pa.int64())})
+    sent = passages.send_anchors(recompression._windows, 8)(texts, none)
+    back = pa.concat_tables([passages.return_shared(sent.slice(i, 1)) for i in range(len(sent))])
+    shared = back.append_column("copy", pa.nulls(len(back), pa.int64()))
+    sizes = [len(x) // 8 for x in recompression._send_windows(8)(texts, shared).column("one").to_pylist()]
+    assert len(sizes) == 8 and max(sizes) < 1.2 * min(sizes)
+    found = remove_repeated_word_runs(spark.createDataFrame(rows, "doc_id long, text string"))
+    changed = {r["doc_id"]: r["text"] for r in found.where("length(text) < 20").collect()}
+    assert changed == {i: str(i * 7919) for i in range(2, 20_000, 2)}
+
+
+def test_counts_and_digests_of_removed_text(spark, docs, texts, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    words = [(k, re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode())) for k, t, _ in texts]
+    kept = _covered(lambda left: b" ".join(left), words, 13)
+    for row in recompression.repeated_word_removal(spark, str(tmp_path)).collect():
+        left, own = kept[row["doc_id"]][0], dict(words)[row["doc_id"]]
+        assert tuple(row)[1:] == (len(own), len(own) - len(left.split()), hashlib.sha256(left).hexdigest())
+    raw = [(k, (t or "").encode()) for k, t, _ in texts]
+    kept = _covered(bytes, raw, 50)
+    for row in suffix_arrays.repeated_string_removal(spark, str(tmp_path)).collect():
+        left, own = kept[row["doc_id"]][0], dict(raw)[row["doc_id"]]
+        assert (row["n_bytes"], row["n_removed"], row["kept_sha256"]) == (len(own), len(own) - len(left), hashlib.sha256(left).hexdigest())
+        assert (row["n_spans"] > 0) == (len(left) < len(own))
+
+
 def test_repeated_strings(docs, texts, no_docs, crowding):
     found = remove_repeated_strings(docs)
     assert found.columns == docs.columns
@@ -72,7 +103,7 @@ def test_repeated_strings(docs, texts, no_docs, crowding):
     assert remove_repeated_strings(no_docs).count() == 0
 
 
-def test_repeated_word_runs(docs, texts, no_docs, crowding):
+def test_repeated_word_runs(docs, texts, no_docs):
     expected = _covered(" ".join, [(k, re.findall(r"[^\x20\x09-\x0D]+", t or "")) for k, t, _ in texts], 13)
     kept = {k: t for k, t, _ in texts}
     for row in remove_repeated_word_runs(docs).collect():
