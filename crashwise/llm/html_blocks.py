@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -18,10 +19,15 @@ CLOSED_BARE = frozenset("title noscript".split())
 #: Elements that stay within a line of text.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
+#: Open elements that a new one ends where their closing tags are left out.
+ENDS = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
+        "option": {"option"}, "tbody": {"td", "th", "tr", "tbody", "thead"}, "tfoot": {"td", "th", "tr", "tbody", "thead"}}
 
 
 @dataclass
 class Block:
+    """A block's text, the different names of the elements around it, and the share of its text that is links."""
+
     text: str
     inside: tuple[str, ...]
     link_share: float
@@ -74,6 +80,7 @@ def text_blocks(html: str) -> list[Block]:
     """The page's blocks in order, references decoded and white space made single spaces."""
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
+    open_, around = Counter(), Counter()  # tags in the stack, and all names there
     parts: list[str] = []
     linked, at = 0, 0
 
@@ -81,16 +88,25 @@ def text_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(Block(text, tuple(n for _, names in stack for n in names), min(1.0, linked / len(text))))
+            blocks.append(Block(text, tuple(around), min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
+    def leave() -> str:
+        tag, names = stack.pop()
+        open_[tag] -= 1
+        for name in names:
+            around[name] -= 1
+            if not around[name]:
+                del around[name]
+        return tag
+
     def add(raw: str) -> None:
         nonlocal linked
         if raw:
             text = unescape(raw)
             parts.append(text)
-            if any(tag == "a" for tag, _ in stack):
+            if open_["a"]:
                 linked += len(text.strip())
 
     for match, text_from in _tags(html):
@@ -110,17 +126,19 @@ def text_blocks(html: str) -> list[Block]:
         if tag not in INLINE:
             close()
         if match[1]:
-            if any(tag == open_tag for open_tag, _ in stack):
-                while stack.pop()[0] != tag:
+            if open_[tag]:
+                while leave() != tag:
                     pass
             continue
-        if tag not in INLINE and any(open_tag == "p" for open_tag, _ in stack):
-            while stack.pop()[0] != "p":  # a new block ends an open paragraph
+        if tag not in INLINE and open_["p"]:
+            while leave() != "p":  # a new block ends an open paragraph
                 pass
-        if tag == "li" and stack and stack[-1][0] == "li":
-            stack.pop()
+        while stack and stack[-1][0] in ENDS.get(tag, ()):
+            leave()
         if tag not in VOID and tag != "head":  # a head may stay unclosed, and its content is hidden by itself
             stack.append((tag, _names(tag, match[3] or "")))
+            open_[tag] += 1
+            around.update(stack[-1][1])
     add(html[at:])
     close()
     return blocks

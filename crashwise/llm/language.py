@@ -26,7 +26,8 @@ from crashwise.io import new_shared_dir, write_table
 from crashwise.sources.tables import read_table
 
 START = re.compile(r"(?<![^\W\d_])[^\W\d_]{1,3}")
-MARKUP = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+HIDDEN = {tag: (re.compile(rf"<{tag}\b", re.I), re.compile(rf"</{tag}\s*>", re.I)) for tag in ("script", "style")}
+HIDDEN["comment"] = re.compile("<!--"), re.compile("-->")
 #: Word starts whose probabilities every task holds; the counts of the others stay in a table.
 COMMON_STARTS = 20_000
 DECLARED_RIGHT = 0.9
@@ -47,6 +48,29 @@ class TextModel:
     others: DataFrame | None
 
 
+def without_markup(html: str) -> str:
+    """The page with a space for each tag, comment, script and style.
+
+    One that isn't closed hides its opening tag only.  The page is read once: what wasn't closed isn't looked for again.
+    """
+    parts, at, unclosed = [], 0, set()
+    while (start := html.find("<", at)) >= 0:
+        end = -1
+        for kind, (opening, closing) in HIDDEN.items():
+            if kind not in unclosed and (head := opening.match(html, start)):
+                if found := closing.search(html, head.end()):
+                    end = found.end()
+                else:
+                    unclosed.add(kind)
+        if end < 0:
+            end = html.find(">", start) + 1
+            if not end:
+                break
+        parts.append(html[at:start])
+        at = end
+    return " ".join([*parts, html[at:]])
+
+
 def word_starts(text: str | None) -> Counter:
     return Counter(START.findall(text.lower())) if text else Counter()
 
@@ -188,7 +212,7 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
     def visible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [unescape(MARKUP.sub(" ", v.as_py())) if v.is_valid else None for v in batch.column("html")]
+            texts = [unescape(without_markup(v.as_py())) if v.is_valid else None for v in batch.column("html")]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(texts, pa.string())],
                                              names=["page_id", "declared", "host", "text"])
 

@@ -67,17 +67,17 @@ def _solve(k: int):
             rows = _matrix(data.column("vector").combine_chunks())
             for at in range(0, len(queries), 256):
                 part = queries.slice(at, 256)
-                own, least = part.column("id").to_numpy(), part.column("least").to_numpy()
+                own, number, least = (part.column(c).to_numpy() for c in ("id", "number", "least"))
                 scores = _scores(_matrix(part.column("vector").combine_chunks()), rows)
-                for query, bound, line in zip(own.tolist(), least.tolist(), scores, strict=True):
+                for query, place, bound, line in zip(own.tolist(), number.tolist(), least.tolist(), scores, strict=True):
                     some = np.flatnonzero((line >= bound) & (ids != query))
                     if len(some) > 4 * k:
                         edge = np.partition(line[some], len(some) - k)[len(some) - k]
                         some = some[line[some] >= edge]
                     some = some[np.argsort(-line[some], kind="stable")[:k]]
-                    out.append((np.full(len(some), query), ids[some], line[some]))
-        query, vector, score = (np.concatenate(x) for x in zip(*out, strict=True))
-        return pa.table({"query_id": query, "vec_id": vector, "score": score})
+                    out.append((np.full(len(some), place), ids[some], line[some]))
+        number, vector, score = (np.concatenate(x) for x in zip(*out, strict=True))
+        return pa.table({"number": number, "vec_id": vector, "score": score})
 
     return solve
 
@@ -92,7 +92,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str
     Rows with the query's own id are left out.  Vectors that are null or hold
     null or non-finite components, and null ids, take no part; vectors of
     another length than the query's neither.  Repeated rows are candidates
-    each for itself.  Other columns are ignored.
+    each for itself, and repeated queries each get their answer.  Other columns are ignored.
     """
     root = new_shared_dir(vectors.sparkSession, "nearest-vectors")
 
@@ -109,7 +109,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str
     pivots = {size: np.array(rows, dtype=np.float64) for size, rows in pivots.items()}
     schema = "id long, vector array<long>, size int, cell int, distance double"
     data = write_table(known.mapInArrow(_assign(pivots), schema), f"{root}/cells")
-    asked = usable(queries).mapInArrow(_assign(pivots), schema)
+    asked = write_table(usable(queries).mapInArrow(_assign(pivots), schema).withColumn("number", F.monotonically_increasing_id()),
+                        f"{root}/queries")
 
     # One row for each pivot, and one for each further vector length.
     summary = data.groupBy("size", "cell").agg(F.count("*").alias("n"), F.max("distance").alias("radius")).select(
@@ -120,18 +121,18 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str
     def meet(wanted: DataFrame) -> DataFrame:
         spread = wanted.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         return (blocks.groupBy("size", "cell", "block").cogroup(
-            spread.select(F.col("size").alias("s"), F.col("cell").alias("c"), F.col("block").alias("b"), "id", "vector",
+            spread.select(F.col("size").alias("s"), F.col("cell").alias("c"), F.col("block").alias("b"), "id", "number", "vector",
                           "least").groupBy("s", "c", "b"))
-            .applyInArrow(_solve(k), "query_id long, vec_id long, score long"))
+            .applyInArrow(_solve(k), "number long, vec_id long, score long"))
 
     def best(found: DataFrame) -> DataFrame:
-        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        order = Window.partitionBy("number").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
     lowest = F.lit(-(1 << 63)).cast("long")
     at_home = asked.join(F.broadcast(summary), ["size", "cell"]).withColumn("least", lowest)
     near = write_table(best(meet(at_home)), f"{root}/near")
-    bounds = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("least"))
+    bounds = near.where(F.col("rank") == k).select("number", F.col("score").alias("least"))
     cells = {(r["size"], r["cell"]): (r["radius"], r["blocks"]) for r in summary.collect()}
 
     def reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,15 +151,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, key: str
                             target.append(c)
             part = batch.take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("vector"), part.column("size"), pa.array(target, pa.int32()),
-                 part.column("least")], names=["id", "vector", "size", "cell", "least"])
+                [part.column("id"), part.column("number"), part.column("vector"), part.column("size"), pa.array(target, pa.int32()),
+                 part.column("least")], names=["id", "number", "vector", "size", "cell", "least"])
 
-    away = (asked.join(bounds, "id", "left").withColumn("least", F.coalesce("least", lowest))
-            .select("id", "vector", "size", "cell", "least")
-            .mapInArrow(reachable, "id long, vector array<long>, size int, cell int, least long")
+    away = (asked.join(bounds, "number", "left").withColumn("least", F.coalesce("least", lowest))
+            .select("id", "number", "vector", "size", "cell", "least")
+            .mapInArrow(reachable, "id long, number long, vector array<long>, size int, cell int, least long")
             .join(F.broadcast(summary), ["size", "cell"]))
-    return best(near.select("query_id", "vec_id", "score").unionByName(meet(away))).select(
-        "query_id", "rank", "vec_id", "score")
+    found = best(near.select("number", "vec_id", "score").unionByName(meet(away)))
+    return found.join(asked.select("number", F.col("id").alias("query_id")), "number").select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark, tables_dir: str) -> DataFrame:

@@ -12,10 +12,11 @@ spaces, and gives back every text exactly.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ MARKER = "▁"
 #: In the arrays a marker is one byte that UTF-8 never uses.
 MARK = 0xFF
 SLICE = 1 << 18
+#: Units of more bytes are split one by one.
+LONG_UNIT = 1_000
 #: Score of a character that is written as bytes, per byte; below that of any piece.
 BYTE_SCORE = -50.0
 
@@ -46,6 +49,11 @@ class Vocabulary:
     check: np.ndarray
     piece_at: np.ndarray
 
+    @cached_property
+    def lists(self) -> tuple[list[int], list[int], list[int], list[float]]:
+        """The trie and the scores for single steps, which are faster on lists."""
+        return self.base.tolist(), self.check.tolist(), self.piece_at.tolist(), self.scores.tolist()
+
 
 def _marked(piece: str) -> bytes:
     return b"\xff".join(part.encode() for part in piece.split(MARKER))
@@ -185,6 +193,50 @@ def _best_splits(data: np.ndarray, first: np.ndarray, size: np.ndarray, v: Vocab
     return found[sort], np.searchsorted(owner[sort], np.arange(len(size) + 1))
 
 
+def _best_split(unit: bytes, v: Vocabulary) -> list[int]:
+    """Viterbi over one unit, with the same result as `_best_splits`."""
+    base, check, piece_at, scores = v.lists
+    best, back, token = [-math.inf] * (len(unit) + 1), [0] * (len(unit) + 1), [-1] * (len(unit) + 1)
+    best[0] = 0.0
+    for at, byte in enumerate(unit):
+        start = best[at]
+        if start == -math.inf:
+            continue
+        char = 1 if byte < 0xC0 or byte == MARK else 2 if byte < 0xE0 else 3 if byte < 0xF0 else 4
+        node, covered = 0, False
+        for end in range(at + 1, len(unit) + 1):
+            step = base[node] + unit[end - 1]
+            if base[node] <= 0 or check[step] != node:
+                break
+            node = step
+            piece = piece_at[node]
+            if piece >= 0:
+                covered |= end == at + char
+                if start + scores[piece] > best[end]:
+                    best[end], back[end], token[end] = start + scores[piece], end - at, piece
+        if not covered and start + BYTE_SCORE * char > best[at + char]:
+            best[at + char], back[at + char], token[at + char] = start + BYTE_SCORE * char, char, -1
+    found, at = [], len(unit)
+    while at:
+        before = at - back[at]
+        found += [token[at]] if token[at] >= 0 else [int(v.byte_ids[b]) for b in reversed(unit[before:at])]
+        at = before
+    return found[::-1]
+
+
+def _all_splits(data: np.ndarray, first: np.ndarray, size: np.ndarray, v: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """`_best_splits`, which takes a step for each byte of the longest unit, with long units handled one by one."""
+    long = np.flatnonzero(size > LONG_UNIT)
+    if not len(long):
+        return _best_splits(data, first, size, v)
+    short = np.flatnonzero(size <= LONG_UNIT)
+    tokens, start = _best_splits(data, first[short], size[short], v)
+    own = dict(zip(short.tolist(), np.split(tokens, start[1:-1]) if len(short) else [], strict=True))
+    own |= {i: np.array(_best_split(data[first[i]: first[i] + size[i]].tobytes(), v), dtype=np.int64) for i in long.tolist()}
+    parts = [own[i] for i in range(len(size))]
+    return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+
+
 def encode_column(column: pa.Array, v: Vocabulary) -> pa.Array:
     """Token ids of every text; null stays null and an empty text has none.
 
@@ -216,7 +268,7 @@ def _encode(column: pa.Array, v: Vocabulary) -> list[pa.Array]:
         byte_run_hashes(data[first[a]: first[b - 1] + size[b - 1]], first[a:b] - first[a], first[a:b] + size[a:b] - first[a])
         for a, b in _groups(first, size))])
     _, sample, unit = np.unique(one, return_index=True, return_inverse=True)
-    tokens, start = _best_splits(data, first[sample], size[sample], v)
+    tokens, start = _all_splits(data, first[sample], size[sample], v)
     count = np.diff(start)[unit]
     which = np.repeat(np.arange(len(unit)), count)
     flat = tokens[np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count) + start[unit][which]]

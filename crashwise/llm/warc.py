@@ -2,7 +2,7 @@
 
 Records are sorted by key over all shards.  A task writes its range as
 gzip files with one member per record, and starts the next file once one has
-reached `ROLL_BYTES` of compressed data.  A file is written under a temporary
+reached a given size of compressed data.  A file is written under a temporary
 name and moved to its final one when complete; names follow from the shard and
 the order in it, so a task that runs again replaces its files by equal ones.
 The manifest lists the files that count, and its commit makes the archive valid.
@@ -30,8 +30,11 @@ from pyspark.sql import functions as F
 from crashwise.io import new_shared_dir, write_table
 from crashwise.sources.tables import read_table
 
-ROLL_BYTES = 64 << 20
-SHARD_BYTES = 32 << 20
+#: Compressed size at which a file ends, and the payload that one task writes.
+ROLL_BYTES = 256 << 20
+SHARD_BYTES = 1 << 30
+#: Smaller archives are spread over the free cores, as long as each gets this much.
+LEAST_SHARD_BYTES = 32 << 20
 #: All records carry the date that the caller gives, so that equal input makes equal files.
 DEFAULT_DATE = "1970-01-01T00:00:00Z"
 MANIFEST = "file string, first_key long, last_key long, records long, bytes long"
@@ -63,9 +66,9 @@ def record(key: int | None, url: str | None, payload: bytes, refers_to: int | No
 class _Files:
     """The files of one shard."""
 
-    def __init__(self, folder: str, shard: int, attempt: int):
+    def __init__(self, folder: str, shard: int, attempt: int, roll_bytes: int):
         self.system, self.folder = pa.fs.FileSystem.from_uri(folder)
-        self.shard, self.attempt, self.done, self.stream = shard, attempt, [], None
+        self.shard, self.attempt, self.roll_bytes, self.done, self.stream = shard, attempt, roll_bytes, [], None
 
     def add(self, key: int | None, data: bytes) -> None:
         if self.stream is None:
@@ -78,7 +81,7 @@ class _Files:
         self.entry[2] = key
         self.entry[3] += 1
         self.entry[4] += len(member)
-        if self.entry[4] >= ROLL_BYTES:
+        if self.entry[4] >= self.roll_bytes:
             self.close()
 
     def close(self) -> None:
@@ -90,13 +93,15 @@ class _Files:
 
 
 def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html",
-                  date: str = DEFAULT_DATE, min_revisit_bytes: int = 0) -> DataFrame:
+                  date: str = DEFAULT_DATE, min_revisit_bytes: int = 0, roll_bytes: int = ROLL_BYTES,
+                  shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write one record per row to a new `folder`; returns the committed manifest.
 
     `key` is an integer column.  A null payload is empty, a null url becomes
     about:blank.  Rows with a null key come first and are responses, and so are
     all rows that share the smallest key of a payload.  Payloads under
-    `min_revisit_bytes` are never revisited.  Other columns are ignored; an
+    `min_revisit_bytes` are never revisited.  A task writes about `shard_bytes`
+    of payload, in files of about `roll_bytes`.  Other columns are ignored; an
     empty table makes an archive without files.
     """
     rows = pages.select(F.col(key).cast("long").alias("key"), F.col(url).cast("string").alias("url"),
@@ -110,13 +115,14 @@ def write_archive(pages: DataFrame, folder: str, key: str = "page_id", url: str
     total = rows.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
     # What a page refers to travels with it as a row of its own, just ahead in the same order.
     both = rows.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits)
-    shards = both.repartitionByRange(total // SHARD_BYTES + 1, "key").sortWithinPartitions(
+    spread = min(pages.sparkSession.sparkContext.defaultParallelism, total // LEAST_SHARD_BYTES + 1)
+    shards = both.repartitionByRange(max(total // shard_bytes + 1, spread), "key").sortWithinPartitions(
         F.asc_nulls_first("key"), F.desc_nulls_last("refers_to"), "url", "payload")
     pa.fs.FileSystem.from_uri(folder)[0].create_dir(pa.fs.FileSystem.from_uri(folder)[1], recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        files = _Files(folder, task.partitionId(), task.taskAttemptId())
+        files = _Files(folder, task.partitionId(), task.taskAttemptId(), roll_bytes)
         owner, known = None, {}
         for batch in batches:
             for own, address, value, refers_to in zip(
@@ -194,7 +200,9 @@ def read_archive(manifest: DataFrame, folder: str, with_payload: bool = True) ->
                 if rows:
                     yield packed(rows)
 
-    return manifest.select("file").repartition("file").mapInArrow(read, RECORDS)
+    # Given a number of partitions, Spark leaves these few short rows apart.
+    tasks = min(max(manifest.count(), 1), 100 * manifest.sparkSession.sparkContext.defaultParallelism)
+    return manifest.select("file").repartition(tasks).mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark, tables_dir: str) -> DataFrame:

@@ -1,11 +1,16 @@
 """Encoding, toxicity, languages, web archives, main text and nearest vectors on small made-up rows."""
 
+import time
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from crashwise.io import new_shared_dir
 from crashwise.llm import language, main_text, nearest_vectors, toxicity, warc
-from crashwise.llm.sentencepiece_units import build_vocabulary, encode_texts
+from crashwise.llm.html_blocks import text_blocks
+from crashwise.llm.sentencepiece_units import build_vocabulary, encode_column, encode_texts
 
 
 def test_encoding_is_exact_and_best(docs, no_docs):
@@ -77,12 +82,15 @@ def test_rare_language_beside_very_many_word_starts(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("roll", [1, 64 << 20])
-def test_archive_round_trip(spark, monkeypatch, roll):
-    monkeypatch.setattr(warc, "ROLL_BYTES", roll)
+def test_archive_round_trip(spark, roll):
     rows = [(3, "http://x/ä b", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "http://y", None), (4, "http://y", ""), (5, "u", "WARC/1.1\r\n\r\n")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     folder = new_shared_dir(spark, "warc-test")
-    found = {r["key"]: r for r in warc.read_archive(warc.write_archive(pages, folder), folder).collect()}
+    manifest = warc.write_archive(pages, folder, roll_bytes=roll)
+    assert manifest.count() == (5 if roll == 1 else 1)
+    records = warc.read_archive(manifest, folder)
+    assert records.select(F.spark_partition_id().alias("task")).distinct().count() == manifest.count()
+    found = {r["key"]: r for r in records.collect()}
     assert {k: r["refers_to"] for k, r in found.items()} == {1: None, 2: None, 3: 1, 4: 2, 5: None}
     assert bytes(found[5]["payload"]) == b"WARC/1.1\r\n\r\n" and found[3]["payload_bytes"] == len("<p>é</p>".encode())
     empty = new_shared_dir(spark, "warc-test")
@@ -100,6 +108,20 @@ def test_main_text(spark):
     found = {r["page_id"]: r for r in main_text.extract_main_text(pages).collect()}
     assert found[1]["text"] == "Head & tail\n\nOne two\n\nThree." and found[1]["n_chars"] == len(found[1]["text"])
     assert found[2]["text"] == ""
+    assert main_text.extract_main_text(pages.where("false")).count() == 0
+
+
+def test_damaged_pages_and_texts_without_spaces_take_little_time():
+    """Made-up extremes: tags left open by the thousand, and words of 80,000 letters."""
+    start = time.process_time()
+    assert len(text_blocks("<table>" + "<tr><td>a<td>b" * 20_000)) == 40_000
+    assert language.without_markup("<!-- a <script> b" * 20_000).split() == ["b"] * 20_000
+    assert language.without_markup("<script>x</script>a<!-- > -->b<i>c</i> < d") == " a b c  < d"
+    pieces = [("<unk>", 0.0), *((f"<0x{b:02X}>", 0.0) for b in range(256)), ("▁", -3.0), ("a", -2.0), ("ab", -3.0)]
+    v = build_vocabulary(pieces, list(range(1, 257)), [i > 256 for i in range(len(pieces))])
+    ids = encode_column(pa.array(["ab" * 40_000, "aé" * 2_000, "ab"]), v).to_pylist()
+    assert [len(x) for x in ids] == [40_001, 6_001, 2]
+    assert time.process_time() - start < 20
 
 
 @pytest.mark.parametrize(("html", "expected"), [
@@ -125,6 +147,8 @@ def test_nearest_vectors(spark):
     for i in range(0, 170, 10):
         best = sorted((-int(ints[i] @ v), j) for j, v in ints.items() if j != i)[:5]
         expected += [(i, rank, j, -s) for rank, (s, j) in enumerate(best, 1)]
-    found = nearest_vectors.nearest_vectors(vectors, vectors.where("vec_id % 10 = 0"))
-    assert sorted(map(tuple, found.collect())) == expected
+    asked = vectors.where("vec_id % 10 = 0")
+    assert sorted(map(tuple, nearest_vectors.nearest_vectors(vectors, asked).collect())) == expected
+    twice = nearest_vectors.nearest_vectors(vectors, asked.union(asked.where("vec_id < 60")))
+    assert sorted(map(tuple, twice.collect())) == sorted(expected + [e for e in expected if e[0] < 60])
     assert nearest_vectors.nearest_vectors(vectors.where("false"), vectors.where("false")).count() == 0
