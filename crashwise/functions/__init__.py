@@ -4,6 +4,7 @@ from crashwise.functions.expressions import (
     calendar_year,
     death_percentage,
     fold_text,
+    grid_cell,
     hour_of_time_text,
     iso_week,
     iso_week_year,

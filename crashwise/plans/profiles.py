@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crashwise import schema as S
 from crashwise.functions import (
-    calendar_year, fold_text, hour_of_time_text, iso_week, lethal_percentage,
+    calendar_year, fold_text, grid_cell, hour_of_time_text, iso_week, lethal_percentage,
     lethal_share, strip_trailing_spaces)
 from crashwise.operators.cleaning import dated_collisions
 from crashwise.operators.factors import factor_mentions, pairs_with_fixed_survivor
@@ -214,8 +214,7 @@ def grid_cell_hotspots(collisions: DataFrame, cells_per_degree: int = 100) -> Da
     lat, lon = F.col("latitude").cast("double"), F.col("longitude").cast("double")
     usable = (lat.isNotNull() & lon.isNotNull() & ~((lat == 0) & (lon == 0)))
     return (dated_collisions(collisions).where(usable)
-            .groupBy(F.floor(lat * cells_per_degree).cast("int").alias("LatCell"),
-                     F.floor(lon * cells_per_degree).cast("int").alias("LonCell"))
+            .groupBy(grid_cell(lat, cells_per_degree).alias("LatCell"), grid_cell(lon, cells_per_degree).alias("LonCell"))
             .agg(count_accidents(), _lethal()))
 
 
@@ -446,8 +445,8 @@ FROM ({_DATED}) GROUP BY 1
 """
 
 GRID_CELL_HOTSPOTS_SQL = f"""
-SELECT CAST(floor(CAST(latitude AS DOUBLE) * 100) AS INT) AS LatCell,
-       CAST(floor(CAST(longitude AS DOUBLE) * 100) AS INT) AS LonCell,
+SELECT CAST(greatest(least(floor(CAST(latitude AS DOUBLE) * 100), 2147483647), -2147483648) AS INT) AS LatCell,
+       CAST(greatest(least(floor(CAST(longitude AS DOUBLE) * 100), 2147483647), -2147483648) AS INT) AS LonCell,
        count(*) AS NumberAccidents, {_LETHAL} AS NumberLethalAccidents
 FROM ({_DATED})
 WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)

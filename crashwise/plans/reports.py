@@ -175,11 +175,12 @@ SELECT * FROM ({BOROUGH_WEEKLY_STATS_SQL}) ORDER BY Year, Week, Borough LIMIT 20
 
 
 class ReportSet:
-    """The three reports from one cleaned table, optionally cached.
+    """The three reports from one cleaned table, what they share optionally cached.
 
-    With `cache=True` the cleaned table and the borough-weekly report are
-    persisted while the set is open, the weekly report is re-aggregated from
-    the borough-weekly one, and both caches are released on exit.
+    With `cache=True` the borough-weekly report, a few rows for each week, is
+    persisted while the set is open, and the weekly report is re-aggregated
+    from it.  The cleaned table isn't cached: the factor report reads other
+    columns of it than the borough-weekly one.  The cache is released on exit.
     """
 
     def __init__(self, clean: DataFrame, cache: bool = True):
@@ -187,10 +188,9 @@ class ReportSet:
         self._cached: list[DataFrame] = []
 
     def __enter__(self) -> "ReportSet":
-        clean = self._keep(self.clean)
-        self.borough_weekly = self._keep(borough_weekly_stats(clean))
+        self.borough_weekly = self._keep(borough_weekly_stats(self.clean))
         self.weekly_lethal = weekly_lethal_from_borough_weekly(self.borough_weekly)
-        self.factor_severity = factor_severity(clean)
+        self.factor_severity = factor_severity(self.clean)
         return self
 
     def _keep(self, df: DataFrame) -> DataFrame:

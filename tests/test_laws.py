@@ -13,6 +13,7 @@ from crashwise.operators.cleaning import clean_collisions
 from crashwise.operators.revisions import apply_collision_revisions
 from crashwise.operators.cleaning import clean_records
 from crashwise.plans import exports as X
+from crashwise.plans import places, profiles
 from crashwise.sources.export_lines import scan_typed
 from crashwise.plans import reports as R
 from tests.helpers import assert_same_rows, duck
@@ -225,3 +226,45 @@ def test_correction_rules(spark):
     assert got == [("", 5, 5, "WEST", "Rain"),
                    ("k1", 1, 4, "CENTER", "Glare"), ("k1", 1, 4, "CENTER", "Glare"),
                    ("k2", 2, 0, "SOUTH", "Ice")]
+
+
+def test_far_off_coordinates_fall_into_the_last_cells(spark, odd, tmp_path):
+    """Made-up positions beyond any degree, as a damaged export may hold them."""
+    rows = _collisions(spark, odd).where("crash_date is not null and latitude is not null").limit(40)
+    far = rows.withColumns({"latitude": F.lit(3e8).cast("float"), "longitude": F.lit(-3e8).cast("float"), "crash_time": F.lit("7:05")})
+    rows.unionByName(far).coalesce(1).write.parquet(f"{tmp_path}/far")
+    (tmp_path / "tables").mkdir()
+    next((tmp_path / "far").glob("part*.parquet")).rename(tmp_path / "tables" / "collisions.parquet")
+    tables = str(tmp_path / "tables")
+    cells = {(r["LatCell"], r["LonCell"]): r["NumberAccidents"] for r in jobs.grid_cell_hotspots(spark, tables).collect()}
+    assert cells[2 ** 31 - 1, -2 ** 31] == 40
+    for job, sql in (("grid_cell_hotspots", profiles.GRID_CELL_HOTSPOTS_SQL), ("collision_chains", places.COLLISION_CHAINS_SQL),
+                     ("fill_borough_from_location", places.FILL_BOROUGH_FROM_LOCATION_SQL)):
+        assert_same_rows(getattr(jobs, job)(spark, tables).collect(), duck(tables).sql(sql).fetchall())
+
+
+def test_distinct_pairs_of_repeated_records(spark, odd):
+    """A record repeated with other casualties still gives one row for each factor it names."""
+    expected = duck(odd).sql("""
+        SELECT DISTINCT unique_key, unnest([factor_vehicle_1, factor_vehicle_2, factor_vehicle_3, factor_vehicle_4, factor_vehicle_5]) AS f
+        FROM collisions WHERE crash_date IS NOT NULL""").fetchall()
+    expected = [r for r in expected if r[1] is not None]
+    for job in (jobs.dedup_accident_factor, jobs.accident_factor_pairs):
+        assert_same_rows([r[:2] for r in job(spark, odd).select(S.UNIQUE_KEY, S.FACTOR).collect()], expected)
+
+
+def test_plain_percentage_is_of_accidents(spark, odd):
+    got = jobs.factor_severity_plain_percentage(spark, odd).collect()
+    published = {r[S.FACTOR]: r[S.NUMBER_ACCIDENTS] for r in jobs.factor_severity(spark, odd).collect()}
+    assert {r[S.FACTOR]: r[S.NUMBER_ACCIDENTS] for r in got} == published
+    for r in got:
+        assert r[S.PCT_LETHAL] == pytest.approx(r[S.NUMBER_LETHAL] / r[S.NUMBER_ACCIDENTS] * 100)
+
+
+def test_default_location_holds_all_export_files(spark, odd):
+    every = jobs.csv_scan_location(spark, odd)
+    assert every.count() == jobs.csv_scan_typed(spark, odd).count() > 10_000
+    folder = every.select(F.regexp_extract("file_name", "^exports/[^/]*/", 0)).first()[0]
+    some = jobs.csv_scan_location(spark, odd, folder)
+    assert some.exceptAll(every).count() == 0
+    assert some.count() == every.where(F.col("file_name").startswith(folder)).count() > 0
