@@ -81,7 +81,8 @@ def plain_lethal_percentage(lethal: Column | str, accidents: Column | str) -> Co
 def grid_cell(degrees: Column | str, cells_per_degree: int) -> Column:
     """The number of a coordinate's grid cell; coordinates too far off for an int fall into the first or last cell."""
     cell = F.floor(_col(degrees).cast("double") * cells_per_degree)
-    return F.greatest(F.least(cell, F.lit(2 ** 31 - 1)), F.lit(-2 ** 31)).cast("int")
+    low, high = F.lit(-2 ** 31), F.lit(2 ** 31 - 1)
+    return F.when(cell > high, high).when(cell < low, low).otherwise(cell).cast("int")
 
 
 def valid_date_text(text: Column | str) -> Column:
