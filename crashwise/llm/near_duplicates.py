@@ -11,7 +11,9 @@ Within a bucket, candidates form a star: every member is compared with one
 centre, so a bucket of n texts costs n - 1 comparisons.  Comparisons use the
 full shingle sets.  Where a star leaves a bucket in several groups, a task
 compares the MinHash values of members of different groups and then the full
-sets of those that may be similar enough.  Only links leave the task, so stars
+sets of those that may be similar enough.  Only members outside the bucket's
+largest group need comparing with all others, so a bucket of very many copies
+and a few outliers sends each copy once.  Only links leave the task, so stars
 lose none and no pairs are written out.
 """
 
@@ -39,6 +41,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 #: Texts that one task compares where a star left a bucket in several groups.
 BLOCK_TEXTS = 4096
+#: Tasks that share the rows of one bucket, or of one set that many texts have.
+SHARES = 8
 
 
 @lru_cache(maxsize=1)
@@ -115,22 +119,24 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _links_between_groups(table: pa.Table) -> pa.Table:
     """Links between members of a bucket that are in different groups so far; one is enough to join two groups.
 
-    A pair of similarity 0.75 agrees on three quarters of its MinHash values.
+    Members of one block meet in the cell of that block alone.  A pair of similarity 0.75 agrees on three quarters of its MinHash values.
     Pairs five standard deviations below are not looked at further.
     """
-    table = table.sort_by("id")
+    table = table.sort_by([("own", "ascending"), ("id", "ascending")])
     ids, group = table.column("id").to_numpy(), table.column("component").to_numpy().copy()
     sets = list(shingle_sets(table.column("text").combine_chunks(), SHINGLE_WORDS))
     size = np.array([len(s) for s in sets])
     minima, bucket = signatures(sets), table.column("bucket")[0].as_py()
     prints, bands = mix(minima).astype(np.uint8), bands_of(minima)
     needed = BINS * (0.75 - 5 * np.sqrt(0.1875 / np.minimum(size, BINS)))
+    own = table.column("own").to_numpy()
+    alone = table.column("low")[0].as_py() == table.column("high")[0].as_py()
     found = []
-    for row in range(len(ids) - 1):
-        later = slice(row + 1, None)
+    for row in range(len(ids) - 1 if alone else int(np.searchsorted(own, own[-1]))):
+        later = slice(row + 1 if alone else int(np.searchsorted(own, own[-1])), None)
         near = ((group[later] != group[row]) & (100 * np.minimum(size[later], size[row]) >=
                                                 MIN_SIMILARITY_PERCENT * np.maximum(size[later], size[row])))
-        other = np.flatnonzero(near) + row + 1
+        other = np.flatnonzero(near) + later.start
         if len(other):
             other = other[(prints[other] == prints[row]).sum(axis=1) >= np.minimum(needed[other], needed[row])]
         if len(other):  # a pair that shares several buckets is compared in its first one
@@ -145,6 +151,36 @@ def _links_between_groups(table: pa.Table) -> pa.Table:
     return pa.table({"id": pa.array([a for a, _ in found], pa.int64()), "centre": pa.array([b for _, b in found], pa.int64())})
 
 
+def _with_owner(rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
+    """Join `rows` to their key's only row in `owners`, each key's rows shared out to several tasks."""
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))
+    return (rows.withColumn("share", F.pmod(F.hash("id"), F.lit(SHARES)))
+            .join(owners.withColumn("share", shares), [key, "share"]).drop("share"))
+
+
+def comparison_cells(labelled: DataFrame) -> DataFrame:
+    """Where the members (`bucket`, `id`, `component`) of buckets in several groups meet: cells `low`, `high`.
+
+    Members of the largest group and the others are cut into blocks of their
+    own.  Every block of others meets every block; blocks of the largest group
+    don't meet each other.  Small buckets have one cell.
+    """
+    groups = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    split = (groups.groupBy("bucket").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("main"))
+             .where("n > main.n")
+             .select("bucket", F.col("main.component").alias("main"),
+                     F.ceil((F.col("n") - F.col("main.n")) / BLOCK_TEXTS).cast("int").alias("others"),
+                     F.when(F.col("n") > BLOCK_TEXTS, F.ceil(F.col("main.n") / BLOCK_TEXTS)).otherwise(0)
+                     .cast("int").alias("mains")))
+    in_main = (F.col("component") == F.col("main")) & (F.col("mains") > 0)
+    spread = F.xxhash64("id")
+    own = F.when(in_main, F.col("others") + F.pmod(spread, F.greatest("mains", F.lit(1)))).otherwise(F.pmod(spread, "others"))
+    met = F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains"))
+    return (labelled.join(split, "bucket")
+            .select("bucket", "id", "component", own.cast("int").alias("own"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
+            .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "component"))
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Link texts with a shingle-set similarity of 0.75 or more and group what is connected.
 
@@ -166,13 +202,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     usable = sketches.where("id is not null and set_id is not null")
 
     # Texts with the same shingle set are linked through the smallest of them, which alone goes on.
-    owners = usable.groupBy("set_id").agg(F.min("id").alias("owner"))
-    copies = (usable.select("id", "set_id").join(owners, "set_id").where("id != owner")
+    owners = usable.groupBy("set_id").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
+    copies = (_with_owner(usable.select("id", "set_id"), owners, "set_id").where("id != owner")
               .select("id", F.col("owner").alias("centre")))
     single = usable.groupBy("set_id").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     placed = single.select("id", F.explode("bands").alias("bucket")).distinct()
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("centre")).where("n > 1")
-    members = write_table(placed.join(shared, "bucket").select("bucket", "id", "centre"), f"{root}/members")
+    members = write_table(_with_owner(placed, shared, "bucket").select("bucket", "id", "centre"), f"{root}/members")
     texts = write_table(named.join(members.select("id").distinct(), "id", "left_semi"), f"{root}/texts")
 
     centres = texts.select(F.col("id").alias("centre"), F.col("text").alias("centre_text"))
@@ -184,14 +220,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     groups = connected_components(waiting.select(F.col("id").alias("node")),
                                   links.select(F.col("id").alias("src"), F.col("centre").alias("dst")))
     labelled = waiting.join(groups.withColumnRenamed("node", "id"), "id")
-    split = (labelled.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b"))
-             .where("a < b").select("bucket", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks")))
-    # Large buckets are cut into blocks; every two blocks meet in a task of their own.
-    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
-    cells = labelled.join(split, "bucket").select(
-        "bucket", "id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    rest = (cells.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-            .join(texts, "id").select("bucket", "low", "high", "id", "component", "text")
+    rest = (comparison_cells(labelled).join(texts, "id").select("bucket", "low", "high", "own", "id", "component", "text")
             # Comparing takes long for its few bytes: a stated number of partitions is not merged into fewer.
             .repartition(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), "bucket", "low", "high")
             .groupBy("bucket", "low", "high").applyInArrow(_links_between_groups, "id long, centre long"))

@@ -9,9 +9,9 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from crashwise.llm import passages, recompression, suffix_arrays
+from crashwise.llm import near_duplicates, passages, recompression, suffix_arrays
 from crashwise.llm.decontamination import find_benchmark_passages
-from crashwise.llm.near_duplicates import near_duplicate_groups
+from crashwise.llm.near_duplicates import comparison_cells, near_duplicate_groups
 from crashwise.llm.recompression import remove_repeated_word_runs
 from crashwise.llm.suffix_arrays import remove_repeated_strings, suffix_array
 
@@ -112,9 +112,10 @@ def test_repeated_word_runs(docs, texts, no_docs):
     assert remove_repeated_word_runs(no_docs).count() == 0
 
 
-def test_near_duplicates(docs, texts, no_docs):
+def _similar_groups(texts):
+    """Each key's shingle count and the smallest key that links of similarity 0.75 reach, from all pairs."""
     sets = {}
-    for key, text, _ in texts:
+    for key, text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         sets[key] = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
     group = {k: k for k in sets}
@@ -123,12 +124,35 @@ def test_near_duplicates(docs, texts, no_docs):
             if None not in (a, b) and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if g == high else g for k, g in group.items()}
+    return {k: (len(s), group[k]) for k, s in sets.items()}
+
+
+def test_near_duplicates(docs, texts, no_docs):
     found = near_duplicate_groups(docs).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {k: (len(s), group[k]) for k, s in sets.items()}
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _similar_groups([t[:2] for t in texts])
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found if r["doc_id"] is not None)
     assert near_duplicate_groups(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("block", [3, 4096])
+def test_near_duplicates_that_no_star_links(spark, monkeypatch, block):
+    """Texts that drift away from each other share buckets with many that they aren't similar to."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    words = [f"w{i}" for i in range(400)]
+    texts = [((i * 37) % 101, " ".join(words[i * step: i * step + 60])) for i, step in enumerate([3] * 40 + [6] * 40)]
+    found = near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _similar_groups(texts)
+
+
+def test_copies_in_a_large_bucket_are_sent_once(spark):
+    members = spark.range(20_003).selectExpr("7L AS bucket", "id", "IF(id < 20000, 0L, id) AS component")
+    cells = comparison_cells(members).toPandas()
+    assert (cells[cells["id"] < 20_000].groupby("id").size() == 1).all()
+    assert (cells[cells["id"] >= 20_000].groupby("id").size() == 6).all()
+    outliers = cells[cells["id"] >= 20_000].merge(cells, on=["low", "high"])
+    assert len(outliers[["id_x", "id_y"]].drop_duplicates()) == 3 * 20_003
+
+
 def test_corpus_keeps_documents_with_a_short_benchmark_item(spark, tmp_path):
     spark.createDataFrame([("a", "river")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.createDataFrame([(1, "The river bends", "en", "s", 15), (None, "No stone", "en", "s", 8), (3, "River!", "en", "s", 6),
