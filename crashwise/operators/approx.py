@@ -11,17 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashwise.io import ensure_checkpoint_dir
+
 
 def distinct_estimate(df: DataFrame, groups: list[str], value: str, name: str,
-                      rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
+                      rsd: float = 0.01, exact_below: int = 100, keep_empty: bool = False) -> DataFrame:
     """Estimated distinct non-null `value`s per group; exact for small groups.
 
     Groups whose estimate is under twice `exact_below` get an exact count, so
-    every group whose true figure is below `exact_below` is exact.
+    every group whose true figure is below `exact_below` is exact.  Groups
+    without values are left out, or have 0 with `keep_empty`.  The estimates,
+    one row per group, are checkpointed, as both passes need them.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     estimates = (df.groupBy(*groups)
                  .agg(F.approx_count_distinct(value, rsd).cast("double").alias(name))
-                 .where(F.col(name) > 0))
+                 .where(F.lit(keep_empty) | (F.col(name) > 0)).checkpoint())
     small = estimates.where(F.col(name) < 2 * exact_below).select(*groups)
     exact = (df.where(F.col(value).isNotNull())
              .join(small, groups, "left_semi")

@@ -28,10 +28,7 @@ def approx_distinct_keys_by_factor(collisions: DataFrame) -> DataFrame:
 def approx_distinct_streets_by_borough(collisions: DataFrame) -> DataFrame:
     """Estimated distinct non-null streets per borough; boroughs without streets give 0."""
     dated = dated_collisions(collisions).select(F.col("borough").alias(S.BOROUGH), "on_street_name")
-    boroughs = dated.select(S.BOROUGH).distinct()
-    estimates = distinct_estimate(dated, [S.BOROUGH], "on_street_name", "EstimatedStreets")
-    return (boroughs.join(estimates, S.BOROUGH, "left")
-            .select(S.BOROUGH, F.coalesce("EstimatedStreets", F.lit(0.0)).alias("EstimatedStreets")))
+    return distinct_estimate(dated, [S.BOROUGH], "on_street_name", "EstimatedStreets", keep_empty=True)
 
 
 def approx_weekly_accident_percentiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crashwise import schema as S
 from crashwise.io import (
@@ -20,10 +21,14 @@ from crashwise.operators.cleaning import clean_records
 from crashwise.plans import reports as R
 from crashwise.sources.export_lines import (
     BOM, bad_line_reason, data_lines, field, header_text, is_data_line, scan_typed,
-    split_fields, typed_field)
+    split_fields, typed_field, typed_records)
 from crashwise.functions import parse_date_text, parse_time_text
 
 
+#: Fields of an export line that the cleaned table needs.
+LOADED_FIELDS = [S.DATE, S.BOROUGH, *S.FACTOR_SLOTS, S.UNIQUE_KEY, S.PERSONS_INJURED, S.PERSONS_KILLED]
+
+
 def load_export_files(lines: DataFrame) -> DataFrame:
     """Cleaned report input from export lines: dated records, borough defaulted, with line_id."""
     return clean_records(scan_typed(lines), extra=["line_id"])
@@ -67,11 +72,15 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
 def load_with_quarantine(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write bad lines to a quarantine table, then load and store the remaining lines.
 
-    Returns the stored quarantine table and the stored cleaned table.
+    Lines are parsed and checked once, into a stored table of typed records
+    with the failed check; both results are read from it.  Returns the stored
+    quarantine table and the stored cleaned table.
     """
-    quarantine = write_table(quarantine_bad_lines(lines), f"{out_dir}/quarantine")
-    good = _with_reason(lines).where(F.col("reason").isNull()).select(lines.columns)
-    cleaned = write_table(load_export_files(good), f"{out_dir}/cleaned")
+    place = ["line_id", "file_name", "line_no", "reason"]
+    needed = T.StructType([f for f in S.COLLISION_SCHEMA.fields if f.name in LOADED_FIELDS])
+    checked = write_table(typed_records(_with_reason(lines), needed, keep=place), f"{out_dir}/checked")
+    quarantine = write_table(checked.where(F.col("reason").isNotNull()).select(*place), f"{out_dir}/quarantine")
+    cleaned = write_table(clean_records(checked.where(F.col("reason").isNull()), extra=["line_id"]), f"{out_dir}/cleaned")
     return quarantine, cleaned
 
 
@@ -219,19 +228,26 @@ def with_published_titles(report: DataFrame) -> DataFrame:
 
 
 def write_report_files(clean: DataFrame, out_dir: str) -> DataFrame:
-    """Save each report as one sorted CSV file with a header; describe what was written."""
+    """Save each report as one sorted CSV file with a header; describe what was written.
+
+    The weekly report is summed from the borough-weekly one, which stays cached meanwhile.
+    """
     spark = clean.sparkSession
+    borough_weekly = R.borough_weekly_stats(clean).persist()
     reports = [
-        ("weekly_lethal", R.weekly_lethal_accidents(clean), SORT_WEEKLY),
+        ("weekly_lethal", R.weekly_lethal_from_borough_weekly(borough_weekly), SORT_WEEKLY),
         ("factor_severity", R.factor_severity(clean), SORT_FACTORS),
-        ("borough_weekly", R.borough_weekly_stats(clean), SORT_BOROUGH_WEEKLY),
+        ("borough_weekly", borough_weekly, SORT_BOROUGH_WEEKLY),
     ]
     written = []
-    for name, report, order in reports:
-        path = f"{out_dir}/{name}"
-        write_single_csv(with_published_titles(report), path, order)
-        text = spark.read.text(path)
-        written.append((name, text.count() - 1, text.first()[0]))
+    try:
+        for name, report, order in reports:
+            path = f"{out_dir}/{name}"
+            write_single_csv(with_published_titles(report), path, order)
+            text = spark.read.text(path)
+            written.append((name, text.count() - 1, text.first()[0]))
+    finally:
+        borough_weekly.unpersist()
     return spark.createDataFrame(written, "report string, data_rows bigint, header string")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from crashwise import schema as S
 from crashwise.functions import fold_text, hour_of_time_text, is_lethal, lethal_percentage
+from crashwise.io import new_shared_dir, write_table
 from crashwise.operators.cleaning import dated_collisions
 from crashwise.operators.factors import factor_mentions, pairs_with_fixed_survivor
 from crashwise.plans.profiles import FACTOR_COLUMNS, VEHICLE_COLUMNS
@@ -57,8 +58,8 @@ def risk_pipeline(reg: float = 0.001) -> Pipeline:
         CountVectorizer(inputCol="factors", outputCol="factor_vec", vocabSize=1 << 20, binary=True),
         CountVectorizer(inputCol="vehicles", outputCol="vehicle_vec", vocabSize=1 << 20, binary=True),
     ]
-    for c in ("borough", "hour", "weekday"):
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
+    labels = ["borough", "hour", "weekday"]
+    stages.append(StringIndexer(inputCols=labels, outputCols=[f"{c}_idx" for c in labels], handleInvalid="keep"))
     stages.append(OneHotEncoder(inputCols=["borough_idx", "hour_idx", "weekday_idx"],
                                 outputCols=["borough_vec", "hour_vec", "weekday_vec"], handleInvalid="keep"))
     stages.append(VectorAssembler(
@@ -71,7 +72,11 @@ def risk_pipeline(reg: float = 0.001) -> Pipeline:
 
 def train_risk_model(collisions: DataFrame, model_path: str | None = None) -> PipelineModel:
     """Fit on dated records with a known killed count that are not held out; save if a path is given."""
-    rows = (risk_features(collisions)
+    return _fit(risk_features(collisions), model_path)
+
+
+def _fit(features: DataFrame, model_path: str | None) -> PipelineModel:
+    rows = (features
             .where(F.col("persons_killed").isNotNull() & ~is_held_out())
             .withColumn("label", is_lethal("persons_killed").cast("double")))
     model = risk_pipeline().fit(rows)
@@ -82,15 +87,23 @@ def train_risk_model(collisions: DataFrame, model_path: str | None = None) -> Pi
 
 def score_held_out(collisions: DataFrame, model: PipelineModel) -> DataFrame:
     """Probability of a lethal outcome for every held-out record, repeats included."""
-    rows = risk_features(collisions).where(F.col("persons_killed").isNotNull() & is_held_out())
+    return _score(risk_features(collisions), model)
+
+
+def _score(features: DataFrame, model: PipelineModel) -> DataFrame:
+    rows = features.where(F.col("persons_killed").isNotNull() & is_held_out())
     prob = vector_to_array("probability")[1]
     return model.transform(rows).select("unique_key", "crash_date", prob.alias("score"))
 
 
 def lethal_risk_model(collisions: DataFrame, model_path: str) -> DataFrame:
-    """Train, save the model to `model_path`, load it back and score the held-out records."""
-    train_risk_model(collisions, model_path)
-    return score_held_out(collisions, PipelineModel.load(model_path))
+    """Train, save the model to `model_path`, load it back and score the held-out records.
+
+    The features are computed once and stored in the shared folder; encoders, fit and scores read them there.
+    """
+    features = write_table(risk_features(collisions), new_shared_dir(collisions.sparkSession, "risk-features"))
+    _fit(features, model_path)
+    return _score(features, PipelineModel.load(model_path))
 
 
 # ---------------------------------------------------------------- hotspots
