@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashwise.io import ensure_checkpoint_dir, new_shared_dir, write_table
+from crashwise.llm.joins import join_owners
 from crashwise.llm.shingles import shingle_sets
 from crashwise.llm.words import mix
 from crashwise.operators.graph import connected_components
@@ -41,8 +42,6 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 #: Texts that one task compares where a star left a bucket in several groups.
 BLOCK_TEXTS = 4096
-#: Tasks that share the rows of one bucket, or of one set that many texts have.
-SHARES = 8
 
 
 @lru_cache(maxsize=1)
@@ -151,13 +150,6 @@ def _links_between_groups(table: pa.Table) -> pa.Table:
     return pa.table({"id": pa.array([a for a, _ in found], pa.int64()), "centre": pa.array([b for _, b in found], pa.int64())})
 
 
-def _with_owner(rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
-    """Join `rows` to their key's only row in `owners`, each key's rows shared out to several tasks."""
-    shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))
-    return (rows.withColumn("share", F.pmod(F.hash("id"), F.lit(SHARES)))
-            .join(owners.withColumn("share", shares), [key, "share"]).drop("share"))
-
-
 def comparison_cells(labelled: DataFrame) -> DataFrame:
     """Where the members (`bucket`, `id`, `component`) of buckets in several groups meet: cells `low`, `high`.
 
@@ -203,12 +195,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     # Texts with the same shingle set are linked through the smallest of them, which alone goes on.
     owners = usable.groupBy("set_id").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
-    copies = (_with_owner(usable.select("id", "set_id"), owners, "set_id").where("id != owner")
+    copies = (join_owners(usable.select("id", "set_id"), owners, ["set_id"]).where("id != owner")
               .select("id", F.col("owner").alias("centre")))
     single = usable.groupBy("set_id").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     placed = single.select("id", F.explode("bands").alias("bucket")).distinct()
     shared = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("centre")).where("n > 1")
-    members = write_table(_with_owner(placed, shared, "bucket").select("bucket", "id", "centre"), f"{root}/members")
+    members = write_table(join_owners(placed, shared, ["bucket"]).select("bucket", "id", "centre"), f"{root}/members")
     texts = write_table(named.join(members.select("id").distinct(), "id", "left_semi"), f"{root}/texts")
 
     centres = texts.select(F.col("id").alias("centre"), F.col("text").alias("centre_text"))

@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crashwise.llm.joins import join_owners
 from crashwise.llm.words import byte_run_hashes, mix
 
 #: Text that one task holds at a time.
@@ -127,7 +128,7 @@ def whole_copies(texts: DataFrame) -> DataFrame:
     prints = texts.where("id is not null and text is not null").select(
         "row", "id", F.xxhash64("text").alias("one"), F.hash("text").alias("two"), F.octet_length("text").alias("size"))
     owners = prints.groupBy("one", "two", "size").agg(F.min("id").alias("owner"), F.max("id").alias("last"))
-    return (prints.join(owners.where("owner < last"), ["one", "two", "size"]).where("owner < id")
+    return (join_owners(prints, owners.where("owner < last"), ["one", "two", "size"]).where("owner < id")
             .select(F.col("row").alias("copy")))
 
 
