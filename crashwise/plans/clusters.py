@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashwise.io import new_shared_dir, write_table
+from crashwise.operators.dense_areas import parts_of_areas
 from crashwise.operators.graph import connected_components
 
 EARTH_RADIUS = 6_371_000.0
@@ -21,14 +22,6 @@ def has_valid_position() -> Column:
     return F.coalesce(~((lat == 0) & (lon == 0)) & (F.abs(lat) <= 90) & (F.abs(lon) <= 180), F.lit(False))
 
 
-def _within(metres: float) -> Column:
-    """The great-circle distance of a and b is at most `metres`."""
-    lat = [F.radians(F.col(f"{side}.lat")) for side in "ab"]
-    apart = F.radians(F.col("b.lon") - F.col("a.lon"))
-    half = F.pow(F.sin((lat[1] - lat[0]) / 2), 2) + F.cos(lat[0]) * F.cos(lat[1]) * F.pow(F.sin(apart / 2), 2)
-    return 2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(half, F.lit(1.0)))) <= metres
-
-
 def crash_site_clusters(collisions: DataFrame, metres: float = 100.0, least_points: int = 5, share: int = 10_000) -> DataFrame:
     """Dense areas of collisions with their members, by density clustering.
 
@@ -36,11 +29,9 @@ def crash_site_clusters(collisions: DataFrame, metres: float = 100.0, least_poin
     all, lie within `metres` of it; dense points near each other share an area,
     and points near a dense one belong to it too.
 
-    Collisions at one position are counted together, so what is compared are
-    the different positions within `metres` of one another, which the
-    resolution of the coordinates bounds.  They meet in cubes with edges of
-    `metres` laid over the globe, to which each position and its copies for
-    the neighbouring cubes go; no pole or date line needs care.
+    Collisions at one position are counted together.  Positions go to tiles of
+    the globe with those around them; each tile finds its dense parts and their
+    members, mostly by counts alone, and linked parts make the areas.
     """
     spark = collisions.sparkSession
     points = (collisions.where(F.col("crash_date").isNotNull() & F.col("unique_key").isNotNull())
@@ -54,23 +45,12 @@ def crash_site_clusters(collisions: DataFrame, metres: float = 100.0, least_poin
     total = places.agg(F.sum("n")).first()[0] or 0
     enough = max(least_points, Fraction(total, share))
 
-    lat, lon = F.radians("lat"), F.radians("lon")
-    axes = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    cube = [F.floor(axis * EARTH_RADIUS / metres).alias(name) for axis, name in zip(axes, "xyz", strict=True)]
-    homes = places.select("lat", "lon", "key", "n", "lethal", *cube)
-    copies = homes
-    for name in "xyz":
-        copies = copies.withColumn(name, F.explode(F.array(F.col(name) - 1, F.col(name), F.col(name) + 1)))
-    a, b = homes.alias("a"), copies.alias("b")
-    near = write_table(a.join(b, [F.col(f"a.{name}") == F.col(f"b.{name}") for name in "xyz"]).where(_within(metres)).select(
-        F.col("a.key").alias("key"), F.col("b.key").alias("other"), F.col("b.n").alias("n")), new_shared_dir(spark, "near_places"))
-    dense = near.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= F.lit(math.ceil(enough))).select("key")
-    dense = write_table(dense, new_shared_dir(spark, "dense_places"))
-    from_dense = near.join(dense, "key")
-    edges = from_dense.join(dense.select(F.col("key").alias("other")), "other").select(F.col("key").alias("src"), F.col("other").alias("dst"))
-    areas = connected_components(dense.select(F.col("key").alias("node")), edges)
-    members = (from_dense.join(areas, F.col("key") == F.col("node")).select(F.col("component").alias("Area"), F.col("other").alias("key"))
-               .distinct().join(places.select("key", "n", "lethal"), "key"))
+    found = write_table(parts_of_areas(places, metres, EARTH_RADIUS, math.ceil(enough)), new_shared_dir(spark, "area_parts"))
+    counted = found.where("other is null")
+    areas = connected_components(counted.select("node"), found.where("other is not null").select(
+        F.col("node").alias("src"), F.col("other").alias("dst")))
+    members = counted.join(areas, "node").select(F.col("component").alias("Area"), "point", "n", "lethal")
+    members = members.where("point is null").unionByName(members.where("point is not null").dropDuplicates(["Area", "point"]))
     return members.groupBy("Area").agg(F.sum("n").alias("Collisions"), F.sum("lethal").alias("LethalCollisions"))
 
 

@@ -99,3 +99,24 @@ def test_without_rows(spark):
     assert clusters.crash_site_clusters(none).count() == 0
     assert {(r["NearPairs"], r["ExpectedPairs"]) for r in clusters.near_repeat_test(none).collect()} == {(0, None)}
     assert set(none.columns) < set(S.TABLE_COLUMNS)
+
+
+def test_crowded_places_are_counted_without_listing_their_pairs(spark):
+    rng = random.Random(3)
+    rows = [(f"{i:05d}", DAY, single(41 + rng.gauss(0, 0.002)), single(-72.5 + rng.gauss(0, 0.002)), i % 9 == 0) for i in range(4000)]
+    points = {r[0]: (r[2], r[3]) for r in rows}
+    frame = rows_frame(spark, [(*r[:4], int(r[4])) for r in rows])
+    near = {a: {b for b, q in points.items() if abs(p[0] - q[0]) < 0.001 and distance(p, q) <= 100} for a, p in points.items()}
+    dense = {a for a in points if len(near[a]) >= 150}
+    areas, left = [], set(dense)
+    while left:
+        area, open_ = set(), [left.pop()]
+        while open_:
+            area.add(point := open_.pop())
+            open_ += (new := near[point] & left)
+            left -= new
+        members = set().union(*(near[p] for p in area))
+        areas.append((min(area), len(members), sum(int(m) % 9 == 0 for m in members)))
+    assert dense and sorted(map(tuple, clusters.crash_site_clusters(frame, least_points=150).collect())) == sorted(areas)
+    places = frame.selectExpr("cast(latitude as double) lat", "cast(longitude as double) lon", "unique_key key", "1L n", "0L lethal")
+    assert clusters.parts_of_areas(places, 100.0, clusters.EARTH_RADIUS, 150).count() < len(rows)
