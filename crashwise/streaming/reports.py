@@ -28,10 +28,15 @@ from crashwise.plans import reports as R
 from crashwise.sources.export_lines import field, is_data_line, split_fields
 
 
-def read_export_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Export lines from parquet files landing in `folder`, oldest files first."""
+def read_export_line_stream(spark: SparkSession, folder: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """Export lines from parquet files landing in `folder`, oldest files first.
+
+    A batch takes the files that have arrived, up to about `bytes_per_batch`:
+    each batch has its own cost for state and results, which many small files
+    would otherwise multiply.
+    """
     return (spark.readStream.schema(S.EXPORT_LINE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", bytes_per_batch)
             .option("recursiveFileLookup", "true")
             .parquet(folder))
 

@@ -47,6 +47,16 @@ def test_weekly_stream_equals_batch(spark, odd, tmp_path):
     assert_same_rows(got.collect(), R.weekly_lethal_accidents(X.load_export_files(lines)).collect())
 
 
+@pytest.mark.parametrize("start", [SR.start_factor_severity])
+def test_small_files_share_a_batch(spark, odd, tmp_path, start):
+    lines = spark.read.parquet(os.path.join(odd, "collision_export_lines.parquet")).limit(60)
+    lines.repartition(6).write.parquet(str(tmp_path / "landing/slice=0"))
+    query = start(SR.read_export_line_stream(spark, str(tmp_path / "landing")), str(tmp_path / "result"), str(tmp_path / "checkpoint"))
+    query.processAllAvailable()
+    query.stop()
+    assert [f for f in os.listdir(tmp_path / "checkpoint/commits") if f.isdigit()] == ["0"]
+
+
 def test_factor_stream_counts_pairs_once(spark, odd, tmp_path):
     lines = spark.read.parquet(os.path.join(odd, "collision_export_lines.parquet"))
     report = _run_twice(spark, lines, SR.start_factor_severity, str(tmp_path), SR.read_factor_severity)
