@@ -47,7 +47,7 @@ def test_weekly_stream_equals_batch(spark, odd, tmp_path):
     assert_same_rows(got.collect(), R.weekly_lethal_accidents(X.load_export_files(lines)).collect())
 
 
-@pytest.mark.parametrize("start", [SR.start_factor_severity, SR.start_arrival_counts])
+@pytest.mark.parametrize("start", [SR.start_factor_severity, SR.start_arrival_counts, SR.start_borough_weekly])
 def test_small_files_share_a_batch(spark, odd, tmp_path, start):
     lines = spark.read.parquet(os.path.join(odd, "collision_export_lines.parquet")).limit(60)
     lines.repartition(6).write.parquet(str(tmp_path / "landing/slice=0"))
