@@ -21,7 +21,9 @@ def distinct_estimate(df: DataFrame, groups: list[str], value: str, name: str,
     Groups whose estimate is under twice `exact_below` get an exact count, so
     every group whose true figure is below `exact_below` is exact.  Groups
     without values are left out, or have 0 with `keep_empty`.  The estimates,
-    one row per group, are checkpointed, as both passes need them.
+    one row per group, are checkpointed, as both passes need them.  The names
+    of the small groups go to every task, so the rows of a large group are
+    dropped where they are read instead of meeting in one task.
     """
     ensure_checkpoint_dir(df.sparkSession)
     estimates = (df.groupBy(*groups)
@@ -29,7 +31,7 @@ def distinct_estimate(df: DataFrame, groups: list[str], value: str, name: str,
                  .where(F.lit(keep_empty) | (F.col(name) > 0)).checkpoint())
     small = estimates.where(F.col(name) < 2 * exact_below).select(*groups)
     exact = (df.where(F.col(value).isNotNull())
-             .join(small, groups, "left_semi")
+             .join(F.broadcast(small), groups, "left_semi")
              .groupBy(*groups).agg(F.count_distinct(value).cast("double").alias("_exact")))
     return (estimates.join(exact, groups, "left")
             .select(*groups, F.coalesce("_exact", F.col(name)).alias(name)))

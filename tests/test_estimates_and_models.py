@@ -8,6 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from crashwise.operators.approx import distinct_estimate
 from crashwise import jobs
 from crashwise.plans import exploration as E
 from crashwise.plans import models as M
@@ -150,3 +151,12 @@ def test_risk_model_quality_on_held_out_rows(spark, data_dir):
     out = jobs.lethal_risk_model(spark, tables)
     assert out.count() == held.count()
     assert out.where("score < 0 OR score > 1").count() == 0
+
+
+def test_exact_counts_drop_large_groups_before_any_shuffle(spark):
+    df = spark.range(3000).selectExpr("if(id < 20, 'small', 'large') as g", "cast(id as string) as v")
+    counted = distinct_estimate(df, ["g"], "v", "n")
+    plan = counted._jdf.queryExecution().sparkPlan().toString()
+    semi = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin" in line for line in semi)
+    assert {r["g"]: r["n"] for r in counted.collect()}["small"] == 20
