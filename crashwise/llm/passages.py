@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crashwise.llm.joins import join_owners
-from crashwise.llm.words import byte_run_hashes, mix
+from crashwise.llm.words import byte_column, byte_run_hashes, mix
 
 #: Text that one task holds at a time.
 CHUNK_BYTES = 4 << 20
@@ -141,6 +141,19 @@ def sources_of(texts: pa.Table, copies: pa.Table) -> tuple[pa.Array, np.ndarray,
             texts.column("row").to_numpy().astype(np.int64))
 
 
+def packed_runs(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The runs of an array that stop at `ends` as one binary value each."""
+    offsets = np.concatenate([[0], ends]).astype(np.int64) * values.itemsize
+    data = pa.py_buffer(np.ascontiguousarray(values))
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), data]).cast(pa.binary())
+
+
+def unpacked_runs(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a column of packed runs, and where each run starts (one entry more than runs)."""
+    data, offsets = byte_column(column)
+    return np.frombuffer(data.tobytes(), kind), offsets // np.dtype(kind).itemsize
+
+
 def packed_keys(anchors: np.ndarray, buckets: int) -> np.ndarray:
     """Bucket and 32 further bits of an anchor, in one number."""
     spread = mix(anchors)
@@ -167,30 +180,38 @@ def send_anchors(cut: Callable[[pa.Array], Iterator], buckets: int):
         keys = (packed & LOW).astype(np.uint32)
         chunk = table.column("chunk")[0].as_py() if len(table) else None
         return pa.table({"bucket": pa.array(used.astype(np.int32)), "chunk": pa.array([chunk] * len(used), pa.int32()),
-                         "keys": pa.array([x.tobytes() for x in np.split(keys, at[1:])][: len(used)], pa.binary())})
+                         "keys": packed_runs(keys, np.append(at[1:], len(keys))[: len(used)])})
 
     return send
 
 
 def return_shared(table: pa.Table) -> pa.Table:
     """Of a bucket's anchors, return to each chunk those that were sent more than once."""
-    parts = [np.frombuffer(x, np.uint32) for x in table.column("keys").to_pylist()]
-    values, counts = np.unique(np.concatenate(parts), return_counts=True)
-    shared = values[counts > 1]
-    kept = [np.unique(x[np.isin(x, shared)]).tobytes() for x in parts]
-    return pa.table({"chunk": table.column("chunk"), "bucket": table.column("bucket"), "keys": pa.array(kept, pa.binary())})
+    keys, begin = unpacked_runs(table.column("keys"), np.uint32)
+    part = np.repeat(np.arange(len(table), dtype=np.uint64), np.diff(begin))
+    sent = np.sort(keys.astype(np.uint64) << HALF | part)
+    first = np.flatnonzero(np.append(True, sent[1:] >> HALF != sent[:-1] >> HALF)[: len(sent)])
+    count = np.diff(np.append(first, len(sent)))
+    kept = np.unique(sent[np.repeat(count > 1, count)])
+    kept = np.sort((kept & LOW) << HALF | kept >> HALF)  # by chunk, then by anchor
+    ends = np.searchsorted(kept >> HALF, np.arange(len(table), dtype=np.uint64), side="right")
+    return pa.table({"chunk": table.column("chunk"), "bucket": table.column("bucket"),
+                     "keys": packed_runs((kept & LOW).astype(np.uint32), ends)})
 
 
 def shared_keys(shared: pa.Table) -> np.ndarray:
     """The packed anchors that `return_shared` returned to a chunk, sorted."""
-    return np.sort(np.concatenate([np.empty(0, np.uint64), *(
-        (np.uint64(b) << HALF) | np.frombuffer(k, np.uint32).astype(np.uint64)
-        for b, k in zip(shared.column("bucket").to_pylist(), shared.column("keys").to_pylist(), strict=True))]))
+    keys, begin = unpacked_runs(shared.column("keys"), np.uint32)
+    return np.sort(np.repeat(shared.column("bucket").to_numpy().astype(np.uint64), np.diff(begin)) << HALF | keys)
+
+
+def _piece_prints(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return byte_run_hashes(data, begin, end, seed=1)
 
 
 def _piece_ids(p: Pieces) -> np.ndarray:
     """Fingerprints of the pieces' bytes and anchors."""
-    return byte_run_hashes(p.data, p.begin, p.end, seed=1) ^ p.anchor
+    return _piece_prints(p.data, p.begin, p.end) ^ p.anchor
 
 
 def _send_pieces(method: Method, buckets: int):
@@ -218,16 +239,15 @@ def _send_pieces(method: Method, buckets: int):
         head = np.flatnonzero(new)
         last = owner[np.append(head[1:], len(ids)) - 1] if len(ids) else owner
         used, at = np.unique(bucket[head], return_index=True)
-        rows = []
-        for a, b in zip(at.tolist(), [*at[1:].tolist(), len(head)], strict=True):
-            own = [pieces[i] for i in order[head[a:b]].tolist()]
-            rows.append((ids[head[a:b]].tobytes(), owner[head[a:b]].tobytes(), last[a:b].tobytes(),
-                         np.fromiter(map(len, own), np.int32, b - a).tobytes(), b"".join(own)))
-        columns = list(zip(*rows, strict=True)) or [[]] * 5
+        ends = np.append(at[1:], len(head))[: len(used)]
+        own = [pieces[i] for i in order[head].tolist()]
+        size = np.fromiter(map(len, own), np.int32, len(own))
+        data = np.frombuffer(b"".join(own), np.uint8)
         chunk = texts.column("chunk")[0].as_py() if len(texts) else None
-        return pa.table({"bucket": pa.array(used.astype(np.int32)), "chunk": pa.array([chunk] * len(used), pa.int32())}
-                        | {k: pa.array(c, pa.binary()) for k, c in zip(("ids", "owner", "last", "size", "data"), columns,
-                                                                       strict=True)})
+        return pa.table({
+            "bucket": pa.array(used.astype(np.int32)), "chunk": pa.array([chunk] * len(used), pa.int32()),
+            "ids": packed_runs(ids[head], ends), "owner": packed_runs(owner[head], ends), "last": packed_runs(last, ends),
+            "size": packed_runs(size, ends), "data": packed_runs(data, np.append(0, np.cumsum(size, dtype=np.int64))[ends])})
 
     return send
 
@@ -236,12 +256,12 @@ def _first_owners(method: Method):
     """For each chunk's pieces, the windows that a smaller key has, and the smallest such key."""
 
     def find(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
-        parts, lasts, sizes = read("ids", np.uint64), read("last", np.int64), read("size", np.int32)
-        ids, at, piece_of = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
+        sent, begins = unpacked_runs(table.column("ids"), np.uint64)
+        last, size = (unpacked_runs(table.column(name), kind)[0] for name, kind in (("last", np.int64), ("size", np.int32)))
+        ids, at, piece_of = np.unique(sent, return_index=True, return_inverse=True)
         owner = np.full(len(ids), np.iinfo(np.int64).max)
-        np.minimum.at(owner, piece_of, np.concatenate(read("owner", np.int64)))
-        size = np.concatenate(sizes).astype(np.int64)
+        np.minimum.at(owner, piece_of, unpacked_runs(table.column("owner"), np.int64)[0])
+        size = size.astype(np.int64)
         begin = np.cumsum(size) - size
         raw = b"".join(table.column("data").to_pylist())
         data = np.frombuffer(b"".join(raw[a:a + n] for a, n in zip(begin[at].tolist(), size[at].tolist(), strict=True)),
@@ -251,27 +271,29 @@ def _first_owners(method: Method):
         counts = method.windows(data, offsets)
         piece = np.repeat(np.arange(len(counts)), counts)
         offset = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-        order, new = method.equal(data, offsets, piece, offset)
-        groups = np.flatnonzero(new)
-        held = np.empty(len(piece), dtype=np.int64)
-        held[order] = np.repeat(np.minimum.reduceat(owner[piece[order]], groups), np.diff(np.append(groups, len(piece))))
+        held = owner[piece]
+        # A piece that alone has its anchor shares no window with another one.
+        _, anchor, pieces = np.unique(ids ^ _piece_prints(data, offsets[:-1], offsets[1:]), return_inverse=True, return_counts=True)
+        met = pieces[anchor] > 1
+        if met.any():
+            some = np.flatnonzero(met[piece])
+            sizes = np.diff(offsets)
+            order, new = method.equal(data[np.repeat(met, sizes)], np.concatenate([[0], np.cumsum(sizes[met])]),
+                                      (np.cumsum(met) - 1)[piece[some]], offset[some])
+            order, groups = some[order], np.flatnonzero(new)
+            held[order] = np.repeat(np.minimum.reduceat(held[order], groups), np.diff(np.append(groups, len(order))))
         cut = np.ones(len(piece), dtype=bool)
         cut[1:] = (piece[1:] != piece[:-1]) | (held[1:] != held[:-1])
         start = np.flatnonzero(cut)
         run = np.diff(np.append(start, len(piece)))
         first_run = np.searchsorted(piece[start], np.arange(len(ids) + 1))
 
-        rows, place = [], 0
-        for own, last in zip(parts, lasts, strict=True):
-            mine = piece_of[place: place + len(own)]
-            place += len(own)
-            which, runs = expanded(first_run[mine], first_run[mine + 1])
-            useful = held[start[runs]] < last[which]
-            which, runs = which[useful], runs[useful]
-            rows.append(tuple(x.tobytes() for x in (
-                own[which], offset[start[runs]], run[runs], held[start[runs]])))
-        return pa.table({"chunk": table.column("chunk")} | {
-            k: pa.array(c, pa.binary()) for k, c in zip(FOUND, zip(*rows, strict=True), strict=True)})
+        which, runs = expanded(first_run[piece_of], first_run[piece_of + 1])
+        useful = held[start[runs]] < last[which]
+        which, runs = which[useful], runs[useful]
+        ends = np.searchsorted(which, begins[1:])
+        return pa.table({"chunk": table.column("chunk")} | {name: packed_runs(values, ends) for name, values in zip(
+            FOUND, (sent[which], offset[start[runs]], run[runs], held[start[runs]]), strict=True)})
 
     return find
 

@@ -57,7 +57,7 @@ def _cut(column: pa.Array, crowded: np.ndarray = NO_ANCHORS) -> Iterator[Pieces]
 
 def _names(keys: np.ndarray) -> tuple[np.ndarray, int]:
     """Ranks from 1 of the values, equal for equal values, and their number."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     ordered = keys[order]
     new = np.ones(len(keys), dtype=np.int64)
     new[1:] = ordered[1:] != ordered[:-1]
@@ -93,7 +93,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     ranks = len(sampled) + 1
     rest = np.arange(0, n, 3)
     keys = _pairs(t[rest], rank[rest + 1], ranks)
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)  # no two are equal
     rest, keys = rest[order], keys[order]
     one, two = ordered[ordered % 3 == 1], ordered[ordered % 3 == 2]
     both = np.concatenate([rest, two])

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -76,6 +77,23 @@ def test_common_phrase_spreads_over_all_word_buckets(spark):
     assert changed == {i: str(i * 7919) for i in range(2, 20_000, 2)}
 
 
+def test_sharing_an_anchor_costs_no_more_with_many_chunks():
+    """Each of many chunks gets back what others have too, in time that grows with the anchors alone."""
+    rng = np.random.default_rng(3)
+    anchors = rng.integers(0, 1 << 32, 200_000, dtype=np.uint32)
+    sent = [np.unique(rng.choice(anchors, 100)) for _ in range(2_000)]
+    sent[0] = np.sort(np.append(sent[0], [7, 7]).astype(np.uint32))  # two texts of one chunk have it
+    table = pa.table({"bucket": pa.array([0] * len(sent), pa.int32()), "chunk": pa.array(range(len(sent)), pa.int32()),
+                      "keys": pa.array([x.tobytes() for x in sent], pa.binary())})
+    began = time.process_time()
+    back = passages.return_shared(table)
+    assert time.process_time() - began < 2
+    values, counts = np.unique(np.concatenate(sent), return_counts=True)
+    shared = set(values[counts > 1].tolist())
+    assert [np.frombuffer(x, np.uint32).tolist() for x in back.column("keys").to_pylist()] == [
+        sorted(shared & set(x.tolist())) for x in sent]
+
+
 def test_counts_and_digests_of_removed_text(spark, docs, texts, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     words = [(k, re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode())) for k, t, _ in texts]
