@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,22 +41,46 @@ def _collision_facts(collisions: DataFrame) -> DataFrame:
         any_order(FACTORS).alias("factors"), any_order(VEHICLES).alias("vehicles"))
 
 
-def _blocks(minutes: int) -> Column:
-    """Keys that two reports of one collision share: the day, a span of time, and the place or all details.
+def _coded(facts: DataFrame) -> DataFrame:
+    """The same facts with fingerprints for the texts that are only compared for equality."""
+    texts = ["street", "borough", *DETAILS]
+    return facts.select("unique_key", "crash_date", "minute", "lat", "lon",
+                        *(F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias(c) for c in texts))
 
-    Spans and grid cells come in two grids, shifted by half, so that near
-    values meet in one of them even when a border of the other parts them.
+
+def _cell(side: str, half: float) -> list[Column]:
+    return [F.floor(F.col(f"{side}{c}") * 100 + half) for c in ("lat", "lon")]
+
+
+def _span(minute: Column, minutes: int) -> Column:
+    return F.coalesce(F.floor(minute / (8 * minutes)).cast("int"), F.lit(-1))
+
+
+def _meetings(records: DataFrame, minutes: int) -> DataFrame:
+    """Each record, with all that is compared, in a block for every kind of place and span of time.
+
+    Grid cells come in two grids, shifted by half, so that near values meet in
+    one of them even when a border of the other parts them.  A record shortly
+    before the end of a span also goes to the next one.
     """
-    keys = []
-    for shift in (0, 1):
-        span = F.coalesce(F.floor((F.col("minute") + shift * minutes) / (2 * minutes)).cast("int"), F.lit(-1))
-        for half in (0.0, 0.5):
-            keys.append(F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.xxhash64(
-                F.lit(f"cell{shift}{half}"), "crash_date", span, F.floor(F.col("lat") * 100 + half), F.floor(F.col("lon") * 100 + half))))
-        keys.append(F.when(F.col("street").isNotNull(), F.xxhash64(F.lit(f"street{shift}"), "crash_date", span, "street")))
-        keys.append(F.when(F.col("factors").isNotNull() & F.col("vehicles").isNotNull(),
-                           F.xxhash64(F.lit(f"details{shift}"), "crash_date", span, *DETAILS)))
-    return F.array_distinct(F.array_compact(F.array(*keys)))
+    located = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    blocks = F.array(*(F.when(located, F.xxhash64("crash_date", *_cell("", half))) for half in (0.0, 0.5)),
+                     F.when(F.col("street").isNotNull(), F.xxhash64("crash_date", "street")),
+                     F.when(F.col("factors").isNotNull() & F.col("vehicles").isNotNull(), F.xxhash64("crash_date", *DETAILS)))
+    spans = F.array_distinct(F.array(_span(F.col("minute"), minutes), _span(F.col("minute") + minutes, minutes)))
+    return (records.select("*", F.posexplode(blocks).alias("kind", "block")).where("block is not null").drop("crash_date")
+            .withColumn("span", F.explode(spans)).repartition("block", "kind", "span"))
+
+
+def _meeting_pairs(sent: DataFrame, minutes: int) -> DataFrame:
+    """Pairs a and b of one block at most `minutes` apart, each in the later record's span and the first kind they share."""
+    same_cell = [(x[0] == y[0]) & (x[1] == y[1]) for x, y in ((_cell("a.", half), _cell("b.", half)) for half in (0.0, 0.5))]
+    first = F.when(same_cell[0], 0).when(same_cell[1], 1).when(F.col("a.street") == F.col("b.street"), 2).otherwise(3)
+    apart = F.abs(F.col("a.minute") - F.col("b.minute"))
+    meet = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("block", "kind", "span")]
+    return (sent.alias("a").join(sent.alias("b"), meet)
+            .where((F.col("a.unique_key") < F.col("b.unique_key")) & (apart.isNull() | (apart <= minutes)))
+            .where((F.col("a.kind") == first) & (F.col("a.span") == _span(F.greatest("a.minute", "b.minute"), minutes))))
 
 
 def _compared(pairs: DataFrame) -> DataFrame:
@@ -115,20 +140,19 @@ def same_collision_candidates(collisions: DataFrame, minutes: int = 15) -> DataF
     all details are compared, so a street that holds much of the data fills no
     task.  How telling an agreement is comes from the data: by chance from as
     many random pairs as there are records, for true pairs by expectation
-    maximisation over the few patterns of agreement.
+    maximisation over the few patterns of agreement.  Pairs are found twice,
+    to count their patterns and to keep the likely ones, as their number may
+    grow with the square of the records.
     """
     spark = collisions.sparkSession
     facts = write_table(_collision_facts(collisions), new_shared_dir(spark, "collision_facts"))
-    keys = facts.select("unique_key", F.explode(_blocks(minutes)).alias("block"))
-    pairs = (keys.alias("x").join(keys.alias("y"), "block").where("x.unique_key < y.unique_key")
-             .select(F.col("x.unique_key").alias("one"), F.col("y.unique_key").alias("two")).distinct())
-    apart = F.abs(F.col("a.minute") - F.col("b.minute"))
-    compared = write_table(_compared(
-        pairs.join(facts.alias("a"), F.col("one") == F.col("a.unique_key")).join(facts.alias("b"), F.col("two") == F.col("b.unique_key"))
-        .where(apart.isNull() | (apart <= minutes))), new_shared_dir(spark, "collision_pairs"))
+    records = _coded(facts)
+    sent = _meetings(records, minutes).persist(StorageLevel.DISK_ONLY)
+    sent.count()  # the stored partitions then serve both joins without another shuffle
+    compared = _compared(_meeting_pairs(sent, minutes))
 
     size = max(facts.count(), 1)
-    draw = [facts.withColumn("ball", F.pmod(F.xxhash64(F.lit(side), "unique_key"), F.lit(size))).alias(side) for side in "ab"]
+    draw = [records.withColumn("ball", F.pmod(F.xxhash64(F.lit(side), "unique_key"), F.lit(size))).alias(side) for side in "ab"]
     random_pairs = _compared(draw[0].join(draw[1], F.col("a.ball") == F.col("b.ball")).where("a.unique_key != b.unique_key"))
     pattern = ["place", *DETAILS]
     found, chance = ([tuple(r) for r in frame.groupBy(*pattern).count().collect()] for frame in (compared, random_pairs))
@@ -137,7 +161,10 @@ def same_collision_candidates(collisions: DataFrame, minutes: int = 15) -> DataF
     fitted = fit_match_weights(found, chance, max(together or 0.0, float(sum(r[-1] for r in found)), 1.0))
     likely = [(*p, probability) for p, probability in fitted.items() if probability >= 0.5]  # at most one for each pattern
     chosen = spark.createDataFrame(likely, ", ".join(f"{c} string" for c in pattern) + ", Probability double")
-    return compared.join(F.broadcast(chosen), pattern).select(F.col("unique_key").alias("KeyA"), F.col("other_key").alias("KeyB"), "Probability")
+    same = compared.join(F.broadcast(chosen), pattern).select(F.col("unique_key").alias("KeyA"), F.col("other_key").alias("KeyB"), "Probability")
+    stored = write_table(same, new_shared_dir(spark, "collision_pairs"))
+    sent.unpersist()
+    return stored
 
 
 def _without_one(text: Column) -> Column:
