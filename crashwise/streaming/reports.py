@@ -199,11 +199,18 @@ def upsert_snapshot(batch: DataFrame, batch_id: int, result_dir: str, keys: list
     """Write version `batch_id` = previous version with the batch's rows replacing equal keys.
 
     The new version is built only from versions before `batch_id`, so a
-    replayed batch writes an identical version.
+    replayed batch writes an identical version.  The batch is kept while it is
+    merged, as its state would otherwise be read and updated for each use.
     """
     previous = read_latest_version(batch.sparkSession, result_dir, before=batch_id)
-    merged = batch if previous is None else previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    write_version(merged, result_dir, batch_id)
+    if previous is None:
+        write_version(batch, result_dir, batch_id)
+        return
+    batch.persist()
+    try:
+        write_version(previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch), result_dir, batch_id)
+    finally:
+        batch.unpersist()
 
 
 def read_result(spark: SparkSession, result_dir: str) -> DataFrame:

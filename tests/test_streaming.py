@@ -109,3 +109,18 @@ def test_factor_stream_combines_copies_before_the_shuffle(spark, odd, tmp_path):
     # The partial aggregate runs below the exchange, before any state is touched.
     below_exchange = plan[plan.index("Exchange hashpartitioning"):]
     assert "HashAggregate" in below_exchange and "StateStore" not in below_exchange
+
+
+def test_merged_batch_is_computed_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = lambda n: spark.range(n, numPartitions=2).select(F.col("id").alias("day"), F.lit(n).alias("lines"))
+    SR.upsert_snapshot(rows(6), 0, str(tmp_path), ["day"])
+    SR.upsert_snapshot(rows(4).mapInArrow(count, "day long, lines int"), 1, str(tmp_path), ["day"])
+    assert seen.value == 4
+    assert sorted(map(tuple, SR.read_result(spark, str(tmp_path)).collect())) == [(i, 4 if i < 4 else 6) for i in range(6)]
