@@ -151,12 +151,20 @@ def tile_areas(need: int) -> Callable[[tuple, pa.Table], pa.Table]:
 
 
 def parts_of_areas(places: DataFrame, metres: float, radius: float, need: int) -> DataFrame:
-    """Parts, links and members (see `tile_areas`) of the dense areas of places: lat, lon, key, n and lethal."""
+    """Parts, links and members (see `tile_areas`) of the dense areas of places: lat, lon, key, n and lethal.
+
+    Places are dealt to tiles with their degrees alone, and get their axes in
+    the tile: three axes of full precision would double what is shuffled.
+    Tiles take much work for their size, so small partitions aren't merged.
+    """
     lat, lon = F.radians("lat"), F.radians("lon")
     cells = math.sqrt(3) / (2 * math.sin(metres / radius / 2))  # along the radius
-    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    tiled = places.select("key", "n", "lethal", *((axis * cells).alias(name) for name, axis in axes.items()))
-    for name in axes:
-        tiled = tiled.withColumn(f"tile_{name}", F.explode(F.array_distinct(F.array(*(
-            F.floor((F.floor(name) + reach) / TILE_CELLS) for reach in (-2 * REACH, 2 * REACH))))))
-    return tiled.groupBy(*(f"tile_{name}" for name in axes)).applyInArrow(tile_areas(need), SCHEMA)
+    axes = {"x": F.cos(lat) * F.cos(lon) * cells, "y": F.cos(lat) * F.sin(lon) * cells, "z": F.sin(lat) * cells}
+    tile = [f"tile_{name}" for name in axes]
+    tiled = places.select("key", "n", "lethal", "lat", "lon")
+    for name, axis in zip(tile, axes.values()):
+        tiled = tiled.withColumn(name, F.explode(F.array_distinct(F.array(*(
+            F.floor((F.floor(axis) + reach) / TILE_CELLS) for reach in (-2 * REACH, 2 * REACH))))))
+    dealt = tiled.repartition(int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")), *tile)
+    placed = dealt.select("key", "n", "lethal", *(axis.alias(name) for name, axis in axes.items()), *tile)
+    return placed.groupBy(*tile).applyInArrow(tile_areas(need), SCHEMA)

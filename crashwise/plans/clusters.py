@@ -34,11 +34,10 @@ def crash_site_clusters(collisions: DataFrame, metres: float = 100.0, least_poin
     members, mostly by counts alone, and linked parts make the areas.
     """
     spark = collisions.sparkSession
-    points = (collisions.where(F.col("crash_date").isNotNull() & F.col("unique_key").isNotNull())
-              .groupBy("unique_key").agg(
-                  F.min(F.when(has_valid_position(), F.struct(F.col("latitude").cast("double").alias("lat"),
-                                                              F.col("longitude").cast("double").alias("lon")))).alias("at"),
-                  F.max(F.when(has_valid_position(), F.col("persons_killed"))).alias("killed")).where("at is not null"))
+    points = (collisions.where(F.col("crash_date").isNotNull() & F.col("unique_key").isNotNull() & has_valid_position())
+              .groupBy("unique_key").agg(F.min(F.struct(F.col("latitude").cast("double").alias("lat"),
+                                                        F.col("longitude").cast("double").alias("lon"))).alias("at"),
+                                         F.max("persons_killed").alias("killed")))
     places = write_table(points.groupBy("at.lat", "at.lon").agg(
         F.min("unique_key").alias("key"), F.count(F.lit(1)).alias("n"), F.count_if(F.col("killed") > 0).alias("lethal")),
         new_shared_dir(spark, "crash_places"))

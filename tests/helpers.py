@@ -34,3 +34,15 @@ def assert_same_rows(got, expected):
         raise AssertionError(
             f"{len(a)} rows vs {len(b)} expected; only in result: {list(sa - sb)[:3]}; "
             f"only expected: {list(sb - sa)[:3]}")
+
+
+def shuffled_columns(df) -> list[list[str]]:
+    """The columns that each exchange of the planned query sends, the last exchange first."""
+    plan = df._jdf.queryExecution().executedPlan()
+    open_, found = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan], []
+    while open_:
+        node = open_.pop()
+        if node.nodeName() == "Exchange":
+            found.append([node.output().apply(i).name() for i in range(node.output().size())])
+        open_ += [node.children().apply(i) for i in range(node.children().size())]
+    return found

@@ -9,6 +9,7 @@ import pytest
 
 from crashwise import schema as S
 from crashwise.plans import clusters
+from tests.helpers import shuffled_columns
 
 DAY = datetime.date(2015, 3, 1)
 
@@ -120,3 +121,15 @@ def test_crowded_places_are_counted_without_listing_their_pairs(spark):
     assert dense and sorted(map(tuple, clusters.crash_site_clusters(frame, least_points=150).collect())) == sorted(areas)
     places = frame.selectExpr("cast(latitude as double) lat", "cast(longitude as double) lon", "unique_key key", "1L n", "0L lethal")
     assert clusters.parts_of_areas(places, 100.0, clusters.EARTH_RADIUS, 150).count() < len(rows)
+
+
+def test_places_travel_to_their_tiles_without_their_axes(spark):
+    places = spark.createDataFrame([(41.0, -72.5, "1", 1, 0)], "lat double, lon double, key string, n long, lethal long")
+    (sent,) = shuffled_columns(clusters.parts_of_areas(places, 100.0, clusters.EARTH_RADIUS, 5))
+    assert sorted(sent) == ["key", "lat", "lethal", "lon", "n", "tile_x", "tile_y", "tile_z"]
+
+
+def test_records_without_a_usable_position_say_nothing_about_their_collision(spark):
+    rows = [(str(i), DAY, 41.0, -72.5, 0) for i in range(5)]
+    odd = [("0", DAY, 0.0, 0.0, 1), ("1", DAY, None, -72.5, 1), ("2", DAY, 91.0, -72.5, 1), ("3", None, 41.0, -72.5, 1), ("4", DAY, 41.0, -72.5, None)]
+    assert [tuple(r) for r in clusters.crash_site_clusters(rows_frame(spark, rows + odd)).collect()] == [("0", 5, 0)]
