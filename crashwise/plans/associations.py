lethality_rules: combine numbered frequent items instead of whole item sets

Symptom: The query shuffled 164 MB for 37 MB of collisions.
Evidence: Three jobs each grouped all records by the texts of all their items (42 MB a time), though only items frequent among lethal records can be part of a result.
Fix: Frequent items are counted from the lethal records first; all records are then grouped once, by the numbers of their frequent items, which turn back into texts in the result.
Effect: at 1 GB of input CPU 528 -> 253 s, shuffle 0.91 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.16 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 117 -> 73 MB; at 6 GB of input CPU 2023 -> 865 s, shuffle 4.04 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.95 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 201 -> 80 MB; with hot keys, at 1 GB of input CPU 471 -> 345 s, shuffle 0.91 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.16 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 117 -> 73 MB.

@@ -13,8 +13,8 @@ VEHICLES = [f"vehicle_type_{i}" for i in range(1, 6)]
 
 
 def _subsets(items: Column, most: int) -> Column:
-    """All parts of an array of up to `most` items, the empty one first."""
-    none = F.array(F.array().cast("array<string>"))
+    """All parts of an array of numbers with up to `most` items, the empty one first."""
+    none = F.array(F.array().cast("array<int>"))
     return F.aggregate(items, none, lambda found, item: F.concat(
         found, F.transform(F.filter(found, lambda part: F.size(part) < most), lambda part: F.array_append(part, item))))
 
@@ -22,28 +22,29 @@ def _subsets(items: Column, most: int) -> Column:
 def lethality_rules(collisions: DataFrame, most_items: int = 4, least_percent: int = 2) -> DataFrame:
     """Combinations of factors, vehicles and hour that at least `least_percent` percent of the lethal records hold.
 
-    Records with the same items are counted together first.  A combination is
-    as frequent as its rarest item at most, so only items that are frequent
-    enough by themselves are combined; there are at most 11 * 100 / 2 of them,
-    as a record holds up to 11 items.
+    A combination is as frequent as its rarest item at most, so items are first
+    counted in the lethal records, and only those frequent enough by themselves
+    are combined; there are at most 11 * 100 / 2 of them, as a record holds up
+    to 11 items.  From then on these go by their number, as their texts are
+    long, and records with the same frequent items are counted together.
     """
     hour = hour_of_time_text("crash_time").cast("string")
     named = [F.concat(F.lit(f"{kind}="), F.col(c)) for kind, columns in (("factor", FACTORS), ("vehicle", VEHICLES)) for c in columns]
     items = F.array_sort(F.array_distinct(F.array_compact(F.array(*named, F.concat(F.lit("hour="), hour)))))
     lethal = F.col("persons_killed") > 0
-    sets = (collisions.where(F.col("crash_date").isNotNull()).groupBy(items.alias("items"))
-            .agg(F.count(F.lit(1)).alias("n"), F.count_if(lethal).alias("lethal")))
-    records, deaths = sets.agg(F.sum("n"), F.sum("lethal")).first()
-    deaths = deaths or 0
+    dated = collisions.where(F.col("crash_date").isNotNull())
+    records, deaths = dated.agg(F.count(F.lit(1)), F.count_if(lethal)).first()
     enough = (F.col("lethal") * 100 >= least_percent * deaths) & (F.col("lethal") > 0)
-    single = (sets.where("lethal > 0").select(F.explode("items").alias("item"), "lethal").groupBy("item")
-              .agg(F.sum("lethal").alias("lethal")).where(enough))
+    single = (dated.where(lethal).select(F.explode(items).alias("item")).groupBy("item")
+              .agg(F.count(F.lit(1)).alias("lethal")).where(enough))
     frequent = F.array(*(F.lit(r["item"]) for r in single.collect())).cast("array<string>")
-    parts = (sets.groupBy(F.array_intersect("items", frequent).alias("items"))
-             .agg(F.sum("n").alias("n"), F.sum("lethal").alias("lethal"))
-             .select(F.explode(_subsets(F.col("items"), most_items)).alias("Items"), "n", "lethal").where(F.size("Items") > 0))
+    numbers = F.array_remove(F.transform(items, lambda item: F.array_position(frequent, item).cast("int")), 0)
+    parts = (dated.groupBy(numbers.alias("numbers"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count_if(lethal).alias("lethal"))
+             .select(F.explode(_subsets(F.col("numbers"), most_items)).alias("Items"), "n", "lethal").where(F.size("Items") > 0))
     return (parts.groupBy("Items").agg(F.sum("n").alias("Records"), F.sum("lethal").alias("lethal")).where(enough)
-            .select("Items", "Records", F.col("lethal").alias("LethalRecords"),
+            .select(F.transform("Items", lambda number: F.element_at(frequent, number)).alias("Items"),
+                    "Records", F.col("lethal").alias("LethalRecords"),
                     (F.col("lethal") / F.col("Records") / F.lit(deaths / records if records else None)).alias("Lift")))
 
 

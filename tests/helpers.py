@@ -36,13 +36,14 @@ def assert_same_rows(got, expected):
             f"only expected: {list(sb - sa)[:3]}")
 
 
-def shuffled_columns(df) -> list[list[str]]:
-    """The columns that each exchange of the planned query sends, the last exchange first."""
+def shuffled_columns(df) -> list[dict[str, str]]:
+    """The columns that each exchange of the planned query sends, with their types, the last exchange first."""
     plan = df._jdf.queryExecution().executedPlan()
     open_, found = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan], []
     while open_:
         node = open_.pop()
         if node.nodeName() == "Exchange":
-            found.append([node.output().apply(i).name() for i in range(node.output().size())])
+            sent = [node.output().apply(i) for i in range(node.output().size())]
+            found.append({column.name(): column.dataType().simpleString() for column in sent})
         open_ += [node.children().apply(i) for i in range(node.children().size())]
     return found

@@ -12,9 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashwise import jobs
-from crashwise.plans import trends
+from crashwise.plans import associations, trends
 from crashwise.sources.tables import read_collisions
-from tests.helpers import duck
+from tests.helpers import duck, shuffled_columns
 
 
 def exhaustive_cuts(counts, least):
@@ -114,6 +114,21 @@ def test_rules_equal_counts_of_every_combination(spark, data_dir, folder):
         assert r["Lift"] == pytest.approx(r["LethalRecords"] / r["Records"] * number / deaths)
 
 
+def test_rules_group_by_numbers_of_items(spark):
+    """Made-up records: a repeated factor, one without any item, one without a date."""
+    day = datetime.date(2015, 1, 5)
+    rows = [(day, "7:05", "Ice", "Ice", None, 1), (day, "07:30", "Ice", None, "BUS", 0), (day, "25:00", None, None, None, None), (None, "7:05", "Ice", None, None, 1)]
+    frame = spark.createDataFrame(rows, "crash_date date, crash_time string, factor_vehicle_1 string, factor_vehicle_2 string, vehicle_type_1 string, persons_killed int")
+    frame = frame.withColumns({c: F.lit(None).cast("string") for c in associations.FACTORS + associations.VEHICLES if c not in frame.columns})
+    found = associations.lethality_rules(frame)
+    assert sorted(map(tuple, found.collect())) == [
+        (["factor=Ice"], 2, 1, 1.5), (["factor=Ice", "hour=7"], 2, 1, 1.5), (["hour=7"], 2, 1, 1.5)]
+    sent = shuffled_columns(found)
+    assert len(sent) == 2 and not any("string" in kind for columns in sent for kind in columns.values())
+    assert associations.lethality_rules(frame.where("persons_killed = 0")).collect() == []
+    assert associations.lethality_rules(frame.where("false")).collect() == []
+
+
 def test_late_records_are_expected(spark):
     """Made-up records: January gains half as many again a month later, so February will too."""
     rows = [("a1", "2015-01-05", "2015-01-30"), ("a2", "2015-01-06", "2015-01-31"), ("a3", "2015-01-07", "2015-02-02"),
