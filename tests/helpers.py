@@ -47,3 +47,18 @@ def shuffled_columns(df) -> list[dict[str, str]]:
             found.append({column.name(): column.dataType().simpleString() for column in sent})
         open_ += [node.children().apply(i) for i in range(node.children().size())]
     return found
+
+
+def joined_rows(df) -> int:
+    """How many rows leave the joins of a query that has run."""
+    open_, joined = [df._jdf.queryExecution().executedPlan()], 0
+    while open_:
+        node = open_.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            open_.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            open_.append(node.plan())
+        elif node.nodeName().endswith("Join"):
+            joined += node.metrics().apply("numOutputRows").value()
+        open_ += [node.children().apply(i) for i in range(node.children().size())]
+    return joined

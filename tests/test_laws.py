@@ -16,7 +16,7 @@ from crashwise.plans import exports as X
 from crashwise.plans import places, profiles
 from crashwise.sources.export_lines import scan_typed
 from crashwise.plans import reports as R
-from tests.helpers import assert_same_rows, duck
+from tests.helpers import assert_same_rows, duck, joined_rows
 
 
 @pytest.fixture(scope="module")
@@ -243,6 +243,20 @@ def test_far_off_coordinates_fall_into_the_last_cells(spark, odd, tmp_path):
         assert_same_rows(getattr(jobs, job)(spark, tables).collect(), duck(tables).sql(sql).fetchall())
 
 
+def test_only_records_near_others_in_time_are_joined_to_chains(spark):
+    """Made-up records of one cell: an hour apart, a minute more, over midnight, repeated, moved in time, and in one minute."""
+    times = [("a", 1, "1:00", 0), ("b", 1, "2:00", None), ("c", 1, "3:01", 1), ("d", 1, "23:50", 0), ("e", 2, "0:20", 1), ("f", 1, "12:00", 1),
+             ("f", 1, "12:00", 1), ("g", 1, "6:00", 0), ("g", 1, "6:30", 0), ("h", 1, "15:00", 0), ("i", 1, "15:00", 0), (None, 1, "3:30", 1)]
+    rows = [(key, dt.date(2015, 3, day), time, 41.005, -72.505, killed) for key, day, time, killed in times]
+    rows.append(("j", dt.date(2015, 3, 1), "1:10", 41.015, -72.505, 1))
+    chains = places.collision_chains(spark.createDataFrame(
+        rows, "unique_key string, crash_date date, crash_time string, latitude float, longitude float, persons_killed int"))
+    assert sorted(tuple(r)[2:] for r in chains.collect()) == [
+        (dt.datetime(2015, 3, 1, 1), dt.datetime(2015, 3, 1, 2), 2, 0), (dt.datetime(2015, 3, 1, 15), dt.datetime(2015, 3, 1, 15), 2, 0),
+        (dt.datetime(2015, 3, 1, 23, 50), dt.datetime(2015, 3, 2, 0, 20), 2, 1)]
+    assert joined_rows(chains) == 10
+
+
 def test_distinct_pairs_of_repeated_records(spark, odd):
     """A record repeated with other casualties still gives one row for each factor it names."""
     expected = duck(odd).sql("""
